@@ -1,0 +1,41 @@
+"""Sorting files by how they begin, so that each kind can get a scan with the right options."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Hashable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+from thermotill.storage.files import Files
+
+OPENING_BYTES = 16 * 1024
+MAX_OPEN_FILES = 32
+
+Kind = TypeVar("Kind", bound=Hashable)
+
+
+def group_by_opening(
+    spark: SparkSession, path: str, classify: Callable[[str], Kind]
+) -> dict[Kind, list[str]]:
+    """The files of a file, folder or glob, grouped by what `classify` makes of their first bytes.
+
+    This is planning work like the listing itself, one small read per file. Getting the same
+    answer from a scan would read all the data a second time.
+    """
+    files = Files(spark)
+    paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(MAX_OPEN_FILES) as pool:
+        kinds = list(pool.map(lambda file: classify(files.head(file, OPENING_BYTES)), paths))
+    groups = defaultdict(list)
+    for kind, file in zip(kinds, paths):
+        groups[kind].append(without_wildcards(file))
+    return dict(groups)
+
+
+def without_wildcards(path: str) -> str:
+    """The path in a form that Spark's readers take literally instead of as a glob."""
+    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

@@ -1,0 +1,33 @@
+"""A table that grows by named loads, each of which is stored once however often it is sent."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from thermotill.storage.files import Files
+from thermotill.storage.table import Partitioning, Table, select_partitions
+
+
+class LoadLog:
+    """One subfolder per load. A load counts from the moment that its write is complete."""
+
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning) -> None:
+        self.spark = spark
+        self.path = path
+        self.partitioning = partitioning
+
+    def load(self, name: str) -> Table:
+        if not re.fullmatch(r"[\w-]+", name, re.ASCII):
+            raise ValueError(f"a load is named by letters, digits, '_' and '-', not {name!r}")
+        return Table(self.spark, f"{self.path}/load={name}", self.partitioning)
+
+    def read(self, partitions: Sequence[int]) -> DataFrame:
+        """The rows of all complete loads in the given partitions."""
+        files = Files(self.spark)
+        folders = [f"{self.path}/{name}" for name in files.folders(self.path)]
+        complete = [folder for folder in folders if files.exists(f"{folder}/_SUCCESS")]
+        stored = self.spark.read.option("basePath", self.path).parquet(*complete)
+        return select_partitions(stored, self.partitioning, partitions).drop("load")
