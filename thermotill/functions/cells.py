@@ -53,6 +53,12 @@ def as_day_first(cell: str) -> Column:
     return F.expr(f"array_join(reverse(split({cell}, '-')), '/')")
 
 
+def pattern(cell: str) -> Column:
+    """The cell with 9 for each digit, A for each capital and a for each run of small letters."""
+    letters = rf"regexp_replace(regexp_replace({cell}, r'\p{{Ll}}+', 'a'), r'\p{{Lu}}', 'A')"
+    return F.expr(f"translate({letters}, '012345678', '999999999')")
+
+
 @dataclass(frozen=True)
 class CellType:
     """A way to read a cell, given as two SQL templates over `$cell`.

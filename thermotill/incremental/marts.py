@@ -104,7 +104,8 @@ def store_daily(warehouse: Warehouse, weather: DataFrame) -> MergedMart:
         visits = totals.groupBy(*marts.VISIT).agg(*marts.combined_totals())
         return marts.finish_store_days(marts.store_day_totals(visits), weather)
 
-    return MergedMart(warehouse.table("mart.store_daily"), marts.STORE_DAY, marts.visit_totals, finish)
+    table = warehouse.table("mart.store_daily")
+    return MergedMart(table, marts.STORE_DAY, marts.visit_totals, finish)
 
 
 def customers(warehouse: Warehouse) -> MergedMart:
@@ -114,8 +115,8 @@ def customers(warehouse: Warehouse) -> MergedMart:
         per_store = totals.groupBy(*marts.CUSTOMER_STORE)
         return marts.finish_customers(per_store.agg(*marts.combined_totals(), marts.any_name()))
 
-    table = warehouse.table("mart.customers")
-    return MergedMart(table, ["customer_id"], marts.customer_store_totals, finish, ["favorite_store"])
+    table, key = warehouse.table("mart.customers"), ["customer_id"]
+    return MergedMart(table, key, marts.customer_store_totals, finish, watched=["favorite_store"])
 
 
 def _checksum(distinct_rows: DataFrame) -> int | None:

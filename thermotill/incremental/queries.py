@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.incremental import marts, sales, weather
-from thermotill.ingest.queries import read_aliases
+from thermotill.ingest.aliases import read_aliases
 from thermotill.plans import staging
 from thermotill.plans.layers import Layers
 from thermotill.plans.queries import mart_store_daily
@@ -45,13 +45,13 @@ def replace_resent_files(
     warehouse, aliases = Warehouse(spark, warehouse_dir), read_aliases(spark, source_dir)
     for files in sales.split_first_versions(read_table(spark, source_dir, "sales_files")):
         sales.apply_exports(warehouse, files, aliases)
-    return warehouse.read(sales.EXPORT_LINES)
+    return warehouse.read(sales.EXPORT_LINES).drop("first_seen")
 
 
 def upsert_weather(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge every good weather answer, even of runs that partly failed, into the snapshot's rows."""
+    """Merge every good weather answer, even of partly failed runs, into the snapshot's rows."""
     warehouse = Warehouse(spark, warehouse_dir)
     weather.start(warehouse, Layers(spark, source_dir).weather)
     return weather.upsert(warehouse, read_table(spark, source_dir, "weather_responses"))

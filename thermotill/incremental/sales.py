@@ -16,6 +16,7 @@ from thermotill.storage.warehouse import Warehouse
 DISTINCT_SALES = "raw.distinct_sales"
 EXPORTS = "raw.current_exports"
 EXPORT_LINES = "raw.current_export_lines"
+EXPORT_KEY = ("file_name", "first_seen")
 
 # Of the files with one name, the current version is the greatest by this.
 VERSION = "struct(landed_at, file_id)"
@@ -43,22 +44,29 @@ def append_new(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def apply_exports(warehouse: Warehouse, files: DataFrame, aliases: Aliases) -> None:
     """Bring `raw.current_export_lines` up to date with landed files, which may come in any order.
 
-    A newer version of an export replaces all its lines. Versions are compared by their metadata,
-    so superseded files are never parsed. `raw.current_exports` remembers each export's version,
-    even one without lines, and is updated last: a stopped run is thus simply done again.
+    A newer version of an export replaces all its lines. `raw.current_exports` remembers each
+    export's version, even one without lines, so superseded files are never parsed. An export stays
+    in the week in which it was `first_seen`, and only the weeks of arriving exports are rewritten.
     """
     exports, lines = warehouse.table(EXPORTS), warehouse.table(EXPORT_LINES)
     exports.resume()
-    newest = files.groupBy("file_name").agg(F.expr(f"max({VERSION}) AS version"))
+    arriving = files.groupBy("file_name").agg(
+        F.expr(f"max({VERSION}) AS version"), F.expr("date(min(landed_at)) AS first_seen")
+    )
     if exports.exists():
-        current = exports.read().selectExpr("file_name", f"{VERSION} AS current")
-        newest = newest.join(current, "file_name", "left").where("(version <= current) IS NOT TRUE")
-    newer = scratch.materialize(newest.select("file_name", "version.*"))
+        known = exports.read().selectExpr("file_name", f"{VERSION} current", "first_seen seen")
+        # The current version passes too: a run may have stopped before it stored the lines.
+        arriving = (
+            arriving.join(known, "file_name", "left")
+            .where("current IS NULL OR version >= current")
+            .withColumn("first_seen", F.coalesce("seen", "first_seen"))
+        )
+    accepted = scratch.materialize(arriving.select(*EXPORT_KEY, "version.*"))
+    exports.upsert(accepted, EXPORT_KEY)
 
-    texts = files.join(newer, "file_id", "left_semi").select("file_id", "file_name", "csv_text")
+    texts = files.select("file_id", "csv_text").join(accepted, "file_id")
     parsed = read_by_alias(landing.chunks_of_table(texts), aliases)
-    lines.upsert(parsed.select("file_id", "record_no", "file_name", *FIELDS), ["file_name"], newer)
-    exports.upsert(newer, ["file_name"])
+    lines.upsert(parsed.select("file_id", "record_no", *EXPORT_KEY, *FIELDS), EXPORT_KEY, accepted)
 
 
 def split_first_versions(files: DataFrame) -> tuple[DataFrame, DataFrame]:

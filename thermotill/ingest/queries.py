@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.fields import HISTORY_LAYOUT, RECENT_LAYOUT
 from thermotill.ingest import drift, quarantine
-from thermotill.ingest.aliases import load_aliases, read_by_alias
+from thermotill.ingest.aliases import read_aliases, read_by_alias
 from thermotill.operators.conform import conform, rename, stack, to_layout
 from thermotill.sources import landing
 from thermotill.sources.csv_feeds import read_csv, write_csv
@@ -15,18 +15,10 @@ from thermotill.storage import scratch
 from thermotill.storage.warehouse import Warehouse
 
 
-def read_aliases(spark: SparkSession, source_dir: str) -> dict[str, str]:
-    return load_aliases(read_table(spark, source_dir, "column_aliases"))
-
-
-def read_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
-    files = read_table(spark, source_dir, "sales_files")
-    return landing.chunks_of_table(files.select("file_id", "csv_text"))
-
-
 def positional_drift_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per field, how many values a reader that trusts column positions would get wrong."""
-    return drift.positional_audit(read_chunks(spark, source_dir), read_aliases(spark, source_dir))
+    chunks = landing.read_chunks(spark, source_dir)
+    return drift.positional_audit(chunks, read_aliases(spark, source_dir))
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,11 +32,16 @@ def schema_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
     return drift.conformance(headers, read_aliases(spark, source_dir))
 
 
+def header_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct header among the landed files, and when it was first and last seen."""
+    return drift.layouts(landing.headers(read_table(spark, source_dir, "sales_files")))
+
+
 def quarantine_bad_sales(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Split landed lines into accepted and quarantined ones, and list every faulty cell."""
-    lines = read_by_alias(read_chunks(spark, source_dir), read_aliases(spark, source_dir))
+    lines = read_by_alias(landing.read_chunks(spark, source_dir), read_aliases(spark, source_dir))
     quarantined = quarantine.split_sales(Warehouse(spark, warehouse_dir), lines)
     return quarantined.selectExpr("file_id", "record_no", "inline(faults)")
 

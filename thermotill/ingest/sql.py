@@ -46,7 +46,8 @@ LINES_READ_BY_ALIAS = f"SELECT file_id, record_no, {ALL_FIELDS} FROM ({LINES_WIT
 
 POSITIONAL_DRIFT_AUDIT = f"""
     WITH fields AS (
-        SELECT unnest({list(FIELDS)}) AS field_name, unnest(range(1, 14))::INTEGER AS field_position),
+        SELECT unnest({list(FIELDS)}) AS field_name,
+            unnest(range(1, 14))::INTEGER AS field_position),
     verdicts AS (
         SELECT file_id, unnest(range(1, 14)) AS field_position,
             unnest([nullif(all_cells[place], '') IS DISTINCT FROM [{ALL_FIELDS}][place]
@@ -71,7 +72,8 @@ SCHEMA_DRIFT_REPORT = f"""
 SCHEMA_CONFORMANCE = f"""
     WITH files AS (
         SELECT file_id, file_name,
-            coalesce(list(DISTINCT coalesce(field_name, name)) FILTER (name IS NOT NULL), []) AS found
+            coalesce(list(DISTINCT coalesce(field_name, name)) FILTER (name IS NOT NULL), [])
+                AS found
         FROM sales_files
         LEFT JOIN ({FILE_HEADERS}) USING (file_id)
         LEFT JOIN column_aliases ON source_name = name
@@ -86,6 +88,14 @@ SCHEMA_CONFORMANCE = f"""
         coalesce(array_to_string(strange, ','), '') AS unknown_columns
     FROM compared"""
 
+HEADER_LAYOUTS = f"""
+    SELECT coalesce(array_to_string(cells, ','), '') AS header, count(*) AS n_files,
+        min(file_id) AS first_file_id,
+        min(landed_at)::DATE AS first_seen, max(landed_at)::DATE AS last_seen
+    FROM sales_files
+    LEFT JOIN (SELECT * FROM ({FILE_LINES}) WHERE record_no = 0) USING (file_id)
+    GROUP BY ALL"""
+
 QUARANTINE_BAD_SALES = f"""
     SELECT file_id, record_no, field_name, bad_value
     FROM ({LINES_READ_BY_ALIAS})

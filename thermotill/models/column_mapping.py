@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotill.fields import FIELDS
 from thermotill.functions import quoting
+from thermotill.functions.cells import pattern
+from thermotill.functions.picks import top_entry
 from thermotill.ingest.aliases import Aliases, field_of
 from thermotill.sources import landing
 
@@ -61,12 +63,42 @@ def propose_fields(model: NaiveBayesModel, chunks: DataFrame, aliases: Aliases)
     )
 
 
+def alias_candidates(proposals: DataFrame) -> DataFrame:
+    """Each unknown header name with the field that most of its columns were recognized as.
+
+    `n_filling_a_gap` counts those of them whose file has no known column for that field. It is
+    high for a renamed or misspelt column, and low for an extra one that merely looks similar.
+    """
+    has_field = F.expr("array_contains(known_fields, predicted_field)")
+    votes = (
+        proposals.withColumn(
+            "known_fields", F.collect_set("known_field").over(Window.partitionBy("file_id"))
+        )
+        .where("known_field IS NULL")
+        .groupBy("column_name", "predicted_field")
+        .agg(F.expr("count(*) AS n"), F.count_if(~has_field).alias("n_gaps"))
+    )
+    best = top_entry("struct(predicted_field, n_gaps)", "n").alias("best")
+    return (
+        votes.groupBy("column_name")
+        .agg(F.expr("sum(n) AS n_columns"), best)
+        .selectExpr(
+            "column_name AS source_name",
+            "best.key.predicted_field AS field_name",
+            "n_columns",
+            "best.score AS n_agreeing",
+            "best.key.n_gaps AS n_filling_a_gap",
+        )
+    )
+
+
 def _with_features(cells: DataFrame) -> DataFrame:
     """Describe a cell by its text, its pattern ('Aa Aa', '99.99') and how its words end."""
-    pattern = r"regexp_replace(regexp_replace(cell, r'\p{Ll}+', 'a'), r'\p{Lu}', 'A')"
-    tokens = rf"""array(
-        concat('text ', cell),
-        concat('pattern ', translate({pattern}, '012345678', '999999999')),
-        concat('endings ', regexp_replace(cell, r'\p{{L}}(?=\p{{L}}{{2}})', '')))"""
+    views = {
+        "text": F.col("cell"),
+        "pattern": pattern("cell"),
+        "endings": F.regexp_replace("cell", r"\p{L}(?=\p{L}{2})", ""),
+    }
+    tokens = F.array(*(F.concat(F.lit(f"{name} "), view) for name, view in views.items()))
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_BUCKETS)
-    return hashing.transform(cells.withColumn("tokens", F.expr(tokens)))
+    return hashing.transform(cells.withColumn("tokens", tokens))

@@ -45,14 +45,17 @@ def return_probabilities(sales: DataFrame, cut_off: date, horizon_days: int = 14
             F.expr("count_if(days_ago >= 0) AS visits"),
             F.expr("min(days_ago) FILTER (WHERE days_ago >= 0) AS days_away"),
             F.expr("max(days_ago) AS days_known"),
-            *(F.expr(f"count_if(days_ago BETWEEN 0 AND {n - 1}) visits_{n}") for n in LOOKBACK_DAYS),
+            *(
+                F.expr(f"count_if(days_ago BETWEEN 0 AND {days - 1}) AS visits_{days}")
+                for days in LOOKBACK_DAYS
+            ),
         )
         .where("visits > 0")
     )
     log_odds = _fit_log_odds(histories.where(f"as_of = DATE'{rehearsal}'"))
-    return histories.where(f"as_of = DATE'{cut_off}'").selectExpr(
-        "customer_id", "n_past_purchases", "returned", f"1 / (1 + exp(-({log_odds}))) AS probability"
-    )
+    probability = f"1 / (1 + exp(-({log_odds}))) AS probability"
+    known = histories.where(f"as_of = DATE'{cut_off}'")
+    return known.selectExpr("customer_id", "n_past_purchases", "returned", probability)
 
 
 def segments(customers: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
@@ -67,7 +70,8 @@ def segments(customers: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     )
     moments = points.selectExpr(
         *(
-            f"IF(min({axis}) < max({axis}), array(avg({axis}), 1 / stddev_pop({axis})), array(0, 0))"
+            f"""IF(min({axis}) < max({axis}),
+                   array(avg({axis}), 1 / stddev_pop({axis})), array(0, 0))"""
             for axis in SEGMENT_AXES
         )
     ).first()

@@ -60,7 +60,7 @@ def _fit_factor(past: DataFrame) -> str:
         F.expr("label - mean_label AS label"), array_to_vector(deviations).alias("features")
     )
     regression = LinearRegression(solver="normal", regParam=1e-3)
-    weights = regression.fit(scratch.checkpoint(centred)).coefficients.toArray()
     # Rounding hides the order in which tasks added up their sums.
-    terms = (f"{quoting.double(weight)} * {name}" for name, weight in zip(FEATURES, weights.round(6)))
+    weights = regression.fit(scratch.checkpoint(centred)).coefficients.toArray().round(6)
+    terms = (f"{quoting.double(weight)} * {name}" for name, weight in zip(FEATURES, weights))
     return f"exp(least(greatest({' + '.join(terms)}, -{MAX_LOG_FACTOR}), {MAX_LOG_FACTOR}))"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotill.operators.ranking import with_share
+from thermotill.plans.marts import with_weather
 from thermotill.storage import scratch
 
 # Whole degrees between the coldest and the hottest day on Earth fit in here several times over.
@@ -15,7 +16,11 @@ MAX_DEGREES = 10_000
 
 
 def product_probabilities(
-    sales_with_weather: DataFrame, last_training_day: date, reach: int = 4, prior_sales: int = 20
+    sales: DataFrame,
+    weather: DataFrame,
+    last_training_day: date,
+    reach: int = 4,
+    prior_sales: int = 20,
 ) -> DataFrame:
     """The chance of each product at each whole degree, learned up to `last_training_day`.
 
@@ -23,10 +28,12 @@ def product_probabilities(
     `prior_sales` imagined sales in the overall mix. Rare and unseen degrees thus stay sensible and
     no chance is 0. After one pass over the sales, all work is on a degree-by-product table.
     """
+    daily = sales.where("product IS NOT NULL").groupBy("sale_date", "city", "product").count()
     counts = scratch.checkpoint(
-        sales_with_weather.dropna(subset=["product", "temp_max_c"])
+        with_weather(daily, weather)
+        .dropna(subset=["temp_max_c"])
         .groupBy(F.expr("int(floor(temp_max_c)) AS degree"), "product")
-        .agg(F.expr(f"count_if(sale_date <= DATE'{last_training_day}') AS n"))
+        .agg(F.expr(f"sum(IF(sale_date <= DATE'{last_training_day}', count, 0)) AS n"))
     )
     sales_at = dict(counts.groupBy("degree").sum("n").limit(MAX_DEGREES + 1).collect())
     if len(sales_at) > MAX_DEGREES:

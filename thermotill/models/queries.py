@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.fields import HISTORY_LAYOUT
-from thermotill.ingest.queries import read_aliases, read_chunks
+from thermotill.ingest.aliases import read_aliases
 from thermotill.models import column_mapping, customers, forecast, product_mix, temperature
 from thermotill.operators.conform import conform
 from thermotill.plans.layers import Layers
+from thermotill.sources.landing import read_chunks
 from thermotill.sources.tables import read_table
 
 # Leaves the last two weeks of the season to be predicted.
@@ -43,8 +44,8 @@ def predict_product_mix(
     spark: SparkSession, folder: str, last_training_day: date = LAST_TRAINING_DAY
 ) -> DataFrame:
     """The chance of each product at each temperature, for stocking ahead of hot or cold days."""
-    sales = Layers(spark, folder).sales_with_weather
-    return product_mix.product_probabilities(sales, last_training_day)
+    layers = Layers(spark, folder)
+    return product_mix.product_probabilities(layers.sales, layers.weather, last_training_day)
 
 
 def predict_customer_return(
@@ -67,3 +68,8 @@ def infer_column_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
         read_chunks(spark, source_dir),
         read_aliases(spark, source_dir),
     )
+
+
+def suggest_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each header name that has no alias yet, the field that its columns look most like."""
+    return column_mapping.alias_candidates(infer_column_mapping(spark, source_dir))

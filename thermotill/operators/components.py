@@ -2,7 +2,7 @@
 
 This is the alternating large-star and small-star algorithm (Kiveris et al., "Connected Components
 in MapReduce and Beyond", 2014). It needs O(log^2 n) passes at worst, never adds edges, and never
-gathers a node's neighbours in one place. Before each pass, every task also contracts the edges
+gathers a node's neighbours in one place. Before each pass, every task also collapses the edges
 that it happens to hold, which often saves most of the passes.
 """
 
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        links = scratch.checkpoint(_contract_batches(links.sortWithinPartitions("root")))
+        links = scratch.checkpoint(_collapse_batches(links.sortWithinPartitions("root")))
         if _is_forest_of_stars(links):
             return links
         links = _small_star(scratch.checkpoint(_large_star(links)))
@@ -59,10 +59,10 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return counted.where("n_roots > 0 AND n > 1").isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _collapse_batches(links: DataFrame) -> DataFrame:
     """Replace each Arrow batch of links by stars that connect the same nodes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
             ends = np.array([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
@@ -74,4 +74,4 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             members = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch([nodes.take(members), nodes.take(root[members])], batch.schema)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(collapse, links.schema)

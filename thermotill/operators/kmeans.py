@@ -62,10 +62,8 @@ def fit_standardized(frame: DataFrame, columns: Sequence[str], k: int, seed: int
     the width of a cell. Every centre is the nearest one for at least one row.
     """
     points = frame.select(*columns).dropna()
-    cell = [
-        F.expr(f"floor(least(greatest({name}, -{GRID_RADIUS}), {GRID_RADIUS}) * {GRID_STEPS_PER_UNIT})")
-        for name in columns
-    ]
+    clipped = (f"least(greatest({name}, -{GRID_RADIUS}), {GRID_RADIUS})" for name in columns)
+    cell = [F.expr(f"floor({value} * {GRID_STEPS_PER_UNIT})") for value in clipped]
     cells = points.groupBy(*cell).agg(F.expr("min(struct(*)) AS point"), F.expr("count(*) AS n"))
     weighted = {tuple(point): n for point, n in cells.select("point", "n").collect()}
     if len(weighted) < k:
@@ -120,7 +118,9 @@ def _histogram_totals(
     histogram: DataFrame, column: str, centres: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     weights, sums = np.zeros(len(centres)), np.zeros_like(centres)
-    assigned = histogram.groupBy(nearest_centre([column], centres))
-    for number, weight, total in assigned.agg(F.sum("count"), F.expr(f"sum(count * {column})")).collect():
+    assigned = histogram.groupBy(nearest_centre([column], centres)).agg(
+        F.sum("count"), F.expr(f"sum(count * {column})")
+    )
+    for number, weight, total in assigned.collect():
         weights[number - 1], sums[number - 1] = weight, total
     return weights, sums

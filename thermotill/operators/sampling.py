@@ -100,7 +100,8 @@ def sample_per_group(
 
 
 def _identity(columns: Sequence[str], seed: int) -> Column:
-    return F.struct(row_hash(columns, seed).alias("first"), row_hash(columns, ~seed).alias("second"))
+    first, second = row_hash(columns, seed), row_hash(columns, ~seed)
+    return F.struct(first.alias("first"), second.alias("second"))
 
 
 def _last_draw_of_sample(draws: DataFrame, size_of: Callable[[int], int]) -> tuple[int, int] | None:

@@ -49,9 +49,9 @@ def day(cell: str) -> str:
 
 
 def loaded_feed(feed: str) -> str:
-    names = {field: name for name, field in FEED_LAYOUTS[feed].items()}
-    values = (f"if({names[field]} IN ({MARKS}), NULL, {names[field]}) AS {field}" for field in FIELDS)
-    return f"SELECT {', '.join(values)} FROM sales_{feed}"
+    layout = FEED_LAYOUTS[feed].items()
+    values = ", ".join(f"if({name} IN ({MARKS}), NULL, {name}) {field}" for name, field in layout)
+    return f"SELECT {ALL_FIELDS} FROM (SELECT {values} FROM sales_{feed})"
 
 
 def typed(raw: str) -> str:

@@ -1,8 +1,8 @@
-"""Problems that staging keeps on purpose, listed for an analyst to judge."""
+"""Problems that staging keeps on purpose, listed for an analyst to decide on."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotill.fields import FIELDS
@@ -14,7 +14,7 @@ CUSTOMER_ATTRIBUTES = ("customer_name", "customer_age", "customer_gender")
 
 
 def surviving_duplicates(raw: DataFrame) -> DataFrame:
-    """Sales that are staged more than once: they came in both feeds, or were written differently."""
+    """Sales staged more than once, because they came in both feeds or were written differently."""
     return (
         staging.type_sales(staging.drop_repeats(raw))
         .groupBy(*FIELDS)
@@ -63,3 +63,20 @@ def attribute_conflicts(sales: DataFrame) -> DataFrame:
             "commonest.score AS n_commonest",
         )
     )
+
+
+def trading_gaps(sales: DataFrame) -> DataFrame:
+    """Each run of days without sales between two trading days of a store.
+
+    The store was shut or an export is missing; either way the daily mart has no rows for them.
+    A store's window holds one row per calendar day at most.
+    """
+    days = sales.select("store_id", "sale_date").dropna().distinct()
+    before = F.lag("sale_date").over(Window.partitionBy("store_id").orderBy("sale_date"))
+    gaps = days.withColumn("before", before).selectExpr(
+        "store_id",
+        "date_add(before, 1) AS first_missing_day",
+        "date_sub(sale_date, 1) AS last_missing_day",
+        "datediff(sale_date, before) - 1 AS n_days",
+    )
+    return gaps.where("n_days > 0")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from thermotill.functions import cells, money
 from thermotill.operators import sampling
+from thermotill.operators.conform import stack
 
 DEFAULT_SEED = 42
 
@@ -50,7 +51,7 @@ def append_copies(raw: DataFrame, n_copies: int = 10, seed: int = DEFAULT_SEED)
 
 def compare_copies(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row of either table, with how often it occurs before and after."""
-    both = before.selectExpr("*", "true AS _old").unionByName(after.selectExpr("*", "false AS _old"))
+    both = stack([before.selectExpr("*", "true AS _old"), after.selectExpr("*", "false AS _old")])
     return both.groupBy(*before.columns).agg(
         F.expr("count_if(_old) AS n_before"), F.expr("count_if(NOT _old) AS n_after")
     )

@@ -65,6 +65,33 @@ def missing_values(raw: DataFrame, feeds: Sequence[str] = tuple(FEED_LAYOUTS)) -
     return _fixed_rows(per_feed, rows)
 
 
+def cell_formats(raw: DataFrame) -> DataFrame:
+    """Per feed and typed field, the patterns of its cells ('99/99/9999') and their fate.
+
+    The `outcome` is 'typed', 'nulled' where staging silently drops the value, or 'fault' where it
+    would fail. Only distinct cells are parsed, and a bad one never fails this profile.
+    """
+    kinds = staging.CHECKED_FIELDS | {"customer_age": cells.WHOLE_NUMBER}
+    outcomes = [
+        F.when(
+            F.expr(f"field_name = '{field}'"),
+            F.when(F.isnotnull(kind.lenient("cell")), "typed")
+            .when(kind.is_fault("cell") & (field in staging.CHECKED_FIELDS), "fault")
+            .otherwise("nulled"),
+        )
+        for field, kind in kinds.items()
+    ]
+    return (
+        raw.unpivot("feed", list(kinds), "field_name", "cell")
+        .where("cell IS NOT NULL")
+        .groupBy("feed", "field_name", "cell")
+        .count()
+        .withColumns({"pattern": cells.pattern("cell"), "outcome": F.coalesce(*outcomes)})
+        .groupBy("feed", "field_name", "pattern", "outcome")
+        .agg(F.expr("sum(count) AS n_rows"), F.expr("min(cell) AS example"))
+    )
+
+
 def frequencies(frame: DataFrame, column: str) -> DataFrame:
     """Each value of a column, null included, with its rows and its rank, most frequent first."""
     counts = frame.groupBy(column).agg(F.expr("count(*) AS n_rows"))

@@ -37,6 +37,11 @@ def value_counts(spark: SparkSession, folder: str, field: str = "customer_gender
     return profile.frequencies(Layers(spark, folder).raw_feed("history"), field)
 
 
+def cell_format_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The formats that dates and numbers arrive in, and whether staging types or drops each."""
+    return profile.cell_formats(Layers(spark, folder).raw_sales)
+
+
 def suspect_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales flagged for implausibly many units."""
     return Layers(spark, folder).sales.where("is_suspect")
@@ -57,6 +62,11 @@ def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.attribute_conflicts(Layers(spark, folder).sales)
 
 
+def store_trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of days on which a store has no sales: closures, or exports that never came."""
+    return audits.trading_gaps(Layers(spark, folder).sales)
+
+
 def inject_date_formats(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The history with one in twenty dates rewritten day first."""
     return defects.mix_date_formats(_history_cells(spark, folder), seed=seed)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from thermotill.fields import FIELDS
 from thermotill.plans.sql import (
     ALL_FIELDS,
+    RAW_SALES,
     STAGE_SALES,
     STAGED_SALES_BY_FEED,
     cents,
+    day,
     loaded_feed,
+    number,
     whole,
 )
 
@@ -76,10 +79,38 @@ CUSTOMER_ATTRIBUTE_CONFLICTS = f"""
     FROM (
         SELECT customer_id, field_name, seen, count(*) AS n_rows
         FROM (
-            SELECT customer_id, customer_name, customer_age::VARCHAR AS customer_age, customer_gender
+            SELECT customer_id, customer_name, customer_gender,
+                customer_age::VARCHAR AS customer_age
             FROM ({STAGE_SALES})
             WHERE customer_id IS NOT NULL)
         UNPIVOT (seen FOR field_name IN (customer_name, customer_age, customer_gender))
         GROUP BY ALL)
     GROUP BY customer_id, field_name
     HAVING count(*) > 1"""
+
+CELL_FORMAT_AUDIT = rf"""
+    SELECT feed, field_name,
+        cell.regexp_replace('\p{{Ll}}+', 'a', 'g').regexp_replace('\p{{Lu}}', 'A', 'g')
+            .regexp_replace('[0-9]', '9', 'g') AS pattern,
+        CASE WHEN field_name = 'sale_date' AND {day("cell")} IS NOT NULL
+                OR field_name IN ('units', 'customer_age') AND {whole("cell")} IS NOT NULL
+                OR field_name IN ('unit_price', 'revenue')
+                    AND {number("cell", "DOUBLE")} IS NOT NULL
+            THEN 'typed'
+            WHEN field_name = 'customer_age' OR field_name = 'sale_date'
+                AND NOT regexp_full_match(cell, '(?s)....-..-..|../../....')
+            THEN 'nulled'
+            ELSE 'fault' END AS outcome,
+        count(*) AS n_rows, min(cell) AS example
+    FROM ({RAW_SALES})
+    UNPIVOT (cell FOR field_name IN (sale_date, customer_age, units, unit_price, revenue))
+    GROUP BY ALL"""
+
+STORE_TRADING_GAPS = f"""
+    WITH days AS (
+        SELECT DISTINCT store_id, sale_date AS day FROM ({STAGE_SALES}) WHERE day IS NOT NULL)
+    SELECT shut.store_id, shut.day + 1 AS first_missing_day, opened.day - 1 AS last_missing_day,
+        (opened.day - shut.day - 1)::INTEGER AS n_days
+    FROM days shut
+    ASOF JOIN days opened ON shut.store_id = opened.store_id AND shut.day < opened.day
+    WHERE n_days > 0"""

@@ -35,10 +35,26 @@ def high_tickets(customers: DataFrame, above: float = 50) -> DataFrame:
     )
 
 
+def favorite_stores(sales: DataFrame) -> DataFrame:
+    """Each customer's favorite store, as in the mart, and their share of purchases made there."""
+    return (
+        sales.where("customer_id IS NOT NULL")
+        .groupBy("customer_id", "store_id")
+        .count()
+        .groupBy("customer_id")
+        .agg(
+            top_entry("store_id", "count")["key"].alias("favorite_store"),
+            F.expr("count(*) AS n_stores"),
+            F.expr("max(count) AS n_favorite_purchases"),
+            F.expr("max(count) / sum(count) AS favorite_share"),
+        )
+    )
+
+
 def ticket_per_store(sales: DataFrame) -> DataFrame:
     """Purchases, revenue and average ticket of each known customer in each store."""
-    known = sales.where("customer_id IS NOT NULL")
-    return known.groupBy("customer_id", "store_id").agg(F.expr("count(*) n_purchases"), *_spending())
+    known = sales.where("customer_id IS NOT NULL").groupBy("customer_id", "store_id")
+    return known.agg(F.expr("count(*) AS n_purchases"), *_spending())
 
 
 def ticket_per_payment(sales: DataFrame) -> DataFrame:

@@ -129,6 +129,11 @@ def high_ticket_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.high_tickets(Layers(spark, folder).customers)
 
 
+def favorite_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's favorite store, and how clear a favorite it is."""
+    return customers.favorite_stores(Layers(spark, folder).sales)
+
+
 def customer_store_ticket(spark: SparkSession, folder: str) -> DataFrame:
     """The average ticket of each customer in each store."""
     return customers.ticket_per_store(Layers(spark, folder).sales)

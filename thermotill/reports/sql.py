@@ -21,7 +21,9 @@ def _store_lines(days: str) -> str:
     SELECT store_id, count(x) AS n_days,
         if(count(DISTINCT x) > 1, if(count(DISTINCT y) > 1, regr_slope(y, x), 0), NULL) AS slope,
         if(count(DISTINCT x) > 1 AND count(DISTINCT y) > 1, corr(y, x), NULL) AS correlation
-    FROM (SELECT store_id, temp_max_c + 0 * revenue AS x, revenue + 0 * temp_max_c AS y FROM ({days}))
+    FROM (
+        SELECT store_id, temp_max_c + 0 * revenue AS x, revenue + 0 * temp_max_c AS y
+        FROM ({days}))
     GROUP BY store_id"""
 
 
@@ -29,8 +31,8 @@ _SPENDING = f"{total('sale.revenue')} AS revenue, {mean('sale.revenue')} AS avg_
 
 TEMPERATURE_EFFECT = f"""
     SELECT *,
-        if(slope IS NULL, NULL, row_number() OVER (ORDER BY round(slope, 6) DESC, store_id))::INTEGER
-            AS effect_rank
+        if(slope IS NULL, NULL, row_number() OVER (ORDER BY round(slope, 6) DESC, store_id))
+            ::INTEGER AS effect_rank
     FROM ({_store_lines(MART_STORE_DAILY)})"""
 
 STORE_BAND_AVG_REVENUE = f"""
@@ -56,7 +58,7 @@ CUSTOM_BANDS = f"""
         bands(temp_band, band_order)
     LEFT JOIN (
         SELECT revenue,
-            coalesce(1 + (temp_max_c >= 18)::INT + (temp_max_c >= 24)::INT + (temp_max_c >= 30)::INT, 5)
+            if(temp_max_c IS NULL, 5, 1 + len([e FOR e IN [18, 24, 30] IF temp_max_c >= e]))
                 AS band_no
         FROM ({MART_STORE_DAILY})) days ON band_no = band_order
     GROUP BY ALL"""
@@ -80,7 +82,8 @@ TOP_CITY_ON_HOT_DAYS = f"""
 
 RAIN_EFFECT = f"""
     SELECT store_id, temp_band,
-        count(*) FILTER (precip_mm >= 1) AS n_wet_days, count(*) FILTER (precip_mm < 1) AS n_dry_days,
+        count(*) FILTER (precip_mm >= 1) AS n_wet_days,
+        count(*) FILTER (precip_mm < 1) AS n_dry_days,
         {mean("if(precip_mm >= 1, revenue, NULL)")} AS avg_wet_revenue,
         {mean("if(precip_mm < 1, revenue, NULL)")} AS avg_dry_revenue,
         ({cents("avg_wet_revenue")} - {cents("avg_dry_revenue")})::DOUBLE / 100 AS difference
@@ -98,7 +101,8 @@ STORE_DAY_ANOMALIES = f"""
         WINDOW store AS (PARTITION BY store_id)
         QUALIFY count(DISTINCT temp_max_c) OVER store > 1),
     spread AS (
-        SELECT *, sqrt(avg((revenue - expected_revenue) ** 2) OVER (PARTITION BY store_id)) AS spread
+        SELECT *,
+            sqrt(avg((revenue - expected_revenue) ** 2) OVER (PARTITION BY store_id)) AS spread
         FROM fitted)
     SELECT * EXCLUDE (spread), (revenue - expected_revenue) / spread AS score
     FROM spread
@@ -196,6 +200,13 @@ HIGH_TICKET_CUSTOMERS = f"""
         WHERE avg_ticket > 50
         GROUP BY ALL)"""
 
+FAVORITE_STORE = f"""
+    SELECT customer_id, favorite_store, count(DISTINCT [store_id]) AS n_stores,
+        count(*) FILTER (store_id IS NOT DISTINCT FROM favorite_store) AS n_favorite_purchases,
+        n_favorite_purchases / count(*) AS favorite_share
+    FROM ({STAGE_SALES}) JOIN ({MART_CUSTOMERS}) USING (customer_id)
+    GROUP BY customer_id, favorite_store"""
+
 CUSTOMER_STORE_TICKET = f"""
     SELECT customer_id, store_id, count(*) AS n_purchases, {_SPENDING}
     FROM ({STAGE_SALES}) sale

@@ -21,7 +21,7 @@ def city_revenue(sales: DataFrame) -> DataFrame:
 
 def rank_comparison(sales: DataFrame) -> DataFrame:
     """Each store's rank by revenue and by revenue per transaction. Equal values share a rank."""
-    ticket = "round(CAST(cents AS DECIMAL(19, 0)) / (CAST(n_transactions AS DECIMAL(15, 0)) * 100), 6)"
+    ticket = "round(cents::DECIMAL(19, 0) * 0.01 / n_transactions::DECIMAL(15, 0), 6)"
     stores = scratch.checkpoint(
         sales.groupBy("store_id")
         .agg(*marts.sale_totals())
@@ -48,7 +48,10 @@ def loyalty(sales: DataFrame) -> DataFrame:
     """Per store, transactions per distinct customer over the whole period."""
     return (
         sales.groupBy("store_id")
-        .agg(F.expr("count(*) AS n_transactions"), F.expr("count(DISTINCT customer_id) n_customers"))
+        .agg(
+            F.expr("count(*) AS n_transactions"),
+            F.expr("count(DISTINCT customer_id) AS n_customers"),
+        )
         .withColumn("loyalty", F.try_divide("n_transactions", "n_customers"))
     )
 

@@ -16,7 +16,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An overflowing sum must stop the job rather than wrap around.
     "spark.sql.ansi.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sales text compresses well and is costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Most jobs begin with the same staging code, which then has to be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows planning down severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -28,7 +33,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Under spark-submit, leave `master` to the cluster."""
-    builder = SparkSession.builder.appName("thermotill").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("thermotill")
+    builder = builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

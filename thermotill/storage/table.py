@@ -116,7 +116,7 @@ class Table:
             return
         change = json.loads(marker)
         rows = self.spark.read.schema(StructType.fromJson(change["schema"])).parquet(self._journal)
-        self._writer(rows, "overwrite", partition_mode="dynamic").parquet(self.path)
+        self._writer(rows, "overwrite", overwrite="dynamic").parquet(self.path)
         for emptied in set(change["partitions"]) - set(self._partitions_in(self._journal)):
             self._write_empty(rows, emptied)
         self._files.write_marker(self._pending)
@@ -141,10 +141,10 @@ class Table:
         numbered = rows.withColumn(column, F.expr(self.partitioning.expression))
         return numbered.hint("rebalance", column)
 
-    def _writer(self, rows: DataFrame, mode: str, partition_mode: str = "static") -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, mode: str, overwrite: str = "static") -> DataFrameWriter:
         writer = (
             rows.write.mode(mode)
-            .option("partitionOverwriteMode", partition_mode)
+            .option("partitionOverwriteMode", overwrite)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         )
         return writer.partitionBy(self.partitioning.column) if self.partitioning else writer
@@ -159,7 +159,7 @@ class Table:
 def select_partitions(
     stored: DataFrame, partitioning: Partitioning | None, partitions: Sequence[int] | None
 ) -> DataFrame:
-    """Prune a scan to some partitions, or to none if `partitions` is None, and hide their column."""
+    """A scan pruned to the given partitions, if any are given, without the partition column."""
     if not partitioning:
         return stored
     if partitions is not None:

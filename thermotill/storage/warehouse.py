@@ -20,8 +20,8 @@ TABLE_NAME = re.compile(r"([a-z][a-z0-9_]*)\.([a-z][a-z0-9_]*)")
 # Tables that are changed in place are partitioned by their key. The others are only ever rebuilt
 # or appended to, and are written as they are computed, without another shuffle.
 PARTITIONINGS = {
-    "raw.current_exports": Partitioning.by_hash("file_name"),
-    "raw.current_export_lines": Partitioning.by_hash("file_name"),
+    "raw.current_exports": Partitioning.by_week("first_seen"),
+    "raw.current_export_lines": Partitioning.by_week("first_seen"),
     "staging.revised_weather": Partitioning.by_week("weather_date"),
     "mart.store_daily": Partitioning.by_week("sale_date"),
     "mart.customers": Partitioning.by_hash("customer_id"),

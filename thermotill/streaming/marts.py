@@ -110,7 +110,8 @@ def flavor_band(streams: Streams) -> StreamingQuery:
     subtotals = Table(spark, f"{folder}/subtotals", by_week)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrivals = batch.groupBy(*marts.FLAVOR_DAY, "is_weather", *READINGS).agg(*marts.sale_totals())
+        grain = (*marts.FLAVOR_DAY, "is_weather", *READINGS)
+        arrivals = batch.groupBy(*grain).agg(*marts.sale_totals())
         load = log.load(str(batch_no))
         with scratch.held(spark, arrivals) as rows:
             load.replace(rows)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotill.ingest.queries import read_aliases
+from thermotill.ingest.aliases import read_aliases
 from thermotill.plans.layers import Layers
 from thermotill.storage.warehouse import Warehouse
 from thermotill.streaming import marts, sales

@@ -1,7 +1,8 @@
 """Reading the JSON answers of the geocoder and of the weather archive.
 
-Bodies are parsed as variants because `from_json` would accept cut-off text, turn numbers into
-strings, and not tell a body that is no JSON from one that has the wrong content.
+Left to itself, `from_json` accepts cut-off text, turns numbers into strings, and doesn't tell a
+body that is no JSON from one with the wrong content. So a body is first checked as a whole, and
+its values are then read as variants, which keep their JSON types.
 """
 
 from __future__ import annotations
@@ -22,18 +23,17 @@ _NUMBER = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
 
 
 def with_document(answers: DataFrame) -> DataFrame:
-    """Add `document`: the parsed body, or null if the request failed.
+    """Add `document`: the body, or null if the request failed.
 
     A request failed if it has no status, a status of 400 or more, or a body that is not wholly
     valid JSON. The parser stops after the first value, so the body is put in an array before an
     end mark: anything that trails the value then breaks the array or displaces the mark.
     """
-    wrapped = """IF(http_status < 400, try_parse_json(concat('[', body, ',"end of body"]')), NULL)"""
-    is_whole = """try_variant_get(document, '$[1]', 'string') = 'end of body'
-        AND variant_get(document, '$[2]') IS NULL"""
-    return answers.withColumn("document", F.expr(wrapped)).withColumn(
-        "document", F.expr(f"IF({is_whole}, variant_get(document, '$[0]'), NULL)")
-    )
+    values = """from_json(
+        '[' || body || ',"end of body"]', 'ARRAY<STRING>',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    is_sound = f"http_status < 400 AND slice({values}, 2, 2) = array('end of body')"
+    return answers.withColumn("document", F.expr(f"IF({is_sound}, body, NULL)"))
 
 
 def coordinates(answers: DataFrame) -> DataFrame:
@@ -44,21 +44,22 @@ def coordinates(answers: DataFrame) -> DataFrame:
     """
     origin = """CASE
         WHEN document IS NULL THEN 'request_failed'
-        WHEN coalesce(try_variant_get(document, '$.results', 'string'), '') IN ('', '[]', '{}')
-        THEN 'no_hit'
+        WHEN coalesce(get_json_object(document, '$.results'), '') IN ('', '[]', '{}') THEN 'no_hit'
         ELSE 'geocoder' END"""
+    hit = F.from_json(
+        F.get_json_object("document", "$.results[0]"), "latitude VARIANT, longitude VARIANT"
+    )
 
     def coordinate(axis: str) -> str:
-        found = f"variant_get(document, '$.results[0].{axis}')"
         return f"""CASE
             WHEN origin != 'geocoder' THEN {axis}
-            WHEN schema_of_variant({found}) RLIKE r'^({_NUMBER})$' THEN CAST({found} AS DOUBLE)
+            WHEN schema_of_variant(hit.{axis}) RLIKE r'^({_NUMBER})$' THEN double(hit.{axis})
             ELSE raise_error(concat('the first geocoder hit has no {axis}: ', city))
         END AS {axis}"""
 
     return (
         with_document(answers)
-        .withColumn("origin", F.expr(origin))
+        .withColumns({"origin": F.expr(origin), "hit": hit})
         .selectExpr(*REQUEST_KEY, coordinate("latitude"), coordinate("longitude"), "origin")
     )
 
@@ -72,11 +73,11 @@ def classify(answers: DataFrame) -> DataFrame:
     """
     arrays = {"time": ("day_text", "STRING", "STRING")}
     arrays |= {measure: (name, "DOUBLE", _NUMBER) for measure, name in DAILY_MEASURES.items()}
+    schema = f"daily STRUCT<{', '.join(f'{key}: VARIANT' for key in arrays)}>"
     typed = {
         name: F.expr(
-            f"""IF(schema_of_variant(variant_get(document, '$.daily.{key}'))
-                       RLIKE r'^ARRAY<(VOID|{allowed})>$',
-                   variant_get(document, '$.daily.{key}', 'ARRAY<{element}>'), NULL)"""
+            f"""IF(schema_of_variant(daily.{key}) RLIKE r'^ARRAY<(VOID|{allowed})>$',
+                   CAST(daily.{key} AS ARRAY<{element}>), NULL)"""
         )
         for key, (name, element, allowed) in arrays.items()
     }
@@ -90,6 +91,7 @@ def classify(answers: DataFrame) -> DataFrame:
     is_ok = "document IS NOT NULL AND problem IS NULL"
     return (
         with_document(answers)
+        .withColumn("daily", F.from_json("document", schema)["daily"])
         .withColumns(typed)
         .withColumn("problem", F.expr(problem))
         .withColumns(
@@ -99,7 +101,7 @@ def classify(answers: DataFrame) -> DataFrame:
                 "days": F.expr(f"IF({is_ok}, arrays_zip({', '.join(typed)}), NULL)"),
             }
         )
-        .drop("body", "document", *typed)
+        .drop("body", "document", "daily", *typed)
     )
 
 

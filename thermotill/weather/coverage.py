@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotill.functions import money
+from thermotill.functions.bands import TEMPERATURE_BANDS
 from thermotill.functions.spelling import folded
 from thermotill.plans import marts
 
@@ -81,3 +84,31 @@ def fill_daily_series(weather: DataFrame, reading: str = "temp_max_c") -> DataFr
                 WHEN value IS NOT NULL OR next IS NOT NULL THEN 'carried'
                 ELSE 'none' END AS origin""",
     )
+
+
+def repaired_bands(sales: DataFrame, weather: DataFrame) -> DataFrame:
+    """The sales without a temperature, by the `repair` that finds one and the band it gives them.
+
+    The repair is 'spelling' if another spelling of the city has a reading that day, else the origin
+    of a filled reading, 'interpolated' or 'carried', else 'none', which leaves the band 'unknown'.
+    """
+    city_days = sales.groupBy("city", "sale_date").agg(*marts.sale_totals())
+    lacking = marts.with_weather(city_days, weather).where("temp_max_c IS NULL")
+    covered = weather.select("city").distinct()
+    spellings = covered.groupBy(folded("city").alias("folded")).agg(F.expr("min(city) AS similar"))
+    respelt = (
+        lacking.join(covered.selectExpr("city", "city AS exact"), "city", "left")
+        .withColumn("folded", folded("city"))
+        .join(spellings, "folded", "left")
+        .selectExpr("coalesce(exact, similar) AS city", "sale_date AS weather_date", *marts.TOTALS)
+    )
+    repair = F.expr("IF(origin = 'observed', 'spelling', coalesce(origin, 'none')) AS repair")
+    band = replace(TEMPERATURE_BANDS, null_label="unknown").of("temp_max_c").alias("temp_band")
+    return (
+        respelt.join(fill_daily_series(weather), ["city", "weather_date"], "left")
+        .groupBy(repair, band)
+        .agg(
+            F.expr("sum(n_transactions) AS n_sales"),
+            money.from_cents("sum(cents)").alias("revenue"),
+        )
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from thermotill.fields import WEATHER_LAYOUT
 from thermotill.operators.conform import to_layout
 from thermotill.sources.snapshot import Snapshot
+from thermotill.sources.tables import read_table
 from thermotill.storage.warehouse import Warehouse
 from thermotill.weather import answers
 from thermotill.weather.service import WeatherService
@@ -86,3 +87,18 @@ class WeatherExtraction:
         if not any(run.source for run in runs):
             warehouse.replace(RAW_WEATHER, self.snapshot.load())
         return warehouse.read(RAW_WEATHER)
+
+
+def warehouse_snapshot(warehouse: Warehouse) -> Snapshot:
+    """The snapshot that a warehouse keeps between its extractions."""
+    return Snapshot(warehouse.spark, warehouse.work_folder("snapshot"))
+
+
+def open_extraction(
+    warehouse: Warehouse, source_dir: str, service: WeatherService
+) -> WeatherExtraction:
+    """The extraction for a source folder's cities. A new warehouse starts from its snapshot."""
+    spark, snapshot = warehouse.spark, warehouse_snapshot(warehouse)
+    if not snapshot.exists():
+        snapshot.save(read_table(spark, source_dir, "weather_snapshot"))
+    return WeatherExtraction(read_table(spark, source_dir, "cities"), service, snapshot)

@@ -9,37 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from thermotill.fields import WEATHER_LAYOUT
 from thermotill.operators.conform import conform, stack
 from thermotill.plans.layers import Layers
-from thermotill.sources.snapshot import Snapshot
 from thermotill.sources.tables import read_table
 from thermotill.sources.transport import RecordedTransport
 from thermotill.storage import scratch
 from thermotill.storage.warehouse import Warehouse
-from thermotill.weather import answers, coverage
-from thermotill.weather.extraction import RAW_WEATHER, WeatherExtraction
+from thermotill.weather import answers, coverage, revisions
+from thermotill.weather.extraction import RAW_WEATHER, open_extraction, warehouse_snapshot
 from thermotill.weather.quota import fetch_within_quota
-from thermotill.weather.service import WeatherService, recorded_runs
+from thermotill.weather.service import WeatherService, recorded_runs, recorded_service
 
 REQUEST_REPORT = ("run_date", "city", "latitude", "longitude", "http_status", "outcome", "n_days")
 
 
-def recorded_service(spark: SparkSession, source_dir: str) -> tuple[WeatherService, list[date]]:
-    """The service as it was recorded in a source folder, and the dates of its runs."""
-    archive = read_table(spark, source_dir, "weather_responses")
-    geocoder = read_table(spark, source_dir, "geocode_responses")
-    return WeatherService.recorded(geocoder, archive), recorded_runs(archive)
-
-
-def open_extraction(
-    warehouse: Warehouse, source_dir: str, service: WeatherService
-) -> WeatherExtraction:
-    """The extraction for a source folder's cities. A new warehouse starts from its snapshot."""
-    spark = warehouse.spark
-    snapshot = Snapshot(spark, warehouse.work_folder("snapshot"))
-    if not snapshot.exists():
-        snapshot.save(read_table(spark, source_dir, "weather_snapshot"))
-    return WeatherExtraction(read_table(spark, source_dir, "cities"), service, snapshot)
-
-
 def geocode_with_fallback(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -111,7 +92,7 @@ def json_snapshot_roundtrip(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Save the weather snapshot as JSON records and load it back."""
-    snapshot = Snapshot(spark, Warehouse(spark, warehouse_dir).work_folder("snapshot"))
+    snapshot = warehouse_snapshot(Warehouse(spark, warehouse_dir))
     snapshot.save(read_table(spark, source_dir, "weather_snapshot"))
     return conform(snapshot.load(), WEATHER_LAYOUT)
 
@@ -131,3 +112,15 @@ def city_spelling_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """City spellings in sales that miss the city list, and the city that each probably means."""
     cities = read_table(spark, source_dir, "cities")
     return coverage.spelling_matches(Layers(spark, source_dir).sales, cities)
+
+
+def repaired_band_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the revenue that counts as hot by default would go with spellings and gaps repaired."""
+    layers = Layers(spark, folder)
+    return coverage.repaired_bands(layers.sales, layers.weather)
+
+
+def weather_revision_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extraction run, how many maxima it added or revised, and by how much."""
+    fetched = revisions.dated_readings(read_table(spark, source_dir, "weather_responses"))
+    return revisions.revision_sizes(Layers(spark, source_dir).weather, fetched)

@@ -15,7 +15,8 @@ from thermotill.weather.service import WeatherService, archive_answers_path
 DAILY_CALLS = 10_000
 CALLS_PER_CITY = 2
 
-_LANDED = "city string, latitude double, longitude double, http_status int, body string, error string"
+_LANDED = """run_date date, city string, latitude double, longitude double,
+    http_status int, body string, error string"""
 
 
 def fetch_within_quota(
@@ -49,7 +50,7 @@ def _complete_days(spark: SparkSession, landing_dir: str) -> list[str]:
 
 
 def _latest_answers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    reader = spark.read.schema(f"{_LANDED}, run_date date")
+    reader = spark.read.schema(_LANDED)
     days = [reader.parquet(path) for path in _complete_days(spark, landing_dir)]
     landed = stack(days or [reader.parquet()])
     latest = landed.groupBy("city").agg(F.expr("max_by(struct(*), run_date) AS answer"))

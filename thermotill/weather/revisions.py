@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotill.fields import READINGS
 from thermotill.functions import cells
+from thermotill.functions.bands import TEMPERATURE_BANDS
 from thermotill.weather import answers
 
 
@@ -39,3 +40,31 @@ def latest_readings(readings: DataFrame, precedence: str = "run_date") -> DataFr
     ]
     last_run = F.expr("max(run_date) AS last_run_date")
     return readings.groupBy("city", "weather_date").agg(*latest, last_run)
+
+
+def revision_sizes(weather: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per run, its maxima compared with the latest earlier ones, starting from staged weather.
+
+    `n_rebanded` counts the days that a revision moves to another band, which tells whether the
+    marts are worth updating. A window holds one row per run for a single city and day.
+    """
+    maxima = (
+        readings.unionByName(weather, allowMissingColumns=True)
+        .where("temp_max_c IS NOT NULL")
+        .select("city", "weather_date", "run_date", "temp_max_c")
+        .distinct()
+    )
+    in_turn = Window.partitionBy("city", "weather_date").orderBy("run_date")
+    moved = TEMPERATURE_BANDS.of("temp_max_c") != TEMPERATURE_BANDS.of("earlier")
+    return (
+        maxima.withColumn("earlier", F.lag("temp_max_c").over(in_turn))
+        .where("run_date IS NOT NULL")
+        .groupBy("run_date")
+        .agg(
+            F.expr("count(*) AS n_days"),
+            F.expr("count_if(earlier IS NULL) AS n_new"),
+            F.expr("count_if(temp_max_c != earlier) AS n_revised"),
+            F.count_if(moved).alias("n_rebanded"),
+            F.expr("max(abs(temp_max_c - earlier)) AS largest_change_c"),
+        )
+    )

@@ -7,10 +7,11 @@ from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import urlencode
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotill.functions import quoting
+from thermotill.sources.tables import read_table
 from thermotill.sources.transport import HttpTransport, RecordedTransport, Transport
 from thermotill.weather import answers
 
@@ -33,14 +34,6 @@ class WeatherService:
     geocoder_url: str = "https://geocoding-api.open-meteo.com/v1/search"
     archive_url: str = "https://archive-api.open-meteo.com/v1/archive"
 
-    @classmethod
-    def recorded(cls, geocoder_responses: DataFrame, archive_responses: DataFrame) -> WeatherService:
-        """A service that replays tables of city, run_date, http_status and body."""
-        return cls(
-            RecordedTransport(geocoder_responses, answers.REQUEST_KEY),
-            RecordedTransport(archive_responses, answers.REQUEST_KEY),
-        )
-
     def geocode(self, cities: DataFrame, run_dates: Sequence[date], landing_dir: str) -> DataFrame:
         """Coordinates per run and city, as `answers.coordinates` gives them."""
         runs = f"CAST(array({quoting.texts(map(str, run_dates))}) AS ARRAY<DATE>)"
@@ -48,7 +41,8 @@ class WeatherService:
         requests = cities.selectExpr(
             f"explode({runs}) AS run_date", "city", "latitude", "longitude"
         ).withColumn("url", _url(self.geocoder_url, settings, name="city"))
-        return answers.coordinates(_land(self.geocoder(requests), f"{landing_dir}/geocoder_answers"))
+        landed = _land(self.geocoder(requests), f"{landing_dir}/geocoder_answers")
+        return answers.coordinates(landed)
 
     def fetch(self, cities: DataFrame, run_dates: Sequence[date], landing_dir: str) -> DataFrame:
         """Weather per run and city, as `answers.classify` gives it, with the place asked for."""
@@ -67,6 +61,15 @@ def archive_answers_path(landing_dir: str) -> str:
     return f"{landing_dir}/archive_answers"
 
 
+def recorded_service(spark: SparkSession, source_dir: str) -> tuple[WeatherService, list[date]]:
+    """The service as it was recorded in a source folder, and the dates of its runs."""
+    geocoder, archive = (
+        RecordedTransport(read_table(spark, source_dir, name), answers.REQUEST_KEY)
+        for name in ("geocode_responses", "weather_responses")
+    )
+    return WeatherService(geocoder, archive), recorded_runs(archive.responses)
+
+
 def recorded_runs(responses: DataFrame) -> list[date]:
     """The dates of the runs in a recording, oldest first: at most one per calendar day."""
     return sorted(run_date for (run_date,) in responses.select("run_date").distinct().collect())

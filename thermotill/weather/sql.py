@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from thermotill.plans.sql import ENRICH_WITH_WEATHER, STAGE_SALES, STAGE_WEATHER, total
+from thermotill.plans.sql import ENRICH_WITH_WEATHER, STAGE_SALES, STAGE_WEATHER, band, total
 
 
 def _documents(responses: str) -> str:
@@ -30,6 +30,10 @@ def _daily(key: str, json_types: list[str], element: str) -> str:
         try_cast(doc ->> '$.daily.{key}[*]' AS {element}[]), NULL)"""
 
 
+def _folded(name: str) -> str:
+    return f"lower(strip_accents(trim({name}, ' ')))"
+
+
 _NUMBERS = ["UBIGINT", "BIGINT", "DOUBLE"]
 
 ARCHIVE_ANSWERS = f"""
@@ -39,7 +43,8 @@ ARCHIVE_ANSWERS = f"""
         {_daily("temperature_2m_min", _NUMBERS, "DOUBLE")} AS lows,
         {_daily("precipitation_sum", _NUMBERS, "DOUBLE")} AS rain,
         CASE WHEN doc IS NULL THEN 'failed'
-            WHEN len(days) = len(highs) AND len(days) = len(lows) AND len(days) = len(rain) THEN 'ok'
+            WHEN len(days) = len(highs) AND len(days) = len(lows) AND len(days) = len(rain)
+            THEN 'ok'
             ELSE 'malformed' END AS outcome
     FROM ({_documents("weather_responses")})"""
 
@@ -53,8 +58,9 @@ WEATHER_FETCH = f"""
     LEFT JOIN ({ARCHIVE_ANSWERS}) answer USING (run_date, city)"""
 
 FLATTEN_DAILY_JSON = f"""
-    SELECT run_date, city, generate_subscripts(days, 1)::INTEGER AS day_no, unnest(days) AS day_text,
-        unnest(highs) AS temp_max_c, unnest(lows) AS temp_min_c, unnest(rain) AS precip_mm
+    SELECT run_date, city, generate_subscripts(days, 1)::INTEGER AS day_no,
+        unnest(days) AS day_text, unnest(highs) AS temp_max_c, unnest(lows) AS temp_min_c,
+        unnest(rain) AS precip_mm
     FROM ({ARCHIVE_ANSWERS})
     WHERE outcome = 'ok'"""
 
@@ -122,8 +128,7 @@ CITY_SPELLING_MATCHES = f"""
         FROM ({STAGE_SALES})
         WHERE city IS NOT NULL AND city NOT IN (SELECT city FROM cities)
         GROUP BY city) seen
-    LEFT JOIN cities listed
-        ON lower(strip_accents(trim(seen.city, ' '))) = lower(strip_accents(trim(listed.city, ' ')))
+    LEFT JOIN cities listed ON {_folded("seen.city")} = {_folded("listed.city")}
     GROUP BY ALL"""
 
 FETCHED_DAYS = rf"""
@@ -133,6 +138,39 @@ FETCHED_DAYS = rf"""
     WHERE regexp_full_match(day_text, '\d{{4}}-\d\d-\d\d') AND weather_date IS NOT NULL
     QUALIFY day_no = max(day_no) OVER (PARTITION BY run_date, city, day_text)"""
 
+WEATHER_REVISION_SIZES = f"""
+    WITH maxima AS (
+        SELECT * REPLACE (coalesce(run_date, '-infinity') AS run_date)
+        FROM (({FETCHED_DAYS}) UNION ALL BY NAME ({STAGE_WEATHER}))
+        WHERE temp_max_c IS NOT NULL)
+    SELECT later.run_date, count(*) AS n_days, count(*) - count(earlier.temp_max_c) AS n_new,
+        count(*) FILTER (later.temp_max_c <> earlier.temp_max_c) AS n_revised,
+        count(*) FILTER ({band("later.temp_max_c")} <> {band("earlier.temp_max_c")}) AS n_rebanded,
+        max(abs(later.temp_max_c - earlier.temp_max_c)) AS largest_change_c
+    FROM maxima later
+    ASOF LEFT JOIN maxima earlier
+        ON later.city = earlier.city AND later.weather_date = earlier.weather_date
+        AND later.run_date > earlier.run_date
+    WHERE isfinite(later.run_date)
+    GROUP BY ALL"""
+
+REPAIRED_BAND_REVENUE = f"""
+    WITH lacking AS (SELECT * FROM ({ENRICH_WITH_WEATHER}) WHERE temp_max_c IS NULL),
+    meant AS (
+        SELECT city, first(cidade ORDER BY cidade <> city, cidade) AS meant
+        FROM (SELECT DISTINCT city FROM lacking)
+        JOIN (SELECT DISTINCT cidade FROM weather_snapshot)
+            ON {_folded("city")} = {_folded("cidade")}
+        GROUP BY city)
+    SELECT replace(coalesce(origin, 'none'), 'observed', 'spelling') AS repair,
+        if(filled.temp_max_c IS NULL, 'unknown', {band("filled.temp_max_c")}) AS temp_band,
+        count(*) AS n_sales, {total("revenue")} AS revenue
+    FROM lacking
+    LEFT JOIN meant USING (city)
+    LEFT JOIN ({INTERPOLATE_WEATHER_GAPS}) filled
+        ON filled.city = meant.meant AND weather_date = sale_date
+    GROUP BY 1, 2"""
+
 
 def latest_readings(days: str) -> str:
     return f"""
