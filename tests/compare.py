@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame
 from thermotill.sources.tables import SCHEMAS
 
 # Unrounded statistics may differ in their last digits. Everything else, money too, must be equal.
-INEXACT_COLUMNS = {"slope", "clean_slope", "correlation", "score", "expected_revenue", "temp_max_c"}
+INEXACT_COLUMNS = {
+    "centre_c",
+    "clean_slope",
+    "correlation",
+    "expected_revenue",
+    "factor_per_degree",
+    "probability",
+    "score",
+    "slope",
+    "temp_max_c",
+    "upper_edge_c",
+}
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -28,6 +39,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, sql: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
