@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import json
 import urllib.request
+from functools import partial
 from itertools import product
 from pathlib import Path
 from urllib.error import HTTPError
@@ -26,12 +28,22 @@ from thermotill.sources.transport import http_get
 WEATHER = [(" São\n", "2026-06-01", 0.1 + 0.2, None, 0.0), ("", "2026-06-02", -1e-7, None, 12.0)]
 
 
-def test_csv_keeps_every_short_combination_of_special_characters(spark, tmp_path):
+@pytest.fixture(params=["whole files", "in blocks"])
+def read(spark, configure, request):
+    """`read_csv` as it treats ordinary files, and as it treats large ones."""
+    if request.param == "whole files":
+        return partial(read_csv, spark)
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    return partial(read_csv, spark, large_bytes=0)
+
+
+def test_csv_keeps_every_short_combination_of_special_characters(spark, read, tmp_path, caplog):
     special = 'a ",\\\n\r#\0\ufeff'
     texts = ["".join(characters) for n in (1, 2, 3) for characters in product(special, repeat=n)]
     rows = [(text, "NA", text) for text in texts] + [(None, None, None)] * 2
     path = write_csv(frame(spark, "a string, b string, c string", rows), str(tmp_path), "cells")
-    assert_rows(read_csv(spark, path, marks=()), rows)
+    assert_rows(read(path, marks=()), rows)
+    assert "single task" not in caplog.text
     for file in Path(path).glob("*.csv"):
         assert file.read_bytes().startswith(b"a,b,c\n")
 
@@ -46,7 +58,7 @@ def test_a_second_export_replaces_the_first_and_nothing_else(spark, tmp_path):
         write_csv(frame(spark, "a string", []), str(tmp_path), "../up")
 
 
-def test_values_follow_their_header_whatever_the_file_looks_like(spark, tmp_path):
+def test_values_follow_their_header_whatever_the_file_looks_like(read, tmp_path):
     files = {
         "plain.csv": "a,b\n1,2\n",
         "swapped [1] 50%+é.csv": '\ufeff"b",a\r\n"4\r\n4",3\r\n\r\nN/A,5',
@@ -56,10 +68,23 @@ def test_values_follow_their_header_whatever_the_file_looks_like(spark, tmp_path
     }
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
-    rows = read_csv(spark, str(tmp_path), {"old": "a"}).select("a", "b")
-    assert_rows(rows, [("1", "2"), ("3", "4\r\n4"), ("5", None), ("6", "7")])
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"b,a\n9,8\nshort\n1,2,long\n"))
+    expected = [("1", "2"), ("3", "4\r\n4"), ("5", None), ("6", "7")]
+    expected += [("8", "9"), (None, "short"), ("2", "1")]
+    assert_rows(read(str(tmp_path), {"old": "a"}).select("a", "b"), expected)
     with pytest.raises(SchemaMismatch, match="old"):
-        read_csv(spark, str(tmp_path))
+        read(str(tmp_path))
+
+
+def test_a_cell_may_span_blocks_and_look_like_records(read, tmp_path):
+    note = "a,b\n\n" * 400
+    (tmp_path / "notes.csv").write_text(f'a,b\n1,"{note}"\na,b\n"{note}","{note}"\n')
+    assert_rows(read(str(tmp_path)), [("1", note), ("a", "b"), (note, note)])
+
+
+def test_a_stray_quote_does_not_swallow_the_following_records(read, tmp_path):
+    (tmp_path / "inches.csv").write_text('a,b\n1,5" cone\n2,"two\nlines"\n3,7" cone\n')
+    assert_rows(read(str(tmp_path)), [("1", '5" cone'), ("2", "two\nlines"), ("3", '7" cone')])
 
 
 def test_a_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path, configure):

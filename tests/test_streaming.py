@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -59,6 +60,8 @@ def test_shuffled_arrivals_with_a_replayed_batch(spark, warehouse, awkward, tmp_
     streams.result(start(streams, *fixed_inputs), table)
     forget_last_commit(streams, table)
     arrive(source, thirds[2])
+    for copied_late in source.glob("*/part-2.parquet"):
+        os.utime(copied_late, (10**9, 10**9))
     stored = streams.result(start(streams, *fixed_inputs), table)
     assert_matches_sql(stored.drop("n_favorite_purchases"), expected, awkward)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermotill.catalog import entry_points
 from thermotill.plans import build
 from thermotill.session import build_session
+from thermotill.sources.csv_feeds import read_csv
 from thermotill.sources.snapshot import Snapshot
 from thermotill.storage.warehouse import Warehouse
 from thermotill.weather.extraction import WeatherExtraction, warehouse_snapshot
@@ -43,11 +44,16 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             first_day=options.first_day, last_day=options.last_day, time_zone=options.time_zone
         )
         run_dates = [date.today()]
-    extraction = WeatherExtraction(spark.read.parquet(options.cities), service, snapshot)
+    extraction = WeatherExtraction(_read_cities(spark, options.cities), service, snapshot)
     csv_paths = {"history": options.history, "recent": options.recent}
     return build.refresh(warehouse, csv_paths, extraction, run_dates, not options.one_line_records)
 
 
+def _read_cities(spark: SparkSession, path: str) -> DataFrame:
+    cities = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    return cities.selectExpr("city", "double(latitude)", "double(longitude)")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = entry_points()[options.name]
     if not options.warehouse:
@@ -83,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("warehouse")
     refresh.add_argument("--history", required=True, help="CSV file or folder of the older tills")
     refresh.add_argument("--recent", required=True, help="CSV file or folder of the newer tills")
-    refresh.add_argument("--cities", required=True, help="Parquet of city, latitude and longitude")
+    refresh.add_argument("--cities", required=True, help="CSV or Parquet: city,latitude,longitude")
     refresh.add_argument("--snapshot", help="JSON weather for a new warehouse to fall back on")
     refresh.add_argument("--recorded", help="replay this source folder's responses, offline")
     refresh.add_argument("--first-day", type=date.fromisoformat, default=WeatherService.first_day)

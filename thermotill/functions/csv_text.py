@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 LINE_END_OR_BYTE_ORDER_MARK = r"\r?\n|\A\x{FEFF}"
 FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
-CELL_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+COMMA_AND_CELL = rf',(?:"({QUOTED_TEXT})"|([^,]*+))'
 
 
 def lines(csv_text: str) -> Column:
@@ -25,12 +26,12 @@ def first_line(csv_text: str) -> Column:
 
 def cells(line: str) -> Column:
     """The cells of a line, unquoted and otherwise unchanged; none for an empty line."""
+    # A line has no line break of its own, so those can stand in for the commas between cells.
+    one_per_line = rf"regexp_replace(',' || {line}, r'{COMMA_AND_CELL}', '\n$1$2')"
     return F.expr(
-        f"""CASE
-            WHEN contains({line}, '"') THEN transform(
-                regexp_extract_all(concat({line}, ','), r'{CELL_AND_COMMA}', 1),
-                cell -> IF(
-                    cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell))
+        rf"""CASE
+            WHEN contains({line}, '"')
+            THEN split(replace(substr({one_per_line}, 2), '""', '"'), '\n')
             WHEN {line} != '' THEN split({line}, ',')
             ELSE array() END"""
     )

@@ -7,6 +7,8 @@ with the k smallest draws. Identical rows are told apart by numbering the copies
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ def number_copies(frame: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> D
 def pick_rows(frame: DataFrame, n: int, seed: int) -> DataFrame:
     """A few rows, drawn with equal chance and without replacement; all if there are fewer."""
     drawn = number_copies(frame).withColumn("_identity", _identity(frame.columns, seed))
-    return drawn.orderBy(F.expr(_DRAW)).limit(n).select(*frame.columns)
+    return drawn.withColumn("_draw", F.expr(_DRAW)).orderBy("_draw").limit(n).select(*frame.columns)
 
 
 def mark_sample(
@@ -74,11 +76,11 @@ def mark_one(frame: DataFrame, seed: int, eligible: Column) -> DataFrame:
 
     Only the twins of the chosen row are shuffled.
     """
-    identity = _identity(frame.columns, seed)
-    first = frame.where(eligible).select(identity.alias("id")).orderBy("id").first()
-    if not first:
+    drawn = frame.where(eligible).withColumn("_draw", row_hash(frame.columns, seed))
+    chosen = drawn.orderBy("_draw", *frame.columns).drop("_draw").first()
+    if chosen is None:
         return frame.withColumn("is_chosen", F.lit(False))
-    is_twin = (identity["first"] == first.id.first) & (identity["second"] == first.id.second)
+    is_twin = reduce(and_, map(F.equal_null, frame.columns, map(F.lit, chosen)))
     twins = number_copies(frame.where(is_twin)).withColumn("is_chosen", F.expr("copy_no = 1"))
     others = frame.where(~is_twin).withColumn("is_chosen", F.lit(False))
     return others.unionByName(twins.drop("copy_no"))

@@ -3,20 +3,35 @@
 from __future__ import annotations
 
 import csv
+import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from thermotill.functions.cells import MISSING_MARKS
 from thermotill.operators.conform import null_missing_cells, rename, stack
+from thermotill.sources import large_files
 from thermotill.sources.openings import group_by_opening
 
+LARGE_FILE_BYTES = 1024**3
 
-class Header(NamedTuple):
+# Inner quotes are doubled, and no other character, not even NUL, escapes anything.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+log = logging.getLogger(__name__)
+
+
+class FileKind(NamedTuple):
     names: tuple[str, ...]
     line_end: str
+    is_large: bool
+
+    @property
+    def schema(self) -> StructType:
+        return StructType([StructField(name, StringType()) for name in self.names])
 
 
 def read_csv(
@@ -26,6 +41,7 @@ def read_csv(
     *,
     marks: Sequence[str] = MISSING_MARKS,
     line_breaks_in_cells: bool = True,
+    large_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Read UTF-8 CSV files by header, renaming the columns in `mapping`.
 
@@ -33,18 +49,25 @@ def read_csv(
     by header, scanned per group and stacked by name; after renaming, all must have the same set
     of columns. Empty cells and `marks` become null.
 
-    A file that may have line breaks inside cells is read by one task. Without them, pass
-    `line_breaks_in_cells=False` and a file of any size is read in parallel.
+    Spark gives a file whose cells may hold line breaks to a single task. One above `large_bytes`
+    is read in blocks instead, at the price of a shuffle that `line_breaks_in_cells=False` saves.
     """
-    groups = group_by_opening(spark, path, _header)
+
+    def classify(opening: str, size: int) -> FileKind:
+        header = opening.lstrip("\r\n").partition("\n")[0]
+        line_end = "\r\n" if header.endswith("\r") else "\n"
+        return FileKind(tuple(next(csv.reader([header]))), line_end, size > large_bytes)
+
     scans = [
-        rename(_scan(spark, files, header, line_breaks_in_cells), mapping or {})
-        for header, files in groups.items()
-        if header.names
+        _scan_in_blocks(spark, files, kind)
+        if line_breaks_in_cells and kind.is_large
+        else _scan(spark, files, kind, line_breaks_in_cells)
+        for kind, files in group_by_opening(spark, path, classify).items()
+        if kind.names
     ]
     if not scans:
         raise FileNotFoundError(f"no CSV file with a header at {path}")
-    return null_missing_cells(stack(scans), marks=marks)
+    return null_missing_cells(stack(rename(scan, mapping or {}) for scan in scans), marks=marks)
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
@@ -68,20 +91,25 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def _header(opening: str) -> Header:
-    line = opening.lstrip("\r\n").partition("\n")[0]
-    return Header(tuple(next(csv.reader([line]))), "\r\n" if line.endswith("\r") else "\n")
-
-
-def _scan(spark: SparkSession, files: list[str], header: Header, multi_line: bool) -> DataFrame:
+def _scan(spark: SparkSession, files: list[str], kind: FileKind, multi_line: bool) -> DataFrame:
     # Naming the line end keeps the parser from rewriting other line breaks inside quotes.
-    return spark.read.csv(
+    return spark.read.options(**QUOTING).csv(
         files,
-        schema=StructType([StructField(name, StringType()) for name in header.names]),
+        schema=kind.schema,
         header=True,
         enforceSchema=False,
         multiLine=multi_line,
-        lineSep=header.line_end if multi_line else None,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
+        lineSep=kind.line_end if multi_line else None,
     )
+
+
+def _scan_in_blocks(spark: SparkSession, files: list[str], kind: FileKind) -> DataFrame:
+    lines = large_files.stored_lines(spark.read.text(files, lineSep="\n"))
+    records = large_files.csv_records(lines)
+    if records is None:
+        log.warning("irregular quotes: each of %d large CSV files gets a single task", len(files))
+        return _scan(spark, files, kind, multi_line=True)
+    record = F.regexp_replace("record", r"\r\z", "")
+    # Parsing inside a generator happens once per record, however many columns are used.
+    parsed = F.inline(F.array(F.from_csv(record, kind.schema.toDDL(), QUOTING)))
+    return records.where(r"record NOT IN ('', '\r')").select(parsed)

@@ -1,0 +1,81 @@
+"""Text files too large for one task, read block by block.
+
+What a line means can depend on the lines before it in its file. Each block is therefore summarized
+in one row, the summaries are accumulated per file, and the result is joined back to the lines. No
+task ever holds more than one block of a file, or more than the summaries of one file.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from thermotill.functions.csv_text import QUOTED_TEXT
+from thermotill.storage import scratch
+
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"
+
+BLOCK = ["file_path", "block"]
+_CELL = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
+_REGULAR_LINE = rf'\A(?:{_CELL},)*+(?:{_CELL}\r?|"{QUOTED_TEXT})\z'
+
+
+def stored_lines(scan: DataFrame) -> DataFrame:
+    """The `file_path`, `block`, `id` and `line` of each `value` of a text scan.
+
+    Ids count up within a block. The lines are stored because a second scan might cut the blocks
+    elsewhere and hand out other ids.
+    """
+    return scratch.materialize(
+        scan.selectExpr(
+            FILE_PATH,
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS id",
+            "value AS line",
+        )
+    )
+
+
+def blocks_in_order() -> WindowSpec:
+    """A window over rows that each summarize a block, from the start of the block's file."""
+    return Window.partitionBy("file_path").orderBy("block")
+
+
+def with_running_count(lines: DataFrame, condition: str, name: str) -> DataFrame:
+    """Add how many lines of the file, up to and including each one, meet a condition."""
+    in_block = Window.partitionBy(*BLOCK).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = lines.groupBy(*BLOCK).agg(F.expr(f"count_if({condition}) AS n"))
+    earlier = blocks.select(*BLOCK, (F.sum("n").over(blocks_in_order()) - F.col("n")).alias(name))
+    within = F.expr(f"count_if({condition})").over(in_block)
+    return lines.join(earlier, BLOCK).withColumn(name, F.col(name) + within)
+
+
+def csv_records(lines: DataFrame) -> DataFrame | None:
+    """The `record` texts after each file's header, with cells that span lines put together again.
+
+    A line with an odd number of quotes opens or closes such a cell, so counting those lines tells
+    which lines belong together. A stray quote in an unquoted cell would upset the count; the
+    result is None if there is one.
+    """
+    is_odd = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
+    starts_inside = f"(n_odd - int({is_odd})) % 2 = 1"
+    quoted = with_running_count(lines.where("""contains(line, '"')"""), is_odd, "n_odd")
+    is_regular = f"""IF({starts_inside}, '"' || line, line) RLIKE r'{_REGULAR_LINE}'"""
+    if not quoted.where(f"NOT {is_regular}").isEmpty():
+        return None
+
+    filled = lines.where(r"block = 0 AND line NOT IN ('', '\r')")
+    headers = filled.groupBy(*BLOCK).agg(F.expr("min(id) AS header_id"))
+    data = (
+        with_running_count(lines, is_odd, "n_odd")
+        .join(headers, BLOCK, "left")
+        .where("id IS DISTINCT FROM header_id")
+    )
+    is_piece = f"({is_odd} OR {starts_inside})"
+    rejoined = (
+        data.where(is_piece)
+        .groupBy("file_path", F.expr("(n_odd + 1) DIV 2"))
+        .agg(F.expr("sort_array(collect_list(struct(block, id, line))) AS pieces"))
+        .selectExpr(r"array_join(pieces.line, '\n') AS record")
+    )
+    return data.where(f"NOT {is_piece}").selectExpr("line AS record").unionByName(rejoined)

@@ -19,17 +19,21 @@ Kind = TypeVar("Kind", bound=Hashable)
 
 
 def group_by_opening(
-    spark: SparkSession, path: str, classify: Callable[[str], Kind]
+    spark: SparkSession, path: str, classify: Callable[[str, int], Kind]
 ) -> dict[Kind, list[str]]:
-    """The files of a file, folder or glob, grouped by what `classify` makes of their first bytes.
+    """The files of a file, folder or glob, grouped by `classify` of their opening text and size.
 
     This is planning work like the listing itself, one small read per file. Getting the same
     answer from a scan would read all the data a second time.
     """
     files = Files(spark)
+
+    def kind_of(file: str) -> Kind:
+        return classify(files.head(file, OPENING_BYTES), files.size(file))
+
     paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
     with ThreadPoolExecutor(MAX_OPEN_FILES) as pool:
-        kinds = list(pool.map(lambda file: classify(files.head(file, OPENING_BYTES)), paths))
+        kinds = list(pool.map(kind_of, paths))
     groups = defaultdict(list)
     for kind, file in zip(kinds, paths):
         groups[kind].append(without_wildcards(file))

@@ -48,11 +48,12 @@ class Snapshot:
         )
 
     def _files_by_form(self) -> dict[bool, list[str]]:
+        """The current snapshot's paths, by whether they hold an array."""
+        if generation := self._generation():
+            return {False: [self._slot(generation)]}
         if not self._files.exists(self.path):
             return {}
-        generation = self._generation()
-        current = self._slot(generation) if generation else self.path
-        return group_by_opening(self.spark, current, lambda start: start.lstrip().startswith("["))
+        return group_by_opening(self.spark, self.path, lambda text, _: text.lstrip()[:1] == "[")
 
     def _slot(self, generation: int) -> str:
         return f"{self.path}/_saves/{SLOTS[generation % len(SLOTS)]}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,12 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
+        self._jvm = spark._jvm
+
+    @cached_property
+    def _codecs(self):
+        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return factory(self._settings)
 
     def locate(self, path: str):
         """The Hadoop file system that holds a path, and the path as that system takes it."""
@@ -21,6 +29,10 @@ class Files:
         system, located = self.locate(path)
         return system.exists(located)
 
+    def size(self, path: str) -> int:
+        system, located = self.locate(path)
+        return system.getFileStatus(located).getLen()
+
     def folders(self, path: str) -> list[str]:
         """The sorted names of a folder's subfolders, without those that Spark treats as hidden."""
         system, located = self.locate(path)
@@ -31,10 +43,12 @@ class Files:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def head(self, path: str, n_bytes: int) -> str:
-        """The start of a UTF-8 file, without a byte-order mark."""
+        """The start of a UTF-8 file, decompressed and without a byte-order mark."""
         system, located = self.locate(path)
         stream = system.open(located)
         try:
+            if codec := self._codecs.getCodec(located):
+                stream = codec.createInputStream(stream)
             return bytes(stream.readNBytes(n_bytes)).decode("utf-8-sig", errors="replace")
         finally:
             stream.close()

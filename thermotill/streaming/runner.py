@@ -53,7 +53,8 @@ class Streams:
 
     def read(self, name: str) -> DataFrame:
         """A source table as a stream of its files, with its declared schema."""
-        reader = self.session.readStream.schema(SCHEMAS[name])
+        # By default Spark skips a file whose modification time is a week behind the newest one's.
+        reader = self.session.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
