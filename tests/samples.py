@@ -116,8 +116,8 @@ def geocoder_body(*hits: tuple[float, float]) -> str:
     return json.dumps({"results": [{"longitude": lon, "latitude": lat} for lat, lon in hits]})
 
 
-def awkward_tables() -> dict[str, list]:
-    rng = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list]:
+    rng = random.Random(seed)
     days = [date(2026, 7, 25) + timedelta(days=n) for n in range(34)]
     history = _awkward_sales(rng, days[:30], 900) + _corner_sales(days)
     history += rng.choices(history, k=40)

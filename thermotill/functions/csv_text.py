@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LINE_END_OR_BYTE_ORDER_MARK = r"\r?\n|\A\x{FEFF}"
 FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 COMMA_AND_CELL = rf',(?:"({QUOTED_TEXT})"|([^,]*+))'
@@ -16,7 +15,8 @@ COMMA_AND_CELL = rf',(?:"({QUOTED_TEXT})"|([^,]*+))'
 
 def lines(csv_text: str) -> Column:
     """The non-empty lines, without a leading byte-order mark."""
-    return F.expr(f"array_remove(split({csv_text}, r'{LINE_END_OR_BYTE_ORDER_MARK}'), '')")
+    text = rf"IF(startswith({csv_text}, '\uFEFF'), substr({csv_text}, 2), {csv_text})"
+    return F.expr(rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')")
 
 
 def first_line(csv_text: str) -> Column:

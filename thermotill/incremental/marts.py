@@ -45,7 +45,7 @@ class MergedMart:
 
     def start(self, sales: DataFrame) -> None:
         """Build the mart from these sales alone, ready for merges."""
-        totals = scratch.checkpoint(self.summarize(sales))
+        totals = scratch.materialize(self.summarize(sales))
         self.table.replace(self.finish(totals))
         self._loads.load(FIRST_LOAD).replace(totals)
 

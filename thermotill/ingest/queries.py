@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotill.fields import HISTORY_LAYOUT, RECENT_LAYOUT
+from thermotill.fields import FIELDS, HISTORY_LAYOUT, RECENT_LAYOUT
+from thermotill.functions.quoting import identifier
 from thermotill.ingest import drift, quarantine
 from thermotill.ingest.aliases import read_aliases, read_by_alias
 from thermotill.operators.conform import conform, rename, stack, to_layout
@@ -53,7 +54,8 @@ def union_by_name(
     feeds = read_feeds(spark, source_dir)
     mapping = {name: field for name, field in RECENT_LAYOUT.items() if name not in unmapped}
     renamed = [rename(feeds["history"], HISTORY_LAYOUT), rename(feeds["recent"], mapping)]
-    return stack(renamed, allow_missing=True)
+    stacked = stack(renamed, allow_missing=True)
+    return stacked.select(*map(identifier, dict.fromkeys([*FIELDS, *unmapped, *stacked.columns])))
 
 
 def csv_drift_export(

@@ -14,6 +14,7 @@ from thermotill.functions.cells import pattern
 from thermotill.functions.picks import top_entry
 from thermotill.ingest.aliases import Aliases, field_of
 from thermotill.sources import landing
+from thermotill.storage import scratch
 
 # Hashing fixes the model at 13 weights per bucket, 3 MB, however many distinct cells there are.
 N_BUCKETS = 2**15
@@ -27,7 +28,7 @@ def learn_fields(labelled_cells: DataFrame) -> NaiveBayesModel:
     every_field = counted.sparkSession.range(0, len(FIELDS), 1, 1).selectExpr(
         "int(id) AS label", "'' AS cell", "1L AS count"
     )
-    examples = _with_features(counted.unionByName(every_field))
+    examples = _with_features(scratch.checkpoint(counted.unionByName(every_field)))
     return NaiveBayes(weightCol="count", smoothing=0.01).fit(examples)
 
 

@@ -94,7 +94,7 @@ def sample_per_group(
     `key` identifies a row. Only the 2n + 200 or so smallest draws of each group are shuffled and
     ranked; the chance that fewer than n are that small is below 1e-80.
     """
-    sizes = frame.groupBy(*group).agg(F.count("*").alias(size))
+    sizes = scratch.materialize(frame.groupBy(*group).agg(F.count("*").alias(size)))
     drawn = join_matching_nulls(frame, sizes, group).withColumn("_draw", row_hash(key, seed))
     finalists = drawn.where(f"(_draw / pow(2, 64) + 0.5) * {size} <= {2 * n + 200}")
     order = [F.asc(name) for name in ("_draw", *key)]

@@ -27,12 +27,16 @@ def surviving_duplicates(raw: DataFrame) -> DataFrame:
 
 
 def revenue_mismatches(sales: DataFrame) -> DataFrame:
-    """Sales whose revenue differs from units times price, even by one cent."""
+    """Sales whose revenue differs from units times price, even by one cent.
+
+    Spark moves the test ahead of staging's shuffle. `IS TRUE` keeps it from also inferring a null
+    check, which would compute both sides a second time.
+    """
     return (
         sales.withColumns(
             {"expected": money.line_total("units", "unit_price"), "paid": money.cents("revenue")}
         )
-        .where("paid != expected * 100")
+        .where("(paid != expected * 100) IS TRUE")
         .selectExpr(
             *("sale_date", "store_id", "customer_id", "product", "units", "unit_price", "revenue"),
             "CAST(expected AS DOUBLE) AS expected_revenue",

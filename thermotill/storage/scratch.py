@@ -41,7 +41,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage. Best for results that are read whole."""
+    """Compute a frame once and cut its lineage. Best for narrow results that are read whole."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

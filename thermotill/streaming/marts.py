@@ -104,7 +104,7 @@ def flavor_band(streams: Streams) -> StreamingQuery:
     Instead, each batch's sales totals and weather are logged by week. The weeks that it touches
     are banded again from that log, and the mart is the sum of all days' subtotals.
     """
-    spark, by_week = streams.warehouse.spark, Partitioning.by_week("sale_date")
+    spark, by_week = streams.spark, Partitioning.by_week("sale_date")
     folder = streams.warehouse.work_folder(FLAVOR_BAND)
     log = LoadLog(spark, f"{folder}/arrivals", by_week)
     subtotals = Table(spark, f"{folder}/subtotals", by_week)

@@ -4,26 +4,29 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotill.functions.picks import row_hash
-
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, when it first arrives. Seen rows are remembered across restarts.
 
+    A row is remembered by its SHA-256 digest. State is then 32 bytes per row rather than a second
+    copy of the data, and columns that nothing downstream uses are not shuffled.
+
     On a stream, `dropDuplicates` has no map-side step, so every copy of a much repeated row would
-    be shuffled to the same task. Copies are therefore first dropped within each Arrow batch.
-    Only a 128-bit hash of each row goes to Python for that.
+    be shuffled to the same task. Copies are therefore first dropped within each Arrow batch, for
+    which only the digests go to Python.
     """
 
     @F.arrow_udf("boolean")
-    def is_first_in_batch(high: pa.Array, low: pa.Array) -> pa.Array:
-        hashes = np.column_stack([high, low]).view("V16").ravel()
-        is_first = np.zeros(len(hashes), dtype=bool)
-        is_first[np.unique(hashes, return_index=True)[1]] = True
-        return pa.array(is_first)
-
-    halves = [row_hash(stream.columns, seed) for seed in (1, 2)]
-    return stream.where(is_first_in_batch.asNondeterministic()(*halves)).dropDuplicates()
+    def is_first_in_batch(digests: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(digests, digests), np.arange(len(digests)))
+
+    return (
+        stream.withColumn("_digest", F.expr("unhex(sha2(to_json(struct(*)), 256))"))
+        .where(is_first_in_batch.asNondeterministic()("_digest"))
+        .dropDuplicates(["_digest"])
+        .drop("_digest")
+    )

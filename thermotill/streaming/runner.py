@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +27,8 @@ STATE_SETTINGS = {
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -40,25 +43,18 @@ class Streams:
     interval: str | None = None
     files_per_batch: int | None = None
 
-    @cached_property
-    def session(self) -> SparkSession:
-        """A copy of the warehouse's session with defaults for state, leaving that one as it is."""
-        spark = self.warehouse.spark
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        session = spark.newSession()
-        for key, value in (STATE_SETTINGS | partitions | spark.conf.getAll).items():
-            if key.startswith(_STATE) or session.conf.isModifiable(key):
-                session.conf.set(key, value)
-        return session
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
 
     def read(self, name: str) -> DataFrame:
         """A source table as a stream of its files, with its declared schema."""
         # By default Spark skips a file whose modification time is a week behind the newest one's.
-        reader = self.session.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
-            n_cores = self.session.sparkContext.defaultParallelism
+            n_cores = self.spark.sparkContext.defaultParallelism
             reader.option("maxBytesPerTrigger", n_cores * BATCH_BYTES_PER_CORE)
         # Written as a glob, the path may be a single file as well as a folder.
         return reader.parquet(f"{without_wildcards(self.source_dir)}/{{{name}.parquet}}")
@@ -86,12 +82,12 @@ class Streams:
     ) -> StreamingQuery:
         """Call `apply` with the table and the running totals that each batch changed.
 
-        They are written out first: state is then updated once however often they are read, and in
-        the warehouse's session adaptive execution is at work, which a stateful stream turns off.
+        They are written out first. State is then updated once however often they are read, and they
+        are read with adaptive execution, which is off in a stateful stream's copy of the session.
         """
 
         def apply_batch(batch: DataFrame, _: int) -> None:
-            with scratch.held(self.warehouse.spark, batch) as changed:
+            with scratch.held(self.spark, batch) as changed:
                 apply(self.warehouse.table(table), changed)
 
         return self.for_each_batch(totals, table, apply_batch)
@@ -110,4 +106,21 @@ class Streams:
     def _start(self, writer: DataStreamWriter, table: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = self.warehouse.work_folder(f"streams/{table}")
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        with _state_defaults(self.spark):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a stream copies them."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = STATE_SETTINGS | one_per_core
+    with _STARTING:
+        left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in left_open:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)
