@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -9,6 +10,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from thermotill.catalog import entry_points
+from thermotill.session import run_together
 
 JOBS = entry_points()
 
@@ -19,10 +21,15 @@ def statement_of(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-@pytest.mark.parametrize("source", ["awkward", "empty", "small"])
-def test_result_equals_sql(spark, request, source, name):
-    folder = request.getfixturevalue(source)
-    assert_matches_sql(JOBS[name](spark, folder), statement_of(name), folder)
+def test_result_equals_sql(spark, awkward, empty, small, name):
+    def check(folder: str) -> None:
+        try:
+            assert_matches_sql(JOBS[name](spark, folder), statement_of(name), folder)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {folder}")
+            raise
+
+    run_together(spark, *(partial(check, folder) for folder in (awkward, empty, small)))
 
 
 @pytest.mark.parametrize(

@@ -19,6 +19,10 @@ from thermotill.storage import scratch
 # Hashing fixes the model at 13 weights per bucket, 3 MB, however many distinct cells there are.
 N_BUCKETS = 2**15
 
+# The weight kept for values that the history lacks, such as a new store's id. A fixed count would
+# vanish next to a large history.
+UNSEEN_SHARE = 0.1
+
 
 def learn_fields(labelled_cells: DataFrame) -> NaiveBayesModel:
     """A naive Bayes model of each field's cells, from a table with the 13 fields as text."""
@@ -28,8 +32,10 @@ def learn_fields(labelled_cells: DataFrame) -> NaiveBayesModel:
     every_field = counted.sparkSession.range(0, len(FIELDS), 1, 1).selectExpr(
         "int(id) AS label", "'' AS cell", "1L AS count"
     )
-    examples = _with_features(scratch.checkpoint(counted.unionByName(every_field)))
-    return NaiveBayes(weightCol="count", smoothing=0.01).fit(examples)
+    examples = scratch.checkpoint(counted.unionByName(every_field))
+    cells_per_field = examples.agg(F.sum("count")).first()[0] / len(FIELDS)
+    smoothing = UNSEEN_SHARE * cells_per_field / N_BUCKETS
+    return NaiveBayes(weightCol="count", smoothing=smoothing).fit(_with_features(examples))
 
 
 def propose_fields(model: NaiveBayesModel, chunks: DataFrame, aliases: Aliases) -> DataFrame:
