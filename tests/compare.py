@@ -21,6 +21,7 @@ INEXACT_COLUMNS = {
     "probability",
     "score",
     "slope",
+    "slope_error",
     "temp_max_c",
     "upper_edge_c",
 }

@@ -7,8 +7,12 @@ import pytest
 from tests import samples
 from thermotill.plans.queries import transform_warehouse
 from thermotill.session import build_session
+from thermotill.storage.files import Files
 from thermotill.storage.warehouse import Warehouse
 
+# For `stop_once`: the moment when a table's journal is complete but nothing is swapped in yet.
+AFTER_JOURNAL = (Files, "write_marker", lambda files, path, *content: path.endswith("pending"))
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

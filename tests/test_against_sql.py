@@ -37,3 +37,17 @@ def test_result_equals_sql(spark, awkward, empty, small, name):
 )
 def test_report_on_a_built_warehouse_equals_sql_on_its_source(spark, built, medium, name):
     assert_matches_sql(JOBS[name](spark, built), statement_of(name), medium)
+
+
+@pytest.mark.parametrize(
+    ("name", "position"),
+    [
+        ("revenue_by_band", "band_order"),
+        ("custom_bands", "band_order"),
+        ("top_customers", "revenue_rank"),
+        ("value_counts", "frequency_rank"),
+    ],
+)
+def test_ranked_reports_come_in_their_order(spark, awkward, name, position):
+    positions = [row[position] for row in JOBS[name](spark, awkward).collect()]
+    assert positions == list(range(1, len(positions) + 1))

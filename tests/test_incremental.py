@@ -8,6 +8,7 @@ import pytest
 
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.conftest import AFTER_JOURNAL
 from tests.samples import RUNS, sale
 from thermotill.incremental import marts, sales, sql, weather
 from thermotill.ingest.aliases import read_aliases
@@ -16,7 +17,6 @@ from thermotill.plans.layers import Layers
 from thermotill.plans.queries import mart_store_daily
 from thermotill.plans.staging import stage_sales
 from thermotill.sources.tables import read_table
-from thermotill.storage.files import Files
 from thermotill.storage.table import Table
 
 
@@ -35,8 +35,8 @@ def test_merges_survive_stops_and_repeats(warehouse, layers, awkward, stop_once,
     cones, others = recent.where("product = 'Cone'"), recent.where("NOT product <=> 'Cone'")
     mart.start(stage_sales(layers.raw_feed("history")))
 
-    for owner, method in ((Table, "replace"), (Files, "write_marker")):
-        stop_once(owner, method)
+    for moment in ((Table, "replace"), AFTER_JOURNAL):
+        stop_once(*moment)
         with pytest.raises(InterruptedError):
             mart.merge(cones, "cones")
     changes = rows_of(mart.merge(cones, "cones"))
@@ -89,7 +89,7 @@ def test_weather_run_by_run_equals_all_runs_at_once(spark, warehouse, layers, aw
     responses = read_table(spark, awkward, "weather_responses")
     runs = [responses.where(f"run_date = DATE'{run}'") for run in RUNS]
     weather.start(warehouse, layers.weather)
-    stop_once(Files, "write_marker")
+    stop_once(*AFTER_JOURNAL)
     with pytest.raises(InterruptedError):
         weather.upsert(warehouse, runs[0])
     for run in [*runs, runs[1]]:

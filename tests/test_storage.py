@@ -9,7 +9,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import assert_rows
+from tests.conftest import AFTER_JOURNAL
 from tests.samples import frame
+from thermotill.sources.csv_feeds import write_csv
 from thermotill.storage import scratch
 from thermotill.storage.files import Files
 from thermotill.storage.table import Partitioning, Table
@@ -41,7 +43,7 @@ def test_upsert_can_empty_a_partition(spark, table):
 
 
 def test_a_partition_lost_in_mid_swap_comes_back_from_the_journal(spark, table, stop_once):
-    stop_once(Files, "write_marker")
+    stop_once(*AFTER_JOURNAL)
     with pytest.raises(InterruptedError):
         table.upsert(frame(spark, SCHEMA, [(2, "B")]), ["key"])
     shutil.rmtree(Path(table.path, "tens=0"))
@@ -75,6 +77,18 @@ def test_a_table_name_cannot_lead_out_of_its_folder(warehouse, name):
         warehouse.table(name)
 
 
+def test_files_that_the_library_did_not_write_are_never_replaced(spark, warehouse, tmp_path):
+    theirs = [Path(warehouse.root, "raw", "weather", "notes.txt"), tmp_path / "history.csv"]
+    for file in theirs:
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        warehouse.replace("raw.weather", frame(spark, SCHEMA, STORED))
+    with pytest.raises(FileExistsError):
+        write_csv(frame(spark, SCHEMA, STORED), str(tmp_path), "history")
+    assert all(file.read_text() == "keep me" for file in theirs)
+
+
 def test_registered_views_follow_a_rebuild(spark, warehouse):
     warehouse.replace("mart.customers", frame(spark, "customer_id string", [["a"], ["b"]]))
     assert warehouse.register("trial_") == ["trial_mart.customers"]

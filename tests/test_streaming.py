@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows
+from tests.conftest import AFTER_JOURNAL
 from tests.samples import add_file, sale
 from thermotill.ingest.aliases import read_aliases
 from thermotill.plans.layers import Layers
-from thermotill.storage.files import Files
 from thermotill.streaming import marts, queries, sales, sql
 from thermotill.streaming.runner import Streams
 
@@ -73,7 +73,7 @@ def test_late_weather_moves_sales_out_of_the_hot_band(spark, warehouse, tmp_path
     assert_rows(mart, [("Cone", "Lime", "> 28C", 2, 7.2)])
 
     add_file(source, "weather_snapshot", [("Frio", "2026-08-10", 12.0, 3.0, 0.5)])
-    stop_once(Files, "write_marker")
+    stop_once(*AFTER_JOURNAL)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         queries.stream_flavor_band(spark, str(source), warehouse.root)
     add_file(source, "sales_history", samples.feeds([sale()])["sales_history"])

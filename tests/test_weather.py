@@ -129,6 +129,16 @@ def test_cities_beyond_the_quota_get_their_turn_on_later_days(spark, tmp_path):
     assert outcomes(RUNS[1]) == (["ok", "failed", "ok"], 8)
 
 
+def test_the_calls_of_a_stopped_run_count_against_the_quota(spark, tmp_path, stop_once):
+    network, cities = FakeNetwork(tmp_path), frame(spark, SCHEMAS["cities"], CITIES)
+    arguments = (cities, network.service, str(tmp_path / "landing"), RUNS[0], 8)
+    stop_once(WeatherService, "geocode")
+    with pytest.raises(InterruptedError):
+        fetch_within_quota(*arguments)
+    assert_rows(fetch_within_quota(*arguments).select("outcome"), [["ok"], *[["deferred"]] * 2])
+    assert len(network.calls()) == 5
+
+
 def test_a_failed_request_without_a_snapshot_is_an_error(warehouse):
     with pytest.raises(FileNotFoundError, match="snapshot"):
         extraction(warehouse, [("A", RUNS[0], 200, SOUND)]).run(warehouse, RUNS[0])

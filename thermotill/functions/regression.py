@@ -36,6 +36,15 @@ def correlation(y: str, x: str) -> Column:
     )
 
 
+def slope_error(y: str, x: str) -> Column:
+    """Aggregate: the standard error of `slope`; null unless x varies over three or more points."""
+    n, xx, xy, yy = (f"regr_{name}({y}, {x})" for name in ("count", "sxx", "sxy", "syy"))
+    return F.expr(
+        f"""CASE WHEN {_varies(x, _paired(y, x))} AND {n} > 2
+            THEN sqrt(greatest({yy} - {xy} * {xy} / {xx}, 0) / ({n} - 2) / {xx}) END"""
+    )
+
+
 def poisson_slope(points: str, target: str) -> Column:
     """The maximum-likelihood b of counts that are Poisson with mean exp(a + b * x).
 

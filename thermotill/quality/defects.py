@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from thermotill.functions import cells, money
 from thermotill.operators import sampling
 from thermotill.operators.conform import stack
+from thermotill.storage import scratch
 
 DEFAULT_SEED = 42
 
@@ -78,3 +79,11 @@ def plant_outlier(raw: DataFrame, units: int = 500, seed: int = DEFAULT_SEED) ->
         )
         .drop("_price")
     )
+
+
+def plant_all(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """All four kinds of defect, one after the other, without the columns that would reveal them."""
+    planters = (mix_date_formats, blank_demographics, append_copies, plant_outlier)
+    for step, plant in enumerate(planters):
+        raw = scratch.materialize(plant(raw, seed=seed + step).select(*raw.columns))
+    return raw

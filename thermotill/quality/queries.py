@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.fields import HISTORY_LAYOUT
-from thermotill.operators.conform import conform
+from thermotill.operators.conform import conform, null_missing_cells, stack, to_layout
 from thermotill.plans.layers import Layers
 from thermotill.quality import audits, defects, profile
 from thermotill.quality.defects import DEFAULT_SEED
+from thermotill.sources.csv_feeds import read_csv, write_csv
+from thermotill.storage import scratch
 from thermotill.storage.warehouse import Warehouse
 
 
@@ -92,5 +94,22 @@ def inject_duplicates(
     return defects.compare_copies(history, stored)
 
 
+def export_dirty_history(
+    spark: SparkSession, folder: str, export_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Export the history as CSV with every defect planted, and profile it before and after."""
+    history = _history_cells(spark, folder)
+    dirty = to_layout(defects.plant_all(history, seed), HISTORY_LAYOUT)
+    path = write_csv(dirty, export_dir or scratch.new_folder(spark, "export"), "dirty_history")
+    versions = {
+        "before": null_missing_cells(history),
+        "after": read_csv(spark, path, HISTORY_LAYOUT),
+    }
+    return stack(
+        profile.dirt_profile(rows).selectExpr(f"'{version}' AS version", "*")
+        for version, rows in versions.items()
+    )
+
+
 def _history_cells(spark: SparkSession, folder: str) -> DataFrame:
     return conform(Layers(spark, folder).feed("history"), HISTORY_LAYOUT)

@@ -17,6 +17,11 @@ def temperature_effect(spark: SparkSession, folder: str) -> DataFrame:
     return temperature.effect_per_store(Layers(spark, folder).store_days)
 
 
+def temperature_effect_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each store's temperature effect stands out from its day-to-day noise."""
+    return temperature.effect_confidence(Layers(spark, folder).store_days)
+
+
 def store_band_avg_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's mean daily revenue in each temperature band."""
     return temperature.store_band_averages(Layers(spark, folder).store_days)

@@ -45,6 +45,18 @@ REVENUE_VS_TEMPERATURE = f"""
     FROM ({MART_STORE_DAILY})
     WHERE temp_max_c IS NOT NULL AND revenue IS NOT NULL"""
 
+TEMPERATURE_EFFECT_CONFIDENCE = f"""
+    SELECT line.store_id, n_days, slope,
+        if(n_days > 2 AND slope IS NOT NULL,
+           sqrt(var_pop(revenue - slope * temp_max_c) / var_pop(temp_max_c) / (n_days - 2)),
+           NULL) AS slope_error,
+        CASE WHEN n_days >= 10 AND slope > 2 * slope_error THEN 'rises'
+            WHEN n_days >= 10 AND slope < -2 * slope_error THEN 'falls'
+            ELSE 'unclear' END AS verdict
+    FROM ({_store_lines(MART_STORE_DAILY)}) line
+    LEFT JOIN ({REVENUE_VS_TEMPERATURE}) point ON line.store_id IS NOT DISTINCT FROM point.store_id
+    GROUP BY line.store_id, n_days, slope"""
+
 REVENUE_BY_BAND = f"""
     SELECT temp_band, band_order, {total("revenue")} AS revenue
     FROM (VALUES ('< 20C', 1), ('20-28C', 2), ('> 28C', 3)) bands(temp_band, band_order)

@@ -46,6 +46,24 @@ def effect_per_store(days: DataFrame) -> DataFrame:
     )
 
 
+def effect_confidence(days: DataFrame, min_days: int = 10, n_errors: float = 2) -> DataFrame:
+    """Per store, the slope with its standard error, and whether revenue 'rises' or 'falls' with it.
+
+    The steepest slopes often belong to stores with a handful of days. The verdict is 'unclear'
+    with fewer than `min_days`, or if the slope is within `n_errors` standard errors of zero.
+    """
+    is_clear = f"n_days >= {min_days} AND abs(slope) > {quoting.double(n_errors)} * slope_error"
+    return (
+        days.groupBy("store_id")
+        .agg(
+            F.expr(f"count_if({IS_POINT}) AS n_days"),
+            regression.slope("revenue", "temp_max_c").alias("slope"),
+            regression.slope_error("revenue", "temp_max_c").alias("slope_error"),
+        )
+        .selectExpr("*", f"IF({is_clear}, IF(slope > 0, 'rises', 'falls'), 'unclear') AS verdict")
+    )
+
+
 def anomalies(days: DataFrame, limit: float = 3, min_spread: float = 0.01) -> DataFrame:
     """Store-days more than `limit` spreads away from their store's line of revenue on temperature.
 

@@ -15,6 +15,7 @@ from thermotill.functions.cells import MISSING_MARKS
 from thermotill.operators.conform import null_missing_cells, rename, stack
 from thermotill.sources import large_files
 from thermotill.sources.openings import group_by_opening
+from thermotill.storage.files import Files
 
 LARGE_FILE_BYTES = 1024**3
 
@@ -78,6 +79,7 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     if not name.isidentifier():
         raise ValueError(f"an export is named by letters, digits and '_', not {name!r}")
     path = f"{folder.rstrip('/')}/{name}.csv"
+    Files(frame.sparkSession).claim(path)
     frame.write.csv(
         path,
         mode="overwrite",

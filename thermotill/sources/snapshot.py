@@ -32,6 +32,7 @@ class Snapshot:
         """Replace the snapshot by these raw weather rows, one record per line."""
         generation = self._generation() + 1
         slot = self._slot(generation)
+        self._files.claim(slot)
         weather.select(*WEATHER_LAYOUT).write.json(slot, mode="overwrite", ignoreNullFields=False)
         self._files.write_marker(f"{slot}/_generation", f"{generation}\n")
 

@@ -53,6 +53,19 @@ class Files:
         finally:
             stream.close()
 
+    def claim(self, path: str) -> None:
+        """Reserve a path for output that later writes replace. Call this before overwriting it.
+
+        Raises if something is there that this library didn't write, so that a mistaken location
+        can never cost anyone their data.
+        """
+        parent, _, name = path.rpartition("/")
+        marker = f"{parent}/.{name}.thermotill"
+        if not self.exists(marker):
+            if self.exists(path):
+                raise FileExistsError(f"{path} was not written by thermotill and is left alone")
+            self.write_marker(marker)
+
     def write_marker(self, path: str, content: str = "") -> None:
         system, located = self.locate(path)
         stream = system.create(located, True)

@@ -66,6 +66,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
+        self._files.claim(self.path)
         self._writer(self._laid_out(rows), "overwrite").parquet(self.path)
         if self.partitioning and not self.partitions():
             self._write_empty(rows, partition=0)
@@ -100,6 +101,7 @@ class Table:
         if not self.exists():
             self.replace(rows)
         elif partitions:
+            self._files.claim(self.path)
             self.resume()
             laid_out = self._laid_out(rows)
             self._writer(laid_out, "overwrite").parquet(self._journal)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotill.operators.conform import stack
+from thermotill.storage import scratch
 from thermotill.storage.files import Files
 from thermotill.weather import answers
 from thermotill.weather.service import WeatherService, archive_answers_path
@@ -37,12 +38,21 @@ def fetch_within_quota(
     if archive_answers_path(todays_landing) not in _complete_days(spark, landing_dir):
         asked = _latest_answers(spark, landing_dir).select("city", "run_date", "outcome")
         waiting = cities.join(asked, "city", "left").where("outcome IS DISTINCT FROM 'ok'")
-        due = waiting.orderBy("run_date", "city").limit(daily_calls // CALLS_PER_CITY)
+        due = _reserve_calls(waiting.orderBy("run_date", "city"), todays_landing, daily_calls)
         service.fetch(due, [today], todays_landing)
     latest = cities.select("city").join(_latest_answers(spark, landing_dir), "city", "left")
     return latest.fillna({"outcome": "deferred"})
 
 
+def _reserve_calls(queue: DataFrame, todays_landing: str, daily_calls: int) -> DataFrame:
+    """The first cities that today's calls still cover. Booked ahead, in case the run stops."""
+    files, ledger = Files(queue.sparkSession), f"{todays_landing}/_calls"
+    booked = int(files.head(ledger, 32) or daily_calls) if files.exists(ledger) else 0
+    due = scratch.checkpoint(queue.limit(max(daily_calls - booked, 0) // CALLS_PER_CITY))
+    files.write_marker(ledger, str(booked + due.count() * CALLS_PER_CITY))
+    return due
+
+
 def _complete_days(spark: SparkSession, landing_dir: str) -> list[str]:
     files = Files(spark)
     paths = [archive_answers_path(f"{landing_dir}/{day}") for day in files.folders(landing_dir)]

@@ -17,11 +17,16 @@ def dated_readings(responses: DataFrame) -> DataFrame:
     A day that is no real date is skipped, and of one that an answer repeats only the last counts.
     That is settled inside each answer, without a shuffle, so this also works on a stream.
     """
-    last_of_each = """IF(
-        size(array_distinct(days.day_text)) = n_days, days,
-        filter(days, (day, at) ->
-            at = n_days - array_position(reverse(days.day_text), day.day_text)))"""
-    days = answers.flatten(answers.classify(responses).withColumn("days", F.expr(last_of_each)))
+    by_day = """IF(
+        size(array_distinct(days.day_text)) < n_days,
+        sort_array(transform(days, (day, at) -> struct(day.day_text AS text, at, day))),
+        NULL)"""
+    last_of_each = "filter(by_day, (one, at) -> one.text IS DISTINCT FROM get(by_day, at + 1).text)"
+    days = answers.flatten(
+        answers.classify(responses)
+        .withColumn("by_day", F.expr(by_day))
+        .withColumn("days", F.expr(f"coalesce({last_of_each}.day, days)"))
+    )
     dated = days.withColumn("weather_date", cells.ISO_DATE.lenient("day_text"))
     return dated.where("weather_date IS NOT NULL").select(
         "city", "weather_date", *READINGS, "run_date"
