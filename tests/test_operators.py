@@ -41,6 +41,13 @@ def test_stack_and_rename_refuse_columns_that_disagree(spark):
         conform.rename(left, {"a": "b"})
 
 
+def test_packed_columns_still_tell_all_rows_apart(spark):
+    texts = [None, "", "a", "ab", "b", "\xff", "\xfe", "a\xff", "\xffb", "\0"]
+    rows = [("kept", left, right) for left in texts for right in texts]
+    found = conform.distinct_rows(frame(spark, "k string, x string, y string", rows * 2), ["k"])
+    assert_rows(found, [["kept"]] * len(rows))
+
+
 def test_positions_and_ranks_when_a_third_of_the_rows_tie(spark):
     rng = random.Random(2)
     scores = [rng.choice([7, None, rng.randrange(40)]) for _ in range(600)]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.incremental import marts, sales, weather
 from thermotill.ingest.aliases import read_aliases
 from thermotill.plans import staging
 from thermotill.plans.layers import Layers
+from thermotill.plans.marts import CUSTOMERS_FIELDS, STORE_DAILY_FIELDS
 from thermotill.plans.queries import mart_store_daily
 from thermotill.session import run_together
 from thermotill.sources.tables import read_table
@@ -19,14 +22,16 @@ def merge_store_daily(
 ) -> DataFrame:
     """Merge the recent feed, late sales included, into a daily mart built from history."""
     layers = Layers(spark, folder)
-    return _merge_recent(marts.store_daily(Warehouse(spark, warehouse_dir), layers.weather), layers)
+    mart = marts.store_daily(Warehouse(spark, warehouse_dir), layers.weather)
+    return _merge_recent(mart, layers, STORE_DAILY_FIELDS)
 
 
 def merge_customers(
     spark: SparkSession, folder: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the recent feed into a customer mart built from history, with previous favorites."""
-    return _merge_recent(marts.customers(Warehouse(spark, warehouse_dir)), Layers(spark, folder))
+    mart = marts.customers(Warehouse(spark, warehouse_dir))
+    return _merge_recent(mart, Layers(spark, folder), CUSTOMERS_FIELDS)
 
 
 def append_new_sales(
@@ -70,7 +75,7 @@ def reband_revised_weather(
     return weather.reband(warehouse, revised)
 
 
-def _merge_recent(mart: marts.MergedMart, layers: Layers) -> DataFrame:
-    mart.start(staging.stage_sales(layers.raw_feed("history")))
-    changes = mart.merge(staging.stage_sales(layers.raw_feed("recent")), load="recent")
+def _merge_recent(mart: marts.MergedMart, layers: Layers, fields: Sequence[str]) -> DataFrame:
+    mart.start(staging.stage_sales(layers.raw_feed("history"), fields))
+    changes = mart.merge(staging.stage_sales(layers.raw_feed("recent"), fields), load="recent")
     return mart.annotated(changes)

@@ -45,14 +45,16 @@ def predict_product_mix(
 ) -> DataFrame:
     """The chance of each product at each temperature, for stocking ahead of hot or cold days."""
     layers = Layers(spark, folder)
-    return product_mix.product_probabilities(layers.sales, layers.weather, last_training_day)
+    sales = layers.sales_of("sale_date", "city", "product")
+    return product_mix.product_probabilities(sales, layers.weather, last_training_day)
 
 
 def predict_customer_return(
     spark: SparkSession, folder: str, last_training_day: date = LAST_TRAINING_DAY
 ) -> DataFrame:
     """Each customer's chance of buying again within two weeks."""
-    return customers.return_probabilities(Layers(spark, folder).sales, last_training_day)
+    sales = Layers(spark, folder).sales_of("sale_date", "customer_id")
+    return customers.return_probabilities(sales, last_training_day)
 
 
 def customer_segments(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:

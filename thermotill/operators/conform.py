@@ -1,4 +1,4 @@
-"""Renaming, reordering and stacking tables by column name, never by position."""
+"""Renaming, stacking and cleaning tables by column name, never by position."""
 
 from __future__ import annotations
 
@@ -62,3 +62,16 @@ def null_missing_cells(
     return frame.withColumns(
         {name: cells.missing_to_null(identifier(name), marks) for name in columns or frame.columns}
     )
+
+
+def distinct_rows(text: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """`text.distinct().select(*keep)` for a table of text columns, with a smaller shuffle.
+
+    The other columns only serve to tell rows apart, so they travel packed into one value. Bytes FF
+    and FE never occur in UTF-8, which makes them an exact separator and an exact mark for null.
+    """
+    others = [identifier(name) for name in text.columns if name not in keep]
+    if len(others) > 1:
+        packed = ", X'FF', ".join(f"coalesce(binary({name}), X'FE')" for name in others)
+        text = text.selectExpr(*map(identifier, keep), f"concat({packed})")
+    return text.distinct().selectExpr(*map(identifier, keep))

@@ -50,31 +50,37 @@ class Layers:
     def sales(self) -> DataFrame:
         return self._stored_or("staging.sales", lambda: staging.stage_sales(self.raw_sales))
 
+    def sales_of(self, *fields: str) -> DataFrame:
+        """Staged sales with at least these fields. Naming them makes staging a third cheaper."""
+        return self._stored_or("staging.sales", lambda: staging.stage_sales(self.raw_sales, fields))
+
+    def sales_with_weather(self, *fields: str) -> DataFrame:
+        return marts.with_weather(self.sales_of("sale_date", "city", *fields), self.weather)
+
     @cached_property
     def weather(self) -> DataFrame:
         return self._stored_or("staging.weather", lambda: staging.stage_weather(self.raw_weather))
 
-    @cached_property
-    def sales_with_weather(self) -> DataFrame:
-        return marts.with_weather(self.sales, self.weather)
-
     @cached_property
     def store_days(self) -> DataFrame:
         """The daily mart without `n_customers`, which no report needs and is costly to derive."""
-        mart = self._stored_or(
-            "mart.store_daily", lambda: marts.store_days(self.sales, self.weather)
-        )
-        return mart.drop("n_customers")
+        return self._stored_or(
+            "mart.store_daily",
+            lambda: marts.store_days(self.sales_of(*marts.STORE_DAYS_FIELDS), self.weather),
+        ).drop("n_customers")
 
     @cached_property
     def flavor_band(self) -> DataFrame:
         return self._stored_or(
-            "mart.flavor_band", lambda: marts.flavor_band(self.sales, self.weather)
+            "mart.flavor_band",
+            lambda: marts.flavor_band(self.sales_of(*marts.FLAVOR_BAND_FIELDS), self.weather),
         )
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._stored_or("mart.customers", lambda: marts.customers(self.sales))
+        return self._stored_or(
+            "mart.customers", lambda: marts.customers(self.sales_of(*marts.CUSTOMERS_FIELDS))
+        )
 
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         if self._warehouse and self._warehouse.table(name).exists():

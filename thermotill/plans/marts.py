@@ -22,6 +22,12 @@ FLAVOR_DAY = ("sale_date", "city", "product", "flavor")
 FLAVOR_BAND = ("product", "flavor", "temp_band")
 TOTALS = ("n_transactions", "units", "cents", "n_priced")
 
+# The fields of a sale that each mart is built from.
+STORE_DAYS_FIELDS = (*STORE_DAY, "units", "revenue")
+STORE_DAILY_FIELDS = (*VISIT, "units", "revenue")
+FLAVOR_BAND_FIELDS = (*FLAVOR_DAY, "units", "revenue")
+CUSTOMERS_FIELDS = (*CUSTOMER_STORE, "customer_name", "units", "revenue")
+
 
 def sale_totals() -> list[Column]:
     """Aggregates over sales: the columns of `TOTALS`. `n_priced` counts non-null revenues."""

@@ -29,7 +29,7 @@ def mart_store_daily(
 ) -> DataFrame:
     """Each store's daily sales with that day's weather and temperature band."""
     layers = Layers(spark, folder)
-    mart = marts.store_daily(layers.sales, layers.weather)
+    mart = marts.store_daily(layers.sales_of(*marts.STORE_DAILY_FIELDS), layers.weather)
     return Warehouse(spark, warehouse_dir).replace("mart.store_daily", mart)
 
 
@@ -38,13 +38,13 @@ def mart_flavor_band(
 ) -> DataFrame:
     """Units and revenue per product, flavor and temperature band."""
     layers = Layers(spark, folder)
-    mart = marts.flavor_band(layers.sales, layers.weather)
+    mart = marts.flavor_band(layers.sales_of(*marts.FLAVOR_BAND_FIELDS), layers.weather)
     return Warehouse(spark, warehouse_dir).replace("mart.flavor_band", mart)
 
 
 def mart_customers(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each customer's favorite store, purchases, revenue and average ticket."""
-    mart = marts.customers(Layers(spark, folder).sales)
+    mart = marts.customers(Layers(spark, folder).sales_of(*marts.CUSTOMERS_FIELDS))
     return Warehouse(spark, warehouse_dir).replace("mart.customers", mart)
 
 
@@ -60,4 +60,5 @@ def transform_warehouse(
 
 def enrich_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged sale with its day's weather and band, including sales that have no weather."""
-    return Layers(spark, folder).sales_with_weather
+    layers = Layers(spark, folder)
+    return marts.with_weather(layers.sales, layers.weather)

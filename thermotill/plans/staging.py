@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from thermotill.fields import FEED_LAYOUTS, FIELDS, READINGS, WEATHER_LAYOUT
 from thermotill.functions import cells, quoting
-from thermotill.operators.conform import conform, null_missing_cells, stack
+from thermotill.operators.conform import conform, distinct_rows, null_missing_cells, stack
 
 # More units than this in one sale is probably a typing error at the till.
 MAX_PLAUSIBLE_UNITS = 50
@@ -40,37 +40,39 @@ def raw_sales(
     return null_missing_cells(named, FIELDS)
 
 
-def drop_repeats(raw: DataFrame, across_feeds: bool = False) -> DataFrame:
-    """One of each set of rows with equal texts, within each feed or across all of them.
-
-    This is the only shuffle of whole sales rows. Copies collapse on the map side, so a row that
-    is repeated a billion times is shuffled once per task.
-    """
-    return (raw.select(*FIELDS) if across_feeds else raw).distinct()
-
-
 def type_sales(
     raw: DataFrame, strict: bool = True, max_units: int = MAX_PLAUSIBLE_UNITS
 ) -> DataFrame:
-    """Type the fields in place and add `is_suspect`. Suspect sales are flagged, never dropped.
+    """Type the fields that `raw` has, in place, and add `is_suspect` if units is one of them.
 
-    Unless `strict` is off, a fault in one of `CHECKED_FIELDS` fails the job that reads it.
+    Suspect sales are flagged, never dropped. Unless `strict` is off, a fault in one of
+    `CHECKED_FIELDS` fails the job that reads it.
     """
-    typed = {
-        field: kind.strict(field) if strict else kind.lenient(field)
-        for field, kind in CHECKED_FIELDS.items()
+    readers = {
+        field: kind.strict if strict else kind.lenient for field, kind in CHECKED_FIELDS.items()
     }
-    typed["customer_age"] = cells.WHOLE_NUMBER.lenient("customer_age")
-    return raw.withColumns(typed).selectExpr("*", f"units > {max_units} AS is_suspect")
+    readers["customer_age"] = cells.WHOLE_NUMBER.lenient
+    present = raw.columns
+    typed = raw.withColumns({name: read(name) for name, read in readers.items() if name in present})
+    if "units" not in present:
+        return typed
+    return typed.selectExpr("*", f"units > {max_units} AS is_suspect")
+
 
+def stage_sales(
+    raw: DataFrame, fields: Sequence[str] = FIELDS, across_feeds: bool = False, strict: bool = True
+) -> DataFrame:
+    """The staging table of sales, or some of its fields.
 
-def stage_sales(raw: DataFrame, across_feeds: bool = False, strict: bool = True) -> DataFrame:
-    """The staging table of sales.
+    Rows that are equal in all 13 texts count once, within each feed or across all of them. That is
+    decided before typing, so one sale written in two ways ('7.2' and '7.20') stays twice;
+    `quality.audits.surviving_duplicates` finds those.
 
-    Repeats are dropped before typing, so one sale written in two ways ('7.2' and '7.20') stays
-    twice; `quality.audits.surviving_duplicates` finds those.
+    This is the only shuffle of whole sales rows. Copies collapse on the map side, so a row that
+    is repeated a billion times is shuffled once per task.
     """
-    return type_sales(drop_repeats(raw, across_feeds), strict).select(*FIELDS, "is_suspect")
+    feed = ["feed"] if "feed" in raw.columns and not across_feeds else []
+    return type_sales(distinct_rows(raw.selectExpr(*feed, *FIELDS), fields), strict)
 
 
 def stage_weather(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ CUSTOMER_ATTRIBUTES = ("customer_name", "customer_age", "customer_gender")
 def surviving_duplicates(raw: DataFrame) -> DataFrame:
     """Sales staged more than once, because they came in both feeds or were written differently."""
     return (
-        staging.type_sales(staging.drop_repeats(raw))
+        staging.type_sales(raw.distinct())
         .groupBy(*FIELDS)
         .agg(
             F.expr("count_if(feed = 'history') AS n_history"),

@@ -61,7 +61,8 @@ def revenue_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose name, age or gender differs between sales."""
-    return audits.attribute_conflicts(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("customer_id", *audits.CUSTOMER_ATTRIBUTES)
+    return audits.attribute_conflicts(sales)
 
 
 def store_trading_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from thermotill.session import run_together
 from thermotill.storage import scratch
 from thermotill.storage.warehouse import Warehouse
 
+SALES_FIELDS = (*marts.STORE_DAILY_FIELDS, "product", "flavor")
+
 # The column of each dataset whose sum serves as its control total.
 CONTROL_COLUMNS = {
     "revenue_by_city": "revenue",
@@ -29,7 +31,7 @@ def publish(warehouse: Warehouse, sales: DataFrame, weather: DataFrame) -> None:
     The columns that they need are set aside first. All five then show the same state even if the
     inputs are rebuilt meanwhile, and staging runs once instead of five times.
     """
-    needed = sales.select(*marts.VISIT, "product", "flavor", "units", "revenue")
+    needed = sales.select(*SALES_FIELDS)
     fixed_sales, fixed_weather = run_together(
         warehouse.spark, lambda: scratch.materialize(needed), lambda: scratch.materialize(weather)
     )

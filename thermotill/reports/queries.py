@@ -71,22 +71,26 @@ def store_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def outlier_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much each store's revenue and temperature effect depend on suspect sales."""
     layers = Layers(spark, folder)
-    return temperature.outlier_impact(layers.sales, layers.weather)
+    sales = layers.sales_of("sale_date", "store_id", "city", "units", "revenue")
+    return temperature.outlier_impact(sales, layers.weather)
 
 
 def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue per city."""
-    return stores.city_revenue(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("city", "revenue")
+    return stores.city_revenue(sales)
 
 
 def store_rank_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Store ranks by total revenue and by ticket, side by side."""
-    return stores.rank_comparison(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("store_id", "units", "revenue")
+    return stores.rank_comparison(sales)
 
 
 def store_loyalty(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's transactions per distinct customer."""
-    return stores.loyalty(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("store_id", "customer_id")
+    return stores.loyalty(sales)
 
 
 def customer_recurrence(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,12 +120,14 @@ def product_share_by_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_flavor_overall(spark: SparkSession, folder: str) -> DataFrame:
     """The best-selling flavor over all products and temperature bands."""
-    return products.top_flavor(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("flavor", "units")
+    return products.top_flavor(sales)
 
 
 def top_flavor_per_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's best-selling flavor, whatever the temperature."""
-    return products.top_flavor_per_store(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("store_id", "flavor", "units")
+    return products.top_flavor_per_store(sales)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,41 +142,48 @@ def high_ticket_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def favorite_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's favorite store, and how clear a favorite it is."""
-    return customers.favorite_stores(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("customer_id", "store_id")
+    return customers.favorite_stores(sales)
 
 
 def customer_store_ticket(spark: SparkSession, folder: str) -> DataFrame:
     """The average ticket of each customer in each store."""
-    return customers.ticket_per_store(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("customer_id", "store_id", "revenue")
+    return customers.ticket_per_store(sales)
 
 
 def ticket_by_payment(spark: SparkSession, folder: str) -> DataFrame:
     """The average ticket per payment method."""
-    return customers.ticket_per_payment(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("payment_method", "revenue")
+    return customers.ticket_per_payment(sales)
 
 
 def demographic_band_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by customer age group and gender within each temperature band."""
-    return customers.demographic_mix(Layers(spark, folder).sales_with_weather)
+    fields = ("customer_id", "customer_age", "customer_gender", "revenue")
+    return customers.demographic_mix(Layers(spark, folder).sales_with_weather(*fields))
 
 
 def approx_customer_reach(
     spark: SparkSession, folder: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Estimated distinct customers per store, city and chain, from stored daily sketches."""
-    daily = sketches.daily_customer_sketches(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("sale_date", "store_id", "city", "customer_id")
+    daily = sketches.daily_customer_sketches(sales)
     stored = Warehouse(spark, warehouse_dir).replace("summary.daily_customers", daily)
     return sketches.customer_reach(stored)
 
 
 def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and upper percentiles of the ticket per store and temperature band."""
-    return sketches.ticket_quantiles(Layers(spark, folder).sales_with_weather)
+    sales = Layers(spark, folder).sales_with_weather("store_id", "revenue")
+    return sketches.ticket_quantiles(sales)
 
 
 def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The few regulars who make up a large share of a store's purchases."""
-    return sketches.frequent_customers(Layers(spark, folder).sales)
+    sales = Layers(spark, folder).sales_of("store_id", "customer_id")
+    return sketches.frequent_customers(sales)
 
 
 def publish_dashboard(
@@ -179,5 +192,5 @@ def publish_dashboard(
     """Refresh the five dashboard datasets together, and report their control totals."""
     layers = Layers(spark, folder)
     warehouse = Warehouse(spark, warehouse_dir)
-    dashboard.publish(warehouse, layers.sales, layers.weather)
+    dashboard.publish(warehouse, layers.sales_of(*dashboard.SALES_FIELDS), layers.weather)
     return dashboard.control_totals(warehouse)

@@ -100,7 +100,8 @@ def json_snapshot_roundtrip(
 def weather_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Where and why sales have no temperature, and so land in the hottest band by default."""
     layers = Layers(spark, folder)
-    return coverage.coverage_gaps(layers.sales, layers.weather)
+    sales = layers.sales_of("sale_date", "city", "units", "revenue")
+    return coverage.coverage_gaps(sales, layers.weather)
 
 
 def interpolate_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,13 +112,15 @@ def interpolate_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def city_spelling_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """City spellings in sales that miss the city list, and the city that each probably means."""
     cities = read_table(spark, source_dir, "cities")
-    return coverage.spelling_matches(Layers(spark, source_dir).sales, cities)
+    sales = Layers(spark, source_dir).sales_of("city")
+    return coverage.spelling_matches(sales, cities)
 
 
 def repaired_band_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Where the revenue that counts as hot by default would go with spellings and gaps repaired."""
     layers = Layers(spark, folder)
-    return coverage.repaired_bands(layers.sales, layers.weather)
+    sales = layers.sales_of("sale_date", "city", "units", "revenue")
+    return coverage.repaired_bands(sales, layers.weather)
 
 
 def weather_revision_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
