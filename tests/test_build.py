@@ -1,4 +1,7 @@
-"""Staging rules and marts on hand-worked rows, and whole builds that fail, stop and run again."""
+"""Staging rules and marts on hand-worked rows, and whole builds that fail, stop and run again.
+
+The sales, unreadable ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Column expressions, against hand-worked cases and against Python's exact arithmetic."""
+"""Column expressions, against hand-worked cases and against Python's exact arithmetic.
+
+The cells, unreadable ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 
@@ -90,7 +91,7 @@ def test_a_sample_is_exact_and_fair_after_several_passes(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("shape", ["path", "hub", "sparse"])
-def test_components_equal_brute_force(spark, configure, shape):
+def test_components_equal_brute_force(spark, configure, capsys, shape):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
     rng = random.Random(3)
     nodes = rng.sample([f"{prefix}{n}" for prefix in ("a", "Z", "é", "🍦") for n in range(15)], 60)
@@ -103,6 +104,10 @@ def test_components_equal_brute_force(spark, configure, shape):
     roots = brute_force.component_roots(nodes, edges)
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
+    # An estimate that compounds from pass to pass soon takes minutes to compute.
+    found.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B", capsys.readouterr().out)
+
 
 @pytest.mark.parametrize("max_values", [1000, 3])
 def test_lloyd_on_a_line_equals_brute_force(spark, max_values):

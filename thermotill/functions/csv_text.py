@@ -24,6 +24,11 @@ def first_line(csv_text: str) -> Column:
     return F.expr(f"regexp_extract({csv_text}, r'{FIRST_LINE}', 1)")
 
 
+def without_carriage_return(line: str) -> Column:
+    """A line that was cut at a line feed, without the rest of a CRLF."""
+    return F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
+
+
 def cells(line: str) -> Column:
     """The cells of a line, unquoted and otherwise unchanged; none for an empty line."""
     # A line has no line break of its own, so those can stand in for the commas between cells.

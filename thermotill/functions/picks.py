@@ -1,4 +1,4 @@
-"""Repeatable choices among rows."""
+"""Telling rows apart and choosing among them, the same way in any row order."""
 
 from __future__ import annotations
 
@@ -32,3 +32,12 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """
     names = [quoting.identifier(column) for column in columns]
     return F.expr(f"xxhash64({seed}L, {', '.join(f'{name} IS NULL, {name}' for name in names)})")
+
+
+def packed(columns: Sequence[str]) -> Column:
+    """The named text or date columns as one binary value, equal only where all of them are.
+
+    Bytes FF and FE never occur in UTF-8, which makes them an exact separator and mark for null.
+    """
+    values = (f"coalesce(binary(string({quoting.identifier(name)})), X'FE')" for name in columns)
+    return F.expr(f"""concat({", X'FF', ".join(values)})""")

@@ -31,11 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
         .distinct()
     )
+    # A checkpoint would keep its plan's size estimate, whose digits double with every self-join.
     while True:
-        links = scratch.checkpoint(_collapse_batches(links.sortWithinPartitions("root")))
+        links = scratch.materialize(_collapse_batches(links.sortWithinPartitions("root")))
         if _is_forest_of_stars(links):
             return links
-        links = _small_star(scratch.checkpoint(_large_star(links)))
+        links = _small_star(scratch.materialize(_large_star(links)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from thermotill.functions import cells
+from thermotill.functions.picks import packed
 from thermotill.functions.quoting import identifier
 
 
@@ -67,11 +68,10 @@ def null_missing_cells(
 def distinct_rows(text: DataFrame, keep: Sequence[str]) -> DataFrame:
     """`text.distinct().select(*keep)` for a table of text columns, with a smaller shuffle.
 
-    The other columns only serve to tell rows apart, so they travel packed into one value. Bytes FF
-    and FE never occur in UTF-8, which makes them an exact separator and an exact mark for null.
+    The other columns only serve to tell rows apart, so they travel packed into one value.
     """
-    others = [identifier(name) for name in text.columns if name not in keep]
+    kept = [identifier(name) for name in dict.fromkeys(keep)]
+    others = [name for name in text.columns if name not in keep]
     if len(others) > 1:
-        packed = ", X'FF', ".join(f"coalesce(binary({name}), X'FE')" for name in others)
-        text = text.selectExpr(*map(identifier, keep), f"concat({packed})")
-    return text.distinct().selectExpr(*map(identifier, keep))
+        text = text.withColumn("_others", packed(others)).selectExpr(*kept, "_others")
+    return text.distinct().selectExpr(*kept)

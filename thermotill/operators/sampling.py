@@ -92,7 +92,7 @@ def sample_per_group(
     """n rows of each group, or all of a smaller one, with the group's row count as `size`.
 
     `key` identifies a row. Only the 2n + 200 or so smallest draws of each group are shuffled and
-    ranked; the chance that fewer than n are that small is below 1e-80.
+    ranked; the chance that fewer than n are that small is below 1e-70.
     """
     sizes = scratch.materialize(frame.groupBy(*group).agg(F.count("*").alias(size)))
     drawn = join_matching_nulls(frame, sizes, group).withColumn("_draw", row_hash(key, seed))

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from thermotill.functions.cells import MISSING_MARKS
+from thermotill.functions.csv_text import without_carriage_return
 from thermotill.operators.conform import null_missing_cells, rename, stack
 from thermotill.sources import large_files
-from thermotill.sources.openings import group_by_opening
+from thermotill.sources.openings import Opening, group_paths, read_openings
 from thermotill.storage.files import Files
 
-LARGE_FILE_BYTES = 1024**3
+# Reading in blocks takes about this many times the processor time of reading a file in one go.
+BLOCK_READ_COST = 10
+NEVER_LARGE_BELOW = 1024**3
+ALWAYS_LARGE_ABOVE = 8 * 1024**3
 
 # Inner quotes are doubled, and no other character, not even NUL, escapes anything.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -42,7 +46,7 @@ def read_csv(
     *,
     marks: Sequence[str] = MISSING_MARKS,
     line_breaks_in_cells: bool = True,
-    large_bytes: int = LARGE_FILE_BYTES,
+    large_bytes: int | None = None,
 ) -> DataFrame:
     """Read UTF-8 CSV files by header, renaming the columns in `mapping`.
 
@@ -50,20 +54,25 @@ def read_csv(
     by header, scanned per group and stacked by name; after renaming, all must have the same set
     of columns. Empty cells and `marks` become null.
 
-    Spark gives a file whose cells may hold line breaks to a single task. One above `large_bytes`
-    is read in blocks instead, at the price of a shuffle that `line_breaks_in_cells=False` saves.
+    Spark gives a file whose cells may hold line breaks to a single task. A file that would keep the
+    cluster waiting, or one above `large_bytes`, is read in blocks instead. That takes a shuffle,
+    which `line_breaks_in_cells=False` saves.
     """
+    openings = read_openings(spark, path)
+    if large_bytes is None:
+        per_core = sum(file.size for file in openings) // spark.sparkContext.defaultParallelism
+        large_bytes = min(max(BLOCK_READ_COST * per_core, NEVER_LARGE_BELOW), ALWAYS_LARGE_ABOVE)
 
-    def classify(opening: str, size: int) -> FileKind:
-        header = opening.lstrip("\r\n").partition("\n")[0]
-        line_end = "\r\n" if header.endswith("\r") else "\n"
-        return FileKind(tuple(next(csv.reader([header]))), line_end, size > large_bytes)
+    def classify(file: Opening) -> FileKind:
+        names = tuple(next(csv.reader([file.first_line])))
+        line_end = "\r\n" if file.first_line.endswith("\r") else "\n"
+        return FileKind(names, line_end, file.size > large_bytes)
 
     scans = [
         _scan_in_blocks(spark, files, kind)
         if line_breaks_in_cells and kind.is_large
         else _scan(spark, files, kind, line_breaks_in_cells)
-        for kind, files in group_by_opening(spark, path, classify).items()
+        for kind, files in group_paths(openings, classify).items()
         if kind.names
     ]
     if not scans:
@@ -111,7 +120,7 @@ def _scan_in_blocks(spark: SparkSession, files: list[str], kind: FileKind) -> Da
     if records is None:
         log.warning("irregular quotes: each of %d large CSV files gets a single task", len(files))
         return _scan(spark, files, kind, multi_line=True)
-    record = F.regexp_replace("record", r"\r\z", "")
+    record = without_carriage_return("record")
     # Parsing inside a generator happens once per record, however many columns are used.
     parsed = F.inline(F.array(F.from_csv(record, kind.schema.toDDL(), QUOTING)))
     return records.where(r"record NOT IN ('', '\r')").select(parsed)

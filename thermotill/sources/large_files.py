@@ -57,9 +57,10 @@ def csv_records(lines: DataFrame) -> DataFrame | None:
     which lines belong together. A stray quote in an unquoted cell would upset the count; the
     result is None if there is one.
     """
-    is_odd = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
-    starts_inside = f"(n_odd - int({is_odd})) % 2 = 1"
-    quoted = with_running_count(lines.where("""contains(line, '"')"""), is_odd, "n_odd")
+    n_quotes = """octet_length(line) - octet_length(replace(line, '"'))"""
+    lines = lines.withColumn("is_odd", F.expr(f"({n_quotes}) % 2 = 1"))
+    starts_inside = "(n_odd - int(is_odd)) % 2 = 1"
+    quoted = with_running_count(lines.where("""contains(line, '"')"""), "is_odd", "n_odd")
     is_regular = f"""IF({starts_inside}, '"' || line, line) RLIKE r'{_REGULAR_LINE}'"""
     if not quoted.where(f"NOT {is_regular}").isEmpty():
         return None
@@ -67,11 +68,11 @@ def csv_records(lines: DataFrame) -> DataFrame | None:
     filled = lines.where(r"block = 0 AND line NOT IN ('', '\r')")
     headers = filled.groupBy(*BLOCK).agg(F.expr("min(id) AS header_id"))
     data = (
-        with_running_count(lines, is_odd, "n_odd")
+        with_running_count(lines, "is_odd", "n_odd")
         .join(headers, BLOCK, "left")
         .where("id IS DISTINCT FROM header_id")
     )
-    is_piece = f"({is_odd} OR {starts_inside})"
+    is_piece = f"(is_odd OR {starts_inside})"
     rejoined = (
         data.where(is_piece)
         .groupBy("file_path", F.expr("(n_odd + 1) DIV 2"))

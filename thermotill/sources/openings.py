@@ -1,11 +1,11 @@
-"""Sorting files by how they begin, so that each kind can get a scan with the right options."""
+"""How files begin, so that each kind of file can get a scan with the right options."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -18,25 +18,36 @@ MAX_OPEN_FILES = 32
 Kind = TypeVar("Kind", bound=Hashable)
 
 
-def group_by_opening(
-    spark: SparkSession, path: str, classify: Callable[[str, int], Kind]
-) -> dict[Kind, list[str]]:
-    """The files of a file, folder or glob, grouped by `classify` of their opening text and size.
+class Opening(NamedTuple):
+    path: str
+    size: int
+    first_line: str
+
+
+def read_openings(spark: SparkSession, path: str) -> list[Opening]:
+    """The size and the first non-blank line, with any carriage return, of each file at a path.
 
     This is planning work like the listing itself, one small read per file. Getting the same
     answer from a scan would read all the data a second time.
     """
     files = Files(spark)
 
-    def kind_of(file: str) -> Kind:
-        return classify(files.head(file, OPENING_BYTES), files.size(file))
+    def read(file: str) -> Opening:
+        lines = files.head(file, OPENING_BYTES).split("\n")
+        return Opening(file, files.size(file), next(filter(str.strip, lines), ""))
 
     paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
     with ThreadPoolExecutor(MAX_OPEN_FILES) as pool:
-        kinds = list(pool.map(kind_of, paths))
+        return list(pool.map(read, paths))
+
+
+def group_paths(
+    openings: Iterable[Opening], classify: Callable[[Opening], Kind]
+) -> dict[Kind, list[str]]:
+    """The paths of each kind of file, ready for one of Spark's readers."""
     groups = defaultdict(list)
-    for kind, file in zip(kinds, paths):
-        groups[kind].append(without_wildcards(file))
+    for opening in openings:
+        groups[classify(opening)].append(without_wildcards(opening.path))
     return dict(groups)
 
 

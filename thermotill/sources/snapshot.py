@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.fields import WEATHER_LAYOUT
 from thermotill.operators.conform import stack
-from thermotill.sources.openings import group_by_opening
+from thermotill.sources.openings import group_paths, read_openings
 from thermotill.sources.tables import SCHEMAS
 from thermotill.storage.files import Files
 
@@ -54,7 +54,8 @@ class Snapshot:
             return {False: [self._slot(generation)]}
         if not self._files.exists(self.path):
             return {}
-        return group_by_opening(self.spark, self.path, lambda text, _: text.lstrip()[:1] == "[")
+        openings = read_openings(self.spark, self.path)
+        return group_paths(openings, lambda file: file.first_line.lstrip().startswith("["))
 
     def _slot(self, generation: int) -> str:
         return f"{self.path}/_saves/{SLOTS[generation % len(SLOTS)]}"

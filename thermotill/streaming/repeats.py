@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotill.functions.picks import packed
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, when it first arrives. Seen rows are remembered across restarts.
@@ -25,7 +27,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         return pc.equal(pc.index_in(digests, digests), np.arange(len(digests)))
 
     return (
-        stream.withColumn("_digest", F.expr("unhex(sha2(to_json(struct(*)), 256))"))
+        stream.withColumn("_digest", F.unhex(F.sha2(packed(stream.columns), 256)))
         .where(is_first_in_batch.asNondeterministic()("_digest"))
         .dropDuplicates(["_digest"])
         .drop("_digest")
