@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -14,6 +17,11 @@ def test_list_describes_every_entry_point(capsys):
     assert [name for name, _ in lines] == list(entry_points())
 
 
+def test_the_job_list_in_the_docs_is_complete():
+    page = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(entry_points())
+
+
 def test_run_writes_a_result_but_never_over_an_existing_folder(spark, built, medium, tmp_path):
     command = ["run", "revenue_by_band", built, "--output", str(tmp_path / "result")]
     cli.main(command)

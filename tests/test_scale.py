@@ -107,6 +107,14 @@ def test_no_task_receives_a_hot_group(spark, skewed, configure, tmp_path, name):
     assert not re.findall("CartesianProduct|Broadcast\\w+Join|BatchEvalPython", plans)
 
 
+@pytest.mark.parametrize("name", ["temperature_effect", "store_catchment_groups", "inject_blanks"])
+def test_intermediate_results_are_not_kept_on_executors(spark, awkward, name):
+    held_by_executors = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(held_by_executors())
+    result = entry_points()[name](spark, awkward)
+    assert set(held_by_executors()) <= before and not result.isEmpty()
+
+
 def test_a_report_on_a_warehouse_reads_only_what_it_needs(spark, built, capsys):
     reports.top_city_on_hot_days(spark, built).explain("formatted")
     plan = capsys.readouterr().out

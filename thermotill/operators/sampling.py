@@ -44,9 +44,15 @@ def number_copies(frame: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> D
 
 
 def pick_rows(frame: DataFrame, n: int, seed: int) -> DataFrame:
-    """A few rows, drawn with equal chance and without replacement; all if there are fewer."""
-    drawn = number_copies(frame).withColumn("_identity", _identity(frame.columns, seed))
-    return drawn.withColumn("_draw", F.expr(_DRAW)).orderBy("_draw").limit(n).select(*frame.columns)
+    """A few rows, drawn with equal chance and without replacement; all if there are fewer.
+
+    The draw is made on hashes alone, and a second scan then fetches the n rows.
+    """
+    identified = frame.withColumn("_identity", _identity(frame.columns, seed))
+    drawn = number_copies(identified.select("_identity")).withColumn("_draw", F.expr(_DRAW))
+    picked = scratch.materialize(drawn.orderBy("_draw").limit(n).select("_identity"))
+    rows = identified.join(picked, "_identity", "left_semi").distinct()
+    return rows.join(picked, "_identity").drop("_identity")
 
 
 def mark_sample(

@@ -52,7 +52,7 @@ def read_csv(
 
     One Spark scan assigns cells by position, whatever the headers say. Files are therefore grouped
     by header, scanned per group and stacked by name; after renaming, all must have the same set
-    of columns. Empty cells and `marks` become null.
+    of columns. Empty and absent cells and `marks` become null; surplus cells are ignored.
 
     Spark gives a file whose cells may hold line breaks to a single task. A file that would keep the
     cluster waiting, or one above `large_bytes`, is read in blocks instead. That takes a shuffle,
