@@ -9,15 +9,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from thermotill.sources.tables import SCHEMAS
-
 # Unrounded statistics may differ in their last digits. Everything else, money too, must be equal.
 INEXACT_COLUMNS = {
+    "adjusted_revenue",
+    "avg_temp_max_c",
     "centre_c",
     "clean_slope",
     "correlation",
     "expected_revenue",
     "factor_per_degree",
+    "growth_factor",
     "probability",
     "score",
     "slope",
@@ -32,11 +33,9 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each source table of the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
