@@ -34,7 +34,7 @@ MIN_ARTICLE_SHARE = 0.2
 
 @dataclass(frozen=True)
 class Template:
-    """Classes of tokens, the most frequent first, and the mean text below each of their elements."""
+    """Classes of tokens by falling frequency and size, and the mean text below their elements."""
 
     classes: list[list[int]]
     mean_chars: dict[int, float]
@@ -130,8 +130,8 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Data
         .agg(members.alias("members"), F.count("mean_chars").alias("n_elements"))
         .where("n_elements > 0")
     )
-    by_support = F.sort_array(F.collect_list(F.struct("support", "members")), asc=False)
-    return classes.groupBy("host").agg(F.to_json(by_support["members"]).alias("classes"))
+    ranked = F.sort_array(F.collect_list(F.struct("support", F.size("members"), "members")), False)
+    return classes.groupBy("host").agg(F.to_json(ranked["members"]).alias("classes"))
 
 
 def main_text(page: Page, template: Template) -> str:
