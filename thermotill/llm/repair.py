@@ -93,6 +93,8 @@ def compress(ids: np.ndarray) -> Grammar:
         distinct, counts = np.unique(pairs, return_counts=True)
         least = max(MIN_COUNT, min(least, counts.max()) // BAND)
         frequent = np.flatnonzero(counts >= least)
+        # Ties are shuffled, or all but the first of a rising run of pairs would lose to a neighbour.
+        np.random.default_rng(0).shuffle(frequent)
         ranked = distinct[frequent[np.argsort(-counts[frequent], kind="stable")]]
         places, rule_at, chosen = _disjoint_occurrences(pairs, ranked)
 
