@@ -23,7 +23,7 @@ REMEMBERED_FRAGMENTS = 600_000
 LONGEST_REMEMBERED = 32
 FRAGMENTS_PER_CALL = 2048
 
-# Every kind of cut, to find out whether a vocabulary's tokens ever span one.
+# Every kind of cut, to find out whether a tokenizer itself splits its texts there.
 PROBE = "It's 12 o'clock,  in the\n\n end of  it \t é. " + " ".join(
     f"the{mark}s a{mark}{mark} I{mark}\n" for mark in string.punctuation
 )
@@ -61,9 +61,10 @@ class Encoder:
         self._cuts_texts = " " not in reserved and not any(
             token.lstrip or token.rstrip or token.single_word for token in added
         )
-        whole = tokenizer.encode(PROBE, add_special_tokens=False).ids
-        if self.encode(pa.array([PROBE]), 0)[0][:-1].tolist() != whole:
-            self._cuts_texts = False
+        data, bounds = tasks.unpack(pa.array([PROBE]), np.uint8)
+        fragments = tasks.pack(data, self._cuts(data, bounds)).to_pylist()
+        by_fragment = [word for text in fragments for word in self._words_of(text.decode())]
+        self._cuts_texts &= by_fragment == self._words_of(PROBE)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and their numbers. Null is empty."""
@@ -87,6 +88,12 @@ class Encoder:
             is_cut[before_marks[self._is_letter[data[before_marks]]] + 1] = True
         return np.flatnonzero(is_cut)
 
+    def _words_of(self, text: str) -> list[str]:
+        """The stretches that the tokenizer itself encodes one by one."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+
     def _ids_of(self, fragments: list[str]) -> list[bytes]:
         if len(self._remembered) > REMEMBERED_FRAGMENTS:
             self._remembered.clear()
