@@ -53,7 +53,8 @@ def poisson_slope(points: str, target: str) -> Column:
 
     With a eliminated, b is where the mean of x under the weights n * exp(b * x) equals the target.
     That mean rises with b, so every trial narrows a bracket around the answer. The search takes
-    Newton's step while it stays inside the bracket and halves the bracket otherwise.
+    Newton's step while it stays inside the bracket and halves the bracket otherwise. It raises
+    rather than return a trial that has not converged.
     """
     weight = "p.n * exp(s.b * p.x - greatest(s.b, 0D))"
     offset = f"(p.x - ({target}))"
@@ -78,5 +79,5 @@ def poisson_slope(points: str, target: str) -> Column:
                     'low', IF(m.first < 0, s.b, s.low),
                     'high', IF(m.first > 0, s.b, s.high),
                     'done', {is_done}))),
-            s -> s.b)"""
+            s -> IF(s.done, s.b, raise_error('a Poisson regression did not converge')))"""
     )

@@ -11,9 +11,6 @@ from thermotill.operators.ranking import with_share
 from thermotill.plans.marts import with_weather
 from thermotill.storage import scratch
 
-# Whole degrees between the coldest and the hottest day on Earth fit in here several times over.
-MAX_DEGREES = 10_000
-
 
 def product_probabilities(
     sales: DataFrame,
@@ -35,18 +32,15 @@ def product_probabilities(
         .groupBy(F.expr("int(floor(temp_max_c)) AS degree"), "product")
         .agg(F.expr(f"sum(IF(sale_date <= DATE'{last_training_day}', count, 0)) AS n"))
     )
-    sales_at = dict(counts.groupBy("degree").sum("n").limit(MAX_DEGREES + 1).collect())
-    if len(sales_at) > MAX_DEGREES:
-        raise ValueError(f"over {MAX_DEGREES} different temperatures: these aren't degrees Celsius")
-
-    degrees = f"CAST(array({', '.join(map(str, sorted(sales_at)))}) AS ARRAY<INT>)"
-    prior = f"{prior_sales} / {max(sum(sales_at.values()), 1)}"
+    degrees = counts.agg(F.collect_set("degree")).scalar()
+    prior = f"{prior_sales} / {counts.agg(F.sum('n')).first()[0] or 1}"
     closeness = f"greatest(1 - abs(bar.degree - degree) / {reach}, 0) + {prior}"
     weights = (
         counts.where("n > 0")
         .groupBy("product")
         .agg(F.expr("sort_array(collect_list(struct(degree, n))) AS histogram"))
-        .selectExpr(f"explode({degrees}) AS degree", "product", "histogram")
+        .withColumn("degrees", degrees)
+        .selectExpr("explode(degrees) AS degree", "product", "histogram")
         .selectExpr(
             "degree",
             "product",

@@ -1,8 +1,7 @@
 """K-means whose result depends on the seed alone.
 
 MLlib's KMeans can't start from given centres, and its own start changes with the partitioning.
-Here Spark first reduces the rows to a weighted summary of bounded size, and assigns the rows to
-the finished centres.
+Here the start comes from a weighted summary of bounded size, which row order cannot change.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ MAX_HISTOGRAM_VALUES = 10_000
 GRID_STEPS_PER_UNIT = 12
 GRID_RADIUS = 8
 N_STARTS = 8
+FIXED_POINT = 2**20
+SETTLED_WITHIN = 1e-3
 
 # For given centres, the weight that each attracts and the weighted sum of those points.
 Totals = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -58,8 +59,9 @@ def fit_standardized(frame: DataFrame, columns: Sequence[str], k: int, seed: int
     """k centres for two or three columns of variance 1, or one per point if there are fewer.
 
     One pass lays a fine grid over the points and keeps each occupied cell's count and one of its
-    points. The best of several k-means++ starts on those cells is as good as on all rows, up to
-    the width of a cell. Every centre is the nearest one for at least one row.
+    points. The best of several k-means++ starts on those cells is only where the search begins:
+    Spark then moves the centres over all points until they settle. Every centre is the nearest one
+    for at least one row.
     """
     points = frame.select(*columns).dropna()
     clipped = (f"least(greatest({name}, -{GRID_RADIUS}), {GRID_RADIUS})" for name in columns)
@@ -73,7 +75,21 @@ def fit_standardized(frame: DataFrame, columns: Sequence[str], k: int, seed: int
     if len(summary) <= k:
         return summary
     weights = np.array([weighted[point] for point in sorted(weighted)], dtype=float)
-    return _best_of_starts(summary, weights, k, np.random.default_rng(seed))
+    return _settle(points, _best_of_starts(summary, weights, k, np.random.default_rng(seed)))
+
+
+def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iterations over all points, a job each. Whole-number sums are equal in any order."""
+    sums = [F.expr(f"sum(bigint({name} * {FIXED_POINT}))") for name in points.columns]
+    proven = centres
+    while True:
+        assigned = points.groupBy(nearest_centre(points.columns, centres)).agg(F.count("*"), *sums)
+        totals = np.array(sorted(assigned.collect()), dtype=float)
+        if len(totals) < len(centres):
+            return proven
+        proven, centres = centres, totals[:, 2:] / totals[:, 1:2] / FIXED_POINT
+        if np.abs(centres - proven).max() < SETTLED_WITHIN:
+            return np.array(sorted(proven.tolist()))
 
 
 def _best_of_starts(
