@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +40,23 @@ def raw_sales(
     return null_missing_cells(named, FIELDS)
 
 
+def require_readable(raw: DataFrame) -> DataFrame:
+    """The same rows, but a fault in any checked field of any of them fails the job that reads them.
+
+    That holds whichever columns and rows the job goes on to use. The partition id makes the test
+    look nondeterministic, so that the optimizer moves no later filter ahead of it.
+    """
+    values = [kind.strict(field) for field, kind in CHECKED_FIELDS.items()]
+    return raw.where(F.hash(F.spark_partition_id(), *values) % 2 < 2)
+
+
 def type_sales(
     raw: DataFrame, strict: bool = True, max_units: int = MAX_PLAUSIBLE_UNITS
 ) -> DataFrame:
     """Type the fields that `raw` has, in place, and add `is_suspect` if units is one of them.
 
     Suspect sales are flagged, never dropped. Unless `strict` is off, a fault in one of
-    `CHECKED_FIELDS` fails the job that reads it.
+    `CHECKED_FIELDS` fails a job that reads that very cell.
     """
     readers = {
         field: kind.strict if strict else kind.lenient for field, kind in CHECKED_FIELDS.items()
@@ -72,7 +82,8 @@ def stage_sales(
     is repeated a billion times is shuffled once per task.
     """
     feed = ["feed"] if "feed" in raw.columns and not across_feeds else []
-    return type_sales(distinct_rows(raw.selectExpr(*feed, *FIELDS), fields), strict)
+    text = raw.selectExpr(*feed, *FIELDS)
+    return type_sales(distinct_rows(require_readable(text) if strict else text, fields), False)
 
 
 def stage_weather(raw: DataFrame) -> DataFrame:

@@ -20,12 +20,13 @@ ALERTS = "live.suspect_alerts"
 
 
 def raw_stream(streams: Streams, feeds: Sequence[str] = tuple(FEED_LAYOUTS)) -> DataFrame:
-    """The arriving rows of the feeds, as `staging.raw_sales` gives them."""
-    return staging.raw_sales({feed: streams.read(f"sales_{feed}") for feed in feeds})
+    """The arriving rows, as `staging.raw_sales` gives them. An unreadable one stops the stream."""
+    raw = staging.raw_sales({feed: streams.read(f"sales_{feed}") for feed in feeds})
+    return staging.require_readable(raw)
 
 
 def staged(raw: DataFrame) -> DataFrame:
-    """`staging.stage_sales` for a stream. A value that fails there stops the stream."""
+    """`staging.stage_sales` for a stream."""
     return staging.type_sales(first_arrivals(raw)).drop("feed")
 
 
