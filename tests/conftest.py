@@ -8,10 +8,18 @@ from tests import samples
 from thermotill.plans.queries import transform_warehouse
 from thermotill.session import build_session
 from thermotill.storage.files import Files
+from thermotill.storage.table import Table
 from thermotill.storage.warehouse import Warehouse
 
-# For `stop_once`: the moment when a table's journal is complete but nothing is swapped in yet.
-AFTER_JOURNAL = (Files, "write_marker", lambda files, path, *content: path.endswith("pending"))
+# For `stop_once`: when rows are written but don't count yet, and when they have just come to count.
+AFTER_WRITE = (Table, "_write")
+AFTER_COMMIT = (Files, "write_marker", lambda files, path, *content: "/_manifest/" in path)
+
+
+def supplied_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +38,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small() -> str:
     """The smallest supplied source folder."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """A supplied source folder with enough rows to measure a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -33,7 +33,11 @@ def test_result_equals_sql(spark, awkward, empty, small, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["temperature_effect", "top_flavors_per_band", "top_customers", "outlier_impact"]
+    "name",
+    [
+        *("temperature_effect", "top_flavors_per_band", "top_customers", "outlier_impact"),
+        *("revenue_by_city", "store_rank_comparison", "top_flavor_overall", "publish_dashboard"),
+    ],
 )
 def test_report_on_a_built_warehouse_equals_sql_on_its_source(spark, built, medium, name):
     assert_matches_sql(JOBS[name](spark, built), statement_of(name), medium)

@@ -5,7 +5,9 @@ The sales, unreadable ones included, are made up for the tests.
 
 from __future__ import annotations
 
+import inspect
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -13,13 +15,16 @@ from tests import samples
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.samples import sale
 from thermotill import cli
+from thermotill.catalog import entry_points
 from thermotill.operators.conform import SchemaMismatch
 from thermotill.plans import build, marts, queries, sql, staging
 from thermotill.plans.layers import Layers
+from thermotill.session import run_together
 from thermotill.sources.csv_feeds import write_csv
 from thermotill.sources.snapshot import Snapshot
-from thermotill.sources.tables import read_feeds, read_table
+from thermotill.sources.tables import SCHEMAS, read_feeds, read_table
 from thermotill.storage.table import Table
+from thermotill.storage.warehouse import Warehouse
 
 DAY = date(2026, 8, 10)
 COLD_DAY = ("Frio", "2026-08-10", 12.0, 3.0, 0.5)
@@ -84,6 +89,44 @@ def test_bad_input_stops_the_build_before_the_marts(spark, warehouse, tmp_path,
     assert warehouse.names("mart") == []
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("mart_store_daily", "mart_flavor_band", "mart_customers", "publish_dashboard"),
+        *("merge_store_daily", "merge_customers", "suspect_sales", "revenue_by_city"),
+        *("stream_suspect_alerts", "stream_store_daily", "stream_customers"),
+        *("stream_rolling_revenue", "stream_flavor_band"),
+    ],
+)
+def test_a_fault_fails_a_job_that_uses_neither_its_cell_nor_its_row(spark, tmp_path, name):
+    job = entry_points()[name]
+
+    def check(field: str, cell: str) -> None:
+        faulty = [sale(customer_id=None, store_id=None, **{field: cell})]
+        source = samples.write_source(tmp_path / field, samples.feeds(faulty, faulty))
+        warehouse = Warehouse(spark, f"{source}/warehouse")
+        stores_tables = "warehouse_dir" in inspect.signature(job).parameters
+        with pytest.raises(Exception, match=f"{field} is not"):
+            job(spark, source, *[warehouse.root] * stores_tables).collect()
+        assert warehouse.names() == []
+
+    faults = {"sale_date": "31/06/2026", "units": "two", "unit_price": "7,2", "revenue": "R$ 7"}
+    run_together(spark, *(partial(check, *fault) for fault in faults.items()))
+
+
+def test_a_failed_rebuild_keeps_the_last_good_tables_and_says_why(spark, warehouse):
+    weather = samples.frame(spark, SCHEMAS["weather_snapshot"], [COLD_DAY])
+    good, bad = (samples.raw_frame(spark, [sale(unit_price=price)]) for price in ("7.2", "7,2"))
+    assert build.transform_or_keep(warehouse, good, weather) is None
+    before = {name: rows_of(warehouse.read(name)) for name in build.SALES_BEHIND}
+
+    reason = build.transform_or_keep(warehouse, bad, weather.limit(0))
+    assert reason == "unit_price is not a plain decimal: 7,2"
+    with pytest.raises(Exception, match="not a yyyy-MM-dd date"):
+        build.transform_or_keep(warehouse, bad, weather.replace("2026-08-10", "soon"))
+    assert {name: rows_of(warehouse.read(name)) for name in warehouse.names()} == before
+
+
 def test_refresh_completes_after_a_stop_and_repeats_without_change(
     spark, warehouse, awkward, csv_paths, tmp_path, stop_once, capsys
 ):

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.conftest import AFTER_JOURNAL
+from tests.conftest import AFTER_COMMIT, AFTER_WRITE
 from tests.samples import RUNS, sale
+from tests.test_scale import event_log, rows_moved
 from thermotill.incremental import marts, sales, sql, weather
+from thermotill.incremental.warehouse import merge_load
 from thermotill.ingest.aliases import read_aliases
+from thermotill.plans import build
 from thermotill.plans import sql as rebuilt
 from thermotill.plans.layers import Layers
 from thermotill.plans.queries import mart_store_daily
 from thermotill.plans.staging import stage_sales
+from thermotill.reports import queries as reports
+from thermotill.reports import sql as reported
 from thermotill.sources.tables import read_table
 from thermotill.storage.table import Table
 
@@ -35,7 +38,7 @@ def test_merges_survive_stops_and_repeats(warehouse, layers, awkward, stop_once,
     cones, others = recent.where("product = 'Cone'"), recent.where("NOT product <=> 'Cone'")
     mart.start(stage_sales(layers.raw_feed("history")))
 
-    for moment in ((Table, "replace"), AFTER_JOURNAL):
+    for moment in (AFTER_WRITE, AFTER_COMMIT):
         stop_once(*moment)
         with pytest.raises(InterruptedError):
             mart.merge(cones, "cones")
@@ -47,13 +50,39 @@ def test_merges_survive_stops_and_repeats(warehouse, layers, awkward, stop_once,
         mart.merge(others, "cones")
 
 
-def test_a_late_sale_rewrites_only_its_week(spark, warehouse, layers):
+def test_a_late_sale_writes_only_its_own_rows(spark, warehouse, layers, tmp_path):
     mart = marts.store_daily(warehouse, layers.weather)
     mart.start(layers.sales)
-    before = set(Path(mart.table.path).glob("week=*/*.parquet"))
-    mart.merge(stage_sales(samples.raw_frame(spark, [sale(sale_date="2026-08-04")])), "late")
-    after = set(Path(mart.table.path).glob("week=*/*.parquet"))
-    assert {file.parent.name for file in before ^ after} == {"week=202632"}
+    late = stage_sales(samples.raw_frame(spark, [sale(sale_date="2026-08-04")]))
+    with event_log(spark, tmp_path) as events:
+        mart.merge(late, "late")
+    assert rows_moved(events)[1] < 10 < mart.table.read().count() / 20
+
+
+def test_loads_in_any_order_leave_the_warehouse_of_a_rebuild(
+    spark, warehouse, layers, awkward, stop_once
+):
+    recent = layers.feed("recent")
+    warehouse.replace("raw.sales_recent", recent.limit(0))
+    build.transform(warehouse, layers.raw_sales.where("feed = 'history'"), layers.raw_weather)
+    started = warehouse.manifest.entries()
+    with pytest.raises(Exception, match="unit_price is not a plain decimal"):
+        merge_load(warehouse, recent.replace("1.005", "7,2", "vl_unitario"))
+    stop_once(*AFTER_WRITE, lambda table, rows: table.name == "staging/sales")
+    with pytest.raises(InterruptedError):
+        merge_load(warehouse, recent)
+    assert warehouse.manifest.entries() == started
+
+    for load in (recent.where("categoria_produto = 'Cone'"), recent):
+        assert not merge_load(warehouse, load).isEmpty()
+    assert merge_load(warehouse, recent).isEmpty()
+    for name in ("store_daily", "flavor_band", "customers"):
+        expected = getattr(rebuilt, f"MART_{name.upper()}")
+        assert_matches_sql(warehouse.read(f"mart.{name}"), expected, awkward)
+    assert_matches_sql(warehouse.read("staging.sales"), rebuilt.STAGE_SALES, awkward)
+    for report in (reports.revenue_by_city, reports.publish_dashboard):
+        expected = getattr(reported, report.__name__.upper())
+        assert_matches_sql(report(spark, warehouse.root), expected, awkward)
 
 
 def test_a_rebuilt_mart_is_not_merged_with_stale_totals(warehouse, layers):
@@ -81,7 +110,7 @@ def test_the_newest_version_of_an_export_wins_in_any_order(spark, warehouse, awk
         sales.apply_exports(warehouse, resent, aliases)
     for files in (resent, first, first):
         sales.apply_exports(warehouse, files, aliases)
-    stored = warehouse.read(sales.EXPORT_LINES).drop("first_seen")
+    stored = warehouse.read(sales.EXPORT_LINES)
     assert_matches_sql(stored, sql.REPLACE_RESENT_FILES, awkward)
 
 
@@ -89,7 +118,7 @@ def test_weather_run_by_run_equals_all_runs_at_once(spark, warehouse, layers, aw
     responses = read_table(spark, awkward, "weather_responses")
     runs = [responses.where(f"run_date = DATE'{run}'") for run in RUNS]
     weather.start(warehouse, layers.weather)
-    stop_once(*AFTER_JOURNAL)
+    stop_once(*AFTER_WRITE)
     with pytest.raises(InterruptedError):
         weather.upsert(warehouse, runs[0])
     for run in [*runs, runs[1]]:

@@ -20,6 +20,7 @@ from tests import samples
 from tests.samples import sale
 from thermotill.catalog import entry_points
 from thermotill.reports import queries as reports
+from thermotill.storage.warehouse import Warehouse
 
 N_SALES = 24_000
 
@@ -41,9 +42,11 @@ JOBS = [
     "customer_recurrence",
     "store_catchment_groups",
     "store_day_anomalies",
+    "customer_cohort_retention",
     "approx_frequent_customers",
     "inject_blanks",
     "merge_store_daily",
+    "merge_warehouse",
     "append_new_sales",
     "stream_store_daily",
     "stream_customers",
@@ -93,6 +96,13 @@ def event_log(spark, folder: Path) -> Iterator[list[dict]]:
         events.extend(map(json.loads, lines))
 
 
+def rows_moved(events: list[dict]) -> tuple[int, int]:
+    """The rows that all tasks read from files, and those that they wrote to files."""
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    n_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return n_read, sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_task_receives_a_hot_group(spark, skewed, configure, tmp_path, name):
     configure(MINIATURE_CLUSTER)
@@ -122,3 +132,25 @@ def test_a_report_on_a_warehouse_reads_only_what_it_needs(spark, built, capsys):
     assert re.findall("ReadSchema: (.*)", plan) == [
         "struct<city:string,revenue:double,temp_band:string>"
     ]
+
+
+@pytest.mark.parametrize("name", ["revenue_by_city", "store_rank_comparison", "top_flavor_overall"])
+def test_a_report_that_a_mart_can_answer_leaves_the_sales_unread(spark, built, tmp_path, name):
+    with event_log(spark, tmp_path) as events:
+        entry_points()[name](spark, built).collect()
+    assert "staging/sales" not in json.dumps(events) and rows_moved(events)[0] < 10_000
+
+
+def test_the_dashboard_reads_the_sales_only_once(spark, built, tmp_path):
+    n_sales = Warehouse(spark, built).read("staging.sales").count()
+    with event_log(spark, tmp_path) as events:
+        reports.publish_dashboard(spark, built)
+    assert rows_moved(events)[0] < 1.5 * n_sales
+
+
+def test_a_date_filter_skips_the_other_days_of_the_staged_sales(spark, warehouse, tmp_path):
+    day = "date_add(DATE'2026-06-01', int(id % 90)) AS sale_date"
+    sales = warehouse.replace("staging.sales", spark.range(0, 900_000, 1, 1).selectExpr("id", day))
+    with event_log(spark, tmp_path) as events:
+        assert sales.where("sale_date = DATE'2026-07-04'").count() == 10_000
+    assert rows_moved(events)[0] <= 40_000

@@ -6,6 +6,7 @@ import csv
 import gzip
 import io
 import json
+import random
 import urllib.request
 from functools import partial
 from itertools import product
@@ -30,20 +31,18 @@ WEATHER = [(" São\n", "2026-06-01", 0.1 + 0.2, None, 0.0), ("", "2026-06-02", -
 
 @pytest.fixture(params=["whole files", "in blocks"])
 def read(spark, configure, request):
-    """`read_csv` as it treats ordinary files, and as it treats large ones."""
-    if request.param == "whole files":
-        return partial(read_csv, spark)
-    configure({"spark.sql.files.maxPartitionBytes": "700"})
-    return partial(read_csv, spark, large_bytes=0)
+    """`read_csv` where a file is one block, and where it is many."""
+    if request.param == "in blocks":
+        configure({"spark.sql.files.maxPartitionBytes": "700"})
+    return partial(read_csv, spark)
 
 
-def test_csv_keeps_every_short_combination_of_special_characters(spark, read, tmp_path, caplog):
+def test_csv_keeps_every_short_combination_of_special_characters(spark, read, tmp_path):
     special = 'a ",\\\n\r#\0\ufeff'
     texts = ["".join(characters) for n in (1, 2, 3) for characters in product(special, repeat=n)]
     rows = [(text, "NA", text) for text in texts] + [(None, None, None)] * 2
     path = write_csv(frame(spark, "a string, b string, c string", rows), str(tmp_path), "cells")
     assert_rows(read(path, marks=()), rows)
-    assert "single task" not in caplog.text
     for file in Path(path).glob("*.csv"):
         assert file.read_bytes().startswith(b"a,b,c\n")
 
@@ -90,11 +89,44 @@ def test_a_stray_quote_does_not_swallow_the_following_records(read, tmp_path):
 def test_a_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     (tmp_path / "big.csv").write_text("a,b\r\n" + "".join(f'{n},"x,y"\r\n' for n in range(500)))
-    rows = read_csv(spark, str(tmp_path / "big.csv"), line_breaks_in_cells=False)
+    rows = read_csv(spark, str(tmp_path / "big.csv"))
     assert_rows(rows, [(str(n), "x,y") for n in range(500)])
     assert rows.select(F.spark_partition_id()).distinct().count() > 3
 
 
+def test_line_ends_blank_lines_and_long_headers_never_cost_a_row(read, tmp_path):
+    files = {
+        "a,b\r\n1,2\n3,4\n5,6\n": [("1", "2"), ("3", "4"), ("5", "6")],
+        "a,b\n1,2\r\n3,NA\r\n": [("1", "2"), ("3", None)],
+        " \na,b\n7,8\n": [("7", "8")],
+        "\n" * 20_000 + "a,b\n9,9\n": [("9", "9")],
+        "b" * 20_000 + ",a\nx,y": [("y", "x")],
+    }
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    assert_rows(read(str(tmp_path), {"b" * 20_000: "b"}), sum(files.values(), []))
+
+
+@pytest.mark.parametrize("text", ['a,b\n1,"never closed\n2,3\n', '"a\nb",c\n1,2\n'])
+def test_a_cell_that_is_left_open_is_an_error(read, tmp_path, text):
+    (tmp_path / "cut.csv").write_text(text)
+    with pytest.raises(ValueError, match="cut.csv"):
+        read(str(tmp_path))
+
+
+def test_cells_with_line_breaks_are_read_by_many_tasks_on_any_cluster(spark, tmp_path, configure):
+    rng = random.Random(3)
+    rows = [[f"{n}", "x" + "".join(rng.choices('ab,"\n', k=n % 30))] for n in range(2000)]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([["n", "note"], *rows])
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    found = read_csv(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    assert_rows(found, rows)
+    assert found.select(F.spark_partition_id()).distinct().count() > 20
+
+
 def parsed_by_python(files):
     for file_id, _, _, text in files:
         lines = [cells for cells in csv.reader(io.StringIO(text.removeprefix("\ufeff"))) if cells]
@@ -112,13 +144,21 @@ def test_landed_files_of_any_size_give_the_same_records(spark, tmp_path, configu
     table = frame(spark, SCHEMAS["sales_files"], files)
     folder = landing.chunks_of_folder(spark, str(tmp_path), large_bytes)
     for chunks in (
-        landing.chunks_of_table(table, large_bytes, lines_per_chunk=5),
-        folder.selectExpr("*", "bigint(split_part(file_path, '/é +%20 ', 2)) AS file_id"),
+        landing.chunks_of_table(table),
+        folder.withColumn("file_id", F.expr("bigint(replace(file_id, 'é +%20 '))")),
     ):
         records = landing.records(chunks).select("file_id", "record_no", "header", "cells")
         assert_rows(records, parsed_by_python(files))
 
 
+@pytest.mark.parametrize("large_bytes", [100, 0], ids=["whole", "cut up"])
+def test_a_carriage_return_ends_a_landed_line_only_before_a_line_feed(spark, tmp_path, large_bytes):
+    for name, text in {"bare": "a\r\n1\r", "marked": "\ufeffa\n2\r", "fed": "a\n3\r\n"}.items():
+        (tmp_path / name).write_bytes(text.encode())
+    records = landing.records(landing.chunks_of_folder(spark, str(tmp_path), large_bytes))
+    assert_rows(records.select("cells"), [[["1\r"]], [["2\r"]], [["3"]]])
+
+
 def test_a_snapshot_holds_only_its_last_save(spark, tmp_path):
     snapshot = Snapshot(spark, str(tmp_path / "snapshot"))
     for rows in (WEATHER, WEATHER[:1], [], WEATHER):
@@ -144,7 +184,7 @@ def test_a_failed_save_leaves_the_snapshot_as_it_was(spark, tmp_path):
 def test_a_snapshot_may_be_one_array_but_not_a_cut_off_one(spark, tmp_path, indent):
     names = [column.split()[0] for column in SCHEMAS["weather_snapshot"].split(",")]
     text = json.dumps([dict(zip(names, row)) for row in WEATHER], indent=indent)
-    (tmp_path / "whole.json").write_text(text)
+    (tmp_path / "whole.json").write_text("\n" * 20_000 + text)
     (tmp_path / "cut.json").write_text(text[:-30])
     assert_rows(Snapshot(spark, str(tmp_path / "whole.json")).load(), WEATHER)
     with pytest.raises(Exception, match="cut.json"):

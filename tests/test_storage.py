@@ -2,60 +2,91 @@
 
 from __future__ import annotations
 
-import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.compare import assert_rows
-from tests.conftest import AFTER_JOURNAL
+from tests.conftest import AFTER_COMMIT, AFTER_WRITE
 from tests.samples import frame
 from thermotill.sources.csv_feeds import write_csv
 from thermotill.storage import scratch
 from thermotill.storage.files import Files
-from thermotill.storage.table import Partitioning, Table
+from thermotill.storage.table import MIN_UPSERTS, Table
+from thermotill.storage.warehouse import Warehouse
 
 SCHEMA = "key int, value string"
 STORED = [(1, "a"), (2, "b"), (11, "c"), (21, "d"), (None, "e")]
-BY_TENS = Partitioning("tens", "int(coalesce(key DIV 10, 0))")
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> Table:
-    stored = Table(spark, str(tmp_path / "table"), BY_TENS)
-    stored.replace(frame(spark, SCHEMA, STORED))
-    return stored
+def table(spark, warehouse) -> Table:
+    warehouse.replace("mart.letters", frame(spark, SCHEMA, STORED))
+    return warehouse.table("mart.letters")
 
 
-def test_upsert_matches_null_keys_and_leaves_other_partitions_alone(spark, table):
-    untouched = set(Path(table.path, "tens=1").iterdir())
+def reopened(table: Table) -> Table:
+    return Warehouse(table.spark, table.manifest.folder).table("mart.letters")
+
+
+def test_upsert_matches_null_keys_and_leaves_stored_files_alone(spark, table):
+    untouched = set(table.read().inputFiles())
     changes = [(2, "B"), (None, "E"), (31, "F")]
     for _ in range(2):
         table.upsert(frame(spark, SCHEMA, changes), ["key"])
         assert_rows(table.read(), [(1, "a"), (11, "c"), (21, "d"), *changes])
-    assert set(Path(table.path, "tens=1").iterdir()) == untouched
+    assert untouched < set(table.read().inputFiles())
 
 
-def test_upsert_can_empty_a_partition(spark, table):
+def test_upsert_can_remove_a_key_and_a_later_append_brings_it_back(spark, table):
     table.upsert(frame(spark, SCHEMA, []), ["key"], frame(spark, "key int", [[21]]))
-    assert_rows(Table(spark, table.path, BY_TENS).read(), [row for row in STORED if row[0] != 21])
+    assert_rows(reopened(table).read(), [row for row in STORED if row[0] != 21])
+    table.append(frame(spark, "value string, key int", [("d", 21)]))
+    assert_rows(reopened(table).read(), STORED)
 
 
-def test_a_partition_lost_in_mid_swap_comes_back_from_the_journal(spark, table, stop_once):
-    stop_once(*AFTER_JOURNAL)
+def test_a_stopped_change_is_never_seen(spark, table, stop_once):
+    stop_once(*AFTER_WRITE)
     with pytest.raises(InterruptedError):
         table.upsert(frame(spark, SCHEMA, [(2, "B")]), ["key"])
-    shutil.rmtree(Path(table.path, "tens=0"))
+    assert_rows(reopened(table).read(), STORED)
+    reopened(table).upsert(frame(spark, SCHEMA, [(11, "C")]), ["key"])
+    assert_rows(table.read(), [(1, "a"), (2, "b"), (11, "C"), (21, "d"), (None, "e")])
+
+
+def test_a_manifest_that_was_cut_short_leaves_the_one_before_in_force(spark, table, stop_once):
+    stop_once(*AFTER_COMMIT)
+    with pytest.raises(InterruptedError):
+        table.replace(frame(spark, SCHEMA, []))
+    Files(spark).write_marker(f"{table.manifest.folder}/_manifest/even.json", '[2, {"mart/le')
+    assert_rows(reopened(table).read(), STORED)
+
+
+def test_tables_that_change_together_do_so_at_once_or_not_at_all(spark, warehouse, table):
+    with pytest.raises(Exception, match="lost"), warehouse.together():
+        assert_rows(table.replace(table.read().where("key = 1")), [(1, "a")])
+        assert_rows(reopened(table).read(), STORED)
+        warehouse.replace("mart.other", table.read().selectExpr("string(raise_error('lost')) AS x"))
+    assert_rows(table.read(), STORED)
+    assert warehouse.names() == ["mart.letters"]
+
 
-    reopened = Table(spark, table.path, BY_TENS)
-    reopened.upsert(frame(spark, SCHEMA, [(11, "C")]), ["key"])
-    assert_rows(reopened.read(), [(1, "a"), (2, "B"), (11, "C"), (21, "d"), (None, "e")])
+def test_many_upserts_are_compacted_into_a_plain_folder(spark, warehouse, table):
+    before = table.read()
+    for n in range(MIN_UPSERTS):
+        table.upsert(frame(spark, SCHEMA, [(1, str(n))]), ["key"])
+    (folder,) = {file.rpartition("/")[0] for file in table.read().inputFiles()}
+    assert_rows(spark.read.parquet(folder), [(1, str(MIN_UPSERTS - 1)), *STORED[1:]])
+    assert len(warehouse.superseded()) == MIN_UPSERTS + 1
+    assert_rows(before, STORED)
 
 
-def test_replace_drops_old_partitions_whatever_the_session_says(spark, table, configure):
-    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+def test_replace_drops_earlier_changes_and_companions(spark, table):
+    table.upsert(frame(spark, SCHEMA, [(2, "B")]), ["key"])
+    table.companion("notes").replace(table.read())
     assert_rows(table.replace(frame(spark, SCHEMA, [(1, "z")])), [(1, "z")])
+    assert not table.companion("notes").exists()
 
 
 def test_only_complete_tables_are_listed_and_counted(spark, warehouse):
@@ -95,6 +126,19 @@ def test_registered_views_follow_a_rebuild(spark, warehouse):
     assert_rows(spark.sql("SELECT * FROM trial_mart.customers"), [["a"], ["b"]])
     warehouse.replace("mart.customers", frame(spark, "customer_id string", [["c"]]))
     assert_rows(spark.sql("SELECT * FROM trial_mart.customers"), [["c"]])
+    warehouse.table("mart.customers").upsert(
+        frame(spark, "customer_id string", [["c"], ["d"]]), ["customer_id"]
+    )
+    assert_rows(spark.sql("SELECT * FROM trial_mart.customers"), [["c"], ["d"]])
+
+
+def test_sql_reads_tables_and_frames_and_frees_their_names(spark, warehouse, table):
+    frames = {"wanted": frame(spark, "key int", [[2], [3]])}
+    found = warehouse.sql("SELECT value FROM mart.letters JOIN wanted USING (key)", frames)
+    with pytest.raises(Exception, match="missing"):
+        warehouse.sql("SELECT missing FROM wanted", frames)
+    assert not spark.catalog.tableExists("wanted") and warehouse.names() == ["mart.letters"]
+    assert_rows(found, [["b"]])
 
 
 def test_held_rows_lie_in_the_shared_folder_until_the_block_ends(spark):

@@ -11,10 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows
-from tests.conftest import AFTER_JOURNAL
+from tests.conftest import AFTER_COMMIT, AFTER_WRITE
 from tests.samples import add_file, sale
+from tests.test_scale import event_log, rows_moved
 from thermotill.ingest.aliases import read_aliases
+from thermotill.ingest.sql import STAGED_EXPORTS
+from thermotill.plans import sql as rebuilt
 from thermotill.plans.layers import Layers
+from thermotill.sources.tables import read_table
 from thermotill.streaming import marts, queries, sales, sql
 from thermotill.streaming.runner import Streams
 
@@ -63,7 +67,7 @@ def test_shuffled_arrivals_with_a_replayed_batch(spark, warehouse, awkward, tmp_
     for copied_late in source.glob("*/part-2.parquet"):
         os.utime(copied_late, (10**9, 10**9))
     stored = streams.result(start(streams, *fixed_inputs), table)
-    assert_matches_sql(stored.drop("n_favorite_purchases"), expected, awkward)
+    assert_matches_sql(stored, expected, awkward)
 
 
 def test_late_weather_moves_sales_out_of_the_hot_band(spark, warehouse, tmp_path, stop_once):
@@ -73,7 +77,7 @@ def test_late_weather_moves_sales_out_of_the_hot_band(spark, warehouse, tmp_path
     assert_rows(mart, [("Cone", "Lime", "> 28C", 2, 7.2)])
 
     add_file(source, "weather_snapshot", [("Frio", "2026-08-10", 12.0, 3.0, 0.5)])
-    stop_once(*AFTER_JOURNAL)
+    stop_once(*AFTER_WRITE)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         queries.stream_flavor_band(spark, str(source), warehouse.root)
     add_file(source, "sales_history", samples.feeds([sale()])["sales_history"])
@@ -99,3 +103,38 @@ def test_an_unreadable_value_stops_the_staging_stream(spark, tmp_path):
     source = samples.write_source(tmp_path, samples.feeds([sale(revenue="R$ 7")]))
     with pytest.raises(StreamingQueryException, match="revenue is not a plain decimal"):
         queries.stream_stage_sales(spark, source)
+
+
+def test_small_batches_cost_what_they_change(spark, warehouse, tmp_path):
+    source = tmp_path / "source"
+    streams = Streams(str(source), warehouse, files_per_batch=1, state_partitions=1)
+    arrive(source, samples.feeds([sale(customer_id=f"C{n}") for n in range(20_000)]))
+    streams.result(marts.customers(streams), marts.CUSTOMERS)
+    for n in range(20):
+        late = [sale(customer_id=f"C{n * k}", sale_date=f"2026-0{k}-01") for k in (6, 7, 8)]
+        add_file(source, "sales_recent", samples.feeds([], late)["sales_recent"])
+    with event_log(spark, tmp_path) as events:
+        mart = streams.result(marts.customers(streams), marts.CUSTOMERS)
+    assert max(rows_moved(events)) <= 2 * 60
+    assert_rows(mart.selectExpr("count(*)", "sum(n_purchases)"), [(20_000, 20_060)])
+
+
+def test_resent_exports_are_taken_back_from_staging_and_every_mart(
+    spark, warehouse, awkward, tmp_path, stop_once
+):
+    source, files = tmp_path / "source", samples.awkward_tables()["sales_files"]
+    streams = Streams(str(source), warehouse, files_per_batch=1)
+    fixed = [read_table(spark, awkward, name) for name in ("column_aliases", "weather_snapshot")]
+    add_file(source, "sales_files", files[:4])
+    quarantined = streams.result(marts.landed_warehouse(streams, *fixed), "quarantine.export_lines")
+    assert quarantined.where("file_id = 1").count() == 4
+
+    add_file(source, "sales_files", files[4:])
+    stop_once(*AFTER_COMMIT)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        marts.landed_warehouse(streams, *fixed).awaitTermination()
+    staged = streams.result(marts.landed_warehouse(streams, *fixed), "staging.sales")
+    assert_matches_sql(staged, STAGED_EXPORTS, awkward)
+    for mart in (rebuilt.store_daily, rebuilt.flavor_band, rebuilt.customers):
+        assert_matches_sql(warehouse.read(f"mart.{mart.__name__}"), mart(STAGED_EXPORTS), awkward)
+    assert warehouse.read("quarantine.export_lines").where("file_id = 1").isEmpty()

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
 from tests import samples
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import CITIES, RUNS, frame, geocoder_body, weather_body
-from thermotill.sources.tables import SCHEMAS
+from thermotill import cli
+from thermotill.sources.csv_feeds import write_csv
+from thermotill.sources.tables import SCHEMAS, read_feeds, read_table
 from thermotill.sources.transport import HttpTransport, RecordedTransport
-from thermotill.weather import answers, coverage, queries
+from thermotill.weather import answers, coverage, queries, sql
+from thermotill.weather.cycle import WeatherCycle
 from thermotill.weather.extraction import MalformedAnswers, WeatherExtraction, warehouse_snapshot
-from thermotill.weather.quota import fetch_within_quota
+from thermotill.weather.quota import DAILY_CALLS, FOLDER_SETTING, Quota
 from thermotill.weather.service import WeatherService
 
 SOUND = weather_body(["2026-06-01"], [21.5])
@@ -43,6 +47,12 @@ class FakeNetwork:
         return [dict(parse_qsl(urlsplit(url).query), timeout=timeout) for url, timeout in logged]
 
 
+@pytest.fixture
+def network(tmp_path, configure) -> FakeNetwork:
+    configure({FOLDER_SETTING: str(tmp_path / "service")})
+    return FakeNetwork(tmp_path)
+
+
 def responses(spark, rows):
     return frame(spark, SCHEMAS["weather_responses"], rows)
 
@@ -91,8 +101,7 @@ def test_a_first_hit_without_both_numbers_fails(spark, tmp_path, hit):
         queries.geocode_with_fallback(spark, source).collect()
 
 
-def test_each_request_is_sent_once_with_the_right_parameters(spark, awkward, tmp_path):
-    network = FakeNetwork(tmp_path)
+def test_each_request_is_sent_once_with_the_right_parameters(spark, awkward, network):
     fetched = queries.weather_fetch_live(spark, awkward, service=network.service)
     for _ in range(2):
         assert_rows(
@@ -117,28 +126,65 @@ def test_each_request_is_sent_once_with_the_right_parameters(spark, awkward, tmp
     } in calls
 
 
-def test_cities_beyond_the_quota_get_their_turn_on_later_days(spark, tmp_path):
-    network, cities = FakeNetwork(tmp_path), frame(spark, SCHEMAS["cities"], CITIES)
+def live_cycle(warehouse, network: FakeNetwork, daily_calls: int, cities=CITIES) -> WeatherCycle:
+    listed = frame(warehouse.spark, SCHEMAS["cities"], cities)
+    quota = Quota.shared(warehouse.spark, daily_calls)
+    return WeatherCycle(listed, network.service, quota, warehouse_snapshot(warehouse))
+
 
+def test_cities_beyond_the_quota_get_their_turn_on_later_days(warehouse, network):
     def outcomes(today: date):
-        fetched = fetch_within_quota(cities, network.service, str(tmp_path / "landing"), today, 5)
-        return [row.outcome for row in fetched.orderBy("city").collect()], len(network.calls())
+        cycle = live_cycle(warehouse, network, daily_calls=5)
+        cycle.work(today)
+        rows = cycle.progress().orderBy("city").collect()
+        return [row.outcome for row in rows], len(network.calls())
 
     assert outcomes(RUNS[0]) == (["ok", "failed", "deferred"], 4)
     assert outcomes(RUNS[0]) == (["ok", "failed", "deferred"], 4)
     assert outcomes(RUNS[1]) == (["ok", "failed", "ok"], 8)
 
 
-def test_the_calls_of_a_stopped_run_count_against_the_quota(spark, tmp_path, stop_once):
-    network, cities = FakeNetwork(tmp_path), frame(spark, SCHEMAS["cities"], CITIES)
-    arguments = (cities, network.service, str(tmp_path / "landing"), RUNS[0], 8)
-    stop_once(WeatherService, "geocode")
+def test_the_calls_of_a_stopped_run_count_against_the_quota(warehouse, network, stop_once):
+    cycle = live_cycle(warehouse, network, daily_calls=8)
+    stop_once(answers, "coordinates")
     with pytest.raises(InterruptedError):
-        fetch_within_quota(*arguments)
-    assert_rows(fetch_within_quota(*arguments).select("outcome"), [["ok"], *[["deferred"]] * 2])
+        cycle.work(RUNS[0])
+    cycle.work(RUNS[0])
+    assert_rows(cycle.progress().select("outcome"), [["ok"], *[["deferred"]] * 2])
     assert len(network.calls()) == 5
 
 
+def test_all_jobs_of_a_day_share_one_quota(spark, warehouse, awkward, network, tmp_path, monkeypatch):
+    Quota.shared(spark).book(datetime.now(UTC).date(), DAILY_CALLS - 4, 1)
+    for _ in range(2):
+        fetched = queries.weather_fetch_live(spark, awkward, service=network.service)
+        assert_rows(fetched.select("outcome"), [["ok"], ["failed"], ["deferred"]])
+
+    monkeypatch.setattr(HttpTransport, "__call__", lambda *_: pytest.fail("over the quota"))
+    warehouse_snapshot(warehouse).save(read_table(spark, awkward, "weather_snapshot"))
+    command = ["refresh", warehouse.root, "--cities", f"{awkward}/cities.parquet"]
+    for feed, rows in read_feeds(spark, awkward).items():
+        command += [f"--{feed}", write_csv(rows.limit(3), str(tmp_path), feed)]
+    cli.main(command)
+    assert len(network.calls()) == 4 and len(warehouse.names()) == 8
+
+
+def test_a_finished_cycle_is_served_and_another_period_is_fetched_anew(warehouse, network):
+    cycle = live_cycle(warehouse, network, daily_calls=100, cities=CITIES[2:])
+    served = cycle.load_latest(warehouse, RUNS[:2])
+    for stored in (served, cycle.snapshot.load()):
+        assert_rows(stored, [("Frio", "2026-06-01", 21.5, 10.0, 0.0)])
+    replace(cycle, service=replace(network.service, last_day=date(2026, 9, 4))).work(RUNS[1])
+    assert [call.get("end_date") for call in network.calls()] == [None, "2026-09-01", None, "2026-09-04"]
+
+
+def test_a_rehearsal_under_a_tight_quota_equals_sql(spark, awkward):
+    found = queries.weather_quota_cycle(spark, awkward, daily_calls=4)
+    assert_matches_sql(found, sql.quota_cycle(cities_per_day=2, max_attempts=3), awkward)
+    attempts = [("Frio", 2, 2), ("Olho d'Água", 2, 3), ("São Tupã", 1, 2)]
+    assert_rows(found.select("city", "n_attempts", "last_day_no"), attempts)
+
+
 def test_a_failed_request_without_a_snapshot_is_an_error(warehouse):
     with pytest.raises(FileNotFoundError, match="snapshot"):
         extraction(warehouse, [("A", RUNS[0], 200, SOUND)]).run(warehouse, RUNS[0])

@@ -5,19 +5,33 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermotill.catalog import entry_points
+from thermotill.fields import FEED_LAYOUTS
+from thermotill.incremental.warehouse import merge_load, merge_report
+from thermotill.ingest.folder import LandingFolder
 from thermotill.plans import build
 from thermotill.session import build_session
 from thermotill.sources.csv_feeds import read_csv
 from thermotill.sources.snapshot import Snapshot
 from thermotill.storage.warehouse import Warehouse
+from thermotill.weather.cycle import WeatherCycle
 from thermotill.weather.extraction import WeatherExtraction, warehouse_snapshot
+from thermotill.weather.quota import DAILY_CALLS, Quota
 from thermotill.weather.service import WeatherService, recorded_service
 
+FOLDER_REPORTS = {
+    "lines": LandingFolder.lines,
+    "drift": LandingFolder.drift_report,
+    "conformance": LandingFolder.conformance,
+    "positions": LandingFolder.positional_audit,
+    "faults": LandingFolder.faults,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -37,21 +51,41 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     snapshot = warehouse_snapshot(warehouse)
     if options.snapshot and not snapshot.exists():
         snapshot.save(Snapshot(spark, options.snapshot).load())
+    cities = _read_table(spark, options.cities)
+    cities = cities.selectExpr("city", "double(latitude)", "double(longitude)")
     if options.recorded:
         service, run_dates = recorded_service(spark, options.recorded)
+        weather = WeatherExtraction(cities, service, snapshot)
     else:
         service = WeatherService(
             first_day=options.first_day, last_day=options.last_day, time_zone=options.time_zone
         )
-        run_dates = [date.today()]
-    extraction = WeatherExtraction(_read_cities(spark, options.cities), service, snapshot)
+        weather = WeatherCycle(cities, service, Quota.shared(spark, options.daily_calls), snapshot)
+        run_dates = [datetime.now(UTC).date()]
     csv_paths = {"history": options.history, "recent": options.recent}
-    return build.refresh(warehouse, csv_paths, extraction, run_dates, not options.one_line_records)
+    return build.refresh(warehouse, csv_paths, weather, run_dates)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse)
+    before = {name: warehouse.read(name) for name in build.SALES_BEHIND}
+    added = merge_load(warehouse, read_csv(spark, options.load), options.feed)
+    return merge_report(warehouse, before, added)
+
 
+def _landing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    aliases = _read_table(spark, options.aliases)
+    aliases = aliases.selectExpr("source_name", "field_name", "int(priority)")
+    folder = LandingFolder(spark, options.folder, aliases)
+    if options.job in FOLDER_REPORTS:
+        return FOLDER_REPORTS[options.job](folder)
+    if not (options.warehouse and options.snapshot):
+        raise SystemExit("a build needs --warehouse and --snapshot")
+    return folder.build(Warehouse(spark, options.warehouse), Snapshot(spark, options.snapshot).load())
 
-def _read_cities(spark: SparkSession, path: str) -> DataFrame:
-    cities = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-    return cities.selectExpr("city", "double(latitude)", "double(longitude)")
+
+def _read_table(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -68,8 +102,13 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    Warehouse(spark, options.warehouse).register()
-    return spark.sql(options.statement)
+    frames = {name: _read_table(spark, path) for name, path in options.frame}
+    return Warehouse(spark, options.warehouse).sql(options.statement, frames)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    folders = F.lit(Warehouse(spark, options.warehouse).superseded()).cast("array<string>")
+    return spark.range(1).select(F.explode(folders).alias("folder"))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -95,11 +134,21 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--first-day", type=date.fromisoformat, default=WeatherService.first_day)
     refresh.add_argument("--last-day", type=date.fromisoformat, default=WeatherService.last_day)
     refresh.add_argument("--time-zone", default=WeatherService.time_zone)
-    refresh.add_argument(
-        "--one-line-records",
-        action="store_true",
-        help="no cell holds a line break, so that a large file can be read by many tasks",
+    refresh.add_argument("--daily-calls", type=int, default=DAILY_CALLS, help="the service's quota")
+
+    merge = command("merge", _merge, "merge a load of sales into staging and all three marts")
+    merge.add_argument("warehouse")
+    merge.add_argument("load", help="CSV file or folder")
+    merge.add_argument("--feed", choices=FEED_LAYOUTS, default="recent")
+
+    landing = command("landing", _landing, "check a folder of store exports, or build from it")
+    landing.add_argument("job", choices=[*FOLDER_REPORTS, "build"])
+    landing.add_argument("folder", help="CSV files, in a subfolder per delivery if they are re-sent")
+    landing.add_argument(
+        "--aliases", required=True, help="CSV or Parquet: source_name,field_name,priority"
     )
+    landing.add_argument("--warehouse", help="where a build stores its tables")
+    landing.add_argument("--snapshot", help="JSON weather for a build")
 
     run = command("run", _run, "run a job or report")
     run.add_argument("name", choices=entry_points(), metavar="name", help="see `list`")
@@ -113,4 +162,15 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "run SQL on a warehouse's tables, such as mart.store_daily")
     sql.add_argument("warehouse")
     sql.add_argument("statement")
+    sql.add_argument(
+        "--frame",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "PATH"),
+        help="a CSV or Parquet table of your own, which the statement can read by this name",
+    )
+
+    superseded = command("superseded", _superseded, "list the folders that no table uses any more")
+    superseded.add_argument("warehouse")
     return parser

@@ -1,4 +1,4 @@
-"""Lines and cells of CSV text that has one record per line and any number of columns.
+"""Lines and cells of CSV text with any number of columns.
 
 `from_csv` needs the columns in advance, which files with drifting headers don't allow.
 """
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-COMMA_AND_CELL = rf',(?:"({QUOTED_TEXT})"|([^,]*+))'
+COMMA_AND_CELL = rf',((?:"{QUOTED_TEXT}")?+[^,]*+)'
+QUOTED_CELL = rf'(?s)\A(?:"({QUOTED_TEXT})")?+(.*)'
+OPEN_LINE = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 
 
 def lines(csv_text: str) -> Column:
@@ -29,14 +31,23 @@ def without_carriage_return(line: str) -> Column:
     return F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
 
 
-def cells(line: str) -> Column:
-    """The cells of a line, unquoted and otherwise unchanged; none for an empty line."""
-    # A line has no line break of its own, so those can stand in for the commas between cells.
-    one_per_line = rf"regexp_replace(',' || {line}, r'{COMMA_AND_CELL}', '\n$1$2')"
+def leaves_cell_open(line: str, starts_inside: bool = False) -> Column:
+    """Whether the line ends within a quoted cell, given whether it starts within one."""
+    text = f"""'"' || {line}""" if starts_inside else line
+    return F.expr(f"""IF(contains({line}, '"'), {text} RLIKE r'{OPEN_LINE}', {starts_inside})""")
+
+
+def cells(record: str) -> Column:
+    """The cells of a record, unquoted and otherwise unchanged; none for an empty one.
+
+    Only a quote at the start of a cell opens quoting. Any other is a character like the rest.
+    """
+    quoted, rest = (f"regexp_extract(cell, r'{QUOTED_CELL}', {group})" for group in (1, 2))
+    unquoted = f"""IF(startswith(cell, '"'), replace({quoted}, '""', '"') || {rest}, cell)"""
     return F.expr(
-        rf"""CASE
-            WHEN contains({line}, '"')
-            THEN split(replace(substr({one_per_line}, 2), '""', '"'), '\n')
-            WHEN {line} != '' THEN split({line}, ',')
+        f"""CASE
+            WHEN contains({record}, '"') THEN transform(
+                regexp_extract_all(',' || {record}, r'{COMMA_AND_CELL}', 1), cell -> {unquoted})
+            WHEN {record} != '' THEN split({record}, ',')
             ELSE array() END"""
     )

@@ -1,8 +1,8 @@
-"""Merging loads of staged sales into the daily and the customer mart.
+"""Adding sales to a mart, and taking them back, without reading the sales that it was built from.
 
-Distinct customers and favorite stores can't be updated from finished mart rows. So each load's
-additive totals are kept beside the mart, and a merge recomputes just the keys that the load
-touches from those totals. The sales of earlier loads are never read again.
+Distinct customers and favorite stores can't be updated from finished mart rows. So running totals at
+a finer grain are kept beside each mart. A load looks up the totals of the keys that it touches, and
+writes just the totals and mart rows that it changes.
 """
 
 from __future__ import annotations
@@ -14,61 +14,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotill.functions.picks import row_hash
-from thermotill.operators.joins import join_matching_nulls
+from thermotill.operators.conform import stack
+from thermotill.operators.joins import join_matching_nulls, with_keys_of
 from thermotill.plans import marts
+from thermotill.session import run_together
 from thermotill.storage import scratch
-from thermotill.storage.loads import LoadLog
 from thermotill.storage.table import Table
 from thermotill.storage.warehouse import Warehouse
 
-FIRST_LOAD = "initial"
+# With a count of its values, a sum can become null again when the last of them is taken back.
+RUNNING_TOTALS = (*marts.TOTALS, "n_counted")
+COUNT_OF = {"units": "n_counted", "cents": "n_priced"}
+
+
+def running_totals(sales: DataFrame, grain: Sequence[str]) -> DataFrame:
+    return sales.groupBy(*grain).agg(*marts.sale_totals(), F.expr("count(units) AS n_counted"))
+
+
+def negated(totals: DataFrame) -> DataFrame:
+    """The totals that take these back."""
+    return totals.withColumns({name: -F.col(name) for name in RUNNING_TOTALS})
 
 
 @dataclass(frozen=True)
 class MergedMart:
-    """A mart `table` with one row per `key`.
+    """A mart `table` with one row per `key`, and its running totals per `grain`.
 
-    `summarize` turns sales into totals, and `finish` turns the totals of any number of loads into
-    mart rows. A merge reports the `watched` columns as they were before it.
+    `prepare` gives sales the columns of the grain, and `finish` turns totals into mart rows. A
+    merge reports the `watched` columns as they were before it.
     """
 
     table: Table
     key: Sequence[str]
-    summarize: Callable[[DataFrame], DataFrame]
+    grain: Sequence[str]
     finish: Callable[[DataFrame], DataFrame]
+    prepare: Callable[[DataFrame], DataFrame] = lambda sales: sales
     watched: Sequence[str] = ()
 
     @property
-    def _loads(self) -> LoadLog:
-        # Inside the mart's folder, so that a rebuilt mart is never merged with stale totals.
-        return LoadLog(self.table.spark, f"{self.table.path}/_totals", self.table.partitioning)
+    def totals(self) -> Table:
+        return self.table.companion("totals", self.table.sorted_by)
 
     def start(self, sales: DataFrame) -> None:
         """Build the mart from these sales alone, ready for merges."""
-        totals = scratch.materialize(self.summarize(sales))
-        self.table.replace(self.finish(totals))
-        self._loads.load(FIRST_LOAD).replace(totals)
+        totals = scratch.materialize(self._summarize(sales))
+        with self.table.manifest.together():
+            self.table.replace(self.finish(totals))
+            self.totals.replace(totals)
+
+    def adopt(self, sales: DataFrame) -> None:
+        """Make a mart that was rebuilt from these sales ready for merges, unless it is already."""
+        if not self.totals.exists():
+            self.totals.replace(self._summarize(sales))
+
+    def apply(self, added: DataFrame, removed: DataFrame | None = None) -> None:
+        """Count the `added` sales and forget the `removed` ones. A row without sales disappears."""
+        changes = self._summarize(added)
+        if removed is not None:
+            changes = changes.unionByName(negated(self._summarize(removed)))
+        with scratch.held(self.table.spark, changes) as stored:
+            self.add(stored, may_empty=removed is not None)
 
     def merge(self, sales: DataFrame, load: str) -> DataFrame:
         """Add a named load of sales, however old. A load that is sent again still counts once.
 
         Returns the touched keys with `action`, 'inserted' or 'updated', and `previous_<column>`.
+        This changes one mart only; `incremental.warehouse.merge_load` keeps all tables in step.
         """
-        if not self._loads.load(FIRST_LOAD).exists():
+        if not self.totals.exists():
             raise FileNotFoundError(f"{self.table.path} was not started for merges")
-        self.table.resume()
-        stored = self._store_once(load, self.summarize(sales))
-        partitions = stored.partitions()
-
-        # Written before the mart changes and then kept, so a repeated merge reports the same.
-        changes = Table(self.table.spark, f"{stored.path}/_changes/rows")
-        if not changes.exists():
-            changes.replace(self._describe(stored.read(), self.table.read(partitions)))
-
-        touched = changes.read().select(*self.key)
-        affected = join_matching_nulls(self._loads.read(partitions), touched, self.key, "left_semi")
-        self.table.upsert(self.finish(affected), self.key, touched)
-        return changes.read()
+        reports, is_this_load = self.table.companion("loads"), F.col("load") == load
+        changes = scratch.materialize(self._summarize(sales))
+        checksum = changes.agg(F.bit_xor(row_hash(changes.columns))).first()[0]
+        earlier = reports.exists() and reports.read().where(is_this_load).first()
+        if earlier and earlier.checksum != checksum:
+            raise ValueError(f"load {load!r} was already merged with other sales")
+        if not earlier:
+            labels = {"load": F.lit(load), "checksum": F.lit(checksum).cast("long")}
+            report = self._describe(changes).withColumns(labels)
+            with self.table.manifest.together():
+                run_together(
+                    self.table.spark, lambda: reports.append(report), lambda: self.add(changes)
+                )
+        return reports.read().where(is_this_load).drop("load", "checksum")
 
     def annotated(self, changes: DataFrame) -> DataFrame:
         """The whole mart with the report of its latest merge; untouched rows are 'kept'."""
@@ -82,30 +110,55 @@ class MergedMart:
             }
         )
 
-    def _store_once(self, load: str, totals: DataFrame) -> Table:
-        stored = self._loads.load(load)
-        if not stored.exists():
-            stored.replace(totals)
-        elif _checksum(stored.read()) != _checksum(totals):
-            raise ValueError(f"load {load!r} was already merged with other sales")
-        return stored
-
-    def _describe(self, totals: DataFrame, before: DataFrame) -> DataFrame:
+    def add(self, changes: DataFrame, may_empty: bool = False) -> None:
+        """Add materialized totals. Only if some are negative can a row be left without sales."""
+        before = with_keys_of(self.totals.read(), changes, self.key)
+        both = stack([before, changes.withColumn("is_changed", F.lit(True))], allow_missing=True)
+        summed = both.groupBy(*self.grain).agg(
+            *(F.sum(name).alias(name) for name in RUNNING_TOTALS),
+            F.expr("bool_or(is_changed) AS is_changed"),
+        )
+        sums = {name: F.expr(f"IF({count} > 0, {name}, NULL)") for name, count in COUNT_OF.items()}
+        with scratch.held(self.table.spark, summed.withColumns(sums)) as after:
+            left = after.where("n_transactions > 0")
+            totals = left.where("is_changed").drop("is_changed")
+            touched = changes.select(*self.key).distinct() if may_empty else None
+            with self.table.manifest.together():
+                run_together(
+                    self.table.spark,
+                    lambda: self.totals.upsert(totals, self.grain, changes if may_empty else None),
+                    lambda: self.table.upsert(self.finish(left), self.key, touched),
+                )
+
+    def _summarize(self, sales: DataFrame) -> DataFrame:
+        return running_totals(self.prepare(sales), self.grain)
+
+    def _describe(self, changes: DataFrame) -> DataFrame:
         previous = (f"{name} AS previous_{name}" for name in self.watched)
+        before = with_keys_of(self.table.read(), changes, self.key)
         known = before.selectExpr(*self.key, "'updated' AS action", *previous)
-        touched = totals.select(*self.key).distinct()
+        touched = changes.select(*self.key).distinct()
         return join_matching_nulls(touched, known, self.key, "left").fillna({"action": "inserted"})
 
 
 def store_daily(warehouse: Warehouse, weather: DataFrame) -> MergedMart:
-    """`mart.store_daily`. A merge reads and rewrites only the weeks that its sales fall in."""
+    """`mart.store_daily`. A merge reads the totals of only the days that its sales fall on."""
 
-    def finish(totals: DataFrame) -> DataFrame:
-        visits = totals.groupBy(*marts.VISIT).agg(*marts.combined_totals())
+    def finish(visits: DataFrame) -> DataFrame:
         return marts.finish_store_days(marts.store_day_totals(visits), weather)
 
-    table = warehouse.table("mart.store_daily")
-    return MergedMart(table, marts.STORE_DAY, marts.visit_totals, finish)
+    return MergedMart(warehouse.table("mart.store_daily"), marts.STORE_DAY, marts.VISIT, finish)
+
+
+def flavor_band(warehouse: Warehouse, weather: DataFrame) -> MergedMart:
+    """`mart.flavor_band`, whose totals are as few as its rows."""
+    return MergedMart(
+        warehouse.table("mart.flavor_band"),
+        key=marts.FLAVOR_BAND,
+        grain=marts.FLAVOR_BAND,
+        finish=marts.finish_flavor_band,
+        prepare=lambda sales: marts.with_weather(sales, weather),
+    )
 
 
 def customers(warehouse: Warehouse) -> MergedMart:
@@ -115,9 +168,11 @@ def customers(warehouse: Warehouse) -> MergedMart:
         per_store = totals.groupBy(*marts.CUSTOMER_STORE)
         return marts.finish_customers(per_store.agg(*marts.combined_totals(), marts.any_name()))
 
-    table, key = warehouse.table("mart.customers"), ["customer_id"]
-    return MergedMart(table, key, marts.customer_store_totals, finish, watched=["favorite_store"])
-
-
-def _checksum(distinct_rows: DataFrame) -> int | None:
-    return distinct_rows.agg(F.bit_xor(row_hash(distinct_rows.columns))).first()[0]
+    return MergedMart(
+        warehouse.table("mart.customers"),
+        key=["customer_id"],
+        grain=(*marts.CUSTOMER_STORE, "customer_name"),
+        finish=finish,
+        prepare=lambda sales: sales.where("customer_id IS NOT NULL"),
+        watched=["favorite_store"],
+    )

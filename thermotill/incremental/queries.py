@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.incremental import marts, sales, weather
+from thermotill.incremental.warehouse import merge_load, merge_report
 from thermotill.ingest.aliases import read_aliases
-from thermotill.plans import staging
+from thermotill.plans import build, staging
 from thermotill.plans.layers import Layers
 from thermotill.plans.marts import CUSTOMERS_FIELDS, STORE_DAILY_FIELDS
 from thermotill.plans.queries import mart_store_daily
@@ -17,6 +18,19 @@ from thermotill.sources.tables import read_table
 from thermotill.storage.warehouse import Warehouse
 
 
+def merge_warehouse(
+    spark: SparkSession, folder: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build the warehouse from history, then merge the recent feed into staging and every mart."""
+    layers, warehouse = Layers(spark, folder), Warehouse(spark, warehouse_dir)
+    history, recent = staging.raw_sales({"history": layers.feed("history")}), layers.feed("recent")
+    with warehouse.together():
+        warehouse.replace("raw.sales_recent", recent.limit(0))
+        build.transform(warehouse, history, layers.raw_weather)
+    before = {name: warehouse.read(name) for name in build.SALES_BEHIND}
+    return merge_report(warehouse, before, merge_load(warehouse, recent))
+
+
 def merge_store_daily(
     spark: SparkSession, folder: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -50,7 +64,7 @@ def replace_resent_files(
     warehouse, aliases = Warehouse(spark, warehouse_dir), read_aliases(spark, source_dir)
     for files in sales.split_first_versions(read_table(spark, source_dir, "sales_files")):
         sales.apply_exports(warehouse, files, aliases)
-    return warehouse.read(sales.EXPORT_LINES).drop("first_seen")
+    return warehouse.read(sales.EXPORT_LINES)
 
 
 def upsert_weather(

@@ -11,62 +11,65 @@ from thermotill.ingest.aliases import Aliases, read_by_alias
 from thermotill.operators.joins import join_matching_nulls
 from thermotill.sources import landing
 from thermotill.storage import scratch
+from thermotill.storage.table import Table
 from thermotill.storage.warehouse import Warehouse
 
 DISTINCT_SALES = "raw.distinct_sales"
 EXPORTS = "raw.current_exports"
 EXPORT_LINES = "raw.current_export_lines"
-EXPORT_KEY = ("file_name", "first_seen")
 
 # Of the files with one name, the current version is the greatest by this.
 VERSION = "struct(landed_at, file_id)"
 
 
-def append_new(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Add the distinct rows that `raw.distinct_sales` doesn't have yet, and return them.
+def unseen_rows(arriving: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct raw sales of `arriving` that `stored` doesn't have, materialized.
 
     Stored rows are first narrowed to those whose hash the load has. Spark can broadcast those
     hashes for a far larger load than the rows themselves, and the table is then only scanned.
     """
+    load = scratch.materialize(arriving.select(*FIELDS, row_hash(FIELDS).alias("hash")).distinct())
+    hashed = stored.select(*FIELDS, row_hash(FIELDS).alias("hash"))
+    candidates = hashed.join(load.select("hash"), "hash", "left_semi").drop("hash")
+    new = join_matching_nulls(load.drop("hash"), candidates, FIELDS, "left_anti")
+    return scratch.materialize(new)
+
+
+def append_new(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Add the distinct rows that `raw.distinct_sales` doesn't have yet, and return them."""
     table = warehouse.table(DISTINCT_SALES)
-    arriving = raw.select(*FIELDS).distinct()
     if not table.exists():
-        return table.replace(arriving)
-    load = scratch.materialize(arriving.withColumn("hash", row_hash(FIELDS)))
-    stored = table.read().withColumn("hash", row_hash(FIELDS))
-    candidates = stored.join(load.select("hash"), "hash", "left_semi").drop("hash")
-    new = join_matching_nulls(load.drop("hash"), candidates, FIELDS, "left_anti")
-    added = scratch.materialize(new)
+        return table.replace(raw.select(*FIELDS).distinct())
+    added = unseen_rows(raw, table.read())
     table.append(added)
     return added
 
 
+def newer_versions(files: DataFrame, known: Table) -> DataFrame:
+    """The file_name, landed_at, file_id and `is_resent` of the files that become current."""
+    arriving = files.groupBy("file_name").agg(F.expr(f"max({VERSION}) AS version"))
+    current = known.read() if known.exists() else files.limit(0)
+    return (
+        arriving.join(current.selectExpr("file_name", f"{VERSION} AS current"), "file_name", "left")
+        .where("current IS NULL OR version > current")
+        .selectExpr("file_name", "version.*", "current IS NOT NULL AS is_resent")
+    )
+
+
 def apply_exports(warehouse: Warehouse, files: DataFrame, aliases: Aliases) -> None:
     """Bring `raw.current_export_lines` up to date with landed files, which may come in any order.
 
     A newer version of an export replaces all its lines. `raw.current_exports` remembers each
-    export's version, even one without lines, so superseded files are never parsed. An export stays
-    in the week in which it was `first_seen`, and only the weeks of arriving exports are rewritten.
+    export's version, even one without lines, so superseded files are never parsed.
     """
     exports, lines = warehouse.table(EXPORTS), warehouse.table(EXPORT_LINES)
-    exports.resume()
-    arriving = files.groupBy("file_name").agg(
-        F.expr(f"max({VERSION}) AS version"), F.expr("date(min(landed_at)) AS first_seen")
-    )
-    if exports.exists():
-        known = exports.read().selectExpr("file_name", f"{VERSION} current", "first_seen seen")
-        # The current version passes too: a run may have stopped before it stored the lines.
-        arriving = (
-            arriving.join(known, "file_name", "left")
-            .where("current IS NULL OR version >= current")
-            .withColumn("first_seen", F.coalesce("seen", "first_seen"))
-        )
-    accepted = scratch.materialize(arriving.select(*EXPORT_KEY, "version.*"))
-    exports.upsert(accepted, EXPORT_KEY)
-
-    texts = files.select("file_id", "csv_text").join(accepted, "file_id")
-    parsed = read_by_alias(landing.chunks_of_table(texts), aliases)
-    lines.upsert(parsed.select("file_id", "record_no", *EXPORT_KEY, *FIELDS), EXPORT_KEY, accepted)
+    with warehouse.together():
+        accepted = scratch.materialize(newer_versions(files, exports))
+        exports.upsert(accepted.drop("is_resent"), ["file_name"])
+        texts = files.select("file_id", "csv_text").join(accepted, "file_id")
+        parsed = read_by_alias(landing.chunks_of_table(texts), aliases)
+        rows = parsed.select("file_id", "record_no", "file_name", *FIELDS)
+        lines.upsert(rows, ["file_name"], accepted.where("is_resent"))
 
 
 def split_first_versions(files: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,15 +8,36 @@ from thermotill.plans.sql import (
     MART_CUSTOMERS,
     MART_STORE_DAILY,
     STAGE_WEATHER,
+    STAGED_HISTORY,
+    STAGED_SALES_BY_FEED,
+    TRANSFORM_WAREHOUSE,
     band,
+    control_totals,
     customers,
+    enriched,
     loaded_feed,
     store_daily,
     typed,
 )
 from thermotill.weather.sql import FETCHED_DAYS, latest_readings
 
-_STAGED_HISTORY = typed(f"SELECT DISTINCT * FROM ({loaded_feed('history')})")
+
+def _in_both_feeds(key: str, condition: str = "true") -> str:
+    return f"""(
+        SELECT count(*) FROM (
+            SELECT {key} FROM ({enriched(STAGED_SALES_BY_FEED)})
+            WHERE {condition} GROUP BY {key} HAVING count(DISTINCT feed) = 2))"""
+
+
+MERGE_WAREHOUSE = f"""
+    SELECT merged.*, merged.n_rows - earlier.n_rows AS n_inserted,
+        CASE merged.table_name
+            WHEN 'mart.store_daily' THEN {_in_both_feeds("sale_date, store_id, city")}
+            WHEN 'mart.flavor_band' THEN {_in_both_feeds("product, flavor, temp_band")}
+            WHEN 'mart.customers' THEN {_in_both_feeds("customer_id", "customer_id IS NOT NULL")}
+            ELSE 0 END AS n_updated
+    FROM ({TRANSFORM_WAREHOUSE}) merged
+    JOIN ({control_totals(STAGED_HISTORY)}) earlier USING (table_name)"""
 
 MERGE_STORE_DAILY = f"""
     SELECT mart.*,
@@ -24,7 +45,7 @@ MERGE_STORE_DAILY = f"""
             WHEN earlier.n_transactions < mart.n_transactions THEN 'updated'
             ELSE 'inserted' END AS action
     FROM ({MART_STORE_DAILY}) mart
-    LEFT JOIN ({store_daily(_STAGED_HISTORY)}) earlier
+    LEFT JOIN ({store_daily(STAGED_HISTORY)}) earlier
         ON mart.sale_date IS NOT DISTINCT FROM earlier.sale_date
         AND mart.store_id IS NOT DISTINCT FROM earlier.store_id
         AND mart.city IS NOT DISTINCT FROM earlier.city"""
@@ -36,7 +57,7 @@ MERGE_CUSTOMERS = f"""
             ELSE 'inserted' END AS action,
         earlier.favorite_store AS previous_favorite_store
     FROM ({MART_CUSTOMERS}) mart
-    LEFT JOIN ({customers(_STAGED_HISTORY)}) earlier USING (customer_id)"""
+    LEFT JOIN ({customers(STAGED_HISTORY)}) earlier USING (customer_id)"""
 
 APPEND_NEW_SALES = f"{loaded_feed('recent')} EXCEPT {loaded_feed('history')}"
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotill.fields import READINGS
+from thermotill.operators.joins import with_keys_of
 from thermotill.plans import marts
+from thermotill.plans.staging import WEATHER_KEY
 from thermotill.storage import scratch
 from thermotill.storage.warehouse import Warehouse
 from thermotill.weather.revisions import dated_readings, latest_readings
@@ -23,26 +25,23 @@ def upsert(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Apply the usable responses of any number of runs, and return the stored table.
 
     New days are inserted, and a reading is replaced unless the new one is null. All runs are
-    applied in one rewrite of the weeks that they cover. A run older than a day's `last_run_date`
+    applied in one write of the days that they cover. A run older than a day's `last_run_date`
     can only fill that day's null readings, so replaying it changes nothing.
     """
     table = warehouse.table(REVISED_WEATHER)
-    table.resume()
     arriving = scratch.materialize(dated_readings(responses))
-    partitions = table.partitions_of(arriving)
-    stored = table.read(partitions).withColumnRenamed("last_run_date", "run_date")
-    snapshot_first = "coalesce(run_date, DATE'0001-01-01')"
-    table.rewrite(partitions, latest_readings(stored.unionByName(arriving), snapshot_first))
+    stored = with_keys_of(table.read(), arriving, WEATHER_KEY)
+    readings = stored.withColumnRenamed("last_run_date", "run_date").unionByName(arriving)
+    table.upsert(latest_readings(readings, "coalesce(run_date, DATE'0001-01-01')"), WEATHER_KEY)
     return table.read()
 
 
 def reband(warehouse: Warehouse, weather: DataFrame) -> DataFrame:
     """Give the rows of `mart.store_daily` these readings, and list those that change band.
 
-    Sales are not read, and only the weeks with a changed reading are rewritten.
+    Sales are not read, and only the rows with a changed reading are written.
     """
     mart = warehouse.table("mart.store_daily")
-    mart.resume()
     before = mart.read()
     old = {name: f"old_{name}" for name in READINGS} | {"temp_band": "old_band"}
     differs = " OR ".join(f"{name} IS DISTINCT FROM {old[name]}" for name in READINGS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from thermotill.fields import FIELDS, HISTORY_LAYOUT, RECENT_LAYOUT
-from thermotill.plans.sql import ALL_FIELDS, MARKS, day, number, whole
+from thermotill.plans.sql import ALL_FIELDS, MARKS, day, number, total, typed, whole
 
 _HISTORY_NAMES = {field: name for name, field in HISTORY_LAYOUT.items()}
 
@@ -89,8 +89,10 @@ SCHEMA_CONFORMANCE = f"""
     FROM compared"""
 
 HEADER_LAYOUTS = f"""
-    SELECT coalesce(array_to_string(cells, ','), '') AS header, count(*) AS n_files,
-        min(file_id) AS first_file_id,
+    SELECT coalesce(array_to_string(
+            [if(name ~ '[^,"]+', name, '"' || replace(name, '"', '""') || '"') FOR name IN cells],
+            ','), '') AS header,
+        count(*) AS n_files, min(file_id) AS first_file_id,
         min(landed_at)::DATE AS first_seen, max(landed_at)::DATE AS last_seen
     FROM sales_files
     LEFT JOIN (SELECT * FROM ({FILE_LINES}) WHERE record_no = 0) USING (file_id)
@@ -106,6 +108,41 @@ QUARANTINE_BAD_SALES = f"""
         WHEN 'units' THEN {whole("bad_value")} IS NULL
         ELSE {number("bad_value", "DOUBLE")} IS NULL END"""
 
+_EXPORT_STATUS = f"""
+    SELECT file_id, file_name,
+        CASE WHEN row_number() OVER (
+                PARTITION BY file_name ORDER BY landed_at DESC, file_id DESC) > 1 THEN 'superseded'
+            WHEN missing_fields <> '' THEN 'rejected'
+            ELSE 'loaded' END AS status
+    FROM sales_files JOIN ({SCHEMA_CONFORMANCE}) USING (file_id, file_name)"""
+
+_CLEANED = ", ".join(f"if({field} IN ({MARKS}), NULL, {field}) AS {field}" for field in FIELDS)
+
+STAGED_EXPORTS = typed(f"""
+    SELECT DISTINCT file_name, {_CLEANED}
+    FROM ({LINES_READ_BY_ALIAS})
+    JOIN ({_EXPORT_STATUS}) USING (file_id)
+    ANTI JOIN ({QUARANTINE_BAD_SALES}) USING (file_id, record_no)
+    WHERE status = 'loaded'""")
+
+EXPORT_ACCOUNTS = f"""
+    WITH lines AS (
+        SELECT file_id, count(*) AS n, count(*) FILTER (is_faulty) AS n_faulty
+        FROM ({LINES_READ_BY_ALIAS})
+        LEFT JOIN (SELECT DISTINCT file_id, record_no, true AS is_faulty FROM ({QUARANTINE_BAD_SALES}))
+            USING (file_id, record_no)
+        GROUP BY ALL),
+    staged AS (
+        SELECT file_name, 'loaded' AS status, count(*) AS n_kept, {total("revenue")} AS revenue
+        FROM ({STAGED_EXPORTS})
+        GROUP BY ALL)
+    SELECT file_id, file_name, status, coalesce(n, 0) AS n_lines,
+        if(status = 'loaded', coalesce(n_faulty, 0), 0) AS n_quarantined,
+        coalesce(n - n_faulty - n_kept, 0) AS n_duplicates, coalesce(n_kept, 0) AS n_staged, revenue
+    FROM ({_EXPORT_STATUS})
+    LEFT JOIN lines USING (file_id)
+    LEFT JOIN staged USING (file_name, status)"""
+
 _PARTLY_RENAMED = ", ".join(
     name if name in ("idade", "genero") else f"{name} AS {field}"
     for name, field in RECENT_LAYOUT.items()

@@ -37,3 +37,15 @@ def align_to_labels(
         f" FROM posexplode(array({quoting.texts(labels)})) AS labels(at, label)"
     )
     return listed.join(totals, column, "left").orderBy(position).limit(len(labels))
+
+
+def with_keys_of(stored: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key a load has. Pass the load materialized.
+
+    The load's days, which the calendar bounds, become a filter that reaches the scan.
+    """
+    for day in (name for name, kind in load.select(*key).dtypes if kind == "date"):
+        days = [value for (value,) in load.select(day).distinct().collect()]
+        is_dated = F.col(day).isin(list(filter(None, days)))
+        stored = stored.where(is_dated | F.isnull(day) if None in days else is_dated)
+    return join_matching_nulls(stored, load.select(*key).distinct(), key, "left_semi")

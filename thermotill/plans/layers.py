@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from contextlib import nullcontext
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.fields import FEED_LAYOUTS
 from thermotill.plans import marts, staging
+from thermotill.session import run_together
 from thermotill.sources.tables import read_table
+from thermotill.storage import scratch
 from thermotill.storage.files import Files
 from thermotill.storage.warehouse import Warehouse
 
+MARTS = ("mart.store_daily", "mart.flavor_band", "mart.customers")
+
 
 class Layers:
     """The model over a folder, which is either a built warehouse or a folder of source tables.
@@ -54,6 +59,24 @@ class Layers:
         """Staged sales with at least these fields. Naming them makes staging a third cheaper."""
         return self._stored_or("staging.sales", lambda: staging.stage_sales(self.raw_sales, fields))
 
+    def mart_or_sales(self, mart: str, *fields: str) -> DataFrame:
+        """For a sum that either can give: the mart if it is stored, or else the staged sales."""
+        return self._stored_or(mart, lambda: self.sales_of(*fields))
+
+    def in_one_state(self, *fields: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Sales, store-days and the flavor mart, which agree even if the folder is being rebuilt.
+
+        Source tables are staged once for all three.
+        """
+        with self._warehouse.together() if self._warehouse else nullcontext():
+            if self._warehouse and set(MARTS) <= set(self._warehouse.names("mart")):
+                return self.sales_of(*fields), self.store_days, self.flavor_band
+            needed = list(dict.fromkeys([*fields, *marts.STORE_DAYS_FIELDS, *marts.FLAVOR_DAY]))
+            inputs = self.sales_of(*needed).select(*needed), self.weather
+        sales, weather = run_together(self.spark, *(partial(scratch.materialize, of) for of in inputs))
+        days = scratch.checkpoint(marts.store_days(sales, weather))
+        return sales, days, marts.flavor_band(sales, weather)
+
     def sales_with_weather(self, *fields: str) -> DataFrame:
         return marts.with_weather(self.sales_of("sale_date", "city", *fields), self.weather)
 

@@ -85,6 +85,13 @@ def store_daily(sales: str) -> str:
     GROUP BY ALL"""
 
 
+def flavor_band(sales: str) -> str:
+    return f"""
+    SELECT product, flavor, temp_band, sum(units)::BIGINT AS units, {total("revenue")} AS revenue
+    FROM ({enriched(sales)})
+    GROUP BY ALL"""
+
+
 def customers(sales: str) -> str:
     return f"""
     SELECT customer_id, min(customer_name) AS customer_name,
@@ -98,6 +105,25 @@ def customers(sales: str) -> str:
     GROUP BY customer_id"""
 
 
+def control_totals(sales: str) -> str:
+    return f"""
+    SELECT 'staging.sales' AS table_name, count(*) AS n_rows, count(*) AS n_sales,
+        sum(units)::BIGINT AS units, {total("revenue")} AS revenue
+    FROM ({sales})
+    UNION ALL
+    SELECT 'staging.weather', count(*), NULL, NULL, NULL FROM weather_snapshot
+    UNION ALL
+    SELECT 'mart.store_daily', count(*), sum(n_transactions)::BIGINT, sum(units)::BIGINT,
+        {total("revenue")}
+    FROM ({store_daily(sales)})
+    UNION ALL
+    SELECT 'mart.flavor_band', count(*), NULL, sum(units)::BIGINT, {total("revenue")}
+    FROM ({flavor_band(sales)})
+    UNION ALL
+    SELECT 'mart.customers', count(*), sum(n_purchases)::BIGINT, NULL, {total("revenue")}
+    FROM ({customers(sales)})"""
+
+
 RAW_SALES = " UNION ALL ".join(
     f"SELECT '{feed}' AS feed, * FROM ({loaded_feed(feed)})" for feed in FEED_LAYOUTS
 )
@@ -106,6 +132,8 @@ STAGED_SALES_BY_FEED = typed(f"SELECT DISTINCT * FROM ({RAW_SALES})")
 
 STAGE_SALES = f"SELECT * EXCLUDE (feed) FROM ({STAGED_SALES_BY_FEED})"
 
+STAGED_HISTORY = typed(f"SELECT DISTINCT * FROM ({loaded_feed('history')})")
+
 STAGE_WEATHER = """
     SELECT cidade AS city, data::DATE AS weather_date, temp_max_c, temp_min_c,
         precipitacao_mm AS precip_mm
@@ -115,28 +143,10 @@ ENRICH_WITH_WEATHER = enriched(STAGE_SALES)
 
 MART_STORE_DAILY = store_daily(STAGE_SALES)
 
-MART_FLAVOR_BAND = f"""
-    SELECT product, flavor, temp_band, sum(units)::BIGINT AS units, {total("revenue")} AS revenue
-    FROM ({ENRICH_WITH_WEATHER})
-    GROUP BY ALL"""
+MART_FLAVOR_BAND = flavor_band(STAGE_SALES)
 
 MART_CUSTOMERS = customers(STAGE_SALES)
 
 SALES_DISTINCT_ACROSS_FEEDS = typed(f"{loaded_feed('history')} UNION {loaded_feed('recent')}")
 
-TRANSFORM_WAREHOUSE = f"""
-    SELECT 'staging.sales' AS table_name, count(*) AS n_rows, count(*) AS n_sales,
-        sum(units)::BIGINT AS units, {total("revenue")} AS revenue
-    FROM ({STAGE_SALES})
-    UNION ALL
-    SELECT 'staging.weather', count(*), NULL, NULL, NULL FROM weather_snapshot
-    UNION ALL
-    SELECT 'mart.store_daily', count(*), sum(n_transactions)::BIGINT, sum(units)::BIGINT,
-        {total("revenue")}
-    FROM ({MART_STORE_DAILY})
-    UNION ALL
-    SELECT 'mart.flavor_band', count(*), NULL, sum(units)::BIGINT, {total("revenue")}
-    FROM ({MART_FLAVOR_BAND})
-    UNION ALL
-    SELECT 'mart.customers', count(*), sum(n_purchases)::BIGINT, NULL, {total("revenue")}
-    FROM ({MART_CUSTOMERS})"""
+TRANSFORM_WAREHOUSE = control_totals(STAGE_SALES)

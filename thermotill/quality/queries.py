@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.fields import HISTORY_LAYOUT
 from thermotill.operators.conform import conform, null_missing_cells, stack, to_layout
+from thermotill.plans import build
 from thermotill.plans.layers import Layers
-from thermotill.quality import audits, defects, profile
+from thermotill.quality import audits, defects, profile, rules
 from thermotill.quality.defects import DEFAULT_SEED
 from thermotill.sources.csv_feeds import read_csv, write_csv
+from thermotill.sources.tables import read_table
 from thermotill.storage import scratch
 from thermotill.storage.warehouse import Warehouse
 
@@ -70,6 +74,21 @@ def store_trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audits.trading_gaps(Layers(spark, folder).sales)
 
 
+def validate_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    declared: Sequence[rules.Rule] | None = None,
+) -> DataFrame:
+    """Test a warehouse, which is built if need be, against rules, and keep the rows that break them."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.table("staging.sales").exists():
+        layers = Layers(spark, source_dir)
+        build.transform(warehouse, layers.raw_sales, layers.raw_weather)
+    declared = declared or rules.standard_rules(read_table(spark, source_dir, "cities"))
+    return rules.validate(warehouse, declared)
+
+
 def inject_date_formats(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The history with one in twenty dates rewritten day first."""
     return defects.mix_date_formats(_history_cells(spark, folder), seed=seed)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from thermotill.fields import FIELDS
 from thermotill.plans.sql import (
     ALL_FIELDS,
+    MART_CUSTOMERS,
+    MART_STORE_DAILY,
     RAW_SALES,
     STAGE_SALES,
+    STAGE_WEATHER,
     STAGED_SALES_BY_FEED,
     cents,
     day,
@@ -114,3 +117,24 @@ STORE_TRADING_GAPS = f"""
     FROM days shut
     ASOF JOIN days opened ON shut.store_id = opened.store_id AND shut.day < opened.day
     WHERE n_days > 0"""
+
+_BROKEN_BY = [
+    ("sale_complete", "staging.sales", STAGE_SALES,
+     "sale_date IS NULL OR store_id IS NULL OR city IS NULL OR revenue IS NULL"),
+    ("units_in_range", "staging.sales", STAGE_SALES, "units < 1 OR units > 50"),
+    ("city_listed", "staging.sales", STAGE_SALES,
+     "city IS NOT NULL AND city NOT IN (SELECT city FROM cities)"),
+    ("customer_in_mart", "staging.sales", STAGE_SALES,
+     f"customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM ({MART_CUSTOMERS}))"),
+    ("temperatures_ordered", "staging.weather", STAGE_WEATHER, "temp_min_c > temp_max_c"),
+    ("store_day_unique", "mart.store_daily", MART_STORE_DAILY,
+     "count(sale_date::VARCHAR || store_id) OVER (PARTITION BY sale_date, store_id) > 1"),
+]
+
+VALIDATE_WAREHOUSE = " UNION ALL ".join(
+    f"""
+    SELECT '{rule}' AS rule_name, '{table}' AS table_name, count(*) AS n_rows,
+        count(*) FILTER (is_broken) AS n_broken, n_broken = 0 AS passes
+    FROM (SELECT {condition} AS is_broken FROM ({rows}))"""
+    for rule, table, rows, condition in _BROKEN_BY
+)

@@ -9,6 +9,7 @@ from thermotill.functions import money, quoting
 from thermotill.functions.bands import Bands
 from thermotill.functions.picks import top_entry
 from thermotill.operators.ranking import highest_first, top_rows
+from thermotill.storage import scratch
 
 AGE_GROUPS = Bands((25, 45, 65), ("under 25", "25-44", "45-64", "65 and over"), "unknown")
 
@@ -74,3 +75,38 @@ def demographic_mix(sales_with_weather: DataFrame, age_groups: Bands = AGE_GROUP
 
 def _spending() -> list[Column]:
     return [money.total("revenue").alias("revenue"), money.mean("revenue").alias("avg_ticket")]
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """For the customers first seen in each week, who still buys in every week from then to the last.
+
+    Weeks start on Monday. A customer's array holds one entry per week in which they bought, and the
+    last steps work on one row per pair of weeks, so the calendar bounds both.
+    """
+    weekly = (
+        sales.dropna(subset=["customer_id", "sale_date"])
+        .groupBy("customer_id", F.trunc("sale_date", "week").alias("week"))
+        .agg(F.sum(money.cents("revenue")).alias("cents"))
+        .groupBy("customer_id")
+        .agg(F.expr("min(week) AS cohort_week"), F.expr("collect_list(struct(week, cents)) AS weeks"))
+        .selectExpr("cohort_week", "inline(weeks)")
+    )
+    active = scratch.checkpoint(
+        weekly.groupBy("cohort_week", "week").agg(
+            F.expr("count(*) AS n_active"), money.from_cents("sum(cents)").alias("revenue")
+        )
+    )
+    last_week = F.lit(active.agg(F.max("week")).first()[0]).cast("date")
+    cohorts = active.where("week = cohort_week").select(
+        "cohort_week",
+        F.expr("n_active AS n_cohort"),
+        F.explode(F.sequence("week", last_week, F.expr("INTERVAL 7 DAYS"))).alias("week"),
+    )
+    return cohorts.join(active, ["cohort_week", "week"], "left").selectExpr(
+        "cohort_week",
+        "int(datediff(week, cohort_week) DIV 7) AS weeks_since",
+        "n_cohort",
+        "coalesce(n_active, 0) AS n_active",
+        "coalesce(n_active, 0) / n_cohort AS retention",
+        "revenue",
+    )

@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from thermotill.functions import money
 from thermotill.operators.conform import stack
-from thermotill.plans import marts
 from thermotill.reports import customers, products, stores, temperature
-from thermotill.session import run_together
-from thermotill.storage import scratch
 from thermotill.storage.warehouse import Warehouse
 
-SALES_FIELDS = (*marts.STORE_DAILY_FIELDS, "product", "flavor")
+SALES_FIELDS = ("customer_id", "store_id", "revenue")
 
 # The column of each dataset whose sum serves as its control total.
 CONTROL_COLUMNS = {
@@ -25,36 +22,19 @@ CONTROL_COLUMNS = {
 }
 
 
-def publish(warehouse: Warehouse, sales: DataFrame, weather: DataFrame) -> None:
-    """Replace the tables of the `dashboard` layer.
-
-    The columns that they need are set aside first. All five then show the same state even if the
-    inputs are rebuilt meanwhile, and staging runs once instead of five times.
-    """
-    needed = sales.select(*SALES_FIELDS)
-    fixed_sales, fixed_weather = run_together(
-        warehouse.spark, lambda: scratch.materialize(needed), lambda: scratch.materialize(weather)
-    )
-
-    def publish_daily() -> None:
-        days = scratch.checkpoint(marts.store_days(fixed_sales, fixed_weather))
+def publish(warehouse: Warehouse, sales: DataFrame, days: DataFrame, flavor_band: DataFrame) -> None:
+    """Replace the tables of the `dashboard` layer, all at once. Only one of them reads the sales."""
+    with warehouse.together():
         warehouse.replace_all(
             {
                 "dashboard.revenue_by_city": stores.city_revenue(days),
                 "dashboard.revenue_vs_temperature": temperature.scatter_points(days),
                 "dashboard.store_band_avg_revenue": temperature.store_band_averages(days),
+                "dashboard.flavor_mix_by_band": products.flavor_mix(flavor_band),
+                "dashboard.customer_store_ticket": customers.ticket_per_store(sales),
             }
         )
 
-    mix = products.flavor_mix(marts.flavor_band(fixed_sales, fixed_weather))
-    tickets = customers.ticket_per_store(fixed_sales)
-    run_together(
-        warehouse.spark,
-        publish_daily,
-        lambda: warehouse.replace("dashboard.flavor_mix_by_band", mix),
-        lambda: warehouse.replace("dashboard.customer_store_ticket", tickets),
-    )
-
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """The rows and the control total of each stored dataset."""

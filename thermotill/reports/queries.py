@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.functions.bands import Bands
 from thermotill.plans.layers import Layers
+from thermotill.plans.queries import mart_store_daily
 from thermotill.reports import customers, dashboard, products, sketches, stores, temperature
+from thermotill.sources.tables import read_table
 from thermotill.storage.warehouse import Warehouse
 
 FOUR_BANDS = Bands((18, 24, 30), ("cold", "mild", "warm", "hot"), null_label="unknown")
 
+REVENUE_BY_LATITUDE = """
+    SELECT int(floor(latitude / 5) * 5) AS latitude_zone, temp_band,
+        count(DISTINCT store_id) AS n_stores, count(*) AS n_days,
+        double(sum(amount)) AS revenue,
+        double(round(try_divide(sum(amount), count(amount)), 2)) AS avg_daily_revenue
+    FROM (SELECT *, CAST(revenue AS DECIMAL(14, 2)) AS amount FROM mart.store_daily)
+    LEFT JOIN cities USING (city)
+    GROUP BY ALL"""
+
 
 def temperature_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each store sells more when it is hotter, and where the effect is strongest."""
@@ -68,6 +79,11 @@ def store_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return temperature.anomalies(Layers(spark, folder).store_days)
 
 
+def weather_adjusted_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's weekly revenue and growth with the effect of temperature taken out."""
+    return temperature.adjusted_growth(Layers(spark, folder).store_days)
+
+
 def outlier_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much each store's revenue and temperature effect depend on suspect sales."""
     layers = Layers(spark, folder)
@@ -77,14 +93,14 @@ def outlier_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue per city."""
-    sales = Layers(spark, folder).sales_of("city", "revenue")
-    return stores.city_revenue(sales)
+    rows = Layers(spark, folder).mart_or_sales("mart.store_daily", "city", "revenue")
+    return stores.city_revenue(rows)
 
 
 def store_rank_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Store ranks by total revenue and by ticket, side by side."""
-    sales = Layers(spark, folder).sales_of("store_id", "units", "revenue")
-    return stores.rank_comparison(sales)
+    rows = Layers(spark, folder).mart_or_sales("mart.store_daily", "store_id", "revenue")
+    return stores.rank_comparison(rows)
 
 
 def store_loyalty(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +136,8 @@ def product_share_by_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_flavor_overall(spark: SparkSession, folder: str) -> DataFrame:
     """The best-selling flavor over all products and temperature bands."""
-    sales = Layers(spark, folder).sales_of("flavor", "units")
-    return products.top_flavor(sales)
+    rows = Layers(spark, folder).mart_or_sales("mart.flavor_band", "flavor", "units")
+    return products.top_flavor(rows)
 
 
 def top_flavor_per_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +156,12 @@ def high_ticket_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.high_tickets(Layers(spark, folder).customers)
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of each week's new customers, how many still buy in each later week, and what they spend."""
+    sales = Layers(spark, folder).sales_of("sale_date", "customer_id", "revenue")
+    return customers.cohort_retention(sales)
+
+
 def favorite_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's favorite store, and how clear a favorite it is."""
     sales = Layers(spark, folder).sales_of("customer_id", "store_id")
@@ -190,7 +212,19 @@ def publish_dashboard(
     spark: SparkSession, folder: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Refresh the five dashboard datasets together, and report their control totals."""
-    layers = Layers(spark, folder)
     warehouse = Warehouse(spark, warehouse_dir)
-    dashboard.publish(warehouse, layers.sales_of(*dashboard.SALES_FIELDS), layers.weather)
+    dashboard.publish(warehouse, *Layers(spark, folder).in_one_state(*dashboard.SALES_FIELDS))
     return dashboard.control_totals(warehouse)
+
+
+def sql_over_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    statement: str = REVENUE_BY_LATITUDE,
+) -> DataFrame:
+    """SQL over the stored daily mart and the `cities`; by default, revenue by latitude and band."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.table("mart.store_daily").exists():
+        mart_store_daily(spark, source_dir, warehouse.root)
+    return warehouse.sql(statement, {"cities": read_table(spark, source_dir, "cities")})

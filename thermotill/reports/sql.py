@@ -253,3 +253,46 @@ PUBLISH_DASHBOARD = " UNION ALL ".join(
         ("customer_store_ticket", CUSTOMER_STORE_TICKET, "revenue"),
     ]
 )
+
+WEATHER_ADJUSTED_GROWTH = f"""
+    WITH weeks AS (
+        SELECT store_id, date_trunc('week', sale_date)::DATE AS week_start,
+            count(DISTINCT sale_date) AS n_dates, {total("point.revenue")} AS revenue,
+            sum(point.revenue - coalesce(slope, 0) * (temp_max_c - usual)) AS adjusted_revenue
+        FROM (
+            SELECT *, avg(temp_max_c) OVER (PARTITION BY store_id) AS usual
+            FROM ({REVENUE_VS_TEMPERATURE})) point
+        JOIN ({_store_lines(MART_STORE_DAILY)}) USING (store_id)
+        GROUP BY ALL)
+    SELECT this.*,
+        if(last.adjusted_revenue / last.n_dates >= 0.005,
+           (this.adjusted_revenue / this.n_dates) / (last.adjusted_revenue / last.n_dates),
+           NULL) AS growth_factor
+    FROM weeks AS this
+    LEFT JOIN weeks AS last
+        ON this.store_id = last.store_id AND this.week_start = last.week_start + 7"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+    WITH dated AS (
+        SELECT customer_id, revenue, date_trunc('week', sale_date)::DATE AS monday,
+            min(monday) OVER (PARTITION BY customer_id) AS cohort_week,
+            (monday - cohort_week) // 7 AS weeks_since
+        FROM ({STAGE_SALES})
+        WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL),
+    cohorts AS (
+        SELECT cohort_week, count(DISTINCT customer_id) AS n_cohort FROM dated GROUP BY ALL),
+    grid AS (
+        SELECT *, unnest(range(((SELECT max(monday) FROM dated) - cohort_week) // 7 + 1))::INTEGER
+            AS weeks_since
+        FROM cohorts)
+    SELECT grid.cohort_week, grid.weeks_since, n_cohort, count(DISTINCT customer_id) AS n_active,
+        n_active / n_cohort AS retention, {total("revenue")} AS revenue
+    FROM grid LEFT JOIN dated USING (cohort_week, weeks_since)
+    GROUP BY grid.cohort_week, grid.weeks_since, n_cohort"""
+
+SQL_OVER_WAREHOUSE = f"""
+    SELECT (5 * floor(latitude / 5))::INTEGER AS latitude_zone, temp_band,
+        count(DISTINCT store_id) AS n_stores, count(*) AS n_days,
+        {total("days.revenue")} AS revenue, {mean("days.revenue")} AS avg_daily_revenue
+    FROM ({MART_STORE_DAILY}) days LEFT JOIN cities USING (city)
+    GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Stores and cities compared. These read staged sales, as distinct customers don't add up."""
+"""Stores and cities compared. Most read staged sales, as distinct customers don't add up."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from thermotill.functions import money
 from thermotill.operators.components import connected_components
 from thermotill.operators.joins import join_matching_nulls
 from thermotill.operators.ranking import shared_ranks
-from thermotill.plans import marts
 from thermotill.session import run_together
 from thermotill.storage import scratch
 
@@ -20,11 +19,15 @@ def city_revenue(sales: DataFrame) -> DataFrame:
 
 
 def rank_comparison(sales: DataFrame) -> DataFrame:
-    """Each store's rank by revenue and by revenue per transaction. Equal values share a rank."""
+    """Each store's rank by revenue and by revenue per transaction. Equal values share a rank.
+
+    Rows of the daily mart give the same result as sales.
+    """
+    n_sales = "sum(n_transactions)" if "n_transactions" in sales.columns else "count(*)"
     ticket = "round(cents::DECIMAL(19, 0) * 0.01 / n_transactions::DECIMAL(15, 0), 6)"
     stores = scratch.checkpoint(
         sales.groupBy("store_id")
-        .agg(*marts.sale_totals())
+        .agg(F.expr(f"{n_sales} AS n_transactions"), F.sum(money.cents("revenue")).alias("cents"))
         .select(
             "store_id",
             "n_transactions",

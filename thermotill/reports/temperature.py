@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotill.functions import money, quoting, regression
@@ -91,6 +91,35 @@ def anomalies(days: DataFrame, limit: float = 3, min_spread: float = 0.01) -> Da
     )
 
 
+def adjusted_growth(days: DataFrame, min_daily_revenue: float = 0.005) -> DataFrame:
+    """Per store and week, what it would have taken at its usual temperature, and how that grew.
+
+    Growth compares revenue per trading date with the calendar week before, and is null if that week
+    had less than `min_daily_revenue`. The adjustment is linear, so weekly sums are all it needs.
+    """
+    points = scratch.checkpoint(scatter_points(days).where("store_id IS NOT NULL"))
+    lines = points.groupBy("store_id").agg(
+        F.coalesce(regression.slope("revenue", "temp_max_c"), F.lit(0.0)).alias("slope"),
+        F.expr("avg(temp_max_c) AS usual"),
+    )
+    weeks = points.groupBy("store_id", F.trunc("sale_date", "week").alias("week_start")).agg(
+        F.expr("bigint(bit_count(bit_or(shiftleft(1, weekday(sale_date))))) AS n_dates"),
+        money.total("revenue").alias("revenue"),
+        F.expr("sum(temp_max_c) AS degrees"),
+        F.expr("count(*) AS n_points"),
+    )
+    adjusted = join_matching_nulls(weeks, lines, ["store_id"]).selectExpr(
+        *("store_id", "week_start", "n_dates", "revenue"),
+        "revenue - slope * (degrees - n_points * usual) AS adjusted_revenue",
+    )
+    in_turn = Window.partitionBy("store_id").orderBy("week_start")
+    daily = F.col("adjusted_revenue") / F.col("n_dates")
+    before = F.lag(daily).over(in_turn)
+    follows = F.datediff("week_start", F.lag("week_start").over(in_turn)) == 7
+    growth = F.when(follows & (before >= min_daily_revenue), daily / before)
+    return adjusted.withColumn("growth_factor", growth)
+
+
 def outlier_impact(sales: DataFrame, weather: DataFrame) -> DataFrame:
     """Per store, revenue and temperature slope with and without the suspect sales, in one pass."""
     days = sales.groupBy(*marts.STORE_DAY).agg(

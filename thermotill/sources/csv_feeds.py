@@ -2,42 +2,16 @@
 
 from __future__ import annotations
 
-import csv
-import logging
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from thermotill.functions.cells import MISSING_MARKS
-from thermotill.functions.csv_text import without_carriage_return
-from thermotill.operators.conform import null_missing_cells, rename, stack
-from thermotill.sources import large_files
-from thermotill.sources.openings import Opening, group_paths, read_openings
+from thermotill.functions.quoting import identifier
+from thermotill.operators.conform import SchemaMismatch, null_missing_cells
+from thermotill.sources.csv_records import read_records
 from thermotill.storage.files import Files
 
-# Reading in blocks takes about this many times the processor time of reading a file in one go.
-BLOCK_READ_COST = 10
-NEVER_LARGE_BELOW = 1024**3
-ALWAYS_LARGE_ABOVE = 8 * 1024**3
-
-# Inner quotes are doubled, and no other character, not even NUL, escapes anything.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-log = logging.getLogger(__name__)
-
-
-class FileKind(NamedTuple):
-    names: tuple[str, ...]
-    line_end: str
-    is_large: bool
-
-    @property
-    def schema(self) -> StructType:
-        return StructType([StructField(name, StringType()) for name in self.names])
-
 
 def read_csv(
     spark: SparkSession,
@@ -45,39 +19,33 @@ def read_csv(
     mapping: Mapping[str, str] | None = None,
     *,
     marks: Sequence[str] = MISSING_MARKS,
-    line_breaks_in_cells: bool = True,
-    large_bytes: int | None = None,
 ) -> DataFrame:
-    """Read UTF-8 CSV files by header, renaming the columns in `mapping`.
-
-    One Spark scan assigns cells by position, whatever the headers say. Files are therefore grouped
-    by header, scanned per group and stacked by name; after renaming, all must have the same set
-    of columns. Empty and absent cells and `marks` become null; surplus cells are ignored.
+    """Read UTF-8 CSV files of any size by header, renaming the columns in `mapping`.
 
-    Spark gives a file whose cells may hold line breaks to a single task. A file that would keep the
-    cluster waiting, or one above `large_bytes`, is read in blocks instead. That takes a shuffle,
-    which `line_breaks_in_cells=False` saves.
+    Spark's own CSV scan assigns cells by position, whatever the headers say, and gives a file whose
+    cells may hold line breaks to a single task. Here every file is split, and each cell goes by its
+    own file's header. After renaming, all files must have the same set of columns; their order is
+    the first file's. Empty and absent cells and `marks` become null; surplus cells are ignored.
     """
-    openings = read_openings(spark, path)
-    if large_bytes is None:
-        per_core = sum(file.size for file in openings) // spark.sparkContext.defaultParallelism
-        large_bytes = min(max(BLOCK_READ_COST * per_core, NEVER_LARGE_BELOW), ALWAYS_LARGE_ABOVE)
-
-    def classify(file: Opening) -> FileKind:
-        names = tuple(next(csv.reader([file.first_line])))
-        line_end = "\r\n" if file.first_line.endswith("\r") else "\n"
-        return FileKind(names, line_end, file.size > large_bytes)
-
-    scans = [
-        _scan_in_blocks(spark, files, kind)
-        if line_breaks_in_cells and kind.is_large
-        else _scan(spark, files, kind, line_breaks_in_cells)
-        for kind, files in group_paths(openings, classify).items()
-        if kind.names
-    ]
-    if not scans:
+    records, headers = read_records(spark, path)
+    if not headers:
         raise FileNotFoundError(f"no CSV file with a header at {path}")
-    return null_missing_cells(stack(rename(scan, mapping or {}) for scan in scans), marks=marks)
+    layouts = {
+        layout: [(mapping or {}).get(name, name) for name in header]
+        for layout, header in headers.items()
+    }
+    columns = next(iter(layouts.values()))
+    for names in layouts.values():
+        if len(set(names)) < len(names):
+            raise SchemaMismatch(f"a header at {path} has a name twice: {names}")
+        if unshared := set(names) ^ set(columns):
+            raise SchemaMismatch(f"columns that not every file has: {sorted(unshared)}")
+
+    def cell(name: str) -> str:
+        places = (f"WHEN {layout}L THEN {names.index(name)}" for layout, names in layouts.items())
+        return f"get(cells, CASE layout {' '.join(places)} END) AS {identifier(name)}"
+
+    return null_missing_cells(records.selectExpr(*map(cell, columns)), marks=marks)
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:

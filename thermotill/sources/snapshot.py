@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermotill.fields import WEATHER_LAYOUT
 from thermotill.operators.conform import stack
-from thermotill.sources.openings import group_paths, read_openings
+from thermotill.sources import blocks
 from thermotill.sources.tables import SCHEMAS
-from thermotill.storage.files import Files
+from thermotill.storage.files import Files, without_wildcards
 
 SLOTS = ("even", "odd")
 
@@ -54,8 +57,11 @@ class Snapshot:
             return {False: [self._slot(generation)]}
         if not self._files.exists(self.path):
             return {}
-        openings = read_openings(self.spark, self.path)
-        return group_paths(openings, lambda file: file.first_line.lstrip().startswith("["))
+        lines = blocks.read_lines(self.spark, self.path).where(r"line RLIKE r'\S'")
+        is_array = F.expr(r"min_by(line RLIKE r'\A\s*\[', struct(block, id)) AS is_array")
+        files = lines.groupBy("file_path").agg(is_array)
+        forms = files.groupBy("is_array").agg(F.collect_list("file_path")).collect()
+        return {form: [without_wildcards(unquote(uri)) for uri in uris] for form, uris in forms}
 
     def _slot(self, generation: int) -> str:
         return f"{self.path}/_saves/{SLOTS[generation % len(SLOTS)]}"
@@ -63,5 +69,5 @@ class Snapshot:
     def _generation(self) -> int:
         """The number of completed saves."""
         markers = [f"{self._slot(number)}/_generation" for number in range(len(SLOTS))]
-        contents = [self._files.head(path, 32) for path in markers if self._files.exists(path)]
+        contents = [self._files.text(path) for path in markers if self._files.exists(path)]
         return max((int(content) for content in contents if content.endswith("\n")), default=0)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import SparkSession
 
 
@@ -13,12 +11,6 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
-        self._jvm = spark._jvm
-
-    @cached_property
-    def _codecs(self):
-        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        return factory(self._settings)
 
     def locate(self, path: str):
         """The Hadoop file system that holds a path, and the path as that system takes it."""
@@ -30,8 +22,9 @@ class Files:
         return system.exists(located)
 
     def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
         system, located = self.locate(path)
-        return system.getFileStatus(located).getLen()
+        return system.getContentSummary(located).getLength()
 
     def folders(self, path: str) -> list[str]:
         """The sorted names of a folder's subfolders, without those that Spark treats as hidden."""
@@ -40,16 +33,14 @@ class Files:
             return []
         entries = system.listStatus(located)
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
-    def head(self, path: str, n_bytes: int) -> str:
-        """The start of a UTF-8 file, decompressed and without a byte-order mark."""
+    def text(self, path: str) -> str:
+        """The content of a marker file."""
         system, located = self.locate(path)
         stream = system.open(located)
         try:
-            if codec := self._codecs.getCodec(located):
-                stream = codec.createInputStream(stream)
-            return bytes(stream.readNBytes(n_bytes)).decode("utf-8-sig", errors="replace")
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
@@ -73,3 +64,8 @@ class Files:
             stream.write(content.encode())
         finally:
             stream.close()
+
+
+def without_wildcards(path: str) -> str:
+    """The path in a form that Spark's readers take literally instead of as a glob."""
+    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

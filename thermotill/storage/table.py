@@ -1,170 +1,152 @@
-"""A table as a plain folder of Parquet files, which any other tool can read."""
+"""A table as Parquet folders that are written once and never changed.
+
+A write counts from the moment that the manifest names it, so a failed or stopped one changes nothing
+and a reader never sees part of it. A frame that was read from a table keeps the rows of that moment.
+"""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from thermotill.operators.joins import join_matching_nulls
+from thermotill.functions.quoting import identifier
 from thermotill.storage.files import Files
+from thermotill.storage.manifest import Manifest
 
-MAX_MARKER_BYTES = 16 * 1024 * 1024
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """An integer that follows from a row's key and names the subfolder that the row is in."""
-
-    column: str
-    expression: str
-
-    @classmethod
-    def by_week(cls, day: str) -> Partitioning:
-        """ISO weeks such as 202623, and 0 for rows without a date."""
-        week = f"extract(YEAROFWEEK FROM {day}) * 100 + weekofyear({day})"
-        return cls("week", f"coalesce({week}, 0)")
-
-    @classmethod
-    def by_hash(cls, key: str, n_buckets: int = 8) -> Partitioning:
-        """A fixed number of buckets. A large bucket is still written by many tasks."""
-        return cls("bucket", f"CAST(pmod(xxhash64({key}), {n_buckets}) AS INT)")
+# Upserts are folded into one folder once they outweigh it, which keeps the rows written in
+# proportion to those changed. A few are never worth that, and too many always are.
+MIN_UPSERTS, MAX_UPSERTS = 8, 1000
 
 
 class Table:
     """One stored table, with one writer at a time.
 
-    A partitioned table can also be changed in place, at the cost of only the partitions touched.
+    Each file is `sorted_by` a column, if one is given. That takes no shuffle, and lets a filter on
+    the column skip the other Parquet pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None
+        self, spark: SparkSession, manifest: Manifest, name: str, sorted_by: str | None = None
     ) -> None:
         self.spark = spark
-        self.path = path
-        self.partitioning = partitioning
+        self.manifest = manifest
+        self.name = name
+        self.path = f"{manifest.folder}/{name}"
+        self.sorted_by = sorted_by
         self._files = Files(spark)
-        self._schema: StructType | None = None
-        self._journal = f"{path}/_journal/rows"
-        self._pending = f"{path}/_journal/pending"
 
-    def exists(self) -> bool:
-        """Whether a write has completed, by a batch job or by a stream."""
-        markers = ("_SUCCESS", "_spark_metadata")
-        return any(self._files.exists(f"{self.path}/{marker}") for marker in markers)
+    def companion(self, name: str, sorted_by: str | None = None) -> Table:
+        """A table for a job's own notes on this one, which is gone once this one is replaced."""
+        return Table(self.spark, self.manifest, f"{self.name}/_{name}", sorted_by)
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, or those of the given partitions."""
-        if not self.exists():
-            raise FileNotFoundError(f"no complete table at {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return select_partitions(reader.parquet(self.path), self.partitioning, partitions)
+    def exists(self) -> bool:
+        """Whether a write has completed, by a batch job or by a stream's file sink."""
+        sink_log = f"{self.path}/_spark_metadata"
+        is_listed = self.name in self.manifest.entries()
+        return is_listed or (self._files.exists(sink_log) and self._files.size(sink_log) > 0)
+
+    def read(self) -> DataFrame:
+        entry = self.manifest.entries().get(self.name)
+        if not entry:
+            if not self.exists():
+                raise FileNotFoundError(f"no complete table at {self.path}")
+            return self.spark.read.parquet(self.path)
+        schema = StructType.fromJson(entry["schema"]).add("_write", "integer")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_writes")
+        rows = reader.parquet(*map(self._folder, entry["rows"]))
+        if not entry["keys"]:
+            return rows.drop("_write")
+        keys = reader.parquet(*map(self._folder, entry["keys"]))
+        return self.spark.sql(_latest(entry["key"], "{rows}", "{keys}"), rows=rows, keys=keys)
+
+    def statement(self) -> str:
+        """What `read` gives at present, as SQL that a view can hold."""
+        entry = self.manifest.entries().get(self.name)
+        if not entry:
+            return f"SELECT * FROM parquet.{identifier(self.path)}"
+        rows, keys = (
+            "parquet." + identifier(self._folder(f"{{{','.join(map(str, entry[part]))}}}"))
+            for part in ("rows", "keys")
+        )
+        if not entry["keys"]:
+            return f"SELECT * FROM {rows}"
+        number = r"int(regexp_extract(_metadata.file_path, r'(\d+)/[^/]+$')) AS _write"
+        return _latest(entry["key"], *(f"(SELECT *, {number} FROM {of})" for of in (rows, keys)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table and return them as stored."""
+        """Make `rows` the whole table and return them as stored. They may derive from the table."""
         self._files.claim(self.path)
-        self._writer(self._laid_out(rows), "overwrite").parquet(self.path)
-        if self.partitioning and not self.partitions():
-            self._write_empty(rows, partition=0)
-        self._schema = rows.schema
+        entry = self._entry_of(rows)
+        companions = [name for name in self.manifest.entries() if name.startswith(f"{self.name}/")]
+        self.manifest.update(dict.fromkeys(companions) | {self.name: entry})
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._laid_out(rows), "append").parquet(self.path)
+        self.upsert(rows, key=())
 
     def upsert(self, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None) -> None:
         """Store `rows` in place of the stored rows with the same key. Null matches null.
 
-        If given, `touched` lists the keys to replace instead: it must cover those of `rows`, and a
-        key without rows disappears. The keys are read twice, so pass them materialized.
+        Only `rows` are written, and nothing stored is read. If given, `touched` lists the keys to
+        replace instead, and one of them that has no rows disappears.
         """
-        if not self.exists():
+        entry = self.manifest.entries().get(self.name)
+        if not entry:
             self.replace(rows)
             return
-        self.resume()
-        keys = (rows if touched is None else touched).select(*key)
-        partitions = self.partitions_of(keys)
-        kept = join_matching_nulls(self.read(partitions), keys, key, "left_anti")
-        self.rewrite(partitions, kept.unionByName(rows))
-
-    def rewrite(self, partitions: Sequence[int], rows: DataFrame) -> None:
-        """Make `rows` the content of the given partitions. They may derive from the table itself.
-
-        Spark swaps partition folders one by one, so a stop half way could lose the only copy of
-        rows that were merely carried over. The rows go to a journal first for that reason, and
-        `resume` finishes the swap from there.
-        """
-        if not self.exists():
-            self.replace(rows)
-        elif partitions:
-            self._files.claim(self.path)
-            self.resume()
-            laid_out = self._laid_out(rows)
-            self._writer(laid_out, "overwrite").parquet(self._journal)
-            change = {"partitions": list(partitions), "schema": laid_out.schema.jsonValue()}
-            self._files.write_marker(self._pending, json.dumps(change) + "\n")
-            self.resume()
-
-    def resume(self) -> None:
-        """Finish a `rewrite` that was stopped, if any. Call this before reading for an update."""
-        if not self._files.exists(self._pending):
-            return
-        marker = self._files.head(self._pending, MAX_MARKER_BYTES)
-        if not marker.endswith("\n"):
-            return
-        change = json.loads(marker)
-        rows = self.spark.read.schema(StructType.fromJson(change["schema"])).parquet(self._journal)
-        self._writer(rows, "overwrite", overwrite="dynamic").parquet(self.path)
-        for emptied in set(change["partitions"]) - set(self._partitions_in(self._journal)):
-            self._write_empty(rows, emptied)
-        self._files.write_marker(self._pending)
-
-    def partitions(self) -> list[int]:
-        """The partitions that are stored."""
-        return self._partitions_in(self.path)
-
-    def partitions_of(self, keys: DataFrame) -> list[int]:
-        """The partitions that these keys belong in: a list no longer than the weeks or buckets."""
-        numbers = keys.selectExpr(self.partitioning.expression).distinct().collect()
-        return sorted(number for (number,) in numbers)
-
-    def _partitions_in(self, folder: str) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in self._files.folders(folder))
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if not self.partitioning:
-            return rows
-        # Rebalancing gathers each partition into few files, and splits one that is too large.
-        column = self.partitioning.column
-        numbered = rows.withColumn(column, F.expr(self.partitioning.expression))
-        return numbered.hint("rebalance", column)
-
-    def _writer(self, rows: DataFrame, mode: str, overwrite: str = "static") -> DataFrameWriter:
-        writer = (
-            rows.write.mode(mode)
-            .option("partitionOverwriteMode", overwrite)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        )
-        return writer.partitionBy(self.partitioning.column) if self.partitioning else writer
-
-    def _write_empty(self, like: DataFrame, partition: int) -> None:
-        """Leave a partition with one file that has the table's columns and no rows."""
-        column = self.partitioning.column
-        folder = f"{self.path}/{column}={partition}"
-        like.drop(column).limit(0).write.parquet(folder, mode="overwrite")
-
-
-def select_partitions(
-    stored: DataFrame, partitioning: Partitioning | None, partitions: Sequence[int] | None
-) -> DataFrame:
-    """A scan pruned to the given partitions, if any are given, without the partition column."""
-    if not partitioning:
-        return stored
-    if partitions is not None:
-        numbers = ", ".join(map(str, partitions))
-        stored = stored.where(f"{partitioning.column} IN ({numbers})" if partitions else "false")
-    return stored.drop(partitioning.column)
+        if key and entry["key"] not in ([], list(key)):
+            raise ValueError(f"{self.name} has the key {entry['key']}, not {key}")
+        # Keys hide the rows of earlier writes only, so they must not be numbered after their own.
+        keys = None if touched is None else self._write(touched.select(*key))[0]
+        number, n_bytes = self._write(rows.to(StructType.fromJson(entry["schema"])))
+        entry = entry | {"rows": [*entry["rows"], number], "added": entry["added"] + n_bytes}
+        if key:
+            entry |= {"key": list(key), "keys": [*entry["keys"], keys or number]}
+        self.manifest.update({self.name: entry})
+        if len(entry["keys"]) >= (MIN_UPSERTS if entry["added"] > entry["size"] else MAX_UPSERTS):
+            self.compact()
+
+    def compact(self) -> str:
+        """Rewrite the present rows as one Parquet folder, which any tool can read, and name it."""
+        entry = self._entry_of(self.read())
+        self.manifest.update({self.name: entry})
+        return self._folder(entry["rows"][0])
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced and failed writes. Nothing here ever removes them."""
+        entry = self.manifest.entries().get(self.name, {"rows": [], "keys": []})
+        in_use = {self._folder(number) for number in entry["rows"] + entry["keys"]}
+        folder = f"{self.path}/_writes"
+        written = (f"{folder}/{name}" for name in self._files.folders(folder))
+        return [path for path in written if path not in in_use]
+
+    def _entry_of(self, rows: DataFrame) -> dict:
+        number, n_bytes = self._write(rows)
+        schema = rows.schema.toNullable().jsonValue()
+        return dict(schema=schema, rows=[number], keys=[], key=[], size=n_bytes, added=0)
+
+    def _write(self, rows: DataFrame) -> tuple[int, int]:
+        """Store rows under a number above all that are in use. Returns it, and their size."""
+        last = max(self.manifest.entries().get(self.name, {}).get("rows", [0]))
+        number = next(n for n in count(last + 1) if not self._files.exists(self._folder(n)))
+        if self.sorted_by in rows.columns:
+            rows = rows.sortWithinPartitions(self.sorted_by)
+        rows.write.parquet(self._folder(number))
+        return number, self._files.size(self._folder(number))
+
+    def _folder(self, number: int | str) -> str:
+        return f"{self.path}/_writes/_write={number}"
+
+
+def _latest(key: Sequence[str], rows: str, keys: str) -> str:
+    """SQL for the rows whose key no later write has touched."""
+    columns = list(map(identifier, key))
+    same_key = " AND ".join(f"kept.{name} <=> later.{name}" for name in columns)
+    return f"""
+        SELECT * EXCEPT (_write) FROM {rows} AS kept
+        LEFT ANTI JOIN (
+            SELECT {", ".join(columns)}, max(_write) AS _last FROM {keys} GROUP BY ALL) AS later
+        ON {same_key} AND kept._write < later._last"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +15,23 @@ from thermotill.operators.conform import stack
 from thermotill.session import run_together
 from thermotill.storage import scratch
 from thermotill.storage.files import Files
-from thermotill.storage.table import Partitioning, Table
+from thermotill.storage.manifest import Manifest
+from thermotill.storage.table import Table
 
 TABLE_NAME = re.compile(r"([a-z][a-z0-9_]*)\.([a-z][a-z0-9_]*)")
 
-# Tables that are changed in place are partitioned by their key. The others are only ever rebuilt
-# or appended to, and are written as they are computed, without another shuffle.
-PARTITIONINGS = {
-    "raw.current_exports": Partitioning.by_week("first_seen"),
-    "raw.current_export_lines": Partitioning.by_week("first_seen"),
-    "staging.revised_weather": Partitioning.by_week("weather_date"),
-    "mart.store_daily": Partitioning.by_week("sale_date"),
-    "mart.customers": Partitioning.by_hash("customer_id"),
-    "live.store_daily": Partitioning.by_week("sale_date"),
-    "live.customers": Partitioning.by_hash("customer_id"),
-    "live.rolling_revenue": Partitioning.by_week("last_day"),
-    "live.weather": Partitioning.by_week("weather_date"),
+# The day by which each table's files are sorted, so that reading a period skips the rest.
+SORTED_BY = {
+    "staging.sales": "sale_date",
+    "staging.revised_weather": "weather_date",
+    "mart.store_daily": "sale_date",
+    "live.store_daily": "sale_date",
+    "live.rolling_revenue": "last_day",
+    "live.weather": "weather_date",
 }
 
+_NAMING = threading.Lock()
+
 
 class Warehouse:
     """Tables named `layer.table` under one root.
@@ -41,15 +42,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch.new_folder(spark, "warehouse")
-        self._tables: dict[str, Table] = {}
+        self.manifest = Manifest(spark, self.root)
 
     def table(self, name: str) -> Table:
-        if name not in self._tables:
-            if not TABLE_NAME.fullmatch(name):
-                raise ValueError(f"a table is named like 'mart.store_daily', not {name!r}")
-            path = f"{self.root}/{name.replace('.', '/')}"
-            self._tables[name] = Table(self.spark, path, PARTITIONINGS.get(name))
-        return self._tables[name]
+        if not TABLE_NAME.fullmatch(name):
+            raise ValueError(f"a table is named like 'mart.store_daily', not {name!r}")
+        return Table(self.spark, self.manifest, name.replace(".", "/"), SORTED_BY.get(name))
+
+    def together(self) -> AbstractContextManager[None]:
+        """A block that reads one state of the tables, and changes them all at once or not at all."""
+        return self.manifest.together()
 
     def work_folder(self, name: str) -> str:
         """A place for a job's own files, which is never listed as a table."""
@@ -83,20 +85,34 @@ class Warehouse:
         no_tables = self.spark.range(0).selectExpr("''", "''", "id")
         return stack(count.toDF("layer", "table_name", "n_rows") for count in counts or [no_tables])
 
-    def register(self, prefix: str = "") -> list[str]:
+    def superseded(self) -> list[str]:
+        """Folders that no table uses any more. Remove them when no job that read them is running."""
+        tables = (Table(self.spark, self.manifest, name) for name in self.manifest.entries())
+        return sorted(folder for table in tables for folder in table.superseded())
+
+    def register(self, prefix: str = "", follow: bool = True) -> list[str]:
         """Make every table a catalog view, `prefix` + `layer.table`, for SQL and dashboard tools.
 
-        A view lists its table's files anew for each query, so it follows later rebuilds.
+        With `follow`, the views are renewed whenever this object has changed a table.
         """
-        views = []
-        for name in self.names():
+        if follow:
+            self.manifest.after_save.append(partial(self.register, prefix, follow=False))
+        names = self.names()
+        for name in names:
             layer, table = name.split(".")
-            schema = quoting.identifier(prefix + layer)
-            columns = ", ".join(map(quoting.identifier, self.read(name).columns))
-            folder = quoting.identifier(self.table(name).path)
+            schema, statement = quoting.identifier(prefix + layer), self.table(name).statement()
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {schema}.{table} AS SELECT {columns} FROM parquet.{folder}"
-            )
-            views.append(prefix + name)
-        return views
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table} AS {statement}")
+        return [prefix + name for name in names]
+
+    def sql(self, statement: str, frames: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """A query over the stored tables, as `layer.table`, and over the caller's named frames.
+
+        The frames are never stored, and their names are free again when this returns or raises.
+        """
+        with _NAMING, ExitStack() as names:
+            self.register(follow=False)
+            for name, frame in (frames or {}).items():
+                frame.createTempView(quoting.identifier(name))
+                names.callback(self.spark.catalog.dropTempView, name)
+            return self.spark.sql(statement)

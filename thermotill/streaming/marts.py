@@ -8,11 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermotill.fields import READINGS
 from thermotill.functions import money
-from thermotill.functions.picks import top_entry
+from thermotill.functions.picks import packed
+from thermotill.incremental.marts import MergedMart, negated, running_totals
+from thermotill.incremental.warehouse import merge_exports, start_empty
+from thermotill.ingest.aliases import aliases_in_use
+from thermotill.operators.conform import stack
+from thermotill.operators.joins import with_keys_of
 from thermotill.plans import marts, staging
+from thermotill.sources import landing
 from thermotill.storage import scratch
-from thermotill.storage.loads import LoadLog
-from thermotill.storage.table import Partitioning, Table
+from thermotill.storage.table import Table
 from thermotill.streaming.repeats import first_arrivals
 from thermotill.streaming.runner import Streams
 from thermotill.streaming.sales import raw_stream, staged
@@ -32,47 +37,39 @@ def store_daily(streams: Streams, weather: DataFrame) -> StreamingQuery:
     of a store-day thus becomes one more event, and counting those keeps `n_customers` exact.
     """
     raw = raw_stream(streams)
-    known = staging.type_sales(raw).where("customer_id IS NOT NULL")
-    first_visits = first_arrivals(known.select(*marts.VISIT))
-    sales = staged(raw).select(
-        *marts.STORE_DAY,
-        F.expr("1 AS n_transactions"),
-        "units",
-        money.cents("revenue").alias("cents"),
-        F.expr("int(revenue IS NOT NULL) AS n_priced"),
+    typed = staging.type_sales(raw.withColumn("text", packed(raw.columns)))
+    events = typed.withColumn("is_sale", F.explode(F.array(F.lit(True), F.lit(False))))
+    identity = F.when(F.col("is_sale"), F.col("text")).otherwise(packed(marts.VISIT))
+    new = first_arrivals(events.where("is_sale OR customer_id IS NOT NULL"), identity)
+    amounts = {
+        "n_transactions": F.lit(1),
+        "units": F.col("units"),
+        "cents": money.cents("revenue"),
+        "n_priced": F.expr("int(revenue IS NOT NULL)"),
+    }
+    totals = marts.store_day_totals(
+        new.select(
+            *marts.STORE_DAY,
+            F.expr("IF(is_sale, NULL, customer_id) AS customer_id"),
+            *(F.when(F.col("is_sale"), amount).alias(name) for name, amount in amounts.items()),
+        )
     )
-    totals = marts.store_day_totals(sales.unionByName(first_visits, allowMissingColumns=True))
     return streams.upsert(
         totals, STORE_DAILY, marts.STORE_DAY, lambda rows: marts.finish_store_days(rows, weather)
     )
 
 
 def customers(streams: Streams) -> StreamingQuery:
-    """The customer mart, plus `n_favorite_purchases`.
-
-    State holds running totals per customer and per customer and store. Counts only grow, so the
-    new favorite is either the stored one or one of the stores that this batch changed.
-    """
+    """The customer mart. State holds each customer's totals and their purchases in each store."""
+    # `mode` skips nulls and gives a tie to the least value, so the null store is named to sort last.
+    favorite = F.mode(F.expr("nvl('0' || store_id, '1')"), deterministic=True)
     totals = (
         staged(raw_stream(streams).where("customer_id IS NOT NULL"))
-        .groupingSets([marts.CUSTOMER_STORE, ["customer_id"]], *marts.CUSTOMER_STORE)
-        .agg(*marts.sale_totals(), marts.any_name(), F.expr("grouping(store_id) = 1 AS is_overall"))
+        .groupBy("customer_id")
+        .agg(*marts.sale_totals(), marts.any_name(), favorite.alias("named"))
+        .withColumn("favorite", F.expr("struct(substr(nullif(named, '1'), 2) AS key)"))
     )
-
-    def apply(mart: Table, changed: DataFrame) -> None:
-        mart.resume()
-        overall = changed.where("is_overall").drop("store_id")
-        candidates = changed.where("NOT is_overall").select(*marts.CUSTOMER_STORE, "n_transactions")
-        if mart.exists():
-            stored = mart.read().select("customer_id", "favorite_store", "n_favorite_purchases")
-            candidates = candidates.union(stored.join(overall, "customer_id", "left_semi"))
-        favorite = top_entry("store_id", "n_transactions").alias("favorite")
-        rows = overall.join(candidates.groupBy("customer_id").agg(favorite), "customer_id").select(
-            *marts.customer_columns(), F.expr("favorite.score AS n_favorite_purchases")
-        )
-        mart.upsert(rows, ["customer_id"], overall)
-
-    return streams.update(totals, CUSTOMERS, apply)
+    return streams.upsert(totals.select(*marts.customer_columns()), CUSTOMERS, ["customer_id"])
 
 
 def rolling_revenue(streams: Streams, n_days: int = 7) -> StreamingQuery:
@@ -101,29 +98,17 @@ def flavor_band(streams: Streams) -> StreamingQuery:
     """The flavor mart, when a day's weather may arrive before or long after its sales.
 
     A join of two streams could not take back a sale that was counted as hot for want of weather.
-    Instead, each batch's sales totals and weather are logged by week. The weeks that it touches
-    are banded again from that log, and the mart is the sum of all days' subtotals.
+    Instead, the mart's running totals are stored, as are the totals of the city-days that still wait
+    for weather. When that comes, only they are moved from the hottest band to their own.
     """
-    spark, by_week = streams.spark, Partitioning.by_week("sale_date")
-    folder = streams.warehouse.work_folder(FLAVOR_BAND)
-    log = LoadLog(spark, f"{folder}/arrivals", by_week)
-    subtotals = Table(spark, f"{folder}/subtotals", by_week)
+    mart = streams.warehouse.table(FLAVOR_BAND)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        grain = (*marts.FLAVOR_DAY, "is_weather", *READINGS)
-        arrivals = batch.groupBy(*grain).agg(*marts.sale_totals())
-        load = log.load(str(batch_no))
-        with scratch.held(spark, arrivals) as rows:
-            load.replace(rows)
-        weeks = load.partitions()
-        logged = log.read(weeks)
-        banded = marts.with_weather(
-            logged.where("NOT is_weather").drop(*READINGS),
-            logged.where("is_weather").withColumnRenamed("sale_date", "weather_date"),
-        )
-        days = banded.groupBy("sale_date", *marts.FLAVOR_BAND).agg(*marts.combined_totals())
-        subtotals.rewrite(weeks, days)
-        streams.warehouse.replace(FLAVOR_BAND, marts.finish_flavor_band(subtotals.read()))
+        done = f"{mart.name}:batch"
+        with streams.warehouse.together():
+            if batch_no > mart.manifest.entries().get(done, -1):
+                _add_to_bands(mart, batch)
+                mart.manifest.update({done: batch_no})
 
     sales = staged(raw_stream(streams)).selectExpr(
         *marts.FLAVOR_DAY, "units", "revenue", "false AS is_weather"
@@ -134,3 +119,45 @@ def flavor_band(streams: Streams) -> StreamingQuery:
     )
     events = sales.unionByName(weather, allowMissingColumns=True)
     return streams.for_each_batch(events, FLAVOR_BAND, apply)
+
+
+def landed_warehouse(
+    streams: Streams, alias_table: DataFrame, raw_weather: DataFrame
+) -> StreamingQuery:
+    """Staging and all three marts, from store exports that may be incomplete, faulty or sent again.
+
+    The first batch replaces those tables. Each batch then changes all of them at once.
+    """
+
+    def apply(files: DataFrame, batch_no: int) -> None:
+        with streams.warehouse.together():
+            if batch_no == 0:
+                start_empty(streams.warehouse, raw_weather)
+            aliases = aliases_in_use(alias_table, landing.headers(files))
+            merge_exports(streams.warehouse, files, aliases)
+
+    return streams.for_each_batch(streams.read("sales_files"), "staging.sales", apply)
+
+
+def _add_to_bands(mart: Table, batch: DataFrame) -> None:
+    weather = batch.where("is_weather").selectExpr("city", "sale_date AS weather_date", *READINGS)
+    sales = batch.where("NOT is_weather").drop(*READINGS)
+    merged = MergedMart(mart, marts.FLAVOR_BAND, marts.FLAVOR_BAND, marts.finish_flavor_band)
+    if not mart.exists():
+        merged.start(marts.with_weather(sales, weather).limit(0))
+
+    known, waiting = mart.companion("weather", "weather_date"), mart.companion("waiting", "sale_date")
+    moves = []
+    if not (known.exists() and weather.isEmpty()):
+        known.append(weather)
+        if waiting.exists():
+            ready = with_keys_of(waiting.read(), batch.where("is_weather"), ["city", "sale_date"])
+            as_unknown = marts.with_weather(ready, weather.limit(0))
+            moves = [marts.with_weather(ready, weather), negated(as_unknown)]
+
+    days = sales.selectExpr("sale_date AS weather_date")
+    totals = running_totals(sales, marts.FLAVOR_DAY)
+    banded = marts.with_weather(totals, with_keys_of(known.read(), days, days.columns))
+    with scratch.held(mart.spark, stack([banded, *moves])) as changes:
+        waiting.append(changes.where("NOT has_weather AND n_transactions > 0").select(totals.columns))
+        merged.add(changes, may_empty=bool(moves))

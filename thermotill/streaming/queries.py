@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotill.ingest.aliases import read_aliases
+from thermotill.ingest.aliases import aliases_in_use
 from thermotill.plans.layers import Layers
+from thermotill.sources.tables import read_table
 from thermotill.storage.warehouse import Warehouse
 from thermotill.streaming import marts, sales
 from thermotill.streaming.runner import Streams
@@ -19,8 +20,8 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Ingest store exports of any known layout as they land, each file exactly once."""
     streams = Streams(source_dir, Warehouse(spark, warehouse_dir))
-    query = sales.ingest_files(streams, read_aliases(spark, source_dir))
-    return streams.result(query, sales.LANDED_LINES)
+    aliases = aliases_in_use(read_table(spark, source_dir, "column_aliases"))
+    return streams.result(sales.ingest_files(streams, aliases), sales.LANDED_LINES)
 
 
 def stream_stage_sales(
@@ -53,7 +54,7 @@ def stream_customers(
 ) -> DataFrame:
     """Keep each customer's totals and favorite store current as sales arrive."""
     streams = Streams(source_dir, Warehouse(spark, warehouse_dir))
-    return streams.result(marts.customers(streams), marts.CUSTOMERS).drop("n_favorite_purchases")
+    return streams.result(marts.customers(streams), marts.CUSTOMERS)
 
 
 def stream_rolling_revenue(

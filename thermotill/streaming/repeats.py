@@ -5,17 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotill.functions.picks import packed
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, identity: Column | None = None) -> DataFrame:
     """Each distinct row once, when it first arrives. Seen rows are remembered across restarts.
 
-    A row is remembered by its SHA-256 digest. State is then 32 bytes per row rather than a second
-    copy of the data, and columns that nothing downstream uses are not shuffled.
+    Rows are told apart by `identity`, or by all their columns, and remembered by its SHA-256 digest.
+    State is then 32 bytes per row rather than a second copy of the data, and columns that nothing
+    downstream uses are not shuffled.
 
     On a stream, `dropDuplicates` has no map-side step, so every copy of a much repeated row would
     be shuffled to the same task. Copies are therefore first dropped within each Arrow batch, for
@@ -26,8 +27,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     def is_first_in_batch(digests: pa.Array) -> pa.Array:
         return pc.equal(pc.index_in(digests, digests), np.arange(len(digests)))
 
+    identity = packed(stream.columns) if identity is None else identity
     return (
-        stream.withColumn("_digest", F.unhex(F.sha2(packed(stream.columns), 256)))
+        stream.withColumn("_digest", F.unhex(F.sha2(identity, 256)))
         .where(is_first_in_batch.asNondeterministic()("_digest"))
         .dropDuplicates(["_digest"])
         .drop("_digest")

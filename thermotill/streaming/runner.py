@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from thermotill.sources.openings import without_wildcards
 from thermotill.sources.tables import SCHEMAS
 from thermotill.storage import scratch
-from thermotill.storage.table import Table
+from thermotill.storage.files import without_wildcards
 from thermotill.storage.warehouse import Warehouse
 
 BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{_STATE}.providerClass": (
@@ -36,12 +36,16 @@ class Streams:
 
     Without an `interval`, such as '1 minute', a stream works off what has arrived and stops; the
     next start goes on from there. A backlog is cut into batches by size, or by `files_per_batch`.
+
+    A stream keeps the `state_partitions` of its first start for good, so size them for all the rows
+    that it will ever see. By default they are the session's shuffle partitions.
     """
 
     source_dir: str
     warehouse: Warehouse
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -73,30 +77,26 @@ class Streams:
     ) -> StreamingQuery:
         """Keep one row per key, made by `finish` from the running totals that a batch changed.
 
-        The totals are absolute, so a batch that is replayed after a stop writes the same rows.
+        The totals are absolute, so a batch that is replayed after a stop writes the same rows. Only
+        those rows are written, and the table is not read.
         """
-        return self.update(totals, table, lambda to, rows: to.upsert(finish(rows), key, rows))
+        stored = self.warehouse.table(table)
+        return self.for_each_batch(totals, table, lambda rows, _: stored.upsert(finish(rows), key))
 
-    def update(
-        self, totals: DataFrame, table: str, apply: Callable[[Table, DataFrame], None]
+    def for_each_batch(
+        self, rows: DataFrame, table: str, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Call `apply` with the table and the running totals that each batch changed.
+        """Maintain a table by a function of each batch and its number, which may be replayed.
 
-        They are written out first. State is then updated once however often they are read, and they
-        are read with adaptive execution, which is off in a stateful stream's copy of the session.
+        A batch is written out first. State is then updated once however often it is read, and it is
+        read with adaptive execution, which is off in a stateful stream's copy of the session.
         """
 
-        def apply_batch(batch: DataFrame, _: int) -> None:
-            with scratch.held(self.spark, batch) as changed:
-                apply(self.warehouse.table(table), changed)
-
-        return self.for_each_batch(totals, table, apply_batch)
+        def apply_batch(batch: DataFrame, batch_no: int) -> None:
+            with scratch.held(self.spark, batch) as stored:
+                apply(stored, batch_no)
 
-    def for_each_batch(
-        self, rows: DataFrame, table: str, apply: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Maintain a table by a function of each batch and its number, which may be replayed."""
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(apply), table)
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(apply_batch), table)
 
     def result(self, query: StreamingQuery, table: str) -> DataFrame:
         """Wait until a stream stops, raising if it failed, and read its table."""
@@ -106,21 +106,28 @@ class Streams:
     def _start(self, writer: DataStreamWriter, table: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = self.warehouse.work_folder(f"streams/{table}")
-        with _state_defaults(self.spark):
+        with _state_settings(self.spark, self.state_partitions):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a stream copies them."""
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = STATE_SETTINGS | one_per_core
+    context, defaults = spark.sparkContext, dict(STATE_SETTINGS)
+    # A cluster's cores come and go, so only a single machine's say how much state it can take.
+    if context.master.partition("[")[0] == "local":
+        defaults[_PARTITIONS] = str(context.defaultParallelism)
     with _STARTING:
-        left_open = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in left_open:
-            spark.conf.set(key, defaults[key])
+        before = {key: spark.conf.get(key, None) for key in (*defaults, _PARTITIONS)}
+        chosen = {key: value for key, value in defaults.items() if before[key] is None}
+        chosen |= {_PARTITIONS: str(n_partitions)} if n_partitions else {}
+        for key, value in chosen.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in left_open:
-                spark.conf.unset(key)
+            for key in chosen:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])

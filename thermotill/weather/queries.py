@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermotill.fields import WEATHER_LAYOUT
 from thermotill.operators.conform import conform, stack
@@ -14,8 +15,9 @@ from thermotill.sources.transport import RecordedTransport
 from thermotill.storage import scratch
 from thermotill.storage.warehouse import Warehouse
 from thermotill.weather import answers, coverage, revisions
+from thermotill.weather.cycle import WeatherCycle
 from thermotill.weather.extraction import RAW_WEATHER, open_extraction, warehouse_snapshot
-from thermotill.weather.quota import fetch_within_quota
+from thermotill.weather.quota import DAILY_CALLS, Quota
 from thermotill.weather.service import WeatherService, recorded_runs, recorded_service
 
 REQUEST_REPORT = ("run_date", "city", "latitude", "longitude", "http_status", "outcome", "n_days")
@@ -48,12 +50,39 @@ def weather_fetch_live(
     warehouse_dir: str | None = None,
     service: WeatherService | None = None,
 ) -> DataFrame:
-    """Ask the remote service about the listed cities, within its daily quota of calls."""
-    landing_dir = Warehouse(spark, warehouse_dir).work_folder("live_weather")
-    cities = read_table(spark, source_dir, "cities")
-    today = datetime.now(UTC).date()
-    fetched = fetch_within_quota(cities, service or WeatherService(), landing_dir, today)
-    return fetched.select(*REQUEST_REPORT, "error")
+    """Ask the remote service about the cities that are still open, within today's quota of calls.
+
+    Once every city is answered, that weather becomes the warehouse's raw table and its snapshot.
+    """
+    warehouse, cities = Warehouse(spark, warehouse_dir), read_table(spark, source_dir, "cities")
+    snapshot = warehouse_snapshot(warehouse)
+    cycle = WeatherCycle(cities, service or WeatherService(), Quota.shared(spark), snapshot)
+    cycle.work(datetime.now(UTC).date())
+    if cycle.is_complete():
+        cycle.serve(warehouse)
+    return cycle.progress().select(*REQUEST_REPORT, "error")
+
+
+def weather_quota_cycle(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    daily_calls: int = DAILY_CALLS,
+    max_attempts: int = 3,
+) -> DataFrame:
+    """Rehearse fetching all cities over as many days as a quota needs, and fill the raw table."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    service, runs = recorded_service(spark, source_dir)
+    start = open_extraction(warehouse, source_dir, service)
+    quota = Quota(spark, warehouse.work_folder("rehearsed_quota"), daily_calls)
+    cycle = WeatherCycle(start.cities, service, quota, start.snapshot, max_attempts, runs)
+    cycle.work_until_done(first_day=service.last_day + timedelta(days=1))
+    source = cycle.serve(warehouse)
+    served = conform(warehouse.read(RAW_WEATHER), WEATHER_LAYOUT).groupBy("city")
+    days = served.agg(F.expr("count(*) AS n_rows"), F.expr("avg(temp_max_c) AS avg_temp_max_c"))
+    day_no = F.datediff("asked_on", F.lit(service.last_day)).alias("last_day_no")
+    cities = cycle.progress().select("city", "n_attempts", day_no, "outcome")
+    return cities.withColumn("source", F.lit(source)).join(days, "city", "left").fillna({"n_rows": 0})
 
 
 def flatten_daily_json(

@@ -1,67 +1,45 @@
-"""Fetching any number of cities from a service that allows only so many calls a day."""
+"""The daily allowance of calls to the weather service, shared by all jobs that use it."""
 
 from __future__ import annotations
 
+import threading
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from thermotill.operators.conform import stack
-from thermotill.storage import scratch
 from thermotill.storage.files import Files
-from thermotill.weather import answers
-from thermotill.weather.service import WeatherService, archive_answers_path
 
 DAILY_CALLS = 10_000
-CALLS_PER_CITY = 2
+FOLDER_SETTING = "spark.thermotill.weather.dir"
 
-_LANDED = """run_date date, city string, latitude double, longitude double,
-    http_status int, body string, error string"""
+_BOOKING = threading.Lock()
 
 
-def fetch_within_quota(
-    cities: DataFrame,
-    service: WeatherService,
-    landing_dir: str,
-    today: date,
-    daily_calls: int = DAILY_CALLS,
-) -> DataFrame:
-    """Spend today's calls on cities that have no usable answer yet, longest waiting first.
+@dataclass(frozen=True)
+class Quota:
+    """A ledger of the calls booked on each day.
 
-    Returns every city with its latest answer, or with the outcome 'deferred' if its turn hasn't
-    come. A second call on the same day asks nothing, and a call on a later day goes on from there.
-    Calls of a task that was lost are sent again, so leave some room below a hard limit.
+    Calls are booked before they are sent, so those of a stopped run count. Calls of a task that was
+    lost are sent again, so leave some room below a hard limit.
     """
-    spark = cities.sparkSession
-    todays_landing = f"{landing_dir}/{today}"
-    if archive_answers_path(todays_landing) not in _complete_days(spark, landing_dir):
-        asked = _latest_answers(spark, landing_dir).select("city", "run_date", "outcome")
-        waiting = cities.join(asked, "city", "left").where("outcome IS DISTINCT FROM 'ok'")
-        due = _reserve_calls(waiting.orderBy("run_date", "city"), todays_landing, daily_calls)
-        service.fetch(due, [today], todays_landing)
-    latest = cities.select("city").join(_latest_answers(spark, landing_dir), "city", "left")
-    return latest.fillna({"outcome": "deferred"})
 
-
-def _reserve_calls(queue: DataFrame, todays_landing: str, daily_calls: int) -> DataFrame:
-    """The first cities that today's calls still cover. Booked ahead, in case the run stops."""
-    files, ledger = Files(queue.sparkSession), f"{todays_landing}/_calls"
-    booked = int(files.head(ledger, 32) or daily_calls) if files.exists(ledger) else 0
-    due = scratch.checkpoint(queue.limit(max(daily_calls - booked, 0) // CALLS_PER_CITY))
-    files.write_marker(ledger, str(booked + due.count() * CALLS_PER_CITY))
-    return due
-
-
-def _complete_days(spark: SparkSession, landing_dir: str) -> list[str]:
-    files = Files(spark)
-    paths = [archive_answers_path(f"{landing_dir}/{day}") for day in files.folders(landing_dir)]
-    return [path for path in paths if files.exists(f"{path}/_SUCCESS")]
-
-
-def _latest_answers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    reader = spark.read.schema(_LANDED)
-    days = [reader.parquet(path) for path in _complete_days(spark, landing_dir)]
-    landed = stack(days or [reader.parquet()])
-    latest = landed.groupBy("city").agg(F.expr("max_by(struct(*), run_date) AS answer"))
-    return answers.classify(latest.select("answer.*"))
+    spark: SparkSession
+    folder: str
+    daily_calls: int = DAILY_CALLS
+
+    @classmethod
+    def shared(cls, spark: SparkSession, daily_calls: int = DAILY_CALLS) -> Quota:
+        """The one ledger of the remote service, which outlasts applications and warehouses."""
+        beside_catalog = f"{spark.conf.get('spark.sql.warehouse.dir')}/_weather_service"
+        return cls(spark, spark.conf.get(FOLDER_SETTING, beside_catalog), daily_calls)
+
+    def book(self, day: date, n_wanted: int, calls_each: int) -> int:
+        """Book as many of the wanted attempts as the day's calls still cover, and say how many."""
+        files, page = Files(self.spark), f"{self.folder}/calls/{day}"
+        with _BOOKING:
+            booked = int(files.text(page) or self.daily_calls) if files.exists(page) else 0
+            n_granted = min(n_wanted, max(self.daily_calls - booked, 0) // calls_each)
+            if n_granted:
+                files.write_marker(page, str(booked + n_granted * calls_each))
+        return n_granted

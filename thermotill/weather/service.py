@@ -37,16 +37,14 @@ class WeatherService:
 
     def geocode(self, cities: DataFrame, run_dates: Sequence[date], landing_dir: str) -> DataFrame:
         """Coordinates per run and city, as `answers.coordinates` gives them."""
-        runs = f"CAST(array({quoting.texts(map(str, run_dates))}) AS ARRAY<DATE>)"
-        settings = {"count": 1, "language": self.language, "format": "json"}
-        requests = cities.selectExpr(
-            f"explode({runs}) AS run_date", "city", "latitude", "longitude"
-        ).withColumn("url", _url(self.geocoder_url, settings, name="city"))
-        landed = _land(self.geocoder(requests), f"{landing_dir}/geocoder_answers")
-        return answers.coordinates(landed)
+        return self._geocode_each(_per_run(cities, run_dates), landing_dir)
 
     def fetch(self, cities: DataFrame, run_dates: Sequence[date], landing_dir: str) -> DataFrame:
         """Weather per run and city, as `answers.classify` gives it, with the place asked for."""
+        return self.fetch_each(_per_run(cities, run_dates), landing_dir)
+
+    def fetch_each(self, cities: DataFrame, landing_dir: str) -> DataFrame:
+        """Like `fetch`, for cities that each have their own `run_date`."""
         settings = {
             "start_date": self.first_day,
             "end_date": self.last_day,
@@ -54,12 +52,14 @@ class WeatherService:
             "timezone": self.time_zone,
         }
         url = _url(self.archive_url, settings, latitude="latitude", longitude="longitude")
-        requests = self.geocode(cities, run_dates, landing_dir).withColumn("url", url)
-        return answers.classify(_land(self.archive(requests), archive_answers_path(landing_dir)))
-
+        requests = self._geocode_each(cities, landing_dir).withColumn("url", url)
+        return answers.classify(_land(self.archive(requests), f"{landing_dir}/archive_answers"))
 
-def archive_answers_path(landing_dir: str) -> str:
-    return f"{landing_dir}/archive_answers"
+    def _geocode_each(self, cities: DataFrame, landing_dir: str) -> DataFrame:
+        settings = {"count": 1, "language": self.language, "format": "json"}
+        url = _url(self.geocoder_url, settings, name="city").alias("url")
+        requests = cities.select("run_date", "city", "latitude", "longitude", url)
+        return answers.coordinates(_land(self.geocoder(requests), f"{landing_dir}/geocoder_answers"))
 
 
 def recorded_service(spark: SparkSession, source_dir: str) -> tuple[WeatherService, list[date]]:
@@ -76,6 +76,10 @@ def recorded_runs(responses: DataFrame) -> list[date]:
     return sorted(run_date for (run_date,) in responses.select("run_date").distinct().collect())
 
 
+def _per_run(cities: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    return cities.withColumn("run_date", F.explode(F.lit(list(run_dates)).cast("array<date>")))
+
+
 def _url(endpoint: str, settings: dict[str, object], **columns: str) -> Column:
     parts = [quoting.text(f"{endpoint}?{urlencode(settings)}")]
     parts += [f"'&{name}=', url_encode(string({column}))" for name, column in columns.items()]

@@ -88,6 +88,42 @@ EXTRACT_WEATHER = f"""
         UNION ALL BY NAME {JSON_SNAPSHOT_ROUNDTRIP}) days
     ON days.run_date IS NOT DISTINCT FROM runs.fetched_on"""
 
+
+def quota_cycle(cities_per_day: int, max_attempts: int) -> str:
+    return f"""
+    WITH RECURSIVE replies AS (
+        SELECT city, run_date, outcome, dense_rank() OVER (ORDER BY run_date) AS n_attempts
+        FROM ({WEATHER_FETCH})),
+    days AS (
+        SELECT city, 0 AS day_no, 0 AS n_attempts, 0 AS last_day_no,
+            least(min(n_attempts) FILTER (outcome = 'ok'), {max_attempts}) AS n_needed
+        FROM cities LEFT JOIN replies USING (city)
+        GROUP BY city
+        UNION ALL
+        SELECT city, day_no + 1, n_attempts + is_due::INTEGER, if(is_due, day_no + 1, last_day_no),
+            n_needed
+        FROM (
+            SELECT *, row_number() OVER (ORDER BY n_attempts, city) <= {cities_per_day} AS is_due
+            FROM days
+            WHERE n_attempts < n_needed)),
+    ended AS (
+        SELECT city, days.n_attempts, last_day_no, run_date, coalesce(outcome, 'failed') AS result,
+            if(bool_and(result = 'ok') OVER (), 'live', 'snapshot') AS source
+        FROM days LEFT JOIN replies USING (city, n_attempts)
+        WHERE days.n_attempts = n_needed),
+    served AS (
+        SELECT city, temp_max_c, 'live' AS source
+        FROM ({FLATTEN_DAILY_JSON}) SEMI JOIN ended USING (city, run_date)
+        UNION ALL
+        SELECT cidade, temp_max_c, 'snapshot' FROM weather_snapshot)
+    SELECT ended.city, n_attempts, last_day_no, result AS outcome, ended.source,
+        count(served.city) AS n_rows, avg(temp_max_c) AS avg_temp_max_c
+    FROM ended LEFT JOIN served USING (city, source)
+    GROUP BY ALL"""
+
+
+WEATHER_QUOTA_CYCLE = quota_cycle(cities_per_day=5000, max_attempts=3)
+
 WEATHER_COVERAGE_GAPS = f"""
     SELECT city, reason, count(*) AS n_sales, count(DISTINCT sale_date) AS n_days,
         {total("revenue")} AS revenue
