@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from thermotill.llm.text import ascii_lower, or_empty
 from thermotill.storage import scratch
 
+# A verdict returns to its group's members in this many lanes, which keeps a large group spread out.
+N_LANES = 64
+
 
 def sha256(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
@@ -34,53 +37,60 @@ class Equality:
 def find_exact_copies(
     docs: DataFrame,
     equality: Equality = Equality(),
-    n_salts: int | None = None,
+    n_salts: int = 1024,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """One row per input row: doc_id, keep_id, group_size, kept and the digest of its content.
 
-    Of equal texts the largest id stays. There are as many salts as shuffle partitions by default.
+    Of equal texts the largest id stays. With the default salts, no task gets more than about a
+    thousand copies of a text, even if each of a million tasks has read some.
 
     A null text equals an empty one, and texts of any length are compared whole. Rows that repeat
     both id and text each count in `group_size` and share one verdict. A null id loses to any other.
     An empty table gives no rows. Other columns are ignored.
     """
-    rows = _keyed(docs, equality, n_salts, id_column, text_column)
-    sharing_digest = F.count("*").over(Window.partitionBy("digest"))
-    groups = scratch.materialize(_combine(rows).withColumn("collides", sharing_digest > 1))
-    # A group goes to every salt that it has members in, so its members stay spread out.
-    salted = groups.withColumn("salt", F.explode("salts"))
-    members = rows.join(salted.where("NOT collides"), ["digest", "salt"])
+    rows = _keyed(docs, equality, id_column, text_column)
+    collides = F.count("*").over(Window.partitionBy("digest")) > 1
+    groups = scratch.materialize(_combine(rows, n_salts).withColumn("collides", collides))
+    members = rows.join(_per_lane(groups.where("NOT collides")), ["digest", "lane"])
     if not groups.where("collides").isEmpty():
-        collided = rows.join(salted.where("collides"), ["digest", "salt"], "left_semi")
-        by_content = _combine(collided, "content").withColumn("salt", F.explode("salts"))
-        told_apart = collided.join(by_content, ["digest", "salt", "content"])
+        collided = rows.join(_per_lane(groups.where("collides")), ["digest", "lane"], "left_semi")
+        by_content = _per_lane(_combine(collided, n_salts, "content"))
+        told_apart = collided.join(by_content, ["digest", "lane", "content"])
         members = members.drop("collides").unionByName(told_apart)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
-def _keyed(
-    docs: DataFrame, equality: Equality, n_salts: int | None, id_column: str, text_column: str
-) -> DataFrame:
-    n_salts = n_salts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _keyed(docs: DataFrame, equality: Equality, id_column: str, text_column: str) -> DataFrame:
     content = equality.normalize(or_empty(text_column))
     rows = docs.select(F.col(id_column).alias("doc_id"), content.alias("content"))
     # Joins filter out null keys early. For a key that can be null, that would hash every text twice.
     digest = F.coalesce(equality.digest(F.col("content")).cast("binary"), F.lit(b""))
-    salt = F.coalesce(F.pmod(F.hash("doc_id"), F.lit(n_salts)), F.lit(0))
-    return rows.withColumns({"digest": digest, "salt": salt})
+    return rows.withColumns({"digest": digest, "lane": F.hash("doc_id").bitwiseAND(N_LANES - 1)})
+
 
+def _combine(rows: DataFrame, n_salts: int, *carried: str) -> DataFrame:
+    """One row per distinct content, with a bit in `lanes` for each lane that it has members in.
 
-def _combine(rows: DataFrame, *carried: str) -> DataFrame:
-    """One row per distinct content. The local stage is the map side of the first aggregate."""
-    salt_winners = rows.groupBy("digest", "salt", "content").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    The local stage is the map side of the first aggregate. All rows of a task have the same salt, so
+    it sends each of its texts once.
+    """
+    salt = (F.spark_partition_id() % n_salts).alias("salt")
+    salt_winners = rows.select("*", salt).groupBy("digest", "salt", "content").agg(
+        F.max("doc_id").alias("keep_id"),
+        F.count("*").alias("group_size"),
+        F.expr("bit_or(shiftleft(1L, lane)) AS lanes"),
     )
     winners = salt_winners.groupBy("digest", "content").agg(
         F.max("keep_id").alias("keep_id"),
         F.sum("group_size").alias("group_size"),
-        F.collect_list("salt").alias("salts"),
+        F.bit_or("lanes").alias("lanes"),
     )
-    return winners.select("digest", "keep_id", "group_size", "salts", *carried)
+    return winners.select("digest", "keep_id", "group_size", "lanes", *carried)
+
+
+def _per_lane(groups: DataFrame) -> DataFrame:
+    lanes = F.filter(F.lit(list(range(N_LANES))), lambda lane: F.bit_get("lanes", lane) == 1)
+    return groups.withColumn("lane", F.explode(lanes))
