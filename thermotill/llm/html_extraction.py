@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,8 +29,10 @@ from thermotill.storage import scratch
 
 HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*+:)?//)?+(?:[^/?#@]*+@)?+([^/?#:\s]+)"
 OCCURRENCES = "host string, page long, token long, times long, first long, n_chars long"
-# An article without a title is believed only if it has this share of the page's slot text.
+# An element with less than this share of the slot text around it is a teaser or a box.
 MIN_ARTICLE_SHARE = 0.2
+# A title and lead this close before the article's element belong to it.
+MAX_LEAD_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -150,7 +153,7 @@ def main_text(page: Page, template: Template) -> str:
         slot_chars[element] = 0 if element.is_furniture else usual - fixed_chars[element]
 
     slots = [block for block in blocks if block.token not in fixed]
-    article = _article(page, slots, slot_chars)
+    article = _Outline(page, slots, slot_chars).article()
     if fixed_chars[article] > slot_chars[article] and len(slots) < len(blocks) / 2:
         # So little varies that these pages are copies of one article, not instances of a template.
         return main_text(page, Template([], {}))
@@ -163,53 +166,70 @@ def main_text(page: Page, template: Template) -> str:
         if block.element in inside and (article.tag == "article" or not _is_menu_item(block))
     ]
     if chosen and not any(block.element.tag == "h1" for block in chosen):
-        before = slots[: slots.index(chosen[0])]
-        chosen[:0] = [block for block in before[-2:] if block.element.tag == "h1"][-1:]
+        before = slots[: slots.index(chosen[0])][-MAX_LEAD_BLOCKS:]
+        chosen[:0] = filter(_is_prose, dropwhile(lambda block: block.element.tag != "h1", before))
     return "\n\n".join(block.text for block in chosen)
 
 
-def _article(page: Page, slots: list[Block], slot_chars: dict[Element, float]) -> Element:
-    """The element that the markup names, narrowed down to where most of its slot text usually is."""
-    children, own_chars = defaultdict(list), Counter()
-    for element in page.elements[1:]:
-        children[element.parent].append(element)
-    titled, has_prose = set(), set()
-    for block in slots:
-        own_chars[block.element] += block.n_unlinked
-        if block.element.tag == "p":
-            has_prose.add(block.element.parent)
-        elif block.element.tag == "h1":
-            titled.add(block.element)
-    titled.update(element.parent for element in reversed(page.elements) if element in titled)
-
-    def total(element: Element) -> float:
-        return own_chars[element] + sum(slot_chars[child] for child in children[element])
-
-    body = page.elements[0]
-    enough = MIN_ARTICLE_SHARE * total(body)
-    named = [
-        element
-        for element in page.elements
-        if element.tag in ("article", "main") and not element.is_furniture
-        if element in titled or slot_chars[element] >= enough
-    ]
-    found = max(named, key=lambda element: (element in titled, slot_chars[element]), default=body)
-    while found.tag != "article" and (found is body or found not in has_prose):
-        inner = [child for child in children[found] if child.tag in markup.CONTAINERS]
-        told = [child for child in inner if child in titled and child in has_prose]
-        told = [child for child in told if slot_chars[child] >= MIN_ARTICLE_SHARE * total(found)]
-        heaviest = max(told or inner, key=slot_chars.get, default=None)
-        if not told and (heaviest is None or slot_chars[heaviest] <= total(found) / 2):
-            break
-        if sum(child.token == heaviest.token for child in inner) > 1 and heaviest.tag == "section":
-            break
-        found = heaviest
-    return found
+class _Outline:
+    """Where a page's slots stand: under which elements there is a title, prose, or most text."""
+
+    def __init__(self, page: Page, slots: list[Block], slot_chars: dict[Element, float]) -> None:
+        self.elements, self.body, self.slot_chars = page.elements, page.elements[0], slot_chars
+        self.children, self.own_chars = defaultdict(list), Counter()
+        for element in page.elements[1:]:
+            self.children[element.parent].append(element)
+        for block in slots:
+            self.own_chars[block.element] += block.n_unlinked
+        self.with_prose = {block.element.parent for block in slots if block.element.tag == "p"}
+        self.titled = {block.element for block in slots if block.element.tag == "h1"}
+        self.titled.update(up.parent for up in reversed(page.elements) if up in self.titled)
+
+    def article(self) -> Element:
+        """The element that the markup names, narrowed down to where its slot text usually is."""
+        enough = MIN_ARTICLE_SHARE * self._total(self.body)
+        named = [
+            element
+            for element in self.elements
+            if element.tag in ("article", "main") and not element.is_furniture
+            if element in self.titled or self.slot_chars[element] >= enough
+        ]
+        titled = [element for element in named if element in self.titled]
+        found = max(titled or named, key=self.slot_chars.get, default=self.body)
+        while found.tag != "article" and (narrower := self._narrower(found)):
+            found = narrower
+        return found
+
+    def _narrower(self, outer: Element) -> Element | None:
+        total = self._total(outer)
+        inner = [child for child in self.children[outer] if child.tag in markup.CONTAINERS]
+        large = [child for child in inner if self.slot_chars[child] > MIN_ARTICLE_SHARE * total]
+        titled = [child for child in large if child in self.titled]
+        if whole := [child for child in titled if child in self.with_prose or child.tag == "article"]:
+            return max(whole, key=self.slot_chars.get)
+        if not large or (outer in self.with_prose and outer is not self.body):
+            return None
+
+        # Under a title, paragraphs side by side are the story. Comments each have a box of their own.
+        stories = [child for child in large if child in self.with_prose]
+        is_story = len(stories) == 1 and outer in self.titled and outer is not self.body and not titled
+        best = stories[0] if is_story else max(large, key=self.slot_chars.get)
+        alike = [child for child in inner if child.token == best.token and self.slot_chars[child]]
+        is_part = outer in self.titled or best.tag == "section" or not self.children[best]
+        if len(alike) > 1 and is_part and best not in self.titled:
+            return None
+        return best if is_story or self.slot_chars[best] > total / 2 else None
+
+    def _total(self, element: Element) -> float:
+        return self.own_chars[element] + sum(map(self.slot_chars.get, self.children[element]))
+
+
+def _is_prose(block: Block) -> bool:
+    return block.element.tag == "p" or block.element.tag in markup.HEADINGS
 
 
 def _is_menu_item(block: Block) -> bool:
-    is_prose = block.element.tag == "p" or block.element.tag in markup.HEADINGS
-    return not is_prose and block.n_unlinked < len(block.text) / 4
+    return not _is_prose(block) and block.n_unlinked < len(block.text) / 4
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

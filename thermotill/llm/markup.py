@@ -89,7 +89,10 @@ class Page:
 
 
 def parse(html: str) -> Page:
-    """Never fails: stray end tags are ignored, and whatever is left open ends with the page."""
+    """Never fails: stray end tags are ignored, and whatever is left open ends with the page.
+
+    One line break is white space, and two in a row end a block.
+    """
     reader = _Reader()
     first, *rest = MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.text(first)
@@ -111,11 +114,13 @@ class _Reader:
         self.runs: list[str] = []
         self.n_unlinked = 0
         self.in_link = False
+        self.after_break = False
         self.muted_by: str | None = None
 
     def text(self, raw: str) -> None:
         if not self.muted_by:
             self.runs.append(unescape(raw))
+            self.after_break &= raw.isspace()
             self.n_unlinked += 0 if self.in_link else len(raw.strip())
 
     def start(self, tag: str, attributes: str) -> None:
@@ -127,8 +132,11 @@ class _Reader:
             if tag not in VOID:
                 in_content = self.n_open["article"] or self.n_open["main"]
                 self._enter(tag, label, is_furniture or (is_header and not in_content))
+        elif tag == "br" and self.after_break:
+            self._end_block()
         elif tag == "br":
             self.runs.append(" ")
+            self.after_break = True
         elif is_furniture and tag not in VOID and not self.n_open["pre"]:
             self.muted_by = self.muted_by or (None if attributes.endswith("/") else tag)
         elif tag == "a":
