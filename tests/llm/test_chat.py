@@ -62,7 +62,8 @@ def test_odd_conversations_come_back_from_their_ids(spark):
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
-    rows = [(n % 2 or None, n % 7, ("user", "assistant")[n % 3 > 0], prose(n, 4)) for n in range(90)]
+    roles = ["user", "assistant", "assistant"]
+    rows = [(n % 2 or None, n % 7, roles[n % 3], prose(n, 4)) for n in range(90)]
     rows.append((2, 0, "assistant", "short"))
     parts = sorted(rows_of(formatted(spark, rows, max_turns=4)), key=lambda part: part[1])
     for conv_id, _, _, text, ids, mask in rows_of(formatted(spark, rows)):

@@ -12,8 +12,9 @@ from thermotill.llm.exact_dedup import Equality, find_exact_copies
 from thermotill.llm.verdicts import keep_winners
 
 LONG = prose(1, 100_000)
-TEXTS = [*ODD_TEXTS, "ONE", "one ", "two  words", "É x", "é X", "É X", LONG, LONG.upper(), LONG + "."]
-ROWS = [*enumerate(TEXTS + ["hot"] * 50), (3, "one"), (99, "z"), (99, "z"), (None, "z"), (None, "y")]
+TEXTS = [*ODD_TEXTS, "ONE", "one ", "two  words", "É x", "é X", "É X", *["hot"] * 50]
+TEXTS += [LONG, LONG.upper(), LONG + "."]
+ROWS = [*enumerate(TEXTS), (3, "one"), (99, "z"), (99, "z"), (None, "z"), (None, "y")]
 
 
 def by_hand(rows):

@@ -61,7 +61,7 @@ def test_copies_small_hosts_and_missing_values(spark):
         ("<main><p>x<div class=ad-slot>a</div><p hidden>h<form>f</form><p>y", "x\n\ny"),
         ("<article><p>x</p><section id=comments><article>long comment</article>", "x"),
         ("<form><div class='post has-sidebar'><h1>T</h1><p>x</div><aside>a</aside>", "T\n\nx"),
-        ("<div><a href=/>Home</a></div><h1>T</h1><div><p>the long text</div>", "T\n\nthe long text"),
+        ("<div><a href=/>Home</a></div><h1>T</h1><div><p>the story</div>", "T\n\nthe story"),
         ("<div><h1>T</h1><div>short</div><div>a longer one</div>", "T\n\nshort\n\na longer one"),
         ("<div><h1>T</h1><div id=a><p>story</div><div id=b><div><p>long reply", "T\n\nstory"),
         ("<div><p>today<div id=a><h1>T</h1><p>the story</div><div>box</div>", "T\n\nthe story"),

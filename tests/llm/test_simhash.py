@@ -36,7 +36,7 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-@pytest.mark.parametrize(("max_distance", "subtree_size"), [(2, 10_000), (3, 60), (0, 500), (1, 500)])
+@pytest.mark.parametrize(("max_distance", "subtree_size"), [(2, 9000), (3, 60), (0, 500), (1, 500)])
 def test_the_trie_join_finds_each_close_pair_once(spark, max_distance, subtree_size):
     rng = random.Random(max_distance)
     values = {0, 2**64 - 1, 2**63, *(rng.getrandbits(64) for _ in range(40))}

@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied
 from thermotill.llm import queries, repair, token_shards
 from thermotill.llm.tokenizing import ID, Encoder, load_tokenizer, vocabulary_path
 
-FRAGMENTS = [*" \n\t'.,<|-9é\u0301\u0338\u00a0\u0085\u3000\x1fΣİ🍦", "s", "The", "ll", "<|endoftext|>"]
+CHARACTERS = " \n\t'.,<|-9é̸́ \u0085　\x1fΣİ🍦"
+FRAGMENTS = [*CHARACTERS, "s", "The", "ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[queries.BYTE_VOCABULARY, queries.WORD_VOCABULARY])

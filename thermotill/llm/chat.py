@@ -95,13 +95,14 @@ def format_conversations(
 ) -> DataFrame:
     """From rows of conv_id, turn, role and text, to a row of `FORMATTED` per conversation.
 
-    `ids` are little-endian 32-bit integers, and `loss_mask` has a byte for each: 1 in an assistant's
-    text, else 0. A conversation of more than `max_turns` turns is too much for one row or task. It is
-    cut between turns into `n_parts` rows, which in the order of `part` add up to the whole exactly.
-
-    Rows go by turn, null turns last, and ties by role and then text. Repeated rows are turns like any
-    other. A null role or text is empty, and long texts stay whole. Rows without a conv_id are one
-    conversation. An empty table gives no rows. Other columns are ignored.
+    `ids` are little-endian 32-bit integers, and `loss_mask` has a byte for each: 1 in an
+    assistant's text, else 0. A conversation of more than `max_turns` turns is too much for one row
+    or task. It is cut between turns into `n_parts` rows, which in the order of `part` add up to the
+    whole exactly.
+
+    Rows go by turn, null turns last, and ties by role and then text. Repeated rows are turns like
+    any other. A null role or text is empty, and long texts stay whole. Rows without a conv_id are
+    one conversation. An empty table gives no rows. Other columns are ignored.
     """
     tasks.ship_library(turns.sparkSession)
     rows = turns.select(
@@ -115,7 +116,8 @@ def format_conversations(
     overlong = scratch.materialize(sizes.where("n_parts > 1"))
     parted = rows.selectExpr("*", "0L AS part", "1L AS n_parts")
     if not overlong.isEmpty():
-        numbered = with_position(join_matching_nulls(rows, overlong, ["conv_id"]), order, "position")
+        long_rows = join_matching_nulls(rows, overlong, ["conv_id"])
+        numbered = with_position(long_rows, order, "position")
         firsts = numbered.groupBy("conv_id").agg(F.min("position").alias("first"))
         cut = join_matching_nulls(numbered, firsts, ["conv_id"]).withColumn(
             "part", F.floor((F.col("position") - F.col("first")) / max_turns)

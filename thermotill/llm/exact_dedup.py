@@ -28,7 +28,7 @@ def sha256(content: Column) -> Column:
 
 @dataclass(frozen=True)
 class Equality:
-    """Texts are equal if `normalize` makes them identical. `digest` is a short stand-in for that."""
+    """Texts are equal if `normalize` makes them identical. `digest` stands in for the result."""
 
     normalize: Callable[[Column], Column] = ascii_lower
     digest: Callable[[Column], Column] = sha256
@@ -66,7 +66,7 @@ def find_exact_copies(
 def _keyed(docs: DataFrame, equality: Equality, id_column: str, text_column: str) -> DataFrame:
     content = equality.normalize(or_empty(text_column))
     rows = docs.select(F.col(id_column).alias("doc_id"), content.alias("content"))
-    # Joins filter out null keys early. For a key that can be null, that would hash every text twice.
+    # Joins filter out null keys early. If this one could be null, that would hash every text twice.
     digest = F.coalesce(equality.digest(F.col("content")).cast("binary"), F.lit(b""))
     return rows.withColumns({"digest": digest, "lane": F.hash("doc_id").bitwiseAND(N_LANES - 1)})
 
@@ -74,8 +74,8 @@ def _keyed(docs: DataFrame, equality: Equality, id_column: str, text_column: str
 def _combine(rows: DataFrame, n_salts: int, *carried: str) -> DataFrame:
     """One row per distinct content, with a bit in `lanes` for each lane that it has members in.
 
-    The local stage is the map side of the first aggregate. All rows of a task have the same salt, so
-    it sends each of its texts once.
+    The local stage is the map side of the first aggregate. All rows of a task have the same salt,
+    so it sends each of its texts once.
     """
     salt = (F.spark_partition_id() % n_salts).alias("salt")
     salt_winners = rows.select("*", salt).groupBy("digest", "salt", "content").agg(

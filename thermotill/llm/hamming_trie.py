@@ -2,8 +2,8 @@
 
 Pairs of nodes descend the trie together. Each pair adds up the bits in which its two paths differ,
 and is pruned as soon as they exceed the error budget. The upper levels are traversed as joins of
-node tables. Once both subtrees of a pair are small enough, one task traverses the rest of them, so a
-crowded prefix is split as deep as it needs and never cut short.
+node tables. Once both subtrees of a pair are small enough, one task traverses the rest of them, so
+a crowded prefix is split as deep as it needs and never cut short.
 
 Near the root nearly every path exists, and pairs multiply with each error allowed. So the errors
 in the upper half of the trie are held to half the budget. Fingerprints that have more there have
@@ -33,7 +33,7 @@ PAIRS_PER_STEP = 65_536
 def links_within(
     fingerprints: DataFrame, max_distance: int, subtree_size: int = SUBTREE_SIZE
 ) -> DataFrame:
-    """From a column of distinct longs, `fingerprint`, to every close pair of them once, `a` and `b`.
+    """From a column of distinct longs, `fingerprint`, to each close pair once, as `a` and `b`.
 
     The input is read twice for every few levels, so pass it materialized.
     """

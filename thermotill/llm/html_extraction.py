@@ -83,14 +83,14 @@ def extract_main_text(
     """One row per input row: page_id, url, and `text`, the article's blocks joined by empty lines.
 
     References are decoded, and white space within a block becomes one space. A class of tokens must
-    be on `min_pages` pages and on `min_share` of its host's, which also bounds the size of a template
-    to that of 1 / `min_share` average pages.
-
-    A page of a smaller host, or with a null or unreadable url, has no template, and is one slot that
-    is judged by its own text. Null, empty and textless html give an empty text; long or broken html
-    is read whole. Of two equally long candidates for the article the first wins. Repeated rows each
-    get their row, and copies of a page don't turn its article into template. An empty table gives no
-    rows. Other columns are ignored.
+    be on `min_pages` pages and on `min_share` of its host's, which also bounds the size of a
+    template to that of 1 / `min_share` average pages.
+
+    A page of a smaller host, or with a null or unreadable url, has no template, and is one slot
+    that is judged by its own text. Null, empty and textless html give an empty text; long or broken
+    html is read whole. Of two equally long candidates for the article the first wins. Repeated rows
+    each get their row, and copies of a page don't turn its article into template. An empty table
+    gives no rows. Other columns are ignored.
     """
     tasks.ship_library(pages.sparkSession)
     rows = pages.select(
@@ -99,8 +99,9 @@ def extract_main_text(
         F.regexp_extract(F.lower(or_empty(url_column)), HOST, 1).alias("host"),
         or_empty(html_column).alias("html"),
     )
+    hosted = rows.where("host != ''")
     # Stored, the templates have a known size: Spark broadcasts them, or else splits a hot host.
-    templates = scratch.materialize(deduce_templates(rows.where("host != ''"), min_pages, min_share))
+    templates = scratch.materialize(deduce_templates(hosted, min_pages, min_share))
     text = F.arrow_udf(_main_texts, "string")("html", "classes")
     return rows.join(templates, "host", "left").select("page_id", "url", text.alias("text"))
 
@@ -108,8 +109,9 @@ def extract_main_text(
 def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """From page_id, url, host and html, to each host's frequent equivalence `classes` as JSON.
 
-    A vector of occurrences is as long as the host has pages. It is stood in for by two sums of hashes
-    of its entries, which tasks can add up by themselves, so no host is ever gathered in one place.
+    A vector of occurrences is as long as the host has pages. It is stood in for by two sums of
+    hashes of its entries, which tasks can add up by themselves, so no host is ever gathered in one
+    place.
     """
     keyed = pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html")
     vector = F.array(*(F.sum(F.hash(F.lit(seed), "page", "times")) for seed in (1, 2)))
@@ -205,14 +207,16 @@ class _Outline:
         inner = [child for child in self.children[outer] if child.tag in markup.CONTAINERS]
         large = [child for child in inner if self.slot_chars[child] > MIN_ARTICLE_SHARE * total]
         titled = [child for child in large if child in self.titled]
-        if whole := [child for child in titled if child in self.with_prose or child.tag == "article"]:
+        whole = [child for child in titled if child in self.with_prose or child.tag == "article"]
+        if whole:
             return max(whole, key=self.slot_chars.get)
         if not large or (outer in self.with_prose and outer is not self.body):
             return None
 
-        # Under a title, paragraphs side by side are the story. Comments each have a box of their own.
+        # Under a title, paragraphs side by side are the story. Each comment has a box of its own.
         stories = [child for child in large if child in self.with_prose]
-        is_story = len(stories) == 1 and outer in self.titled and outer is not self.body and not titled
+        holds_title = outer in self.titled and not titled and outer is not self.body
+        is_story = holds_title and len(stories) == 1
         best = stories[0] if is_story else max(large, key=self.slot_chars.get)
         alike = [child for child in inner if child.token == best.token and self.slot_chars[child]]
         is_part = outer in self.titled or best.tag == "section" or not self.children[best]

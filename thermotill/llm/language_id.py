@@ -87,8 +87,8 @@ def fit_language_model(
     """Count the words and n-grams of every labelled text, and keep the frequent ones.
 
     `max_features` bounds the model, which goes to the executors. It is shared out evenly over
-    languages and orders: with room for k features each, those with a frequency of at least 1/k stay,
-    and there cannot be more than k of them. Rarer words are scored by their n-grams.
+    languages and orders: with room for k features each, those with a frequency of at least 1/k
+    stay, and there cannot be more than k of them. Rarer words are scored by their n-grams.
 
     Rows without a label or a letter teach nothing, and repeated rows count as often as they occur.
     With nothing to learn from, the model has no languages. Other columns are ignored.
@@ -125,8 +125,8 @@ def identify_languages(
 
     The score is the winner's probability for an average word of the whole text, so it is low for a
     mix of languages however long. A null text, one without a letter, and any text under a model
-    without languages get `und` and 0. A tie, as for an unknown script, goes to the language with the
-    most training text. Repeated rows are all kept, and an empty table gives no rows.
+    without languages get `und` and 0. A tie, as for an unknown script, goes to the language with
+    the most training text. Repeated rows are all kept, and an empty table gives no rows.
     """
     guess = _guess(docs.sparkSession, model, text_column)
     return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})

@@ -1,7 +1,8 @@
 """One HTML page as block elements, blocks of text, and the sequence of tokens that they form.
 
-A token is the start or end of a block element, or a block's text. Its role is told apart by the path
-of elements that it stands in, so the same words in a menu and in an article are different tokens.
+A token is the start or end of a block element, or a block's text. Its role is told apart by the
+path of elements that it stands in, so the same words in a menu and in an article are different
+tokens.
 """
 
 from __future__ import annotations
@@ -39,9 +40,9 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related replies reply share sidebar social sponsor sponsored"
-    " subscribe widget".split()
+    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related replies reply share sidebar social sponsor"
+    " sponsored subscribe widget".split()
 )
 
 MARKUP = re.compile(

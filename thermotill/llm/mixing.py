@@ -2,8 +2,8 @@
 
 A source's repetition rate is the amount of text that its weight asks for over the amount that it
 has. Each document is copied a Poisson number of times with that mean, so one rule thins out a large
-source and repeats a small one. The number comes from a hash of the document, which makes the mix the
-same in every run, under any partitioning, and after any lost task.
+source and repeats a small one. The number comes from a hash of the document, which makes the mix
+the same in every run, under any partitioning, and after any lost task.
 """
 
 from __future__ import annotations
@@ -67,8 +67,8 @@ def mix_sources(
 
     All other columns are carried along; any with those two names are replaced. A null source is a
     source of its own, and a null text is empty. A very long text is drawn like any other and copied
-    whole. Rows with the same id, null or not, and text get the same number of copies. An empty table,
-    or weights that are all zero, give no rows.
+    whole. Rows with the same id, null or not, and text get the same number of copies. An empty
+    table, or weights that are all zero, give no rows.
     """
     rates = repetition_rates(docs, mix, text_column, source_column).select("source", "rate")
     carried = map(quoting.identifier, docs.drop(*ADDED_COLUMNS).columns)

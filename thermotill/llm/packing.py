@@ -56,8 +56,8 @@ def pack_pieces(
     sequence only within a partition, so shuffle a corpus that is sorted by length or topic first.
 
     A null or empty text is just the end id, and a very long one is many full windows. Every row is
-    a document of its own, even if its id is null or repeated. Pieces of one length are placed in the
-    order of a hash of their id. An empty table gives no rows. Other columns are ignored.
+    a document of its own, even if its id is null or repeated. Pieces of one length are placed in
+    the order of a hash of their id. An empty table gives no rows. Other columns are ignored.
     """
     prepared = _prepared(docs, id_column, text_column)
     return prepared.mapInArrow(partial(_pieces, packing), PIECES)
@@ -115,7 +115,7 @@ class OpenWindows:
 
 
 def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each length from 1 to `window`: the number of its window, from 0, and its offset there."""
+    """For each length from 1 to `window`: the number of its window, from 0, and its offset."""
     numbers, offsets = np.empty((2, len(lengths)), np.int64)
     windows, n_windows = OpenWindows(window), 0
     order = np.argsort(-lengths, kind="stable")

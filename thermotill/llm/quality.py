@@ -52,10 +52,10 @@ def judge_documents(
     * `kept`: the text has not failed, and has not lost too many of its words.
 
     Lines are compared regardless of case, spacing and the values of numbers; lines without a word
-    stay. A null text is empty, and so fails. Texts of any length are measured whole. A value that is
-    exactly at a limit passes. A null host is a host of its own. Rows with one host, id (null or not)
-    and text are one document, and each gets its row. An empty table gives no rows. Other columns
-    are ignored.
+    stay. A null text is empty, and so fails. Texts of any length are measured whole. A value that
+    is exactly at a limit passes. A null host is a host of its own. Rows with one host, id (null or
+    not) and text are one document, and each gets its row. An empty table gives no rows. Other
+    columns are ignored.
     """
     rows = docs.select(
         F.col(id_column).alias("doc_id"),
@@ -130,7 +130,7 @@ def _frequent_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
 
 
 def _measures(text: Column) -> Column:
-    """An array of one struct. Inlining it computes the words once, whatever is filtered on later."""
+    """An array of one struct. Inlined, it computes the words once, whatever filters follow."""
 
     def measures(all_words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -147,7 +147,7 @@ def _measures(text: Column) -> Column:
 
 
 def _n_repeat_words(all_words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side, in n log n steps and with no shuffle."""
+    """Sorting a text's windows puts equal ones side by side, in n log n steps and no shuffle."""
 
     def window(_: Column, at: Column) -> Column:
         content = F.concat_ws(" ", F.slice(all_words, at + 1, WINDOW_WORDS))

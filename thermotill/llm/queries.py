@@ -71,7 +71,8 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of these documents, with a checksum in place of their ids."""
     pieces = pack_pieces(docs, Packing(vocabulary_path(BYTE_VOCABULARY), BYTE_END_ID))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ("sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def secret_findings(spark: SparkSession, source_dir: str, ledger: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ class Grammar:
         return tasks.bounds_of(self._lengths[self.sequence])
 
     def decode(self, start: int, stop: int) -> np.ndarray:
-        """The ids from `start` up to `stop`. Only symbols that reach into that range are expanded."""
+        """The ids from `start` up to `stop`. Only symbols that reach in there are expanded."""
         first = np.searchsorted(self._bounds, start, "right") - 1
         end = np.searchsorted(self._bounds, stop, "left")
         symbols, places = self.sequence[first:end], self._bounds[first:end] - start
@@ -93,7 +93,7 @@ def compress(ids: np.ndarray) -> Grammar:
         distinct, counts = np.unique(pairs, return_counts=True)
         least = max(MIN_COUNT, min(least, counts.max()) // BAND)
         frequent = np.flatnonzero(counts >= least)
-        # Ties are shuffled, or all but the first of a rising run of pairs would lose to a neighbour.
+        # Ties are shuffled, or in a rising run of pairs all but the first would lose.
         np.random.default_rng(0).shuffle(frequent)
         ranked = distinct[frequent[np.argsort(-counts[frequent], kind="stable")]]
         places, rule_at, chosen = _disjoint_occurrences(pairs, ranked)

@@ -1,7 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, 2002).
 
 Texts are read once, for their fingerprints. Documents with one fingerprint are then represented by
-the least of their ids, so a large group of copies is a single leaf of the trie that finds the links.
+the least of their ids, so a large group of copies is a single leaf of the trie that finds the
+links.
 """
 
 from __future__ import annotations

@@ -11,8 +11,8 @@ from thermotill.storage import scratch
 def keep_winners(docs: DataFrame, verdicts: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The documents that stay, given a row of doc_id and `kept` for each of them.
 
-    Only the exceptions are joined, so the texts are not shuffled while those are few. Rows that share
-    an id, null or not, stay if any of them does, and identical ones among them stay once.
+    Only the exceptions are joined, so the texts are not shuffled while those are few. Rows that
+    share an id, null or not, stay if any of them does, and identical ones among them stay once.
     """
     tally = verdicts.groupBy("doc_id").agg(F.count_if("kept").alias("n_kept"))
     exceptions = scratch.materialize(tally.where("n_kept != 1"))
