@@ -40,7 +40,8 @@ def august(day: int) -> date:
 def test_rain_effect(run):
     days = [(1, 25.0, 1.0), (2, 25.0, 0.9), (3, 25.0, 0.0), (4, 25.0, None), (5, 30.0, 5.0)]
     found = run("rain_effect", [on(1, 10), on(2, 20), on(3, 25), on(4, 99), on(5, 7)], days)
-    assert_rows(found, [("S1", "20-28C", 1, 2, 10, 22.5, -12.5), ("S1", "> 28C", 1, 0, 7, None, None)])
+    bands = [("20-28C", 1, 2, 10, 22.5, -12.5), ("> 28C", 1, 0, 7, None, None)]
+    assert_rows(found, [("S1", *band) for band in bands])
 
 
 def test_outlier_impact(run):
@@ -52,7 +53,8 @@ def test_outlier_impact(run):
 def test_store_day_anomalies(run):
     # The line is flat at 20. Ten days lie 10 below it and one 100 above, so the spread is √1000.
     days = [(day, 20.0 + day, 0.0) for day in range(1, 12)]
-    found = run("store_day_anomalies", [on(day, 110 if day == 6 else 10) for day, _, _ in days], days)
+    sales = [on(day, 110 if day == 6 else 10) for day, _, _ in days]
+    found = run("store_day_anomalies", sales, days)
     assert_rows(found, [(august(6), "S1", "Frio", 26, 110, 210 / 11, math.sqrt(10))])
 
 
@@ -147,7 +149,8 @@ def test_header_layouts_and_the_positional_audit(run):
 
 
 def test_validation_counts_and_keeps_the_breaking_rows(run, warehouse):
-    sales = [on(1), on(1, city="Nowhere", units="0"), on(2, city=None, units=None, customer_id=None)]
+    sales = [on(1), on(1, city="Nowhere", units="0")]
+    sales.append(on(2, city=None, units=None, customer_id=None))
     found = run("validate_warehouse", sales, [(1, 9.0, 0.0)], warehouse.root, cities=samples.CITIES)
     assert_rows(
         found.drop("table_name"),

@@ -154,7 +154,7 @@ def test_the_calls_of_a_stopped_run_count_against_the_quota(warehouse, network,
     assert len(network.calls()) == 5
 
 
-def test_all_jobs_of_a_day_share_one_quota(spark, warehouse, awkward, network, tmp_path, monkeypatch):
+def test_all_jobs_share_one_quota(spark, warehouse, awkward, network, tmp_path, monkeypatch):
     Quota.shared(spark).book(datetime.now(UTC).date(), DAILY_CALLS - 4, 1)
     for _ in range(2):
         fetched = queries.weather_fetch_live(spark, awkward, service=network.service)
@@ -175,7 +175,8 @@ def test_a_finished_cycle_is_served_and_another_period_is_fetched_anew(warehouse
     for stored in (served, cycle.snapshot.load()):
         assert_rows(stored, [("Frio", "2026-06-01", 21.5, 10.0, 0.0)])
     replace(cycle, service=replace(network.service, last_day=date(2026, 9, 4))).work(RUNS[1])
-    assert [call.get("end_date") for call in network.calls()] == [None, "2026-09-01", None, "2026-09-04"]
+    periods = [call.get("end_date") for call in network.calls()]
+    assert periods == [None, "2026-09-01", None, "2026-09-04"]
 
 
 def test_a_rehearsal_under_a_tight_quota_equals_sql(spark, awkward):

@@ -81,7 +81,8 @@ def _landing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return FOLDER_REPORTS[options.job](folder)
     if not (options.warehouse and options.snapshot):
         raise SystemExit("a build needs --warehouse and --snapshot")
-    return folder.build(Warehouse(spark, options.warehouse), Snapshot(spark, options.snapshot).load())
+    raw_weather = Snapshot(spark, options.snapshot).load()
+    return folder.build(Warehouse(spark, options.warehouse), raw_weather)
 
 
 def _read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -143,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
     landing = command("landing", _landing, "check a folder of store exports, or build from it")
     landing.add_argument("job", choices=[*FOLDER_REPORTS, "build"])
-    landing.add_argument("folder", help="CSV files, in a subfolder per delivery if they are re-sent")
+    landing.add_argument("folder", help="CSV files, with a subfolder per delivery if re-sent")
     landing.add_argument(
         "--aliases", required=True, help="CSV or Parquet: source_name,field_name,priority"
     )

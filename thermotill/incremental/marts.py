@@ -1,8 +1,8 @@
 """Adding sales to a mart, and taking them back, without reading the sales that it was built from.
 
-Distinct customers and favorite stores can't be updated from finished mart rows. So running totals at
-a finer grain are kept beside each mart. A load looks up the totals of the keys that it touches, and
-writes just the totals and mart rows that it changes.
+Distinct customers and favorite stores can't be updated from finished mart rows. So running totals
+at a finer grain are kept beside each mart. A load looks up the totals of the keys that it touches,
+and writes just the totals and mart rows that it changes.
 """
 
 from __future__ import annotations

@@ -17,7 +17,6 @@ from thermotill.plans.sql import (
     enriched,
     loaded_feed,
     store_daily,
-    typed,
 )
 from thermotill.weather.sql import FETCHED_DAYS, latest_readings
 

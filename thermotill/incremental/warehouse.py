@@ -1,11 +1,13 @@
 """Bringing a load into staging and all three marts, so that the warehouse equals a rebuild.
 
-A load changes all of its tables at once or none of them, and one that is sent again changes nothing.
+A load changes all of its tables at once or none of them, and one that is sent again changes
+nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -76,31 +78,35 @@ def merge_report(
 def merge_exports(warehouse: Warehouse, files: DataFrame, aliases: Aliases) -> None:
     """Merge landed files, given with their `csv_text`, in whatever order they come.
 
-    A newer version of an export takes back the sales and quarantined lines of the older one, even if
-    it is itself rejected for lack of a field. An older version that comes later changes nothing.
+    A newer version of an export takes back the sales and quarantined lines of the older one, even
+    if it is itself rejected for lack of a field. An older version that comes later changes nothing.
     """
     spark, sales = warehouse.spark, warehouse.table(SALES)
     versions, key = sales.companion("exports"), ["file_name"]
-    with warehouse.together(), scratch.held(spark, newer_versions(files, versions)) as accepted:
-        texts = files.select("file_id", "csv_text").join(accepted.select("file_id", *key), "file_id")
+    with warehouse.together(), ExitStack() as until_done:
+
+        def held(rows: DataFrame) -> DataFrame:
+            return until_done.enter_context(scratch.held(spark, rows))
+
+        accepted = held(newer_versions(files, versions))
+        texts = files.select("file_id", *key, "csv_text").join(accepted, "file_id", "left_semi")
         complete = landing.chunks_of_table(texts).where(exports.has_every_field(aliases))
-        with scratch.held(spark, exports.checked_lines(complete, aliases)) as lines:
-            with scratch.held(spark, exports.staged(lines)) as added:
-                resent = accepted.where("is_resent")
-                if resent.isEmpty():
-                    _update_marts(warehouse, added)
-                    store_sales = partial(sales.append, added)
-                else:
-                    _update_marts(warehouse, added, _sales_of(resent, sales.read(), versions.read()))
-                    store_sales = partial(sales.upsert, added, key, resent)
-                days = added.groupBy(*key).agg(F.expr("collect_set(struct(sale_date)) AS days"))
-                quarantine = warehouse.table(exports.QUARANTINE)
-                run_together(
-                    spark,
-                    store_sales,
-                    lambda: quarantine.upsert(exports.quarantined(lines), key, resent),
-                    lambda: versions.upsert(accepted.join(days, key, "left"), key),
-                )
+        lines = held(exports.checked_lines(complete, aliases))
+        added, resent = held(exports.staged(lines)), accepted.where("is_resent")
+        if resent.isEmpty():
+            _update_marts(warehouse, added)
+            store_sales = partial(sales.append, added)
+        else:
+            _update_marts(warehouse, added, held(_sales_of(resent, sales.read(), versions.read())))
+            store_sales = partial(sales.upsert, added, key, resent)
+        days = added.groupBy(*key).agg(F.expr("collect_set(struct(sale_date)) AS days"))
+        quarantine = warehouse.table(exports.QUARANTINE)
+        run_together(
+            spark,
+            store_sales,
+            lambda: quarantine.upsert(exports.quarantined(lines), key, accepted),
+            lambda: versions.upsert(accepted.join(days, key, "left"), key),
+        )
 
 
 def start_empty(warehouse: Warehouse, raw_weather: DataFrame) -> None:

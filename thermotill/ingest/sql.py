@@ -129,7 +129,8 @@ EXPORT_ACCOUNTS = f"""
     WITH lines AS (
         SELECT file_id, count(*) AS n, count(*) FILTER (is_faulty) AS n_faulty
         FROM ({LINES_READ_BY_ALIAS})
-        LEFT JOIN (SELECT DISTINCT file_id, record_no, true AS is_faulty FROM ({QUARANTINE_BAD_SALES}))
+        LEFT JOIN (
+            SELECT DISTINCT file_id, record_no, true AS is_faulty FROM ({QUARANTINE_BAD_SALES}))
             USING (file_id, record_no)
         GROUP BY ALL),
     staged AS (

@@ -73,7 +73,8 @@ class Layers:
                 return self.sales_of(*fields), self.store_days, self.flavor_band
             needed = list(dict.fromkeys([*fields, *marts.STORE_DAYS_FIELDS, *marts.FLAVOR_DAY]))
             inputs = self.sales_of(*needed).select(*needed), self.weather
-        sales, weather = run_together(self.spark, *(partial(scratch.materialize, of) for of in inputs))
+        copies = (partial(scratch.materialize, rows) for rows in inputs)
+        sales, weather = run_together(self.spark, *copies)
         days = scratch.checkpoint(marts.store_days(sales, weather))
         return sales, days, marts.flavor_band(sales, weather)
 

@@ -80,7 +80,7 @@ def validate_warehouse(
     warehouse_dir: str | None = None,
     declared: Sequence[rules.Rule] | None = None,
 ) -> DataFrame:
-    """Test a warehouse, which is built if need be, against rules, and keep the rows that break them."""
+    """Test a warehouse, built first if need be, against rules, and keep the breaking rows."""
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.table("staging.sales").exists():
         layers = Layers(spark, source_dir)

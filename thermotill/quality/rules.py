@@ -71,7 +71,8 @@ def standard_rules(cities: DataFrame) -> list[Rule]:
 def validate(warehouse: Warehouse, rules: Sequence[Rule]) -> DataFrame:
     """Per rule, how many rows it was tested on and how many break it. That never fails the job.
 
-    `quality.findings` is replaced by the breaking rows, as JSON, once for each rule that they break.
+    `quality.findings` is replaced by the breaking rows, as JSON, once for each rule that they
+    break.
     """
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("there must be at least one rule, and each must have a name of its own")

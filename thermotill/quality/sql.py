@@ -125,7 +125,8 @@ _BROKEN_BY = [
     ("city_listed", "staging.sales", STAGE_SALES,
      "city IS NOT NULL AND city NOT IN (SELECT city FROM cities)"),
     ("customer_in_mart", "staging.sales", STAGE_SALES,
-     f"customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM ({MART_CUSTOMERS}))"),
+     "customer_id IS NOT NULL"
+     f" AND customer_id NOT IN (SELECT customer_id FROM ({MART_CUSTOMERS}))"),
     ("temperatures_ordered", "staging.weather", STAGE_WEATHER, "temp_min_c > temp_max_c"),
     ("store_day_unique", "mart.store_daily", MART_STORE_DAILY,
      "count(sale_date::VARCHAR || store_id) OVER (PARTITION BY sale_date, store_id) > 1"),

@@ -78,7 +78,7 @@ def _spending() -> list[Column]:
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """For the customers first seen in each week, who still buys in every week from then to the last.
+    """Of the customers first seen in each week, who still buys in every week up to the last.
 
     Weeks start on Monday. A customer's array holds one entry per week in which they bought, and the
     last steps work on one row per pair of weeks, so the calendar bounds both.
@@ -88,7 +88,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         .groupBy("customer_id", F.trunc("sale_date", "week").alias("week"))
         .agg(F.sum(money.cents("revenue")).alias("cents"))
         .groupBy("customer_id")
-        .agg(F.expr("min(week) AS cohort_week"), F.expr("collect_list(struct(week, cents)) AS weeks"))
+        .agg(F.expr("min(week) AS cohort_week"), F.expr("collect_list(struct(week, cents)) weeks"))
         .selectExpr("cohort_week", "inline(weeks)")
     )
     active = scratch.checkpoint(

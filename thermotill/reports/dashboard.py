@@ -22,8 +22,10 @@ CONTROL_COLUMNS = {
 }
 
 
-def publish(warehouse: Warehouse, sales: DataFrame, days: DataFrame, flavor_band: DataFrame) -> None:
-    """Replace the tables of the `dashboard` layer, all at once. Only one of them reads the sales."""
+def publish(
+    warehouse: Warehouse, sales: DataFrame, days: DataFrame, flavor_band: DataFrame
+) -> None:
+    """Replace the tables of the `dashboard` layer, all at once. Only one reads the sales."""
     with warehouse.together():
         warehouse.replace_all(
             {

@@ -1,7 +1,8 @@
 """Text files of any size, read block by block although a line's meaning depends on earlier ones.
 
-A first scan sums up each block in one row, and the summaries are accumulated per file. A second scan
-joins the result to the lines. No task holds more than a block, or than the summaries of one file.
+A first scan sums up each block in one row, and the summaries are accumulated per file. A second
+scan joins the result to the lines. No task holds more than a block, or than the summaries of one
+file.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ def read_lines(spark: SparkSession, path: str, where: str = "true", **options: o
     """Each `line` with its `file_path`, `file_size`, `block` start, `block_key` and `id`.
 
     Ids count up within a block. Spark cuts files by the cores that it has at the time, so the files
-    are opened in a session where that number is fixed, and every scan gives the same blocks and ids.
+    are opened in a session where that number is fixed, and every scan gives the same blocks and
+    ids.
     """
     fixed = spark.newSession()
     fixed.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
@@ -54,8 +56,10 @@ def file_so_far() -> WindowSpec:
     return whole_file().orderBy("block")
 
 
-def with_summaries(lines: DataFrame, summaries: DataFrame, n_blocks: int | None = None) -> DataFrame:
-    """Join each line to its block's stored summary. Give `n_blocks` if those are a few numbers each."""
+def with_summaries(
+    lines: DataFrame, summaries: DataFrame, n_blocks: int | None = None
+) -> DataFrame:
+    """Join each line to its block's stored summary. Give `n_blocks` if that is a few numbers."""
     is_small = n_blocks is not None and n_blocks <= MAX_BROADCAST_BLOCKS
     joined = lines.join(F.broadcast(summaries) if is_small else summaries, "block_key", "left")
     failure = "raise_error('a file changed while it was being read')"

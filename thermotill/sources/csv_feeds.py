@@ -68,27 +68,3 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> str:
         ignoreTrailingWhiteSpace=False,
     )
     return path
-
-
-def _scan(spark: SparkSession, files: list[str], kind: FileKind, multi_line: bool) -> DataFrame:
-    # Naming the line end keeps the parser from rewriting other line breaks inside quotes.
-    return spark.read.options(**QUOTING).csv(
-        files,
-        schema=kind.schema,
-        header=True,
-        enforceSchema=False,
-        multiLine=multi_line,
-        lineSep=kind.line_end if multi_line else None,
-    )
-
-
-def _scan_in_blocks(spark: SparkSession, files: list[str], kind: FileKind) -> DataFrame:
-    lines = large_files.stored_lines(spark.read.text(files, lineSep="\n"))
-    records = large_files.csv_records(lines)
-    if records is None:
-        log.warning("irregular quotes: each of %d large CSV files gets a single task", len(files))
-        return _scan(spark, files, kind, multi_line=True)
-    record = without_carriage_return("record")
-    # Parsing inside a generator happens once per record, however many columns are used.
-    parsed = F.inline(F.array(F.from_csv(record, kind.schema.toDDL(), QUOTING)))
-    return records.where(r"record NOT IN ('', '\r')").select(parsed)

@@ -23,8 +23,9 @@ from thermotill.storage import scratch
 def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[int, list[str]]]:
     """The `layout` and `cells` of each record after a header, and the names of each layout.
 
-    A file's header is its first line that is not blank. Any line may end in LF or in CRLF, and empty
-    lines are skipped. Headers are found on the executors, and only the distinct ones are collected.
+    A file's header is its first line that is not blank. Any line may end in LF or in CRLF, and
+    empty lines are skipped. Headers are found on the executors, and only the distinct ones are
+    collected.
     """
     lines = blocks.read_lines(spark, path).withColumns(
         {
@@ -86,7 +87,9 @@ def _summarize(lines: DataFrame) -> DataFrame:
     )
     so_far, header_block = blocks.file_so_far(), F.when(F.isnotnull("filled_id"), F.col("block"))
     n_flips = F.sum("n_flips").over(so_far)
-    n_void = F.max(F.when(F.isnotnull("settled"), F.col("n_so_far") - F.col("n_flips")).otherwise(0))
+    n_before = F.col("n_so_far") - F.col("n_flips")
+    n_void = F.max(F.when(F.isnotnull("settled"), n_before).otherwise(0))
+    is_broken = F.expr("is_last AND ends_inside") | csv_text.leaves_cell_open("header")
     return (
         summaries.withColumns(
             {
@@ -106,7 +109,7 @@ def _summarize(lines: DataFrame) -> DataFrame:
             "has_open_line",
             F.lag("ends_inside", default=False).over(so_far).alias("starts_inside"),
             "ends_inside",
-            (F.expr("is_last AND ends_inside") | csv_text.leaves_cell_open("header")).alias("is_broken"),
+            is_broken.alias("is_broken"),
         )
     )
 
@@ -139,7 +142,8 @@ def _join_within_blocks(lines: DataFrame) -> DataFrame:
                 }
             )
 
-    flags = ("from_outside", "from_inside", "id = first_id AS a", "id = last_id AS z", "starts_inside")
+    ends = ("id = first_id AS is_first", "id = last_id AS is_last")
+    flags = ("from_outside", "from_inside", *ends, "starts_inside")
     schema = "layout long, block_key long, record string, goes_on boolean, is_piece boolean"
     return lines.selectExpr("layout", "block_key", "record", *flags).mapInArrow(join, schema)
 

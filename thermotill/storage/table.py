@@ -1,7 +1,8 @@
 """A table as Parquet folders that are written once and never changed.
 
-A write counts from the moment that the manifest names it, so a failed or stopped one changes nothing
-and a reader never sees part of it. A frame that was read from a table keeps the rows of that moment.
+A write counts from the moment that the manifest names it, so a failed or stopped one changes
+nothing and a reader never sees part of it. A frame that was read from a table keeps the rows of
+that moment.
 """
 
 from __future__ import annotations

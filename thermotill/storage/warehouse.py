@@ -50,7 +50,7 @@ class Warehouse:
         return Table(self.spark, self.manifest, name.replace(".", "/"), SORTED_BY.get(name))
 
     def together(self) -> AbstractContextManager[None]:
-        """A block that reads one state of the tables, and changes them all at once or not at all."""
+        """A block that reads one state of the tables, and changes all at once or none."""
         return self.manifest.together()
 
     def work_folder(self, name: str) -> str:
@@ -86,7 +86,7 @@ class Warehouse:
         return stack(count.toDF("layer", "table_name", "n_rows") for count in counts or [no_tables])
 
     def superseded(self) -> list[str]:
-        """Folders that no table uses any more. Remove them when no job that read them is running."""
+        """Folders that no table uses any more. They can go once the jobs that read them end."""
         tables = (Table(self.spark, self.manifest, name) for name in self.manifest.entries())
         return sorted(folder for table in tables for folder in table.superseded())
 

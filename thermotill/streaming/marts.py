@@ -61,7 +61,7 @@ def store_daily(streams: Streams, weather: DataFrame) -> StreamingQuery:
 
 def customers(streams: Streams) -> StreamingQuery:
     """The customer mart. State holds each customer's totals and their purchases in each store."""
-    # `mode` skips nulls and gives a tie to the least value, so the null store is named to sort last.
+    # `mode` skips nulls and gives a tie to the least value, so null gets a name that sorts last.
     favorite = F.mode(F.expr("nvl('0' || store_id, '1')"), deterministic=True)
     totals = (
         staged(raw_stream(streams).where("customer_id IS NOT NULL"))
@@ -98,8 +98,8 @@ def flavor_band(streams: Streams) -> StreamingQuery:
     """The flavor mart, when a day's weather may arrive before or long after its sales.
 
     A join of two streams could not take back a sale that was counted as hot for want of weather.
-    Instead, the mart's running totals are stored, as are the totals of the city-days that still wait
-    for weather. When that comes, only they are moved from the hottest band to their own.
+    Instead, the mart's running totals are stored, as are the totals of the city-days that still
+    wait for weather. When that comes, only they are moved from the hottest band to their own.
     """
     mart = streams.warehouse.table(FLAVOR_BAND)
 
@@ -146,7 +146,8 @@ def _add_to_bands(mart: Table, batch: DataFrame) -> None:
     if not mart.exists():
         merged.start(marts.with_weather(sales, weather).limit(0))
 
-    known, waiting = mart.companion("weather", "weather_date"), mart.companion("waiting", "sale_date")
+    known = mart.companion("weather", "weather_date")
+    waiting = mart.companion("waiting", "sale_date")
     moves = []
     if not (known.exists() and weather.isEmpty()):
         known.append(weather)
@@ -159,5 +160,6 @@ def _add_to_bands(mart: Table, batch: DataFrame) -> None:
     totals = running_totals(sales, marts.FLAVOR_DAY)
     banded = marts.with_weather(totals, with_keys_of(known.read(), days, days.columns))
     with scratch.held(mart.spark, stack([banded, *moves])) as changes:
-        waiting.append(changes.where("NOT has_weather AND n_transactions > 0").select(totals.columns))
+        unmatched = changes.where("NOT has_weather AND n_transactions > 0")
+        waiting.append(unmatched.select(totals.columns))
         merged.add(changes, may_empty=bool(moves))

@@ -14,9 +14,9 @@ from thermotill.functions.picks import packed
 def first_arrivals(stream: DataFrame, identity: Column | None = None) -> DataFrame:
     """Each distinct row once, when it first arrives. Seen rows are remembered across restarts.
 
-    Rows are told apart by `identity`, or by all their columns, and remembered by its SHA-256 digest.
-    State is then 32 bytes per row rather than a second copy of the data, and columns that nothing
-    downstream uses are not shuffled.
+    Rows are told apart by `identity`, or by all their columns, and remembered by its SHA-256
+    digest. State is then 32 bytes per row rather than a second copy of the data, and columns that
+    nothing downstream uses are not shuffled.
 
     On a stream, `dropDuplicates` has no map-side step, so every copy of a much repeated row would
     be shuffled to the same task. Copies are therefore first dropped within each Arrow batch, for

@@ -51,12 +51,13 @@ class WeatherCycle:
             raise ValueError(f"one attempt takes {CALLS_PER_ATTEMPT} calls")
 
     def progress(self) -> DataFrame:
-        """Each city's latest attempt and `n_attempts`. Before its first, its outcome is 'deferred'."""
+        """Each city's latest attempt and `n_attempts`. Before the first it is 'deferred'."""
         attempts = self._attempts().drop("days")
         latest = attempts.groupBy("city").agg(
             F.expr("max_by(struct(*), asked_on) AS last"), F.expr("int(count(*)) AS n_attempts")
         )
-        known = self.cities.select("city").join(latest.select("last.*", "n_attempts"), "city", "left")
+        tried = latest.select("last.*", "n_attempts")
+        known = self.cities.select("city").join(tried, "city", "left")
         return known.fillna({"outcome": "deferred", "n_attempts": 0})
 
     def work(self, today: date) -> None:

@@ -82,7 +82,8 @@ def weather_quota_cycle(
     days = served.agg(F.expr("count(*) AS n_rows"), F.expr("avg(temp_max_c) AS avg_temp_max_c"))
     day_no = F.datediff("asked_on", F.lit(service.last_day)).alias("last_day_no")
     cities = cycle.progress().select("city", "n_attempts", day_no, "outcome")
-    return cities.withColumn("source", F.lit(source)).join(days, "city", "left").fillna({"n_rows": 0})
+    report = cities.withColumn("source", F.lit(source)).join(days, "city", "left")
+    return report.fillna({"n_rows": 0})
 
 
 def flatten_daily_json(
