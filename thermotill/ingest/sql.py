@@ -90,7 +90,8 @@ SCHEMA_CONFORMANCE = f"""
 
 HEADER_LAYOUTS = f"""
     SELECT coalesce(array_to_string(
-            [if(name ~ '[^,"]+', name, '"' || replace(name, '"', '""') || '"') FOR name IN cells],
+            [if(regexp_full_match(name, '[^,"]+'), name, '"' || replace(name, '"', '""') || '"')
+             FOR name IN cells],
             ','), '') AS header,
         count(*) AS n_files, min(file_id) AS first_file_id,
         min(landed_at)::DATE AS first_seen, max(landed_at)::DATE AS last_seen
