@@ -3,7 +3,7 @@
 A document longer than a window is first cut into full windows and a rest; no other document is cut.
 Pieces are then placed longest first, each in the open window that it leaves the least room in.
 
-Each task packs the documents that it reads, in pools of a few thousand windows. That is as tight as
+Each task packs the documents that it reads, in pools of some 2,000 windows. That is as tight as
 one pool for the whole corpus to within a window or so per pool, and no token is ever shuffled.
 """
 
@@ -39,7 +39,7 @@ class Packing:
     vocabulary: str
     end_id: int
     window: int = 2048
-    pool_tokens: int = 6_000_000
+    pool_tokens: int = 4_000_000
 
     def __post_init__(self) -> None:
         if self.window < 1:

@@ -17,7 +17,7 @@ from thermotill.storage import scratch
 from thermotill.storage.files import Files
 
 ARCHIVE = "thermotill-tasks.zip"
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -48,7 +48,10 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     group = (np.cumsum(sizes) - sizes) // n_bytes
     firsts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
-    return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+    for first, end in pairwise([*firsts, len(texts)]):
+        yield slice(first, end)
+    # Workers outlive their tasks, and would sit on what Arrow has freed while the JVM needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def unpack(values: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -8,19 +8,18 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from thermotill.llm import tasks
 
 ID = np.dtype("<u4")
 
-REMEMBERED_FRAGMENTS = 600_000
-LONGEST_REMEMBERED = 32
+REMEMBERED_BYTES = 24 * 1024 * 1024
 FRAGMENTS_PER_CALL = 2048
 
 # Every kind of cut, to find out whether a tokenizer itself splits its texts there.
@@ -51,7 +50,7 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._remembered: dict[str, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
         added = tokenizer.get_added_tokens_decoder().values()
         reserved = set("".join(token.content for token in added))
         self._is_mark = _byte_set("".join(set(string.punctuation) - reserved).encode())
@@ -71,9 +70,8 @@ class Encoder:
         data, bounds = tasks.unpack(texts.fill_null(""), np.uint8)
         cuts = self._cuts(data, bounds)
         fragments = tasks.pack(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(self._ids_of(distinct.tolist()), pa.large_binary())
-        ids, id_bounds = tasks.unpack(encoded.take(fragments.indices), ID)
+        encoded = self._ids_of(fragments.dictionary).take(fragments.indices)
+        ids, id_bounds = tasks.unpack(encoded, ID)
         text_bounds = id_bounds[np.searchsorted(cuts, bounds)]
         return np.insert(ids, text_bounds[1:], end_id), np.diff(text_bounds) + 1
 
@@ -94,20 +92,31 @@ class Encoder:
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
-    def _ids_of(self, fragments: list[str]) -> list[bytes]:
-        if len(self._remembered) > REMEMBERED_FRAGMENTS:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, fragments))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), FRAGMENTS_PER_CALL):
-            places = missing[first : first + FRAGMENTS_PER_CALL]
-            asked = [fragments[at] for at in places]
-            answers = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            for at, fragment, answer in zip(places, asked, answers):
-                found[at] = ids = array("I", answer.ids).tobytes()
-                if len(fragment) <= LONGEST_REMEMBERED:
-                    self._remembered[fragment] = ids
-        return found
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments. The first seen, mostly the commonest, stay remembered."""
+        places = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        found = np.flatnonzero(places >= 0)
+        is_new = np.ones(len(fragments), bool)
+        is_new[places[found]] = False
+        new = fragments.filter(is_new)
+        new_ids = [
+            self._tokenize(new.slice(first, FRAGMENTS_PER_CALL))
+            for first in range(0, len(new), FRAGMENTS_PER_CALL)
+        ]
+        ids = pa.concat_arrays([self._known_ids.take(found), *new_ids])
+        order = np.argsort(np.concatenate([places[found], np.flatnonzero(is_new)]))
+
+        n_bytes = self._known.nbytes + self._known_ids.nbytes
+        n_kept = len(self._known) * REMEMBERED_BYTES // max(n_bytes, REMEMBERED_BYTES)
+        self._known = pa.concat_arrays([self._known[:n_kept], new])
+        self._known_ids = pa.concat_arrays([self._known_ids[:n_kept], *new_ids])
+        return ids.take(order)
+
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        return tasks.pack(ids.values.to_numpy(), ids.offsets.to_numpy())
 
 
 @lru_cache(maxsize=1)
