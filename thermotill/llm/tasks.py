@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Iterator
 from itertools import pairwise
@@ -19,15 +20,21 @@ from thermotill.storage.files import Files
 ARCHIVE = "thermotill-tasks.zip"
 SLICE_BYTES = 2 * 1024 * 1024
 
+_SHIPPING = threading.Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application.
 
     A library that is itself loaded from an archive came by `--py-files` and is there already.
     """
-    package = Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    with _SHIPPING:
+        if package.is_dir() and not any(name.endswith(ARCHIVE) for name in context.listFiles):
+            context.addPyFile(_archived(spark, package))
+
+
+def _archived(spark: SparkSession, package: Path) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
@@ -40,7 +47,7 @@ def ship_library(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    spark.sparkContext.addPyFile(path)
+    return path
 
 
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
