@@ -74,7 +74,7 @@ def _summarize(lines: DataFrame) -> DataFrame:
     A line that ends the same way however it starts settles the state. Each later line that opens a
     cell from outside, and closes one from inside, flips it. Blocks combine like lines do.
     """
-    is_filled = r"FILTER (WHERE line RLIKE r'\S')"
+    is_filled = r"FILTER (WHERE line >= '!' OR line RLIKE r'\S')"
     summaries = blocks.summarize(
         lines,
         f"min(id) {is_filled} AS filled_id",
