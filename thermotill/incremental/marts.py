@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +41,15 @@ def negated(totals: DataFrame) -> DataFrame:
 class MergedMart:
     """A mart `table` with one row per `key`, and its running totals per `grain`.
 
-    `prepare` gives sales the columns of the grain, and `finish` turns totals into mart rows. A
+    `summarize` turns sales into those totals, and `finish` turns totals into mart rows. A
     merge reports the `watched` columns as they were before it.
     """
 
     table: Table
     key: Sequence[str]
     grain: Sequence[str]
+    summarize: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
-    prepare: Callable[[DataFrame], DataFrame] = lambda sales: sales
     watched: Sequence[str] = ()
 
     @property
@@ -57,7 +58,7 @@ class MergedMart:
 
     def start(self, sales: DataFrame) -> None:
         """Build the mart from these sales alone, ready for merges."""
-        totals = scratch.materialize(self._summarize(sales))
+        totals = scratch.materialize(self.summarize(sales))
         with self.table.manifest.together():
             self.table.replace(self.finish(totals))
             self.totals.replace(totals)
@@ -65,13 +66,13 @@ class MergedMart:
     def adopt(self, sales: DataFrame) -> None:
         """Make a mart that was rebuilt from these sales ready for merges, unless it is already."""
         if not self.totals.exists():
-            self.totals.replace(self._summarize(sales))
+            self.totals.replace(self.summarize(sales))
 
     def apply(self, added: DataFrame, removed: DataFrame | None = None) -> None:
         """Count the `added` sales and forget the `removed` ones. A row without sales disappears."""
-        changes = self._summarize(added)
+        changes = self.summarize(added)
         if removed is not None:
-            changes = changes.unionByName(negated(self._summarize(removed)))
+            changes = changes.unionByName(negated(self.summarize(removed)))
         with scratch.held(self.table.spark, changes) as stored:
             self.add(stored, may_empty=removed is not None)
 
@@ -84,7 +85,7 @@ class MergedMart:
         if not self.totals.exists():
             raise FileNotFoundError(f"{self.table.path} was not started for merges")
         reports, is_this_load = self.table.companion("loads"), F.col("load") == load
-        changes = scratch.materialize(self._summarize(sales))
+        changes = scratch.materialize(self.summarize(sales))
         checksum = changes.agg(F.bit_xor(row_hash(changes.columns))).first()[0]
         earlier = reports.exists() and reports.read().where(is_this_load).first()
         if earlier and earlier.checksum != checksum:
@@ -130,9 +131,6 @@ class MergedMart:
                     lambda: self.table.upsert(self.finish(left), self.key, touched),
                 )
 
-    def _summarize(self, sales: DataFrame) -> DataFrame:
-        return running_totals(self.prepare(sales), self.grain)
-
     def _describe(self, changes: DataFrame) -> DataFrame:
         previous = (f"{name} AS previous_{name}" for name in self.watched)
         before = with_keys_of(self.table.read(), changes, self.key)
@@ -147,18 +145,21 @@ def store_daily(warehouse: Warehouse, weather: DataFrame) -> MergedMart:
     def finish(visits: DataFrame) -> DataFrame:
         return marts.finish_store_days(marts.store_day_totals(visits), weather)
 
-    return MergedMart(warehouse.table("mart.store_daily"), marts.STORE_DAY, marts.VISIT, finish)
+    table, visits = warehouse.table("mart.store_daily"), partial(running_totals, grain=marts.VISIT)
+    return MergedMart(table, marts.STORE_DAY, marts.VISIT, visits, finish)
+
 
+def flavor_band(
+    warehouse: Warehouse, weather: DataFrame, name: str = "mart.flavor_band"
+) -> MergedMart:
+    """The flavor mart, whose totals are as few as its rows. Sales are added up before the join."""
 
-def flavor_band(warehouse: Warehouse, weather: DataFrame) -> MergedMart:
-    """`mart.flavor_band`, whose totals are as few as its rows."""
-    return MergedMart(
-        warehouse.table("mart.flavor_band"),
-        key=marts.FLAVOR_BAND,
-        grain=marts.FLAVOR_BAND,
-        finish=marts.finish_flavor_band,
-        prepare=lambda sales: marts.with_weather(sales, weather),
-    )
+    def summarize(sales: DataFrame) -> DataFrame:
+        days = marts.with_weather(running_totals(sales, marts.FLAVOR_DAY), weather)
+        return days.groupBy(*key).agg(*(F.sum(total).alias(total) for total in RUNNING_TOTALS))
+
+    key = marts.FLAVOR_BAND
+    return MergedMart(warehouse.table(name), key, key, summarize, marts.finish_flavor_band)
 
 
 def customers(warehouse: Warehouse) -> MergedMart:
@@ -168,11 +169,8 @@ def customers(warehouse: Warehouse) -> MergedMart:
         per_store = totals.groupBy(*marts.CUSTOMER_STORE)
         return marts.finish_customers(per_store.agg(*marts.combined_totals(), marts.any_name()))
 
-    return MergedMart(
-        warehouse.table("mart.customers"),
-        key=["customer_id"],
-        grain=(*marts.CUSTOMER_STORE, "customer_name"),
-        finish=finish,
-        prepare=lambda sales: sales.where("customer_id IS NOT NULL"),
-        watched=["favorite_store"],
-    )
+    def summarize(sales: DataFrame) -> DataFrame:
+        return running_totals(sales.where("customer_id IS NOT NULL"), grain)
+
+    table, grain = warehouse.table("mart.customers"), (*marts.CUSTOMER_STORE, "customer_name")
+    return MergedMart(table, ["customer_id"], grain, summarize, finish, watched=["favorite_store"])

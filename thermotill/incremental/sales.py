@@ -30,7 +30,7 @@ def unseen_rows(arriving: DataFrame, stored: DataFrame) -> DataFrame:
     """
     load = scratch.materialize(arriving.select(*FIELDS, row_hash(FIELDS).alias("hash")).distinct())
     hashed = stored.select(*FIELDS, row_hash(FIELDS).alias("hash"))
-    candidates = hashed.join(load.select("hash"), "hash", "left_semi").drop("hash")
+    candidates = hashed.join(load.select("hash"), "hash", "left_semi").drop("hash").distinct()
     new = join_matching_nulls(load.drop("hash"), candidates, FIELDS, "left_anti")
     return scratch.materialize(new)
 

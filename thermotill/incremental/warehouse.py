@@ -65,7 +65,7 @@ def merge_report(
     for name, rows in before.items():
         flagged = rows.withColumn("is_touched", F.lit(False))
         if mart := merged.get(name):
-            keys = mart.prepare(added).selectExpr(*mart.key, "true AS is_touched").distinct()
+            keys = mart.summarize(added).selectExpr(*mart.key, "true AS is_touched").distinct()
             flagged = join_matching_nulls(rows, keys, mart.key, "left")
         counts.append(flagged.agg(F.lit(name), F.count("*"), F.count_if("is_touched")))
     changes = stack(count.toDF("table_name", "n_before", "n_updated") for count in counts)

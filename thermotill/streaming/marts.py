@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermotill.fields import READINGS
 from thermotill.functions import money
 from thermotill.functions.picks import packed
-from thermotill.incremental.marts import MergedMart, negated, running_totals
+from thermotill.incremental import marts as merging
 from thermotill.incremental.warehouse import merge_exports, start_empty
 from thermotill.ingest.aliases import aliases_in_use
 from thermotill.operators.conform import stack
@@ -17,7 +17,7 @@ from thermotill.operators.joins import with_keys_of
 from thermotill.plans import marts, staging
 from thermotill.sources import landing
 from thermotill.storage import scratch
-from thermotill.storage.table import Table
+from thermotill.storage.warehouse import Warehouse
 from thermotill.streaming.repeats import first_arrivals
 from thermotill.streaming.runner import Streams
 from thermotill.streaming.sales import raw_stream, staged
@@ -107,7 +107,7 @@ def flavor_band(streams: Streams) -> StreamingQuery:
         done = f"{mart.name}:batch"
         with streams.warehouse.together():
             if batch_no > mart.manifest.entries().get(done, -1):
-                _add_to_bands(mart, batch)
+                _add_to_bands(streams.warehouse, batch)
                 mart.manifest.update({done: batch_no})
 
     sales = staged(raw_stream(streams)).selectExpr(
@@ -139,12 +139,13 @@ def landed_warehouse(
     return streams.for_each_batch(streams.read("sales_files"), "staging.sales", apply)
 
 
-def _add_to_bands(mart: Table, batch: DataFrame) -> None:
+def _add_to_bands(warehouse: Warehouse, batch: DataFrame) -> None:
     weather = batch.where("is_weather").selectExpr("city", "sale_date AS weather_date", *READINGS)
     sales = batch.where("NOT is_weather").drop(*READINGS)
-    merged = MergedMart(mart, marts.FLAVOR_BAND, marts.FLAVOR_BAND, marts.finish_flavor_band)
+    merged = merging.flavor_band(warehouse, weather, FLAVOR_BAND)
+    mart = merged.table
     if not mart.exists():
-        merged.start(marts.with_weather(sales, weather).limit(0))
+        merged.start(sales.limit(0))
 
     known = mart.companion("weather", "weather_date")
     waiting = mart.companion("waiting", "sale_date")
@@ -154,10 +155,10 @@ def _add_to_bands(mart: Table, batch: DataFrame) -> None:
         if waiting.exists():
             ready = with_keys_of(waiting.read(), batch.where("is_weather"), ["city", "sale_date"])
             as_unknown = marts.with_weather(ready, weather.limit(0))
-            moves = [marts.with_weather(ready, weather), negated(as_unknown)]
+            moves = [marts.with_weather(ready, weather), merging.negated(as_unknown)]
 
     days = sales.selectExpr("sale_date AS weather_date")
-    totals = running_totals(sales, marts.FLAVOR_DAY)
+    totals = merging.running_totals(sales, marts.FLAVOR_DAY)
     banded = marts.with_weather(totals, with_keys_of(known.read(), days, days.columns))
     with scratch.held(mart.spark, stack([banded, *moves])) as changes:
         unmatched = changes.where("NOT has_weather AND n_transactions > 0")
