@@ -19,21 +19,26 @@ from pyspark.sql import functions as F
 from thermotill.operators.joins import join_matching_nulls
 from thermotill.storage import scratch
 
+LINKS_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes to `node` and `root`, the least node of its component.
 
     Roots themselves, and so nodes without a link to another node, have no row.
     """
-    links = (
+    links = scratch.materialize(
         edges.toDF("a", "b")
         .where("a != b")
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
         .distinct()
     )
+    # Links never multiply. A task that holds too few of them has nothing to collapse.
+    n_tasks = 1 + links.count() // LINKS_PER_TASK
     # A checkpoint would keep its plan's size estimate, whose digits double with every self-join.
     while True:
-        links = scratch.materialize(_collapse_batches(links.sortWithinPartitions("root")))
+        gathered = links.coalesce(n_tasks).sortWithinPartitions("root")
+        links = scratch.materialize(_collapse_batches(gathered))
         if _is_forest_of_stars(links):
             return links
         links = _small_star(scratch.materialize(_large_star(links)))
