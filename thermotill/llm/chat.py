@@ -14,6 +14,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -63,6 +64,8 @@ class ChatTemplate:
         return re.compile("|".join([r"\\", *firsts]))
 
     def escape(self, text: str) -> str:
+        if not any(map(text.__contains__, ("\\", *self.markers, *self.reserved))):
+            return text
         return self._needs_backslash.sub(r"\g<0>\\", text)
 
     @staticmethod
@@ -82,9 +85,16 @@ class ChatTemplate:
 
     def parse(self, rendered: str) -> list[tuple[str, str]]:
         """The reverse of `render`."""
-        turn = "(.*?)".join(map(re.escape, self.markers))
-        found = re.findall(turn, rendered, re.DOTALL)
-        return [(self.unescape(role), self.unescape(text)) for role, text in found]
+        turns, at = [], 0
+        while (at := rendered.find(self.role_start, at)) >= 0:
+            role_at = at + len(self.role_start)
+            role_end = rendered.index(self.role_end, role_at)
+            text_at = role_end + len(self.role_end)
+            text_end = rendered.index(self.turn_end, text_at)
+            role, text = rendered[role_at:role_end], rendered[text_at:text_end]
+            turns.append((self.unescape(role), self.unescape(text)))
+            at = text_end + len(self.turn_end)
+        return turns
 
 
 def format_conversations(
@@ -140,54 +150,79 @@ def read_conversations(
     return encoded.mapInArrow(partial(_read, vocabulary, template), READ_BACK)
 
 
-def loss_mask(token_spans: list[tuple[int, int]], turn_spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens overlap one of the turn spans. Both lists are sorted."""
-    starts, ends = np.array(token_spans, np.int64).reshape(-1, 2).T.copy()
-    mask = np.zeros(len(token_spans), bool)
-    for start, end in turn_spans:
-        mask[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end, "left")] = True
+def loss_mask(token_spans: ArrayLike, turn_spans: ArrayLike) -> np.ndarray:
+    """Which tokens overlap one of the turn spans. Both are sorted pairs of start and end."""
+    starts, ends = np.asarray(token_spans, np.int64).reshape(-1, 2).T
+    turn_starts, turn_ends = np.asarray(turn_spans, np.int64).reshape(-1, 2).T
+    firsts = np.searchsorted(ends, turn_starts, "right")
+    stops = np.searchsorted(starts, turn_ends, "left")
+    mask = np.zeros(len(starts), bool)
+    for first, stop in zip(firsts.tolist(), stops.tolist()):
+        mask[first:stop] = True
     return mask
 
 
-@lru_cache(maxsize=1)
 def _tokenizer(vocabulary: str, template: ChatTemplate) -> Tokenizer:
     tokenizer = tokenizing.load_tokenizer(vocabulary)
     tokenizer.add_special_tokens(list(template.markers))
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str, template: ChatTemplate) -> tokenizing.OffsetEncoder:
+    return tokenizing.OffsetEncoder(_tokenizer(vocabulary, template))
+
+
+@lru_cache(maxsize=1)
+def _decoder(vocabulary: str, template: ChatTemplate) -> tokenizing.Decoder:
+    return tokenizing.Decoder(_tokenizer(vocabulary, template))
+
+
 def _format(
     vocabulary: str, template: ChatTemplate, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    types = {"formatted": pa.string(), "ids": pa.binary(), "loss_mask": pa.binary()}
-    schema = pa.schema(dict.fromkeys(KEY, pa.int64()) | types)
     pieces = (batch[rows] for batch in batches for rows in tasks.slices(batch["text"]))
-    all_turns = (turn for piece in pieces for turn in piece.to_pylist())
-    done, n_chars = [], 0
-    for key, turns in groupby(all_turns, lambda turn: {name: turn[name] for name in KEY}):
-        rendered, spans = template.render((turn["role"], turn["text"]) for turn in turns)
-        encoding = _tokenizer(vocabulary, template).encode(rendered, add_special_tokens=False)
-        ids = np.array(encoding.ids, tokenizing.ID).tobytes()
-        mask = loss_mask(encoding.offsets, spans).tobytes()
-        done.append(key | {"formatted": rendered, "ids": ids, "loss_mask": mask})
+    columns = (piece.select([*KEY, "role", "text"]).to_pydict().values() for piece in pieces)
+    all_turns = (turn for values in columns for turn in zip(*values))
+    keys, texts, spans, n_chars = [], [], [], 0
+    for key, turns in groupby(all_turns, lambda turn: turn[: len(KEY)]):
+        rendered, trained = template.render(turn[len(KEY) :] for turn in turns)
+        keys.append(key)
+        texts.append(rendered)
+        spans += [(n_chars + start, n_chars + end) for start, end in trained]
         n_chars += len(rendered)
         if n_chars >= tasks.SLICE_BYTES:
-            yield pa.RecordBatch.from_pylist(done, schema)
-            done, n_chars = [], 0
-    if done:
-        yield pa.RecordBatch.from_pylist(done, schema)
+            yield _encoded(_encoder(vocabulary, template), keys, texts, spans)
+            keys, texts, spans, n_chars = [], [], [], 0
+    if keys:
+        yield _encoded(_encoder(vocabulary, template), keys, texts, spans)
+
+
+def _encoded(
+    encoder: tokenizing.OffsetEncoder, keys: list[tuple], texts: list[str], spans: list[tuple]
+) -> pa.RecordBatch:
+    """Rows of `FORMATTED`. The `spans` to train on count through all texts laid end to end."""
+    formatted = pa.array(texts, pa.string())
+    ids, token_spans, bounds = encoder.encode(formatted)
+    return pa.record_batch(
+        {
+            **{name: pa.array(values, pa.int64()) for name, values in zip(KEY, zip(*keys))},
+            "formatted": formatted,
+            "ids": tasks.pack(ids, bounds).cast(pa.binary()),
+            "loss_mask": tasks.pack(loss_mask(token_spans, spans), bounds).cast(pa.binary()),
+        }
+    )
 
 
 def _read(
     vocabulary: str, template: ChatTemplate, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for piece in (batch[rows] for batch in batches for rows in tasks.slices(batch["ids"])):
-        decode = partial(_tokenizer(vocabulary, template).decode, skip_special_tokens=False)
-        rendered, masked = [], []
-        for row in piece.to_pylist():
-            ids = np.frombuffer(row["ids"], tokenizing.ID)
-            rendered.append(decode(ids.tolist()))
-            masked.append(decode(ids[np.frombuffer(row["loss_mask"], bool)].tolist()))
+        decoder = _decoder(vocabulary, template)
+        ids, bounds = tasks.unpack(piece["ids"], tokenizing.ID)
+        mask, _ = tasks.unpack(piece["loss_mask"], np.bool_)
+        rendered = decoder.decode(ids, bounds)
+        masked = decoder.decode(ids[mask], tasks.bounds_of(mask)[bounds])
         yield pa.record_batch(
             {
                 **{name: piece[name] for name in KEY},

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import os
 import string
+from abc import ABC, abstractmethod
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from thermotill.llm import tasks
 
 ID = np.dtype("<u4")
+PLACED_ID = np.dtype([("id", ID), ("span", np.uint32, 2)])
 
 REMEMBERED_BYTES = 24 * 1024 * 1024
 FRAGMENTS_PER_CALL = 2048
@@ -42,8 +45,8 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, for many texts at once.
+class _FragmentEncoder(ABC):
+    """Cuts texts into fragments and remembers their tokens.
 
     A vocabulary whose tokens span words gets its texts uncut, which is slower and as exact.
     """
@@ -65,15 +68,14 @@ class Encoder:
         by_fragment = [word for text in fragments for word in self._words_of(text.decode())]
         self._cuts_texts &= by_fragment == self._words_of(PROBE)
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id`, and their numbers. Null is empty."""
-        data, bounds = tasks.unpack(texts.fill_null(""), np.uint8)
-        cuts = self._cuts(data, bounds)
+    @abstractmethod
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        """The tokens of each fragment, as bytes."""
+
+    def _encoded(self, data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        """The tokens between each two cuts."""
         fragments = tasks.pack(data, cuts).dictionary_encode()
-        encoded = self._ids_of(fragments.dictionary).take(fragments.indices)
-        ids, id_bounds = tasks.unpack(encoded, ID)
-        text_bounds = id_bounds[np.searchsorted(cuts, bounds)]
-        return np.insert(ids, text_bounds[1:], end_id), np.diff(text_bounds) + 1
+        return self._ids_of(fragments.dictionary).take(fragments.indices)
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The texts' bounds, the last space before each word, and each mark after a letter."""
@@ -112,6 +114,18 @@ class Encoder:
         self._known_ids = pa.concat_arrays([self._known_ids[:n_kept], *new_ids])
         return ids.take(order)
 
+
+class Encoder(_FragmentEncoder):
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for many texts."""
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by `end_id`, and their numbers. Null is empty."""
+        data, bounds = tasks.unpack(texts.fill_null(""), np.uint8)
+        cuts = self._cuts(data, bounds)
+        ids, id_bounds = tasks.unpack(self._encoded(data, cuts), ID)
+        text_bounds = id_bounds[np.searchsorted(cuts, bounds)]
+        return np.insert(ids, text_bounds[1:], end_id), np.diff(text_bounds) + 1
+
     def _tokenize(self, fragments: pa.Array) -> pa.Array:
         texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -119,6 +133,66 @@ class Encoder:
         return tasks.pack(ids.values.to_numpy(), ids.offsets.to_numpy())
 
 
+class OffsetEncoder(_FragmentEncoder):
+    """Gives the ids and the offsets of `Tokenizer.encode(text, add_special_tokens=False)`."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        # Some tokenizers trim the offsets of a text's first token unlike those of the others.
+        data, bounds = tasks.unpack(pa.array([PROBE]), np.uint8)
+        _, spans, _ = self._placed(data, self._cuts(data, bounds))
+        offsets = tokenizer.encode(PROBE, add_special_tokens=False).offsets
+        self._cuts_texts &= list(map(tuple, spans.tolist())) == offsets
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts, the span of each id, and the bounds of each text's ids.
+
+        Spans count code points through the texts laid end to end. Null is empty.
+        """
+        data, bounds = tasks.unpack(texts.fill_null(""), np.uint8)
+        cuts = self._cuts(data, bounds)
+        ids, spans, id_bounds = self._placed(data, cuts)
+        return ids, spans, id_bounds[np.searchsorted(cuts, bounds)]
+
+    def _placed(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+        tokens, id_bounds = tasks.unpack(self._encoded(data, cuts), PLACED_ID)
+        continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
+        starts = cuts[:-1] - np.searchsorted(continuation_bytes, cuts[:-1])
+        spans = tokens["span"] + np.repeat(starts, np.diff(id_bounds))[:, None]
+        return tokens["id"].copy(), spans, id_bounds
+
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        bounds = tasks.bounds_of(list(map(len, encodings)))
+        spans = chain.from_iterable(encoding.offsets for encoding in encodings)
+        tokens = np.empty(bounds[-1], PLACED_ID)
+        tokens["id"] = np.fromiter(chain.from_iterable(each.ids for each in encodings), ID)
+        tokens["span"] = np.fromiter(chain.from_iterable(spans), np.uint32).reshape(-1, 2)
+        return tasks.pack(tokens, bounds)
+
+
+class Decoder:
+    """Gives the texts of `Tokenizer.decode(ids, skip_special_tokens=False)`.
+
+    Each id of a byte-level vocabulary stands for fixed bytes, which are looked up all at once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        is_byte_level = isinstance(tokenizer.decoder, decoders.ByteLevel)
+        self._bytes = _token_bytes(tokenizer) if is_byte_level else None
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The text of the ids between each two bounds."""
+        if self._bytes is None:
+            runs = [ids[first:end].tolist() for first, end in pairwise(bounds)]
+            return self._tokenizer.decode_batch(runs, skip_special_tokens=False)
+        data, token_bounds = tasks.unpack(self._bytes.take(ids), np.uint8)
+        texts = tasks.pack(data, token_bounds[bounds]).to_pylist()
+        return [text.decode(errors="replace") for text in texts]
+
+
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a vocabulary file, which lasts from one task to the next."""
@@ -127,3 +201,16 @@ def encoder(path: str) -> Encoder:
 
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes of each id. A visible Latin-1 byte spells itself, and the others follow U+00FF."""
+    visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
+    byte_of = dict(enumerate(sorted(set(range(0x100)).difference(visible)), 0x100))
+    tokens = {
+        number: token.translate(byte_of).encode("latin-1", "replace")
+        for token, number in tokenizer.get_vocab(with_added_tokens=False).items()
+    }
+    added = tokenizer.get_added_tokens_decoder()
+    tokens |= {number: token.content.encode() for number, token in added.items()}
+    return pa.array([tokens.get(n, b"") for n in range(max(tokens) + 1)], pa.large_binary())
