@@ -109,12 +109,13 @@ def test_components_equal_brute_force(spark, configure, capsys, shape):
     assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("max_values", [1000, 3])
-def test_lloyd_on_a_line_equals_brute_force(spark, max_values):
+@pytest.mark.parametrize("n_spread", [0, 12_000])
+def test_lloyd_on_a_line_equals_brute_force(spark, n_spread):
     values = [18.0, 18.0, 24.0, 11.5, 19.25, 22.0, 25.5, 26.0, 29.0, 14.0, 14.0, 21.0]
+    values += [(14, 21, 28)[n % 3] + n / 2**14 for n in range(n_spread)]
     start = [15, 21, 27, 90]
     rows = frame(spark, "v double", [[value] for value in [*values, None]])
-    centres, counts = kmeans.refine_on_line(rows, "v", start, max_values)
+    centres, counts = kmeans.refine_on_line(rows, "v", start)
     expected_centres, expected_counts = brute_force.lloyd(values, start)
     assert list(centres) == pytest.approx(expected_centres)
     assert list(counts) == expected_counts and centres[-1] == 90

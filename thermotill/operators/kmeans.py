@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from thermotill.functions import quoting
 from thermotill.storage import scratch
 
-MAX_HISTOGRAM_VALUES = 10_000
 GRID_STEPS_PER_UNIT = 12
 GRID_RADIUS = 8
 N_STARTS = 8
@@ -37,20 +36,15 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
 
 
 def refine_on_line(
-    frame: DataFrame, column: str, start: Sequence[float], max_values: int = MAX_HISTOGRAM_VALUES
+    frame: DataFrame, column: str, start: Sequence[float]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Exact Lloyd iterations on one column from given centres: the final centres and their rows.
 
-    Equal values move together, so the iterations need only the column's histogram. Measurements
-    have few distinct values; if there are too many to collect, each iteration is a Spark job.
+    Equal values move together, so the table is read once, for the column's histogram. Each
+    iteration is a job on that, from which one row per centre is collected.
     """
     histogram = scratch.checkpoint(frame.select(column).dropna().groupBy(column).count())
-    rows = sorted(histogram.limit(max_values + 1).collect())
-    if len(rows) <= max_values:
-        table = np.array(rows, dtype=float).reshape(-1, 2)
-        totals = partial(_array_totals, table[:, :1], table[:, 1])
-    else:
-        totals = partial(_histogram_totals, histogram, column)
+    totals = partial(_histogram_totals, histogram, column)
     centres, weights = _lloyd(totals, np.array(start, dtype=float)[:, None])
     return centres[:, 0], weights.astype(np.int64)
 
