@@ -49,10 +49,11 @@ def test_csv_keeps_every_short_combination_of_special_characters(spark, read, tm
 
 def test_a_second_export_replaces_the_first_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    write_csv(frame(spark, "a string, b string", [("1", "2")] * 9), str(tmp_path), "sales")
+    first = write_csv(frame(spark, "a string, b string", [("1", "2")] * 9), str(tmp_path), "sales")
     path = write_csv(frame(spark, "a string, b string", [("3", "")]), str(tmp_path), "sales")
     assert_rows(read_csv(spark, path), [("3", None)])
-    assert (tmp_path / "notes.txt").exists()
+    assert_rows(read_csv(spark, str(tmp_path / "sales.csv")), [("3", None)])
+    assert (tmp_path / "notes.txt").exists() and any(Path(first).glob("*.csv"))
     with pytest.raises(ValueError):
         write_csv(frame(spark, "a string", []), str(tmp_path), "../up")
 

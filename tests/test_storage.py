@@ -13,6 +13,7 @@ from tests.samples import frame
 from thermotill.sources.csv_feeds import write_csv
 from thermotill.storage import scratch
 from thermotill.storage.files import Files
+from thermotill.storage.saves import Saves
 from thermotill.storage.table import MIN_UPSERTS, Table
 from thermotill.storage.warehouse import Warehouse
 
@@ -120,6 +121,26 @@ def test_files_that_the_library_did_not_write_are_never_replaced(spark, warehous
     assert all(file.read_text() == "keep me" for file in theirs)
 
 
+def test_the_last_finished_save_counts_and_none_is_removed(spark, warehouse):
+    def write(folder: str) -> None:
+        Path(folder).mkdir(parents=True)
+
+    def stop_halfway(folder: str) -> None:
+        write(folder)
+        raise InterruptedError
+
+    saves = Saves(spark, warehouse.work_folder("weather/answers"))
+    assert saves.current() is None
+    *earlier, last = [saves.add(write) for _ in range(11)]
+    with pytest.raises(InterruptedError):
+        saves.add(stop_halfway)
+    assert saves.current() == last
+    unused = warehouse.superseded()
+    assert len(unused) == 11 and set(earlier) < set(unused) and last not in unused
+    assert saves.add(write) == saves.current() not in [*unused, last]
+    assert all(Path(folder).exists() for folder in [*unused, last])
+
+
 def test_registered_views_follow_a_rebuild(spark, warehouse):
     warehouse.replace("mart.customers", frame(spark, "customer_id string", [["a"], ["b"]]))
     assert warehouse.register("trial_") == ["trial_mart.customers"]

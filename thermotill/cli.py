@@ -172,6 +172,6 @@ def _parser() -> argparse.ArgumentParser:
         help="a CSV or Parquet table of your own, which the statement can read by this name",
     )
 
-    superseded = command("superseded", _superseded, "list the folders that no table uses any more")
+    superseded = command("superseded", _superseded, "list the folders that nothing uses any more")
     superseded.add_argument("warehouse")
     return parser

@@ -11,6 +11,7 @@ from thermotill.functions.quoting import identifier
 from thermotill.operators.conform import SchemaMismatch, null_missing_cells
 from thermotill.sources.csv_records import read_records
 from thermotill.storage.files import Files
+from thermotill.storage.saves import Saves
 
 
 def read_csv(
@@ -26,8 +27,9 @@ def read_csv(
     cells may hold line breaks to a single task. Here every file is split, and each cell goes by its
     own file's header. After renaming, all files must have the same set of columns; their order is
     the first file's. Empty and absent cells and `marks` become null; surplus cells are ignored.
+    Of an export that `write_csv` made, the latest files are read.
     """
-    records, headers = read_records(spark, path)
+    records, headers = read_records(spark, Saves(spark, path).current() or path)
     if not headers:
         raise FileNotFoundError(f"no CSV file with a header at {path}")
     layouts = {
@@ -51,15 +53,14 @@ def read_csv(
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     """Replace the export `name` in a folder by CSV files that each have the header.
 
-    Returns the export's path. Nulls and empty text are both written as empty cells.
+    Returns the new files' folder, which lies below `<folder>/<name>.csv`. Earlier exports stop
+    counting but are not removed. Nulls and empty text are both written as empty cells.
     """
     if not name.isidentifier():
         raise ValueError(f"an export is named by letters, digits and '_', not {name!r}")
     path = f"{folder.rstrip('/')}/{name}.csv"
     Files(frame.sparkSession).claim(path)
-    frame.write.csv(
-        path,
-        mode="overwrite",
+    writer = frame.write.options(
         header=True,
         escape='"',
         lineSep="\n",
@@ -67,4 +68,4 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> str:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return path
+    return Saves(frame.sparkSession, path).add(writer.csv)

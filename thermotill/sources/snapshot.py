@@ -12,32 +12,29 @@ from thermotill.operators.conform import stack
 from thermotill.sources import blocks
 from thermotill.sources.tables import SCHEMAS
 from thermotill.storage.files import Files, without_wildcards
-
-SLOTS = ("even", "odd")
+from thermotill.storage.saves import Saves
 
 
 class Snapshot:
     """A snapshot folder, or an existing JSON file that is only loaded.
 
-    A save is the fallback's only copy being replaced, so it must not touch that copy. Saves take
-    turns between two subfolders, and one counts only once its generation number is written.
+    A save is the fallback's only copy being replaced, so it must not touch that copy. Each goes
+    to a subfolder of its own, and counts only once it is finished.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark)
+        self._saves = Saves(spark, path)
 
     def exists(self) -> bool:
         return bool(self._files_by_form())
 
     def save(self, weather: DataFrame) -> None:
         """Replace the snapshot by these raw weather rows, one record per line."""
-        generation = self._generation() + 1
-        slot = self._slot(generation)
-        self._files.claim(slot)
-        weather.select(*WEATHER_LAYOUT).write.json(slot, mode="overwrite", ignoreNullFields=False)
-        self._files.write_marker(f"{slot}/_generation", f"{generation}\n")
+        records = weather.select(*WEATHER_LAYOUT)
+        self._saves.add(records.write.option("ignoreNullFields", False).json)
 
     def load(self) -> DataFrame:
         """The raw weather rows. A file holds one record per line, or one array of records."""
@@ -53,8 +50,8 @@ class Snapshot:
 
     def _files_by_form(self) -> dict[bool, list[str]]:
         """The current snapshot's paths, by whether they hold an array."""
-        if generation := self._generation():
-            return {False: [self._slot(generation)]}
+        if saved := self._saves.current():
+            return {False: [saved]}
         if not self._files.exists(self.path):
             return {}
         lines = blocks.read_lines(self.spark, self.path).where(r"line RLIKE r'\S'")
@@ -62,12 +59,3 @@ class Snapshot:
         files = lines.groupBy("file_path").agg(is_array)
         forms = files.groupBy("is_array").agg(F.collect_list("file_path")).collect()
         return {form: [without_wildcards(unquote(uri)) for uri in uris] for form, uris in forms}
-
-    def _slot(self, generation: int) -> str:
-        return f"{self.path}/_saves/{SLOTS[generation % len(SLOTS)]}"
-
-    def _generation(self) -> int:
-        """The number of completed saves."""
-        markers = [f"{self._slot(number)}/_generation" for number in range(len(SLOTS))]
-        contents = [self._files.text(path) for path in markers if self._files.exists(path)]
-        return max((int(content) for content in contents if content.endswith("\n")), default=0)

@@ -16,6 +16,7 @@ from thermotill.session import run_together
 from thermotill.storage import scratch
 from thermotill.storage.files import Files
 from thermotill.storage.manifest import Manifest
+from thermotill.storage.saves import Saves
 from thermotill.storage.table import Table
 
 TABLE_NAME = re.compile(r"([a-z][a-z0-9_]*)\.([a-z][a-z0-9_]*)")
@@ -86,9 +87,13 @@ class Warehouse:
         return stack(count.toDF("layer", "table_name", "n_rows") for count in counts or [no_tables])
 
     def superseded(self) -> list[str]:
-        """Folders that no table uses any more. They can go once the jobs that read them end."""
+        """Folders that nothing uses any more. They can go once the jobs that read them end."""
+        files, work = Files(self.spark), f"{self.root}/_work"
+        jobs = [f"{work}/{name}" for name in files.folders(work)]
+        places = jobs + [f"{job}/{name}" for job in jobs for name in files.folders(job)]
+        saves = (Saves(self.spark, place) for place in places)
         tables = (Table(self.spark, self.manifest, name) for name in self.manifest.entries())
-        return sorted(folder for table in tables for folder in table.superseded())
+        return sorted(folder for store in (*tables, *saves) for folder in store.superseded())
 
     def register(self, prefix: str = "", follow: bool = True) -> list[str]:
         """Make every table a catalog view, `prefix` + `layer.table`, for SQL and dashboard tools.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from thermotill.functions import quoting
 from thermotill.sources.tables import read_table
 from thermotill.sources.transport import HttpTransport, RecordedTransport, Transport
-from thermotill.storage.files import Files
+from thermotill.storage.saves import Saves
 from thermotill.weather import answers
 
 
@@ -88,7 +88,6 @@ def _url(endpoint: str, settings: dict[str, object], **columns: str) -> Column:
 
 
 def _land(answered: DataFrame, path: str) -> DataFrame:
-    Files(answered.sparkSession).claim(path)
-    writer = answered.write.option("partitionOverwriteMode", "static").partitionBy("run_date")
-    writer.parquet(path, mode="overwrite")
-    return answered.sparkSession.read.schema(answered.schema).parquet(path)
+    spark = answered.sparkSession
+    folder = Saves(spark, path).add(answered.write.partitionBy("run_date").parquet)
+    return spark.read.schema(answered.schema).parquet(folder)
