@@ -79,10 +79,11 @@ class Warehouse:
 
     def row_counts(self, layer: str | None = None) -> DataFrame:
         """One row per table: layer, table_name and n_rows, counted from Parquet footers."""
-        counts = [
-            self.read(name).selectExpr(*map(quoting.text, name.split(".")), "count(*)")
-            for name in self.names(layer)
-        ]
+        with self.together():
+            counts = [
+                self.read(name).selectExpr(*map(quoting.text, name.split(".")), "count(*)")
+                for name in self.names(layer)
+            ]
         no_tables = self.spark.range(0).selectExpr("''", "''", "id")
         return stack(count.toDF("layer", "table_name", "n_rows") for count in counts or [no_tables])
 

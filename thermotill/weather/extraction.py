@@ -66,27 +66,43 @@ class WeatherExtraction:
 
         A run's requests don't depend on earlier runs, so all are sent and counted in one go.
         """
+        fetched, runs = self._ask(warehouse, run_dates)
+        for run in runs:
+            if run.source == "live":
+                self._serve_live(warehouse, fetched, run)
+            elif run.source == "snapshot":
+                warehouse.replace(RAW_WEATHER, self.snapshot.load())
+            yield run
+
+    def load_latest(self, warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
+        """The raw weather table after these runs; it holds the snapshot if none was complete.
+
+        Every run after the last complete one serves that one's rows, so only they are written.
+        """
+        fetched, runs = self._ask(warehouse, run_dates)
+        if complete := [run for run in runs if run.source == "live"]:
+            return self._serve_live(warehouse, fetched, complete[-1])
+        return warehouse.replace(RAW_WEATHER, self.snapshot.load())
+
+    def _ask(self, warehouse: Warehouse, run_dates: Sequence[date]) -> tuple[DataFrame, list[Run]]:
         fetched = self.service.fetch(self.cities, run_dates, warehouse.work_folder("weather"))
         counted = fetched.groupBy("run_date", "outcome").count().collect()
         counts = {(run_date, outcome): n for run_date, outcome, n in counted}
+        runs = []
         for day in sorted(run_dates):
             run = Run(day, counts.get((day, "failed"), 0), counts.get((day, "malformed"), 0))
-            if run.source == "live":
-                days = answers.flatten(fetched.where(f"run_date = DATE'{day}'"))
-                self.snapshot.save(warehouse.replace(RAW_WEATHER, to_layout(days, WEATHER_LAYOUT)))
-            elif run.source == "snapshot":
+            if run.source == "snapshot":
                 log.warning("weather run %s: %d failed, serving the snapshot", day, run.n_failed)
-                warehouse.replace(RAW_WEATHER, self.snapshot.load())
-            else:
+            elif not run.source:
                 log.error("weather run %s: %d malformed, serving nothing", day, run.n_malformed)
-            yield run
-
-    def load_latest(self, warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
-        """The raw weather table after these runs; it holds the snapshot if none of them served."""
-        runs = list(self.replay(warehouse, run_dates))
-        if not any(run.source for run in runs):
-            warehouse.replace(RAW_WEATHER, self.snapshot.load())
-        return warehouse.read(RAW_WEATHER)
+            runs.append(run)
+        return fetched, runs
+
+    def _serve_live(self, warehouse: Warehouse, fetched: DataFrame, run: Run) -> DataFrame:
+        days = answers.flatten(fetched.where(f"run_date = DATE'{run.run_date}'"))
+        stored = warehouse.replace(RAW_WEATHER, to_layout(days, WEATHER_LAYOUT))
+        self.snapshot.save(stored)
+        return stored
 
 
 def warehouse_snapshot(warehouse: Warehouse) -> Snapshot:
