@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import html
+import json
 import re
 
 import pytest
@@ -9,7 +10,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import prose, supplied, with_clashing_columns
 from tests.samples import frame
 from thermotill.llm import queries
-from thermotill.llm.html_extraction import Template, extract_main_text, main_text
+from thermotill.llm.html_extraction import Template, deduce_templates, extract_main_text, main_text
 from thermotill.llm.markup import parse
 
 
@@ -39,6 +40,38 @@ def test_a_hosts_template_is_removed_where_the_markup_gives_no_hint(spark):
     assert_rows(extracted(spark, [*pages, pages[0]]), [*expected, expected[0]])
 
 
+def test_a_layout_on_a_twentieth_of_a_hosts_pages_has_its_template(spark):
+    articles = [[prose(1000 + 10 * n + k, 40) for k in range(1 + n % 4)] for n in range(240)]
+    htmls = [unmarked_page(n, texts) for n, texts in enumerate(articles[:12])]
+    htmls[0] += "<div class=nowhere-else></div>"
+    htmls += [f"<section><h1>Title {n}</h1><p>{'<p>'.join(articles[n])}" for n in range(12, 240)]
+    pages = [(n, f"https://example.org/{n}", page) for n, page in enumerate(htmls)]
+    expected = [(n, "\n\n".join([f"Title {n}", *texts])) for n, texts in enumerate(articles)]
+    assert_rows(extracted(spark, pages), expected)
+
+
+def test_a_template_does_not_grow_with_the_layouts_of_its_host(spark):
+    htmls = [f"<div class={'k' * (1 + n // 4)}><p>Always<p>Story {n}" for n in range(200)]
+    rows = [(n, "example.org", "example.org", page) for n, page in enumerate(htmls)]
+    pages = frame(spark, "page_id bigint, url string, host string, html string", rows)
+    templates = [json.loads(row.classes) for row in deduce_templates(pages, 4).collect()]
+    assert len(templates) == 50
+    assert all(0 < sum(map(len, each)) < len(parse(htmls[0]).tokens) for each in templates)
+
+
+def test_a_reprinted_article_with_an_element_of_its_own_is_no_template(spark):
+    articles = [[prose(1000 + n, 200)] for n in range(60)]
+    htmls = [unmarked_page(n, texts) for n, texts in enumerate(articles)]
+    texts = [f"Title {n}\n\n{text}" for n, (text,) in enumerate(articles)]
+    reprint = unmarked_page(60, ["A short story.<blockquote>A quote.</blockquote>"])
+    htmls += [f"{reprint}<div class=v>{n}</div>" for n in range(4)]
+    texts += ["Title 60\n\nA short story.\n\nA quote."] * 4
+    htmls += [unmarked_page(61, ["Untitled.<pre>Code.</pre>"]).replace("Title 61", "")] * 4
+    texts += ["Untitled.\n\nCode."] * 4
+    pages = [(n, f"https://example.org/{n}", page) for n, page in enumerate(htmls)]
+    assert_rows(extracted(spark, pages), list(enumerate(texts)))
+
+
 def test_copies_small_hosts_and_missing_values(spark):
     page = "<nav>Menu</nav><article><h1>Same</h1><p>Story</p><p>{}</p></article>"
     pages = [(n, "https://copies.example/", page.format("again")) for n in range(6)]

@@ -12,6 +12,7 @@ article by where they stand in the template, and by what the markup calls them.
 from __future__ import annotations
 
 import json
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from itertools import dropwhile
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from thermotill.llm import markup, tasks
 from thermotill.llm.markup import Block, Element, Page
@@ -28,7 +30,10 @@ from thermotill.llm.text import or_empty
 from thermotill.storage import scratch
 
 HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*+:)?//)?+(?:[^/?#@]*+@)?+([^/?#:\s]+)"
-OCCURRENCES = "host string, page long, token long, times long, first long, n_chars long"
+OCCURRENCES = (
+    "host string, page long, content long, layout long, token long, times long, first long, "
+    "n_chars long"
+)
 # An element with less than this share of the slot text around it is a teaser or a box.
 MIN_ARTICLE_SHARE = 0.2
 # A title and lead this close before the article's element belong to it.
@@ -71,11 +76,27 @@ class Template:
                 opened.pop()
         return {token for n in valid for token in self.classes[n]}
 
+    def without_article_of(self, page: Page) -> Template:
+        """Leave out a class that is this page's article, reprinted with an element of its own.
+
+        It has the title, where other pages have other titles, and outweighs the text that varies.
+        """
+        class_of = {token: n for n, members in enumerate(self.classes) for token in members}
+        n_chars, titled = Counter(), set()
+        for block in page.blocks:
+            if not block.element.is_furniture:
+                n = class_of.get(block.token)
+                n_chars[n] += block.n_unlinked
+                if block.element.tag == "h1" and n != class_of.get(block.element.token):
+                    titled.add(n)
+        reprints = {n for n in titled if n_chars[n] > n_chars[None]}
+        kept = [members for n, members in enumerate(self.classes) if n not in reprints]
+        return Template(kept, self.mean_chars)
+
 
 def extract_main_text(
     pages: DataFrame,
     min_pages: int = 4,
-    min_share: float = 0.1,
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
@@ -83,8 +104,8 @@ def extract_main_text(
     """One row per input row: page_id, url, and `text`, the article's blocks joined by empty lines.
 
     References are decoded, and white space within a block becomes one space. A class of tokens must
-    be on `min_pages` pages and on `min_share` of its host's, which also bounds the size of a
-    template to that of 1 / `min_share` average pages.
+    be on `min_pages` pages, however many its host has. A page is given only the classes that are on
+    it, so its template is no larger than the page itself.
 
     A page of a smaller host, or with a null or unreadable url, has no template, and is one slot
     that is judged by its own text. Null, empty and textless html give an empty text; long or broken
@@ -100,47 +121,62 @@ def extract_main_text(
         or_empty(html_column).alias("html"),
     )
     hosted = rows.where("host != ''")
-    # Stored, the templates have a known size: Spark broadcasts them, or else splits a hot host.
-    templates = scratch.materialize(deduce_templates(hosted, min_pages, min_share))
-    text = F.arrow_udf(_main_texts, "string")("html", "classes")
-    return rows.join(templates, "host", "left").select("page_id", "url", text.alias("text"))
+    # Stored, the templates have a known size: Spark broadcasts them, or else splits a hot layout.
+    templates = scratch.materialize(deduce_templates(hosted, min_pages))
+    laid_out = rows.withColumn("layout", F.arrow_udf(_layouts, "long")("html"))
+    text = F.arrow_udf(_main_texts, "string")("html", "classes").alias("text")
+    return laid_out.join(templates, ["host", "layout"], "left").select("page_id", "url", text)
 
 
-def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """From page_id, url, host and html, to each host's frequent equivalence `classes` as JSON.
+def deduce_templates(pages: DataFrame, min_pages: int) -> DataFrame:
+    """From page_id, url, host and html, to the equivalence `classes` of each host and `layout`.
 
     A vector of occurrences is as long as the host has pages. It is stood in for by two sums of
     hashes of its entries, which tasks can add up by themselves, so no host is ever gathered in one
     place.
+
+    Classes are counted over the whole host. A layout is a set of elements, and lists as JSON the
+    classes that those belong to, so a page with a layout of its own still has a template.
     """
-    keyed = pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html")
+    page, content = F.xxhash64("page_id", "url"), F.xxhash64("html")
+    keyed = pages.select("host", page.alias("page"), content.alias("content"), "html")
     vector = F.array(*(F.sum(F.hash(F.lit(seed), "page", "times")) for seed in (1, 2)))
-    tokens = (
+    # One pass counts each token for its host, under a null layout, and lists the layouts' elements.
+    scopes = F.expr("IF(n_chars IS NULL, array(NULL), array(NULL, layout))")
+    tokens = scratch.materialize(
         keyed.mapInArrow(_occurrences, OCCURRENCES)
-        .groupBy("host", "token")
+        .withColumn("layout", F.explode(scopes))
+        .groupBy("host", "layout", "token")
         .agg(
             vector.alias("vector"),
             F.count("*").alias("support"),
+            (F.min("content") < F.max("content")).alias("pages_differ"),
             F.sum("first").alias("place"),
             (F.sum("n_chars") / F.sum("times")).alias("mean_chars"),
         )
-        .where(F.col("support") >= min_pages)
-        .join(pages.groupBy("host").agg(F.count("*").alias("n_pages")), "host")
-        .where(F.col("support") >= min_share * F.col("n_pages"))
+        .where(F.isnotnull("layout") | (F.col("pages_differ") & (F.col("support") >= min_pages)))
     )
     # A class needs an element. Text alone is a passage that some articles happen to share.
     members = F.sort_array(F.collect_list(F.struct("place", "token", "mean_chars")))
-    classes = (
-        tokens.groupBy("host", "vector", "support")
-        .agg(members.alias("members"), F.count("mean_chars").alias("n_elements"))
-        .where("n_elements > 0")
+    element = F.min(F.when(F.isnotnull("mean_chars"), F.col("token")))
+    classes = scratch.materialize(
+        tokens.where("layout IS NULL")
+        .groupBy("host", "vector", "support")
+        .agg(members.alias("members"), element.alias("element"))
+        .where("element IS NOT NULL")
     )
+    # The tokens of a class are all on the same pages, so one of its elements stands for it.
+    layouts = tokens.where("layout IS NOT NULL").selectExpr("host", "layout", "token AS element")
     ranked = F.sort_array(F.collect_list(F.struct("support", F.size("members"), "members")), False)
-    return classes.groupBy("host").agg(F.to_json(ranked["members"]).alias("classes"))
+    return (
+        layouts.join(classes, ["host", "element"])
+        .groupBy("host", "layout")
+        .agg(F.to_json(ranked["members"]).alias("classes"))
+    )
 
 
 def main_text(page: Page, template: Template) -> str:
-    fixed = template.tokens_on(page)
+    fixed = template.without_article_of(page).tokens_on(page)
     blocks = [block for block in page.blocks if not block.element.is_furniture]
     fixed_chars: Counter[Element] = Counter()
     for block in blocks:
@@ -241,7 +277,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in tasks.slices(batch["html"]):
             pages, owners = batch[rows], []
-            columns = {"token": [], "times": [], "first": [], "n_chars": []}
+            columns = {"layout": [], "token": [], "times": [], "first": [], "n_chars": []}
             for number, html in enumerate(pages["html"].to_pylist()):
                 page = markup.parse(html)
                 times = Counter(page.tokens)
@@ -250,15 +286,26 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for element in page.elements:
                     n_chars[element.token] += element.n_chars
                 owners += [number] * len(times)
+                columns["layout"] += [_layout(page)] * len(times)
                 columns["token"] += times
                 columns["times"] += times.values()
                 columns["first"] += map(first.get, times)
                 columns["n_chars"] += map(n_chars.get, times)
-            keys = pages.select(["host", "page"]).take(pa.array(owners, pa.int64()))
+            keys = pages.select(["host", "page", "content"]).take(pa.array(owners, pa.int64()))
             numbers = [pa.array(values, pa.int64()) for values in columns.values()]
             yield pa.record_batch([*keys.columns, *numbers], [*keys.column_names, *columns])
 
 
+def _layout(page: Page) -> int:
+    """A hash of the page's distinct elements."""
+    tokens = sorted({element.token for element in page.elements})
+    return xxh64_intdigest(array("q", tokens).tobytes()) >> 1
+
+
+def _layouts(htmls: pa.Array) -> pa.Array:
+    return pa.array((_layout(markup.parse(html.as_py())) for html in htmls), pa.int64())
+
+
 def _main_texts(htmls: pa.Array, templates: pa.Array) -> pa.Array:
     texts = (
         main_text(markup.parse(html.as_py()), _template(classes.as_py() or "[]"))
