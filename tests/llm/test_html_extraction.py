@@ -108,6 +108,18 @@ def test_a_page_without_a_template(markup, text):
     assert main_text(parse(markup), Template([], {})) == text
 
 
+@pytest.mark.parametrize("holder", ["main", "div"])
+@pytest.mark.parametrize("n_leads", [3, 4, 40])
+def test_a_title_lead_and_close_in_boxes_of_their_own_are_kept(holder, n_leads):
+    lead, story = [f"Lead {n}." for n in range(n_leads)], [prose(n, 200) for n in range(3)]
+    page = f"""<div><p>Before</div><{holder}><h1>T</h1><div class=a><p>{"<p>".join(lead)}</div>
+        <div class=b><p>{"<p>".join(story)}</div>
+        <div class=c><p>The end.<ul><li>A point<li><a href=/>Home</a></ul></div>
+        </{holder}><div><p>After</div>"""
+    expected = ["T", *lead, *story, "The end.", "A point"]
+    assert main_text(parse(page), Template([], {})) == "\n\n".join(expected)
+
+
 def test_long_deep_and_hostile_pages_are_read_whole():
     blocks = [f"block {n}" for n in range(20_000)]
     deep = "<div>" * 20_000 + "".join(f"<p>{block}</span>" for block in blocks) + "<a " * 20_000

@@ -17,7 +17,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,8 +35,6 @@ OCCURRENCES = (
 )
 # An element with less than this share of the slot text around it is a teaser or a box.
 MIN_ARTICLE_SHARE = 0.2
-# A title and lead this close before the article's element belong to it.
-MAX_LEAD_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -204,11 +201,47 @@ def main_text(page: Page, template: Template) -> str:
         if block.element in inside and (article.tag == "article" or not _is_menu_item(block))
     ]
     if chosen and not any(block.element.tag == "h1" for block in chosen):
-        before = slots[: slots.index(chosen[0])][-MAX_LEAD_BLOCKS:]
-        chosen[:0] = filter(_is_prose, dropwhile(lambda block: block.element.tag != "h1", before))
+        lead, close = _lead_and_close(page, slots, article, inside)
+        chosen = [*lead, *chosen, *close]
     return "\n\n".join(block.text for block in chosen)
 
 
+def _lead_and_close(
+    page: Page, slots: list[Block], article: Element, inside: set[Element]
+) -> tuple[list[Block], list[Block]]:
+    """The text around an article, from the title before it to the end of what holds them both.
+
+    An `article` tag says itself where it ends. What follows in boxes within boxes is comments.
+    """
+    first = next(n for n, block in enumerate(slots) if block.element in inside)
+    title = next((n for n in reversed(range(first)) if slots[n].element.tag == "h1"), None)
+    if title is None:
+        return [], []
+    around_title = {slots[title].element}
+    around_title.update(up.parent for up in reversed(page.elements) if up in around_title)
+    holder = article
+    while holder not in around_title:
+        holder = holder.parent
+    n_boxes = {holder: 0}
+    for element in page.elements:
+        if element.parent in n_boxes:
+            is_box = element.tag in ("article", "div", "section")
+            n_boxes[element] = n_boxes[element.parent] + is_box
+
+    def is_text(block: Block) -> bool:
+        # Outside `main`, bare text in a box beside the article is an advert or a label.
+        is_label = block.element.tag in markup.CONTAINERS and holder.tag != "main"
+        return block.element in n_boxes and not is_label and not _is_menu_item(block)
+
+    after = [] if article.tag == "article" else filter(is_text, slots[first:])
+    close = [
+        block
+        for block in after
+        if block.element not in inside and n_boxes[block.element] <= n_boxes[article]
+    ]
+    return list(filter(is_text, slots[title:first])), close
+
+
 class _Outline:
     """Where a page's slots stand: under which elements there is a title, prose, or most text."""
 
