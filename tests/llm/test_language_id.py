@@ -46,7 +46,9 @@ def by_hand(text: str | None) -> tuple[str, float]:
         for word in regex.findall(r"\p{L}+", (example or "").lower()) if lang else []:
             for order in orders:
                 counts[order, lang].update(features(word, order))
-    rarest, gains = len(counts) / MAX_FEATURES, defaultdict(Counter)
+    shares = sorted(n / seen.total() for seen in counts.values() for n in seen.values())
+    too_rare = max(shares[:-MAX_FEATURES], default=0)
+    rarest, gains = min(share for share in shares if share > too_rare), defaultdict(Counter)
     for (order, lang), seen in counts.items():
         for feature, n in seen.items():
             if n / seen.total() >= rarest:
@@ -80,6 +82,21 @@ def test_the_model_stays_within_its_bound(spark, model):
     assert 0 < sum(len(known.gain) for known in small.by_order.values()) <= 150
 
 
+def test_features_are_dropped_only_when_the_model_is_full(spark):
+    rows = [(1, "ab " * 5000 + "xy", "aa"), (2, "xyx yxy " * 50, "bb")]
+    n_entries = sum(
+        len({feature for word in text.split() for feature in features(word, order)})
+        for _, text, _ in rows
+        for order in range(5)
+    )
+    docs = documents(spark, rows, ", lang string")
+    whole, pruned = (fit_language_model(docs, 4, room) for room in (n_entries, n_entries - 1))
+    sizes = [sum(len(known.gain) for known in each.by_order.values()) for each in (whole, pruned)]
+    assert sizes == [n_entries, n_entries - len(features("xy", 2))]
+    rare_word = identify_languages(documents(spark, [(1, "xy")]), whole)
+    assert_rows(rare_word.select("lang_pred"), [("aa",)])
+
+
 def test_only_identified_documents_are_kept_and_stay_as_they_are(spark, model):
     docs = documents(spark, [(1, prose(1, 9, LETTERS["cc"])), (2, None), (3, "42"), (4, "Привет")])
     assert_rows(keep_identified(docs, model), rows_of(docs.where("doc_id = 1")))

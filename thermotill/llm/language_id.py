@@ -38,6 +38,13 @@ class Frequencies:
     language: np.ndarray
     gain: np.ndarray
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is among the known ones, which are sorted as signed numbers, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        places = np.searchsorted(self.keys.view(np.int64), keys.view(np.int64))
+        return np.where(self.keys.take(places, mode="clip") == keys, places, -1)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -66,7 +73,7 @@ class LanguageModel:
         unscored = np.arange(len(words))
         for order, known in self.by_order.items():
             keys, owner = words.features(order, unscored)
-            found = pc.index_in(pa.array(keys), pa.array(known.keys)).fill_null(-1).to_numpy()
+            found = known.find(keys)
             owner, found = owner[found >= 0], found[found >= 0]
             n_found = np.bincount(owner, minlength=len(unscored))
             entries, feature = tasks.ranges(known.bounds[found], np.diff(known.bounds)[found])
@@ -84,11 +91,11 @@ def fit_language_model(
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
-    """Count the words and n-grams of every labelled text, and keep the frequent ones.
+    """Count the words and n-grams of every labelled text, and keep all that there is room for.
 
-    `max_features` bounds the model, which goes to the executors. It is shared out evenly over
-    languages and orders: with room for k features each, those with a frequency of at least 1/k
-    stay, and there cannot be more than k of them. Rarer words are scored by their n-grams.
+    `max_features` bounds the model, which goes to the executors. Only if more were counted do those
+    go that are rarest in their language, equally rare ones together. A word that went is scored by
+    its n-grams.
 
     Rows without a label or a letter teach nothing, and repeated rows count as often as they occur.
     With nothing to learn from, the model has no languages. Other columns are ignored.
@@ -107,11 +114,11 @@ def fit_language_model(
     sizes = totals.where(F.col("order") == WHOLE_WORD).collect()
     languages = tuple(row.lang for row in sorted(sizes, key=lambda row: (-row.total, row.lang)))
 
-    rarest = max(len(languages), 1) * len(orders) / max_features
-    frequency = F.col("n") / F.col("total")
+    frequency = F.col("frequency")
+    entries = counts.join(totals, ["lang", "order"]).withColumn("frequency", F.expr("n / total"))
+    rarest = _rarest_kept(entries, max_features)
     kept = (
-        counts.join(totals, ["lang", "order"])
-        .where(frequency >= rarest)
+        entries.where(frequency >= rarest)
         .select("lang", "order", "key", F.log(frequency / rarest * UNSEEN_PENALTY).alias("gain"))
         .toArrow()
     )
@@ -173,6 +180,17 @@ def _count(orders: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                     )
 
 
+def _rarest_kept(entries: DataFrame, max_features: int) -> float:
+    """The lowest frequency that at most `max_features` entries reach.
+
+    Counts that add up to t take under sqrt(2t) distinct values, so the histogram stays small.
+    """
+    histogram = entries.groupBy("frequency").count().toArrow()
+    falling = histogram.sort_by([("frequency", "descending")])
+    fits = np.cumsum(falling["count"].to_numpy()) <= max_features
+    return float(falling["frequency"].to_numpy()[fits].min(initial=np.inf))
+
+
 def _frequencies(kept: pa.Table, order: int, languages: tuple[str, ...]) -> Frequencies:
     entries = kept.filter(pc.equal(kept["order"], order)).sort_by("key")
     keys, n_entries = np.unique(entries["key"].to_numpy(), return_counts=True)
