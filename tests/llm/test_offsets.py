@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import processors
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers, processors
 
 from tests.llm.corpus import ODD_TEXTS
 from thermotill.llm.chat import ChatTemplate
@@ -52,6 +52,13 @@ def test_ids_offsets_and_decoded_texts_are_the_tokenizers_own(coders, texts):
         n_chars += len(text or "")
 
 
+def test_a_token_across_two_particular_words_stays_whole():
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, " ": 1, "in": 2, "New York": 3}, "?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"New York|[A-Za-z]+|[\s\S]"), "isolated")
+    ids, spans, _ = OffsetEncoder(tokenizer).encode(pa.array(["in New York"]))
+    assert (ids.tolist(), spans.tolist()) == ([2, 1, 3], [[0, 2], [2, 3], [3, 11]])
+
+
 def test_every_single_id_decodes_as_the_tokenizer_has_it(coders):
     tokenizer, _, decoder = coders
     ids = np.arange(tokenizer.get_vocab_size(), dtype=ID)

@@ -1,7 +1,8 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library.
 
 Most of a corpus is the same words over and over. Texts are therefore cut where no token can span
-the cut, each distinct fragment is encoded once, and the ids are put together again.
+the cut, each distinct fragment is encoded once, and the ids are put together again. Texts whose
+offsets are wanted too are encoded uncut.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from tokenizers import Tokenizer, decoders
 from thermotill.llm import tasks
 
 ID = np.dtype("<u4")
-PLACED_ID = np.dtype([("id", ID), ("span", np.uint32, 2)])
 
 REMEMBERED_BYTES = 24 * 1024 * 1024
 FRAGMENTS_PER_CALL = 2048
@@ -133,43 +133,25 @@ class Encoder(_FragmentEncoder):
         return tasks.pack(ids.values.to_numpy(), ids.offsets.to_numpy())
 
 
-class OffsetEncoder(_FragmentEncoder):
+class OffsetEncoder:
     """Gives the ids and the offsets of `Tokenizer.encode(text, add_special_tokens=False)`."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__(tokenizer)
-        # Some tokenizers trim the offsets of a text's first token unlike those of the others.
-        data, bounds = tasks.unpack(pa.array([PROBE]), np.uint8)
-        _, spans, _ = self._placed(data, self._cuts(data, bounds))
-        offsets = tokenizer.encode(PROBE, add_special_tokens=False).offsets
-        self._cuts_texts &= list(map(tuple, spans.tolist())) == offsets
+        self._tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts, the span of each id, and the bounds of each text's ids.
 
         Spans count code points through the texts laid end to end. Null is empty.
         """
-        data, bounds = tasks.unpack(texts.fill_null(""), np.uint8)
-        cuts = self._cuts(data, bounds)
-        ids, spans, id_bounds = self._placed(data, cuts)
-        return ids, spans, id_bounds[np.searchsorted(cuts, bounds)]
-
-    def _placed(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
-        tokens, id_bounds = tasks.unpack(self._encoded(data, cuts), PLACED_ID)
-        continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
-        starts = cuts[:-1] - np.searchsorted(continuation_bytes, cuts[:-1])
-        spans = tokens["span"] + np.repeat(starts, np.diff(id_bounds))[:, None]
-        return tokens["id"].copy(), spans, id_bounds
-
-    def _tokenize(self, fragments: pa.Array) -> pa.Array:
-        texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        whole = texts.fill_null("").to_pylist()
+        encodings = self._tokenizer.encode_batch(whole, add_special_tokens=False)
         bounds = tasks.bounds_of(list(map(len, encodings)))
-        spans = chain.from_iterable(encoding.offsets for encoding in encodings)
-        tokens = np.empty(bounds[-1], PLACED_ID)
-        tokens["id"] = np.fromiter(chain.from_iterable(each.ids for each in encodings), ID)
-        tokens["span"] = np.fromiter(chain.from_iterable(spans), np.uint32).reshape(-1, 2)
-        return tasks.pack(tokens, bounds)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), ID)
+        offsets = chain.from_iterable(each.offsets for each in encodings)
+        spans = np.fromiter(chain.from_iterable(offsets), np.int64).reshape(-1, 2)
+        starts = tasks.bounds_of(list(map(len, whole)))[:-1]
+        return ids, spans + np.repeat(starts, np.diff(bounds))[:, None], bounds
 
 
 class Decoder:
