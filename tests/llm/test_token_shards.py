@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import zlib
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,16 @@ def test_rules_nest_and_symbols_widen_as_needed():
     assert len(wide.sequence) < len(ids) / 10 and (wide.decode(0, len(ids)) == ids).all()
 
 
+def test_a_repeated_passage_that_is_little_of_a_shard_is_folded_whole():
+    rng, passage = np.random.default_rng(0), np.arange(5000, 5500)
+    parts = [part for _ in range(6) for part in (rng.integers(5000, size=20_000), passage)]
+    ids = np.concatenate(parts).astype(ID)
+    grammar = repair.compress(ids)
+    assert grammar.rule_lengths.max() == len(passage)
+    assert max(Counter(pairwise(grammar.sequence.tolist())).values()) < repair.MIN_COUNT
+    assert (grammar.decode(0, len(ids)) == ids).all()
+
+
 def test_odd_documents_come_back_in_order_from_many_shards(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     vocabulary, store = vocabulary_path(queries.WORD_VOCABULARY), str(tmp_path / "store")

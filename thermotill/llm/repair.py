@@ -20,8 +20,6 @@ from thermotill.llm.tokenizing import ID
 MIN_COUNT = 5
 # Each pass admits pairs this many times rarer than the pass before.
 BAND = 8
-# Once all pairs are admitted, a pass that saves less than this share is the last.
-MIN_SAVING = 0.03
 
 
 @dataclass(frozen=True)
@@ -80,42 +78,54 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
+    """Replace pairs until none occurs `MIN_COUNT` times."""
     occurs = np.bincount(ids) > 0
     alphabet = np.flatnonzero(occurs)
     sequence = (np.cumsum(occurs) - 1).astype(np.uint32)[ids]
     lengths = np.ones(len(alphabet), np.int64)
     rules = np.empty((0, 2), np.int64)
     least = len(sequence)
-    while len(sequence) > MIN_COUNT:
+    stays = np.ones(len(sequence), bool)
+    # Where the two symbols stand of each pair that is still looked at.
+    left, right = np.arange(len(sequence) - 1), np.arange(1, len(sequence))
+    while len(left) >= MIN_COUNT:
         n_symbols = len(lengths)
         wide = np.uint32 if n_symbols <= 2**16 else np.uint64
-        pairs = sequence[:-1] * wide(n_symbols) + sequence[1:]
+        pairs = sequence[left] * wide(n_symbols) + sequence[right]
         distinct, counts = np.unique(pairs, return_counts=True)
         least = max(MIN_COUNT, min(least, counts.max()) // BAND)
         frequent = np.flatnonzero(counts >= least)
         # Ties are shuffled, or in a rising run of pairs all but the first would lose.
         np.random.default_rng(0).shuffle(frequent)
         ranked = distinct[frequent[np.argsort(-counts[frequent], kind="stable")]]
-        places, rule_at, chosen = _disjoint_occurrences(pairs, ranked)
+        rank = pc.index_in(pa.array(pairs), pa.array(ranked)).fill_null(len(ranked)).to_numpy()
+        places, rule_at, chosen = _disjoint_occurrences(rank, ranked)
 
         new_rules = np.column_stack(np.divmod(chosen.astype(np.int64), n_symbols))
         rules = np.concatenate([rules, new_rules])
         lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1)])
-        sequence[places] = n_symbols + rule_at
-        sequence = np.delete(sequence, places + 1)
-        if least == MIN_COUNT and len(places) < MIN_SAVING * len(sequence):
-            break
-    return Grammar(alphabet, rules, lengths[len(alphabet) :], sequence)
-
-
-def _disjoint_occurrences(pairs: np.ndarray, ranked: np.ndarray) -> tuple[np.ndarray, ...]:
+        sequence[left[places]] = n_symbols + rule_at
+        stays[right[places]] = False
+        followed = places[places + 1 < len(left)]
+        left[followed + 1] = left[followed]
+
+        # A pair that is too rare stays so, whatever its symbols become part of. Of a run of such
+        # pairs only the first is still needed, to keep the frequent ones around it apart.
+        is_open = (rank < len(ranked)) | (least > MIN_COUNT)
+        is_open[1:] = is_open[1:] | is_open[:-1]
+        is_open[places] = False
+        still_open = np.flatnonzero(is_open)
+        left, right = left[still_open], right[still_open]
+    return Grammar(alphabet, rules, lengths[len(alphabet) :], sequence[stays])
+
+
+def _disjoint_occurrences(rank: np.ndarray, ranked: np.ndarray) -> tuple[np.ndarray, ...]:
     """Where to replace a pair, by which of the chosen pairs, and those pairs.
 
     Of two occurrences that overlap, the more frequent pair wins, and in a run of one symbol every
     other position does. A pair that is left with a single occurrence gets no rule.
     """
-    rank = pc.index_in(pa.array(pairs), pa.array(ranked)).fill_null(len(ranked)).to_numpy()
-    order = np.full(len(pairs) + 2, 2 * len(ranked), np.int32)
+    order = np.full(len(rank) + 2, 2 * len(ranked), np.int32)
     order[1:-1] = 2 * rank
     order[::2] += 1
     wins = (rank < len(ranked)) & (order[1:-1] < order[:-2]) & (order[1:-1] < order[2:])
