@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied
 from thermotill.llm import queries
-from thermotill.llm.packing import Packing, best_fit_decreasing, pack_pieces, pack_sequences
+from thermotill.llm.packing import (
+    SEQUENCES_PER_TASK,
+    Packing,
+    best_fit_decreasing,
+    pack_pieces,
+    pack_sequences,
+)
 from thermotill.llm.tokenizing import ID, load_tokenizer, vocabulary_path
 
 
@@ -66,6 +72,17 @@ def test_only_a_power_of_two_goes_unpadded(spark):
     assert pack_pieces(documents(spark, []), packing).isEmpty()
 
 
+def test_a_few_long_documents_stay_spread_and_short_ones_are_merged(spark):
+    packing = Packing(vocabulary_path(queries.BYTE_VOCABULARY), 1)
+    for n_words, n_tasks in [(300_000, 4), (10, 1)]:
+        text = f"repeat(' the', {n_words}) AS text"
+        docs = spark.range(4, numPartitions=4).selectExpr("id AS doc_id", text)
+        found = pack_pieces(docs, packing).selectExpr(
+            f"count(DISTINCT sequence_id DIV {SEQUENCES_PER_TASK})", "sum(length)"
+        )
+        assert_rows(found, [(n_tasks, 4 * (n_words + 1))])
+
+
 def test_supplied_documents_are_packed_with_little_padding(spark, medium):
     pieces = rows_of(queries.packed_pieces(spark, medium))
     by_hand = pieces_by_hand(supplied(medium, "documents", "doc_id", "text"), 2048)

@@ -26,8 +26,9 @@ PIECES = (
 )
 SEQUENCES = "sequence_id long, n_tokens long, piece_lengths array<long>, ids binary"
 
-# Partitions with fewer documents than this on average are merged, so that pools have a choice.
+# Partitions that on average fall short of both are merged, so that pools have a choice.
 MIN_DOCUMENTS_PER_TASK = 1000
+MIN_BYTES_PER_TASK = 1024 * 1024
 SEQUENCES_PER_TASK = 2**32
 SEQUENCES_PER_BATCH = 512
 
@@ -131,9 +132,12 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 def _prepared(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The rows in an order of their own, so that a task that is run again packs them alike."""
     tasks.ship_library(docs.sparkSession)
+    rows = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")
+    )
+    n_rows, n_bytes = rows.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first()
     return (
-        docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-        .coalesce(max(1, docs.count() // MIN_DOCUMENTS_PER_TASK))
+        rows.coalesce(max(1, n_rows // MIN_DOCUMENTS_PER_TASK, n_bytes // MIN_BYTES_PER_TASK))
         .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
         .withColumn("task", F.spark_partition_id())
     )
