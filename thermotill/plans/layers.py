@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.fields import FEED_LAYOUTS
 from thermotill.plans import marts, staging
-from thermotill.session import run_together
+from thermotill.session import run_together, size_tasks
 from thermotill.sources.tables import read_table
 from thermotill.storage import scratch
 from thermotill.storage.files import Files
@@ -27,6 +27,7 @@ class Layers:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        size_tasks(spark)
         self.spark = spark
         self.folder = folder
         is_built = Files(spark).exists(f"{folder}/staging")
@@ -56,7 +57,7 @@ class Layers:
         return self._stored_or("staging.sales", lambda: staging.stage_sales(self.raw_sales))
 
     def sales_of(self, *fields: str) -> DataFrame:
-        """Staged sales with at least these fields. Naming them makes staging a third cheaper."""
+        """Staged sales with at least these fields. Naming them makes staging cheaper."""
         return self._stored_or("staging.sales", lambda: staging.stage_sales(self.raw_sales, fields))
 
     def mart_or_sales(self, mart: str, *fields: str) -> DataFrame:
