@@ -10,6 +10,7 @@ from tests import samples
 from tests.compare import assert_rows, rows_of
 from tests.samples import frame, sale
 from tests.test_scale import event_log, rows_moved
+from thermotill.catalog import entry_points
 from thermotill.operators import screening
 from thermotill.operators.conform import distinct_rows
 from thermotill.plans import build
@@ -77,3 +78,15 @@ def test_task_sizes_are_filled_in_but_never_overruled(spark, wide):
     session.conf.unset(left_open)
     Layers(session, wide)
     assert [session.conf.get(key) for key in TASK_SIZES] == ["1g", TASK_SIZES[left_open]]
+
+
+JOBS = [
+    "export_dirty_history",
+]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_shuffles_only_a_few_whole_sales(spark, wide, tmp_path, name):
+    with event_log(spark, tmp_path) as events:
+        entry_points()[name](spark, wide).write.format("noop").mode("overwrite").save()
+    assert 0 < bytes_shuffled(events) < NOTE_BYTES / 4

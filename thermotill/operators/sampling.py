@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from thermotill.functions.picks import row_hash
 from thermotill.operators.joins import join_matching_nulls
 from thermotill.operators.ranking import top_rows_per_group
+from thermotill.operators.screening import split_repeats
 from thermotill.storage import scratch
 
 COPIES_PER_TASK = 100_000
@@ -46,13 +47,11 @@ def number_copies(frame: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> D
 def pick_rows(frame: DataFrame, n: int, seed: int) -> DataFrame:
     """A few rows, drawn with equal chance and without replacement; all if there are fewer.
 
-    The draw is made on hashes alone, and a second scan then fetches the n rows.
+    Each task keeps only its n smallest draws, and the result is materialized.
     """
-    identified = frame.withColumn("_identity", _identity(frame.columns, seed))
-    drawn = number_copies(identified.select("_identity")).withColumn("_draw", F.expr(_DRAW))
-    picked = scratch.materialize(drawn.orderBy("_draw").limit(n).select("_identity"))
-    rows = identified.join(picked, "_identity", "left_semi").distinct()
-    return rows.join(picked, "_identity").drop("_identity")
+    drawn = _ready_to_draw(frame, seed).withColumn("_draw", F.expr(_DRAW))
+    picked = drawn.orderBy("_draw").limit(n)
+    return scratch.materialize(picked.drop("_identity", "copy_no", "_draw"))
 
 
 def mark_sample(
@@ -62,19 +61,16 @@ def mark_sample(
 
     The sample may be of any size. `coin` is a further fair boolean draw for each row.
     """
-    identity = _identity(frame.columns, seed).alias("_identity")
-    draws = number_copies(frame.where(eligible).select(identity)).selectExpr(f"{_DRAW} AS draw")
-    cut = _last_draw_of_sample(scratch.checkpoint(draws), size_of)
+    numbered = _ready_to_draw(frame, seed)
+    draws = numbered.where(eligible).selectExpr(f"{_DRAW} AS draw")
+    with scratch.held(frame.sparkSession, draws) as stored:
+        cut = _last_draw_of_sample(stored, size_of)
     is_chosen = "false"
     if cut:
         last = f"named_struct('high', {cut[0]}L, 'low', {cut[1]}L)"
         is_chosen = f"({eligible}) IS TRUE AND {_DRAW} <= {last}"
-    return (
-        number_copies(frame)
-        .select("*", identity)
-        .withColumns({"is_chosen": F.expr(is_chosen), "coin": F.expr(f"{_DRAW}.low % 2 = 0")})
-        .drop("_identity", "copy_no")
-    )
+    marks = {"is_chosen": F.expr(is_chosen), "coin": F.expr(f"{_DRAW}.low % 2 = 0")}
+    return numbered.withColumns(marks).drop("_identity", "copy_no")
 
 
 def mark_one(frame: DataFrame, seed: int, eligible: Column) -> DataFrame:
@@ -107,6 +103,13 @@ def sample_per_group(
     return top_rows_per_group(finalists, group, order, n, "_place").drop("_draw", "_place")
 
 
+def _ready_to_draw(frame: DataFrame, seed: int) -> DataFrame:
+    """The rows with `copy_no` and `_identity`. Only those that may have copies are shuffled."""
+    single, rest = split_repeats(frame)
+    numbered = single.selectExpr("*", "1L AS copy_no").unionByName(number_copies(rest))
+    return numbered.withColumn("_identity", _identity(frame.columns, seed))
+
+
 def _identity(columns: Sequence[str], seed: int) -> Column:
     first, second = row_hash(columns, seed), row_hash(columns, ~seed)
     return F.struct(first.alias("first"), second.alias("second"))

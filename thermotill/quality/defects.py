@@ -83,7 +83,7 @@ def plant_outlier(raw: DataFrame, units: int = 500, seed: int = DEFAULT_SEED) ->
 
 def plant_all(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """All four kinds of defect, one after the other, without the columns that would reveal them."""
-    planters = (mix_date_formats, blank_demographics, append_copies, plant_outlier)
-    for step, plant in enumerate(planters):
+    for step, plant in enumerate((mix_date_formats, blank_demographics)):
         raw = scratch.materialize(plant(raw, seed=seed + step).select(*raw.columns))
-    return raw
+    # These two change just a few rows, which is not worth another copy of the table.
+    return plant_outlier(append_copies(raw, seed=seed + 2), seed=seed + 3).select(*raw.columns)
