@@ -82,6 +82,7 @@ def test_task_sizes_are_filled_in_but_never_overruled(spark, wide):
 
 JOBS = [
     "export_dirty_history",
+    "merge_warehouse",
 ]
 
 

@@ -56,9 +56,12 @@ class MergedMart:
     def totals(self) -> Table:
         return self.table.companion("totals", self.table.sorted_by)
 
-    def start(self, sales: DataFrame) -> None:
-        """Build the mart from these sales alone, ready for merges."""
-        totals = scratch.materialize(self.summarize(sales))
+    def start(self, *sales: DataFrame) -> None:
+        """Build the mart from these sales alone, ready for merges.
+
+        They may come in parts, as long as the sales of one visit all lie in the same part.
+        """
+        totals = scratch.materialize(stack(map(self.summarize, sales)))
         with self.table.manifest.together():
             self.table.replace(self.finish(totals))
             self.totals.replace(totals)

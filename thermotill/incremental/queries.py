@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.incremental import marts, sales, weather
-from thermotill.incremental.warehouse import merge_load, merge_report
+from thermotill.incremental.warehouse import merge_load, merge_report, start_marts
 from thermotill.ingest.aliases import read_aliases
 from thermotill.plans import build, staging
 from thermotill.plans.layers import Layers
@@ -26,7 +26,7 @@ def merge_warehouse(
     history, recent = staging.raw_sales({"history": layers.feed("history")}), layers.feed("recent")
     with warehouse.together():
         warehouse.replace("raw.sales_recent", recent.limit(0))
-        build.transform(warehouse, history, layers.raw_weather)
+        build.transform(warehouse, history, layers.raw_weather, start_marts)
     before = {name: warehouse.read(name) for name in build.SALES_BEHIND}
     return merge_report(warehouse, before, merge_load(warehouse, recent))
 

@@ -38,6 +38,21 @@ def merged_marts(warehouse: Warehouse) -> dict[str, marts.MergedMart]:
     }
 
 
+def start_marts(warehouse: Warehouse, sales: DataFrame, weather: DataFrame) -> None:
+    """A `build.MartWriter` for a warehouse that will be merged into.
+
+    It keeps the marts' running totals, so that the first merge need not add up all sales again.
+    """
+    days, customers = build.gathered_sales(sales)
+    with warehouse.together():
+        run_together(
+            warehouse.spark,
+            lambda: marts.store_daily(warehouse, weather).start(*days),
+            lambda: marts.flavor_band(warehouse, weather).start(*days),
+            lambda: marts.customers(warehouse).start(*customers),
+        )
+
+
 def merge_load(warehouse: Warehouse, rows: DataFrame, feed: str = "recent") -> DataFrame:
     """Merge rows of a feed, under its own column names, and return those that were new, staged.
 

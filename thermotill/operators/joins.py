@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotill.functions import quoting
+from thermotill.operators.screening import may_match
 
 
 def join_matching_nulls(
@@ -42,10 +43,12 @@ def align_to_labels(
 def with_keys_of(stored: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key a load has. Pass the load materialized.
 
-    The load's days, which the calendar bounds, become a filter that reaches the scan.
+    The load's days, which the calendar bounds, become a filter that reaches the scan. Most other
+    rows without a match are dropped before the join's shuffle.
     """
     for day in (name for name, kind in load.select(*key).dtypes if kind == "date"):
         days = [value for (value,) in load.select(day).distinct().collect()]
         is_dated = F.col(day).isin(list(filter(None, days)))
         stored = stored.where(is_dated | F.isnull(day) if None in days else is_dated)
-    return join_matching_nulls(stored, load.select(*key).distinct(), key, "left_semi")
+    candidates = may_match(stored, load, key)
+    return join_matching_nulls(candidates, load.select(*key).distinct(), key, "left_semi")
