@@ -83,6 +83,7 @@ def test_task_sizes_are_filled_in_but_never_overruled(spark, wide):
 JOBS = [
     "export_dirty_history",
     "merge_warehouse",
+    "validate_warehouse",
 ]
 
 
