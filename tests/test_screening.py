@@ -84,6 +84,7 @@ JOBS = [
     "export_dirty_history",
     "merge_warehouse",
     "validate_warehouse",
+    "inject_duplicates",
 ]
 
 

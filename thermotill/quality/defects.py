@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotill.functions import cells, money
+from thermotill.functions.picks import row_hash
 from thermotill.operators import sampling
 from thermotill.operators.conform import stack
+from thermotill.operators.screening import split_by_hash
 from thermotill.storage import scratch
 
 DEFAULT_SEED = 42
@@ -51,11 +53,18 @@ def append_copies(raw: DataFrame, n_copies: int = 10, seed: int = DEFAULT_SEED)
 
 
 def compare_copies(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row of either table, with how often it occurs before and after."""
+    """Each distinct row of either table, with how often it occurs before and after.
+
+    A row whose 128-bit hash occurs exactly once in each table is the same row in both. Only the
+    others are shuffled whole.
+    """
     both = stack([before.selectExpr("*", "true AS _old"), after.selectExpr("*", "false AS _old")])
-    return both.groupBy(*before.columns).agg(
-        F.expr("count_if(_old) AS n_before"), F.expr("count_if(NOT _old) AS n_after")
-    )
+    counts = F.expr("count_if(_old) AS n_before"), F.expr("count_if(NOT _old) AS n_after")
+    first, second = (row_hash(before.columns, seed) for seed in (0, 1))
+    hashes = both.groupBy(first.alias("hash"), second.alias("second")).agg(*counts)
+    once, rest = split_by_hash(both, first, hashes.where("n_before != 1 OR n_after != 1"))
+    unchanged = once.where("_old").selectExpr("* EXCEPT (_old)", "1L AS n_before", "1L AS n_after")
+    return unchanged.unionByName(rest.groupBy(*before.columns).agg(*counts))
 
 
 def plant_outlier(raw: DataFrame, units: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
