@@ -16,6 +16,8 @@ from thermotill.operators.conform import distinct_rows
 from thermotill.plans import build
 from thermotill.plans.layers import Layers
 from thermotill.session import TASK_SIZES
+from thermotill.sources.csv_feeds import write_csv
+from thermotill.storage.files import Files
 
 N_SALES, NOTE_LENGTH = 1000, 4000
 NOTE_BYTES = N_SALES * NOTE_LENGTH
@@ -93,3 +95,11 @@ def test_a_job_shuffles_only_a_few_whole_sales(spark, wide, tmp_path, name):
     with event_log(spark, tmp_path) as events:
         entry_points()[name](spark, wide).write.format("noop").mode("overwrite").save()
     assert 0 < bytes_shuffled(events) < NOTE_BYTES / 4
+
+
+def test_a_gzipped_feed_is_smaller_and_loads_the_same_rows(spark, awkward, warehouse, tmp_path):
+    history, folder = Layers(spark, awkward).feed("history"), str(tmp_path)
+    plain, zipped = (write_csv(history, folder, codec, codec) for codec in ("none", "gzip"))
+    assert Files(spark).size(zipped) < Files(spark).size(plain) / 2
+    expected = rows_of(build.load_sales(warehouse, {"history": plain}))
+    assert_rows(build.load_sales(warehouse, {"history": zipped}), expected)

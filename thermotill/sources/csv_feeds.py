@@ -50,11 +50,12 @@ def read_csv(
     return null_missing_cells(records.selectExpr(*map(cell, columns)), marks=marks)
 
 
-def write_csv(frame: DataFrame, folder: str, name: str) -> str:
+def write_csv(frame: DataFrame, folder: str, name: str, compression: str = "none") -> str:
     """Replace the export `name` in a folder by CSV files that each have the header.
 
     Returns the new files' folder, which lies below `<folder>/<name>.csv`. Earlier exports stop
-    counting but are not removed. Nulls and empty text are both written as empty cells.
+    counting but are not removed. Nulls and empty text are both written as empty cells. With a
+    `compression`, such as 'gzip', each task's file is later read by a single task too.
     """
     if not name.isidentifier():
         raise ValueError(f"an export is named by letters, digits and '_', not {name!r}")
@@ -62,6 +63,7 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     Files(frame.sparkSession).claim(path)
     writer = frame.write.options(
         header=True,
+        compression=compression,
         escape='"',
         lineSep="\n",
         emptyValue="",
