@@ -103,3 +103,12 @@ def test_a_gzipped_feed_is_smaller_and_loads_the_same_rows(spark, awkward, wareh
     assert Files(spark).size(zipped) < Files(spark).size(plain) / 2
     expected = rows_of(build.load_sales(warehouse, {"history": plain}))
     assert_rows(build.load_sales(warehouse, {"history": zipped}), expected)
+
+
+def test_the_unified_build_shuffles_only_a_few_whole_sales(spark, wide, warehouse, tmp_path):
+    layers, folder = Layers(spark, wide), str(tmp_path)
+    paths = {feed: write_csv(layers.feed(feed), folder, feed) for feed in ("history", "recent")}
+    with event_log(spark, tmp_path) as events:
+        build.build_unified(warehouse, paths, layers.raw_weather)
+    assert warehouse.read("staging.sales").count() == N_SALES
+    assert bytes_shuffled(events) < NOTE_BYTES / 4
