@@ -88,6 +88,7 @@ JOBS = [
     "validate_warehouse",
     "inject_duplicates",
     "transform_warehouse",
+    "predict_customer_return",
 ]
 
 

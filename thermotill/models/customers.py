@@ -34,8 +34,11 @@ def return_probabilities(sales: DataFrame, cut_off: date, horizon_days: int = 14
     """
     rehearsal = cut_off - timedelta(days=horizon_days)
     visits = sales.dropna(subset=["customer_id", "sale_date"]).groupBy("customer_id", "sale_date")
+    # A customer has one visit a day at most. Brought together first, they fill one task's groups
+    # with its own customers instead of nearly all of them.
     histories = scratch.checkpoint(
         visits.count()
+        .repartition("customer_id")
         .selectExpr("*", f"explode(array(DATE'{rehearsal}', DATE'{cut_off}')) AS as_of")
         .selectExpr("*", "datediff(as_of, sale_date) AS days_ago")
         .groupBy("customer_id", "as_of")
