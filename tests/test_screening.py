@@ -89,6 +89,7 @@ JOBS = [
     "inject_duplicates",
     "transform_warehouse",
     "predict_customer_return",
+    "inject_blanks",
 ]
 
 
