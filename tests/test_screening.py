@@ -90,6 +90,7 @@ JOBS = [
     "transform_warehouse",
     "predict_customer_return",
     "inject_blanks",
+    "append_new_sales",
 ]
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotill.fields import FIELDS
-from thermotill.functions.picks import row_hash
 from thermotill.ingest.aliases import Aliases, read_by_alias
+from thermotill.operators.conform import distinct_rows
 from thermotill.operators.joins import join_matching_nulls
+from thermotill.operators.screening import may_match
 from thermotill.sources import landing
 from thermotill.storage import scratch
 from thermotill.storage.table import Table
@@ -25,21 +26,18 @@ VERSION = "struct(landed_at, file_id)"
 def unseen_rows(arriving: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct raw sales of `arriving` that `stored` doesn't have, materialized.
 
-    Stored rows are first narrowed to those whose hash the load has. Spark can broadcast those
-    hashes for a far larger load than the rows themselves, and the table is then only scanned.
+    The table is only scanned. Just those of its rows that the load may have are shuffled.
     """
-    load = scratch.materialize(arriving.select(*FIELDS, row_hash(FIELDS).alias("hash")).distinct())
-    hashed = stored.select(*FIELDS, row_hash(FIELDS).alias("hash"))
-    candidates = hashed.join(load.select("hash"), "hash", "left_semi").drop("hash").distinct()
-    new = join_matching_nulls(load.drop("hash"), candidates, FIELDS, "left_anti")
-    return scratch.materialize(new)
+    load = scratch.materialize(distinct_rows(arriving.select(*FIELDS), FIELDS))
+    candidates = may_match(stored.select(*FIELDS), load, FIELDS).distinct()
+    return scratch.materialize(join_matching_nulls(load, candidates, FIELDS, "left_anti"))
 
 
 def append_new(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Add the distinct rows that `raw.distinct_sales` doesn't have yet, and return them."""
     table = warehouse.table(DISTINCT_SALES)
     if not table.exists():
-        return table.replace(raw.select(*FIELDS).distinct())
+        return table.replace(distinct_rows(raw.select(*FIELDS), FIELDS))
     added = unseen_rows(raw, table.read())
     table.append(added)
     return added
