@@ -91,6 +91,7 @@ JOBS = [
     "predict_customer_return",
     "inject_blanks",
     "append_new_sales",
+    "inject_date_formats",
 ]
 
 
