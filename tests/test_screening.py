@@ -92,6 +92,7 @@ JOBS = [
     "inject_blanks",
     "append_new_sales",
     "inject_date_formats",
+    "surviving_duplicates",
 ]
 
 

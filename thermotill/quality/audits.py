@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermotill.fields import FIELDS
 from thermotill.functions import money
 from thermotill.functions.picks import top_entry
+from thermotill.operators.screening import split_repeats
 from thermotill.plans import staging
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "customer_age", "customer_gender")
@@ -15,8 +16,10 @@ CUSTOMER_ATTRIBUTES = ("customer_name", "customer_age", "customer_gender")
 
 def surviving_duplicates(raw: DataFrame) -> DataFrame:
     """Sales staged more than once, because they came in both feeds or were written differently."""
+    typed = staging.typed_cells()
+    _, possible_twins = split_repeats(raw, [typed.get(field, F.col(field)) for field in FIELDS])
     return (
-        staging.type_sales(raw.distinct())
+        staging.type_sales(possible_twins.distinct())
         .groupBy(*FIELDS)
         .agg(
             F.expr("count_if(feed = 'history') AS n_history"),
