@@ -93,6 +93,7 @@ JOBS = [
     "append_new_sales",
     "inject_date_formats",
     "surviving_duplicates",
+    "dedup_reconciliation",
 ]
 
 

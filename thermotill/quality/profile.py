@@ -1,4 +1,4 @@
-"""Counts that describe raw feeds and what staging makes of them. Each takes a single pass."""
+"""Counts that describe raw feeds and what staging makes of them."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from thermotill.fields import FEED_LAYOUTS, FIELDS
 from thermotill.functions import cells, quoting
 from thermotill.operators.ranking import highest_first, with_position
+from thermotill.operators.screening import split_repeats
 from thermotill.plans import staging
 
 
@@ -41,7 +42,7 @@ def reconcile_repeats(raw: DataFrame, feeds: Sequence[str] = tuple(FEED_LAYOUTS)
 def missing_values(raw: DataFrame, feeds: Sequence[str] = tuple(FEED_LAYOUTS)) -> DataFrame:
     """Rows and nulls per field, for each raw feed and for the 'staged' table.
 
-    Raw counts are weighted by each distinct row's copies, so one scan serves all datasets.
+    Raw counts are weighted by each distinct row's copies, so one pass serves all datasets.
     """
     was_null = {f"raw_{field}": F.expr(f"IF({field} IS NULL, n_copies, 0)") for field in FIELDS}
     per_feed = (
@@ -100,7 +101,9 @@ def frequencies(frame: DataFrame, column: str) -> DataFrame:
 
 
 def _count_copies(raw: DataFrame) -> DataFrame:
-    return raw.groupBy("feed", *FIELDS).agg(F.expr("count(*) AS n_copies"))
+    single, rest = split_repeats(raw.select("feed", *FIELDS))
+    counted = rest.groupBy("feed", *FIELDS).agg(F.expr("count(*) AS n_copies"))
+    return single.selectExpr("*", "1L AS n_copies").unionByName(counted)
 
 
 def _sum(count: str, scope: str) -> str:
