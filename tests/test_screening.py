@@ -94,6 +94,7 @@ JOBS = [
     "inject_date_formats",
     "surviving_duplicates",
     "dedup_reconciliation",
+    "missing_value_counts",
 ]
 
 
