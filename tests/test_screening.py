@@ -95,6 +95,7 @@ JOBS = [
     "surviving_duplicates",
     "dedup_reconciliation",
     "missing_value_counts",
+    "publish_dashboard",
 ]
 
 
