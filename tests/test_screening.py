@@ -97,6 +97,7 @@ JOBS = [
     "missing_value_counts",
     "publish_dashboard",
     "approx_frequent_customers",
+    "approx_customer_reach",
 ]
 
 
