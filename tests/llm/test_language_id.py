@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
 from collections import Counter, defaultdict
 
@@ -82,6 +83,14 @@ def test_the_model_stays_within_its_bound(spark, model):
     assert 0 < sum(len(known.gain) for known in small.by_order.values()) <= 150
 
 
+def test_a_model_is_sent_to_tasks_without_its_entries(spark):
+    fitted = fit_language_model(documents(spark, TRAINING, ", lang string"))
+    assert keep_identified(documents(spark, [(1, prose(1, 9, LETTERS["cc"]))]), fitted).count() == 1
+    sent = pickle.dumps(fitted)
+    assert len(sent) < 1000
+    assert sum(len(known.gain) for known in pickle.loads(sent).by_order.values()) > MAX_FEATURES
+
+
 def test_features_are_dropped_only_when_the_model_is_full(spark):
     rows = [(1, "ab " * 5000 + "xy", "aa"), (2, "xyx yxy " * 50, "bb")]
     n_entries = sum(

@@ -7,13 +7,15 @@ goes to the language with the best mean over all of its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +48,42 @@ class Frequencies:
         return np.where(self.keys.take(places, mode="clip") == keys, places, -1)
 
 
+class StoredFrequencies(Mapping[int, Frequencies]):
+    """Frequencies by order, in a file that Spark hands to each executor.
+
+    Only a process that looks into them reads the file, so the model takes no memory where the job
+    is submitted. The file lasts until the application ends; `dict` gives a copy that outlasts it.
+    """
+
+    def __init__(self, entries: DataFrame, orders: list[int]) -> None:
+        """Store rows of order, key, language and gain, which must be few enough for any task."""
+        stored = scratch.materialize(entries.repartition(1).sortWithinPartitions("order", "key"))
+        (path,) = stored.inputFiles()
+        entries.sparkSession.sparkContext.addFile(path)
+        self._file_name, self._orders = path.rpartition("/")[2], orders
+
+    def __getitem__(self, order: int) -> Frequencies:
+        return self._loaded[order]
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self._orders)
+
+    def __len__(self) -> int:
+        return len(self._orders)
+
+    @cached_property
+    def _loaded(self) -> dict[int, Frequencies]:
+        with pq.ParquetFile(SparkFiles.get(self._file_name)) as file:
+            kept = file.read(use_threads=False)
+        return {order: _frequencies(kept, order) for order in self._orders}
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages by falling amount of training text, and frequencies in the order of backing off."""
 
     languages: tuple[str, ...]
-    by_order: dict[int, Frequencies]
+    by_order: Mapping[int, Frequencies]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         words = Words(texts)
@@ -117,12 +149,14 @@ def fit_language_model(
     frequency = F.col("frequency")
     entries = counts.join(totals, ["lang", "order"]).withColumn("frequency", F.expr("n / total"))
     rarest = _rarest_kept(entries, max_features)
-    kept = (
-        entries.where(frequency >= rarest)
-        .select("lang", "order", "key", F.log(frequency / rarest * UNSEEN_PENALTY).alias("gain"))
-        .toArrow()
+    place = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang"))
+    kept = entries.where(frequency >= rarest).select(
+        "order",
+        "key",
+        (place - 1).cast("int").alias("language"),
+        F.log(frequency / rarest * UNSEEN_PENALTY).alias("gain"),
     )
-    return LanguageModel(languages, {n: _frequencies(kept, n, languages) for n in orders})
+    return LanguageModel(languages, StoredFrequencies(kept, orders))
 
 
 def identify_languages(
@@ -191,11 +225,12 @@ def _rarest_kept(entries: DataFrame, max_features: int) -> float:
     return float(falling["frequency"].to_numpy()[fits].min(initial=np.inf))
 
 
-def _frequencies(kept: pa.Table, order: int, languages: tuple[str, ...]) -> Frequencies:
-    entries = kept.filter(pc.equal(kept["order"], order)).sort_by("key")
+def _frequencies(kept: pa.Table, order: int) -> Frequencies:
+    """One order's part of entries that are sorted by order and key."""
+    first, end = np.searchsorted(kept["order"].to_numpy(), np.int32([order, order + 1]))
+    entries = kept.slice(first, end - first)
     keys, n_entries = np.unique(entries["key"].to_numpy(), return_counts=True)
-    language = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    gain = entries["gain"].to_numpy()
+    language, gain = entries["language"].to_numpy(), entries["gain"].to_numpy()
     return Frequencies(keys.view(np.uint64), tasks.bounds_of(n_entries), language, gain)
 
 
