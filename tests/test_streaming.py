@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.conftest import AFTER_COMMIT, AFTER_WRITE
 from tests.samples import add_file, sale
 from tests.test_scale import event_log, rows_moved
@@ -18,6 +18,7 @@ from thermotill.ingest.aliases import read_aliases
 from thermotill.ingest.sql import STAGED_EXPORTS
 from thermotill.plans import sql as rebuilt
 from thermotill.plans.layers import Layers
+from thermotill.plans.queries import mart_store_daily
 from thermotill.sources.tables import read_table
 from thermotill.streaming import marts, queries, sales, sql
 from thermotill.streaming.runner import Streams
@@ -70,6 +71,35 @@ def test_shuffled_arrivals_with_a_replayed_batch(spark, warehouse, awkward, tmp_
     assert_matches_sql(stored, expected, awkward)
 
 
+def test_an_ordinary_store_day_is_one_key_of_state(spark, warehouse, awkward, tmp_path):
+    source, sold = tmp_path / "source", [sale(customer_id=f"C{n}") for n in range(100)]
+    add_file(source, "sales_history", samples.feeds(sold + sold[:9])["sales_history"])
+    streams = Streams(str(source), warehouse)
+    query = marts.store_daily(streams, Layers(spark, awkward).weather)
+    mart = streams.result(query, marts.STORE_DAILY)
+    assert_rows(mart.select("n_transactions", "n_customers"), [(100, 100)])
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsUpdated for state in states) == 1
+
+
+def test_busy_stores_and_those_that_become_busy_stay_exact(spark, warehouse, tmp_path):
+    def sold(store: str | None, count: int) -> list[dict]:
+        ids = [None, *(f"C{n}" for n in range(699))]
+        return [sale(store_id=store, customer_id=ids[n % 700], units=f"{n}") for n in range(count)]
+
+    source = tmp_path / "source"
+    arrive(source, samples.awkward_tables())
+    arrive(source, samples.feeds(sold("S1", 3000) + sold("S2", 20), sold(None, 3000)))
+    streams, weather = Streams(str(source), warehouse), Layers(spark, str(source)).weather
+    query = marts.store_daily(streams, weather)
+    query.awaitTermination()
+    assert max(state.numRowsUpdated for state in query.recentProgress[0].stateOperators) > 6000
+
+    arrive(source, samples.feeds(sold("S1", 3100) + sold("S2", 3000), sold(None, 3100)))
+    mart = streams.result(marts.store_daily(streams, weather), marts.STORE_DAILY)
+    assert_rows(mart, rows_of(mart_store_daily(spark, str(source))))
+
+
 def test_late_weather_moves_sales_out_of_the_hot_band(spark, warehouse, tmp_path, stop_once):
     source = tmp_path / "source"
     arrive(source, samples.feeds([sale()]) | {"weather_snapshot": []})

@@ -74,10 +74,10 @@ def visit_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*VISIT).agg(*sale_totals())
 
 
-def store_day_totals(visits: DataFrame) -> DataFrame:
-    """Totals and `n_customers` per store-day, from one row per store-day and customer."""
+def store_day_totals(visits: DataFrame, *more: Column) -> DataFrame:
+    """Totals, `n_customers` and `more` aggregates per store-day, from a row per customer of it."""
     n_customers = F.expr("count(customer_id) AS n_customers")
-    return visits.groupBy(*STORE_DAY).agg(*combined_totals(), n_customers)
+    return visits.groupBy(*STORE_DAY).agg(*combined_totals(), n_customers, *more)
 
 
 def finish_store_days(

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermotill.fields import READINGS
 from thermotill.functions import money
-from thermotill.functions.picks import packed
 from thermotill.incremental import marts as merging
 from thermotill.incremental.warehouse import merge_exports, start_empty
 from thermotill.ingest.aliases import aliases_in_use
@@ -18,7 +17,7 @@ from thermotill.plans import marts, staging
 from thermotill.sources import landing
 from thermotill.storage import scratch
 from thermotill.storage.warehouse import Warehouse
-from thermotill.streaming.repeats import first_arrivals
+from thermotill.streaming import store_days
 from thermotill.streaming.runner import Streams
 from thermotill.streaming.sales import raw_stream, staged
 from thermotill.weather.revisions import dated_readings, latest_readings
@@ -31,29 +30,8 @@ WEATHER = "live.weather"
 
 
 def store_daily(streams: Streams, weather: DataFrame) -> StreamingQuery:
-    """The daily mart, with fixed weather.
-
-    A stream can't count distinct values, but it can drop repeated ones. Each customer's first sale
-    of a store-day thus becomes one more event, and counting those keeps `n_customers` exact.
-    """
-    raw = raw_stream(streams)
-    typed = staging.type_sales(raw.withColumn("text", packed(raw.columns)))
-    events = typed.withColumn("is_sale", F.explode(F.array(F.lit(True), F.lit(False))))
-    identity = F.when(F.col("is_sale"), F.col("text")).otherwise(packed(marts.VISIT))
-    new = first_arrivals(events.where("is_sale OR customer_id IS NOT NULL"), identity)
-    amounts = {
-        "n_transactions": F.lit(1),
-        "units": F.col("units"),
-        "cents": money.cents("revenue"),
-        "n_priced": F.expr("int(revenue IS NOT NULL)"),
-    }
-    totals = marts.store_day_totals(
-        new.select(
-            *marts.STORE_DAY,
-            F.expr("IF(is_sale, NULL, customer_id) AS customer_id"),
-            *(F.when(F.col("is_sale"), amount).alias(name) for name, amount in amounts.items()),
-        )
-    )
+    """The daily mart, with fixed weather. `store_days` tells how its state is kept."""
+    totals = store_days.running_totals(streams, STORE_DAILY)
     return streams.upsert(
         totals, STORE_DAILY, marts.STORE_DAY, lambda rows: marts.finish_store_days(rows, weather)
     )

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from thermotill.functions.picks import packed
 
 
+def digest(identity: Column) -> Column:
+    """The 32 bytes by which a row is remembered."""
+    return F.unhex(F.sha2(identity, 256))
+
+
 def first_arrivals(stream: DataFrame, identity: Column | None = None) -> DataFrame:
     """Each distinct row once, when it first arrives. Seen rows are remembered across restarts.
 
@@ -29,7 +34,7 @@ def first_arrivals(stream: DataFrame, identity: Column | None = None) -> DataFra
 
     identity = packed(stream.columns) if identity is None else identity
     return (
-        stream.withColumn("_digest", F.unhex(F.sha2(identity, 256)))
+        stream.withColumn("_digest", digest(identity))
         .where(is_first_in_batch.asNondeterministic()("_digest"))
         .dropDuplicates(["_digest"])
         .drop("_digest")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thermotill.sources.tables import SCHEMAS
 from thermotill.storage import scratch
-from thermotill.storage.files import without_wildcards
+from thermotill.storage.files import Files, without_wildcards
 from thermotill.storage.warehouse import Warehouse
 
 BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
@@ -63,6 +63,16 @@ class Streams:
         # Written as a glob, the path may be a single file as well as a folder.
         return reader.parquet(f"{without_wildcards(self.source_dir)}/{{{name}.parquet}}")
 
+    def arrived(self, name: str) -> DataFrame:
+        """The rows that a source table has at present; none if it isn't there yet."""
+        path = f"{self.source_dir}/{name}.parquet"
+        paths = [without_wildcards(path)] if Files(self.spark).exists(path) else []
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
+    def checkpoint_of(self, table: str) -> str:
+        """The folder with the progress and state of the stream that writes a table."""
+        return self.warehouse.work_folder(f"streams/{table}")
+
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Add each row to a table once. The file sink's log hides files of unfinished batches."""
         writer = rows.writeStream.format("parquet").option("path", self.warehouse.table(table).path)
@@ -105,7 +115,7 @@ class Streams:
 
     def _start(self, writer: DataStreamWriter, table: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = self.warehouse.work_folder(f"streams/{table}")
+        checkpoint = self.checkpoint_of(table)
         with _state_settings(self.spark, self.state_partitions):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from thermotill.fields import FEED_LAYOUTS, FIELDS
@@ -19,10 +19,15 @@ SALES = "live.sales"
 ALERTS = "live.suspect_alerts"
 
 
-def raw_stream(streams: Streams, feeds: Sequence[str] = tuple(FEED_LAYOUTS)) -> DataFrame:
-    """The arriving rows, as `staging.raw_sales` gives them. An unreadable one stops the stream."""
+def raw_stream(
+    streams: Streams, feeds: Sequence[str] = tuple(FEED_LAYOUTS), only: Column | None = None
+) -> DataFrame:
+    """The arriving rows, as `staging.raw_sales` gives them. An unreadable one stops the stream.
+
+    If `only` is given, the rows that don't meet it are left out before they are checked.
+    """
     raw = staging.raw_sales({feed: streams.read(f"sales_{feed}") for feed in feeds})
-    return staging.require_readable(raw)
+    return staging.require_readable(raw if only is None else raw.where(only))
 
 
 def staged(raw: DataFrame) -> DataFrame:
