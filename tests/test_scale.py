@@ -19,7 +19,11 @@ import pytest
 from tests import samples
 from tests.samples import sale
 from thermotill.catalog import entry_points
+from thermotill.fields import HISTORY_LAYOUT
+from thermotill.incremental.warehouse import merge_exports, start_empty
 from thermotill.reports import queries as reports
+from thermotill.sources.tables import SCHEMAS, read_table
+from thermotill.storage import scratch
 from thermotill.storage.warehouse import Warehouse
 
 N_SALES = 24_000
@@ -117,6 +121,22 @@ def test_no_task_receives_a_hot_group(spark, skewed, configure, tmp_path, name):
     assert not re.findall("CartesianProduct|Broadcast\\w+Join|BatchEvalPython", plans)
 
 
+def test_exports_that_arrive_in_one_file_are_parsed_by_many_tasks(spark, warehouse, tmp_path):
+    lines = samples.feeds([sale(customer_id=f"C{n}") for n in range(20)])["sales_history"]
+    text = "\n".join(map(",".join, [HISTORY_LAYOUT, *lines]))
+    exports = [{"file_id": n, "file_name": f"{n}.csv", "csv_text": text} for n in range(100)]
+    source = samples.write_source(tmp_path / "source", {})
+    landed = spark.createDataFrame(exports, SCHEMAS["sales_files"])
+    files = scratch.materialize(landed.coalesce(1))
+    start_empty(warehouse, read_table(spark, source, "weather_snapshot"))
+    with event_log(spark, tmp_path) as events:
+        merge_exports(warehouse, files, HISTORY_LAYOUT)
+
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert warehouse.read("staging.sales").count() == 2000
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) < 1000
+
+
 @pytest.mark.parametrize("name", ["temperature_effect", "store_catchment_groups", "inject_blanks"])
 def test_intermediate_results_are_not_kept_on_executors(spark, awkward, name):
     held_by_executors = spark.sparkContext._jsc.getPersistentRDDs

@@ -105,6 +105,8 @@ def merge_exports(warehouse: Warehouse, files: DataFrame, aliases: Aliases) -> N
 
         accepted = held(newer_versions(files, versions))
         texts = files.select("file_id", *key, "csv_text").join(accepted, "file_id", "left_semi")
+        # A load often comes as one Parquet row group, which a single task would have to parse.
+        texts = texts.repartition(spark.sparkContext.defaultParallelism, "file_id")
         complete = landing.chunks_of_table(texts).where(exports.has_every_field(aliases))
         lines = held(exports.checked_lines(complete, aliases))
         added, resent = held(exports.staged(lines)), accepted.where("is_resent")
