@@ -2,18 +2,19 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied
-from thermotill.llm import queries, repair, token_shards
+from thermotill.llm import queries, repair, token_shards, tokenizing
 from thermotill.llm.tokenizing import ID, Encoder, load_tokenizer, vocabulary_path
 
 CHARACTERS = " \n\t'.,<|-9é̸́ \u0085　\x1fΣİ🍦"
@@ -45,6 +46,43 @@ def test_a_vocabulary_with_tokens_across_words_gets_uncut_texts():
     assert Encoder(tokenizer).encode(pa.array(["e e"]), 9)[0].tolist() == [3, 0, 9]
 
 
+def test_new_words_reach_the_tokenizer_in_few_texts(tokenizer_and_encoder):
+    tokenizer, _ = tokenizer_and_encoder
+    words = " ".join(map("".join, product("aeékNrst", repeat=4)))
+    text = f"{words} ~ a~b ~~ ～ it's 12\n  x \u3000y <|endoftext|> end  "
+    watched = Mock(wraps=tokenizer, normalizer=tokenizer.normalizer)
+    assert Encoder(watched).encode(pa.array([text]), 2)[0].tolist() == ids_of(tokenizer, text)
+    assert sum(len(call.args[0]) for call in watched.encode_batch_fast.mock_calls) < 100
+
+
+def test_words_with_the_id_of_the_separator_keep_their_ids():
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "cone": 1, "cup": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    ids, _ = Encoder(tokenizer).encode(pa.array(["cup cone tub ~ cup tub"]), 2)
+    assert ids.tolist() == [3, 1, 0, 0, 3, 0, 2]
+
+
+def test_small_shards_share_one_call_of_the_encoder(tokenizer_and_encoder, monkeypatch):
+    tokenizer, encoder = tokenizer_and_encoder
+    watched = Mock(wraps=encoder)
+    monkeypatch.setattr(tokenizing, "encoder", lambda path: watched)
+    texts = [prose(n, 30) for n in range(20)]
+    batch = pa.record_batch({"doc_id": range(20), "text": texts, "part": [0] * 20})
+    shards = list(token_shards._one_by_one(token_shards._compress("", 2, 500, [batch])))
+    assert len(shards) > 3 and watched.encode.call_count == 1
+    for shard in shards:
+        ids = repair.Grammar.from_bytes(shard).decode(0, shard["n_ids"])
+        assert ids.tolist() == sum((ids_of(tokenizer, texts[n]) for n in shard["doc_ids"]), [])
+
+
+@pytest.mark.parametrize("dtype", [np.uint32, np.uint64])
+@pytest.mark.parametrize("n_ranked", [0, 1, 2000])
+def test_pairs_get_their_ranks_even_where_hashes_collide(dtype, n_ranked):
+    pairs = np.unique(np.random.default_rng(0).integers(np.iinfo(dtype).max, None, 9000, dtype))
+    expected = np.minimum(np.arange(len(pairs)), n_ranked)
+    assert repair._ranks(pairs, pairs[:n_ranked]).tolist() == expected.tolist()
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(
     phrases=st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1), st.integers(1, 40))),

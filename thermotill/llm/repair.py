@@ -20,6 +20,8 @@ from thermotill.llm.tokenizing import ID
 MIN_COUNT = 5
 # Each pass admits pairs this many times rarer than the pass before.
 BAND = 8
+# The fraction of the golden ratio in 64 bits. Multiples of it spread evenly over a table.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -91,14 +93,14 @@ def compress(ids: np.ndarray) -> Grammar:
     while len(left) >= MIN_COUNT:
         n_symbols = len(lengths)
         wide = np.uint32 if n_symbols <= 2**16 else np.uint64
-        pairs = sequence[left] * wide(n_symbols) + sequence[right]
+        pairs = sequence.take(left) * wide(n_symbols) + sequence.take(right)
         distinct, counts = np.unique(pairs, return_counts=True)
         least = max(MIN_COUNT, min(least, counts.max()) // BAND)
         frequent = np.flatnonzero(counts >= least)
         # Ties are shuffled, or in a rising run of pairs all but the first would lose.
         np.random.default_rng(0).shuffle(frequent)
         ranked = distinct[frequent[np.argsort(-counts[frequent], kind="stable")]]
-        rank = pc.index_in(pa.array(pairs), pa.array(ranked)).fill_null(len(ranked)).to_numpy()
+        rank = _ranks(pairs, ranked)
         places, rule_at, chosen = _disjoint_occurrences(rank, ranked)
 
         new_rules = np.column_stack(np.divmod(chosen.astype(np.int64), n_symbols))
@@ -115,10 +117,26 @@ def compress(ids: np.ndarray) -> Grammar:
         is_open[1:] = is_open[1:] | is_open[:-1]
         is_open[places] = False
         still_open = np.flatnonzero(is_open)
-        left, right = left[still_open], right[still_open]
+        left, right = left.take(still_open), right.take(still_open)
     return Grammar(alphabet, rules, lengths[len(alphabet) :], sequence[stays])
 
 
+def _ranks(pairs: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """The place of each pair in `ranked`, or the length of that if it is not there.
+
+    A sparse table of hashes answers for nearly all pairs. Only those that collide are searched.
+    """
+    width, bits = 8 * pairs.itemsize, min(len(ranked).bit_length() + 4, 24)
+    factor = pairs.dtype.type(GOLDEN_RATIO >> (64 - width))
+    table = np.full(2**bits, len(ranked), np.int32)
+    table[ranked * factor >> (width - bits)] = np.arange(len(ranked))
+    rank = table.take(pairs * factor >> (width - bits))
+    collided = np.flatnonzero((rank < len(ranked)) & (np.pad(ranked, (0, 1)).take(rank) != pairs))
+    found = pc.index_in(pa.array(pairs[collided]), pa.array(ranked))
+    rank[collided] = found.fill_null(len(ranked)).to_numpy()
+    return rank
+
+
 def _disjoint_occurrences(rank: np.ndarray, ranked: np.ndarray) -> tuple[np.ndarray, ...]:
     """Where to replace a pair, by which of the chosen pairs, and those pairs.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ SHARDS = (
 )
 PARTS = "part int, part_start long"
 
+# Each call of the encoder goes through all that it remembers, so it gets several shards at once.
+ENCODED_BYTES = 8 * 1024 * 1024
+
 # Rows are megabytes long, so the writer must look at its buffers after each one.
 WRITE_OPTIONS = {
     "parquet.block.size": 16 * 1024 * 1024,
@@ -104,9 +108,7 @@ def _compress(
 ) -> Iterator[pa.RecordBatch]:
     offset = 0
     for batch in batches:
-        for rows in tasks.slices(batch["text"], shard_bytes):
-            docs = batch[rows]
-            ids, lengths = tokenizing.encoder(vocabulary).encode(docs["text"], end_id)
+        for docs, ids, lengths in _encoded_shards(vocabulary, end_id, shard_bytes, batch):
             grammar = repair.compress(ids).to_bytes()
             yield pa.record_batch(
                 {
@@ -121,6 +123,20 @@ def _compress(
             offset += len(ids)
 
 
+def _encoded_shards(
+    vocabulary: str, end_id: int, shard_bytes: int, batch: pa.RecordBatch
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The documents of each shard, their ids, and the number of ids of each."""
+    per_call = max(1, ENCODED_BYTES // shard_bytes)
+    for shards in batched(tasks.slices(batch["text"], shard_bytes), per_call):
+        first, end = shards[0].start, shards[-1].stop
+        ids, lengths = tokenizing.encoder(vocabulary).encode(batch["text"][first:end], end_id)
+        bounds = tasks.bounds_of(lengths)
+        for rows in shards:
+            start, stop = rows.start - first, rows.stop - first
+            yield batch[rows], ids[bounds[start] : bounds[stop]], lengths[start:stop]
+
+
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row in range(len(batch)):

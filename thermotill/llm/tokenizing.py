@@ -11,7 +11,7 @@ import os
 import string
 from abc import ABC, abstractmethod
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,10 @@ ID = np.dtype("<u4")
 REMEMBERED_BYTES = 24 * 1024 * 1024
 FRAGMENTS_PER_CALL = 2048
 
+# The tokenizer spends more on starting a text than on a word, so fragments share texts.
+FRAGMENTS_PER_TEXT = 64
+SEPARATOR = " ~"
+
 # Every kind of cut, to find out whether a tokenizer itself splits its texts there.
 PROBE = "It's 12 o'clock,  in the\n\n end of  it \t é. " + " ".join(
     f"the{mark}s a{mark}{mark} I{mark}\n" for mark in string.punctuation
@@ -118,6 +122,10 @@ class _FragmentEncoder(ABC):
 class Encoder(_FragmentEncoder):
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for many texts."""
 
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        self._separator = self._each([SEPARATOR])[0] if self._cuts_texts else ()
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and their numbers. Null is empty."""
         data, bounds = tasks.unpack(texts.fill_null(""), np.uint8)
@@ -127,10 +135,35 @@ class Encoder(_FragmentEncoder):
         return np.insert(ids, text_bounds[1:], end_id), np.diff(text_bounds) + 1
 
     def _tokenize(self, fragments: pa.Array) -> pa.Array:
-        texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        joins = self._may_be_joined(fragments)
+        parts = self._joined(texts[joins].tolist()), self._each(texts[~joins].tolist())
+        order = np.argsort(np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)]))
+        return pa.concat_arrays([tasks.pack(*part) for part in parts]).take(order)
+
+    def _may_be_joined(self, fragments: pa.Array) -> np.ndarray:
+        """Which fragments start with a cut, whatever stands before them, and hold no separator."""
+        data, bounds = tasks.unpack(fragments, np.uint8)
+        first, second = (np.pad(data, (0, 2))[bounds[:-1] + place] for place in (0, 1))
+        starts_word = (np.diff(bounds) > 1) & (first == ord(" ")) & ~self._may_be_space[second]
+        has_separator = np.asarray(pc.match_substring(fragments, SEPARATOR.strip()))
+        return starts_word & ~has_separator & (len(self._separator) == 1)
+
+    def _joined(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as `_each`, from texts in which a separator follows every fragment."""
+        runs = batched(fragments, FRAGMENTS_PER_TEXT)
+        ids, _ = self._each([SEPARATOR.join([*run, ""]) for run in runs])
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        # Other text may have the separator's id too, such as the one for unknown characters.
+        if len(ends) != len(fragments):
+            return self._each(fragments)
+        return np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))])
+
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the bounds of each text's ids."""
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-        return tasks.pack(ids.values.to_numpy(), ids.offsets.to_numpy())
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
 
 class OffsetEncoder:
