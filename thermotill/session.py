@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -16,6 +17,12 @@ TASK_SIZES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+# A shuffle partition for this much Parquet, which is about 128 MB of sales in memory.
+PARQUET_BYTES_PER_PARTITION = 8 * 1024 * 1024
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_OWN_PARTITIONS = "spark.thermotill.initialPartitionNum"
+_WIDENING = threading.Lock()
+
 SETTINGS = {
     **TASK_SIZES,
     # Adaptive execution splits skewed join partitions and sizes shuffles from measured data.
@@ -54,6 +61,22 @@ def size_tasks(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def widen_shuffles(spark: SparkSession, parquet_bytes: int) -> None:
+    """Start the session's later shuffles with enough partitions for a table of this size.
+
+    Spark merges small partitions but splits none for an aggregate, so with a fixed number a task's
+    memory, and then its spill, grows with the table. The number is never lowered, and a session
+    that sets `INITIAL_PARTITIONS` itself keeps its own.
+    """
+    needed = parquet_bytes // PARQUET_BYTES_PER_PARTITION
+    with _WIDENING:
+        current = spark.conf.get(INITIAL_PARTITIONS, None)
+        is_open = current in (None, spark.conf.get(_OWN_PARTITIONS, None))
+        if is_open and needed > int(current or spark.conf.get("spark.sql.shuffle.partitions")):
+            for key in (INITIAL_PARTITIONS, _OWN_PARTITIONS):
+                spark.conf.set(key, needed)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks don't leave the cluster idle.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from thermotill.functions.quoting import identifier
+from thermotill.session import widen_shuffles
 from thermotill.storage.files import Files
 from thermotill.storage.manifest import Manifest
 
@@ -138,7 +139,9 @@ class Table:
         # Streams write many small batches, which gain little from a stronger codec.
         codec = None if self.name.startswith("live/") else "zstd"
         rows.write.parquet(self._folder(number), compression=codec)
-        return number, self._files.size(self._folder(number))
+        n_bytes = self._files.size(self._folder(number))
+        widen_shuffles(rows.sparkSession, n_bytes)
+        return number, n_bytes
 
     def _folder(self, number: int | str) -> str:
         return f"{self.path}/_writes/_write={number}"
