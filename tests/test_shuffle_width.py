@@ -66,3 +66,22 @@ def test_the_unified_build_spreads_large_exports(spark, narrow, source, tmp_path
         build.build_unified(warehouse, paths, read_table(narrow, source, "weather_snapshot"))
     assert warehouse.read("staging.sales").count() == N_SALES
     assert most_rows_in_a_task(events) < N_SALES / 2
+
+
+def test_feeds_behind_a_wildcard_are_all_measured(narrow, source, monkeypatch):
+    count_as_large(narrow, source, monkeypatch)
+    assert read_table(narrow, f"{source}*", "sales_history").count() == N_SALES
+    assert narrow.conf.get(session.INITIAL_PARTITIONS) == "12"
+
+
+JOBS = [
+    "transform_warehouse",
+]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_spreads_large_feeds(narrow, source, tmp_path, monkeypatch, name):
+    count_as_large(narrow, source, monkeypatch)
+    with event_log(narrow, tmp_path) as events:
+        entry_points()[name](narrow, source).write.format("noop").mode("overwrite").save()
+    assert 0 < most_rows_in_a_task(events) < N_SALES / 2

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.fields import FEED_LAYOUTS
+from thermotill.session import widen_shuffles
+from thermotill.storage.files import Files
 
 _RESPONSES = "city string, run_date date, http_status int, body string"
 
@@ -27,7 +29,11 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table with the columns that its files have, so that a missing one is noticed."""
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+    path = f"{source_dir}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if name.removeprefix("sales_") in FEED_LAYOUTS:
+        widen_shuffles(spark, Files(spark).size_of_matches(path))
+    return table
 
 
 def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -26,6 +26,12 @@ class Files:
         system, located = self.locate(path)
         return system.getContentSummary(located).getLength()
 
+    def size_of_matches(self, pattern: str) -> int:
+        """`size` for a path that may hold wildcards, as those of Spark's readers may."""
+        system, located = self.locate(pattern)
+        matches = system.globStatus(located) or ()
+        return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def folders(self, path: str) -> list[str]:
         """The sorted names of a folder's subfolders, without those that Spark treats as hidden."""
         system, located = self.locate(path)
