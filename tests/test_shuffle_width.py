@@ -76,6 +76,7 @@ def test_feeds_behind_a_wildcard_are_all_measured(narrow, source, monkeypatch):
 
 JOBS = [
     "transform_warehouse",
+    "inject_blanks",
 ]
 
 
